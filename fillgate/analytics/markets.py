@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillgate.functions.dates import calendar_day
-from fillgate.functions.values import all_present, is_finite_positive, nan_to_null
+from fillgate.functions.values import all_present, divide, is_finite_positive, nan_to_null
 from fillgate.functions.windows import change, moving_mean, moving_std, so_far, trailing
 from fillgate.operators.columns import group_share
 from fillgate.operators.correlation import correlation_links, pairwise_correlations
@@ -151,14 +151,19 @@ def beta_to(closes: DataFrame, benchmark: str) -> DataFrame:
     )
     paired = attach(daily_returns(closes.where(~is_benchmark)), market, [DAY], "inner")
     frame = trailing(in_day_order(), LONG)
-    variance = F.var_samp("market_return").over(frame)
-    beta = F.try_divide(F.covar_samp("daily_return", "market_return").over(frame), variance)
-    is_defined = (F.count("*").over(frame) == LONG) & (variance >= MIN_VARIANCE)
-    return paired.select(
+    moments = paired.withColumns(
+        {
+            "day_no": F.row_number().over(in_day_order()),
+            "variance": F.var_samp("market_return").over(frame),
+            "covariance": F.covar_samp("daily_return", "market_return").over(frame),
+        }
+    )
+    is_defined = (F.col("day_no") >= LONG) & (F.col("variance") >= MIN_VARIANCE)
+    return moments.select(
         SERIES,
         DAY,
         nan_to_null(F.col("daily_return") - F.col("market_return")).alias("excess_return"),
-        F.when(is_defined, nan_to_null(beta)).alias("beta_30"),
+        F.when(is_defined, divide("covariance", "variance")).alias("beta_30"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -30,7 +31,7 @@ def change(value: ColumnOrName, window: WindowSpec, periods: int = 1) -> Column:
 
 def moving_mean(value: ColumnOrName, window: WindowSpec, length: int) -> Column:
     """The mean of the last `length` values; null unless all of them exist and are finite."""
-    return _over_full_frame(F.avg, value, window, length)
+    return _over_full_frame(F.sum, value, window, length) / length
 
 
 def moving_std(value: ColumnOrName, window: WindowSpec, length: int) -> Column:
@@ -41,5 +42,7 @@ def moving_std(value: ColumnOrName, window: WindowSpec, length: int) -> Column:
 def _over_full_frame(
     aggregate: Callable[[Column], Column], value: ColumnOrName, window: WindowSpec, length: int
 ) -> Column:
-    usable, frame = finite(value), trailing(window, length)
-    return F.when(F.count(usable).over(frame) == length, nan_to_null(aggregate(usable).over(frame)))
+    # NaN spoils every frame that it is in, which is far cheaper than counting each frame's values.
+    usable = F.coalesce(finite(value).cast("double"), F.lit(math.nan))
+    is_full = F.lag(usable, length - 1).over(window).isNotNull()
+    return F.when(is_full, nan_to_null(aggregate(usable).over(trailing(window, length))))

@@ -24,15 +24,10 @@ def peer_clusters(countries: DataFrame, clusters: int = 8) -> DataFrame:
     clusters than asked for only if there are fewer distinct points.
     """
     points = checkpointed(_standard_points(countries))
-    if points.isEmpty():
-        return points.select(ROW_SEQ, F.lit(0).alias(CLUSTER), F.lit(0.0).alias("distance"))
-    vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    k_means = KMeans(k=clusters, maxIter=30, tol=0.02, seed=0, predictionCol=CLUSTER)
-    assigned = _use_every_cluster(k_means.fit(vectors).transform(vectors), clusters)
-
+    assigned = _use_every_cluster(_k_means(points, clusters), clusters)
     centres = assigned.groupBy(CLUSTER).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
     distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    rows = attach(assigned.drop("features"), centres, [CLUSTER])
+    rows = attach(assigned, centres, [CLUSTER])
     return rows.select(ROW_SEQ, CLUSTER, distance.alias("distance"))
 
 
@@ -55,6 +50,14 @@ def _standard_points(countries: DataFrame) -> DataFrame:
     return attach(points, moments, []).select(ROW_SEQ, *scaled).fillna(0.0, list(AXES))
 
 
+def _k_means(points: DataFrame, clusters: int) -> DataFrame:
+    if points.count() <= clusters:
+        return points.withColumn(CLUSTER, F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
+    k_means = KMeans(k=clusters, maxIter=30, tol=0.02, seed=0, predictionCol=CLUSTER)
+    return k_means.fit(vectors).transform(vectors).drop("features")
+
+
 def _use_every_cluster(assigned: DataFrame, clusters: int) -> DataFrame:
     """Give each cluster that k-means left empty a point from one that can spare it."""
     point = F.struct(*AXES)

@@ -79,19 +79,29 @@ class Segments:
         return _group_hash(self.by).isin(*self.hot_groups)
 
     def label(self, df: DataFrame) -> DataFrame:
-        """Add `SEGMENT`, a number that never falls as the order rises within a group."""
+        """Add `SEGMENT`, a number that never falls as the order rises within a group.
+
+        It counts the cuts up to the row by binary search. Each step is a projection of its own,
+        which keeps the search inside generated code; a higher-order function would be interpreted.
+        """
         if not self.cuts:
             return df.withColumn(SEGMENT, F.lit(0))
-        point_type = StructType().add("group", LongType())
-        point_type.add("position", df.schema[self.order].dataType)
-        tree = constant(self._search_tree(), ArrayType(ArrayType(point_type)))
-        point = F.struct(_group_hash(self.by).alias("group"), column(self.order).alias("position"))
-
-        def descend(node: Column, level: Column) -> Column:
-            return node * 2 + F.when(F.get(level, node) <= point, 1).otherwise(0)
-
-        number = F.aggregate(tree, F.lit(0), descend)
-        return df.withColumn(SEGMENT, F.when(self.is_hot(), number).otherwise(0))
+        cut_type = StructType().add("group", LongType())
+        cut_type.add("position", df.schema[self.order].dataType)
+        helpers = {
+            "_tree": constant(self._search_tree(), ArrayType(ArrayType(cut_type))),
+            "_group": _group_hash(self.by),
+            "_position": column(self.order),
+        }
+        rows = df.withColumns({SEGMENT: F.lit(0), **helpers})
+        for level in range(len(self.cuts).bit_length()):
+            group, position = (f"_tree[{level}].{field}" for field in cut_type.names)
+            is_past_cut = (
+                f"get({group}, {SEGMENT}) < _group OR "
+                f"get({group}, {SEGMENT}) = _group AND get({position}, {SEGMENT}) <= _position"
+            )
+            rows = rows.withColumn(SEGMENT, F.expr(f"({SEGMENT} << 1) | if({is_past_cut}, 1, 0)"))
+        return rows.drop(*helpers)
 
     def label_hot(self, df: DataFrame) -> DataFrame:
         """The labelled rows of the split groups only."""

@@ -55,16 +55,8 @@ class BarTable:
     def correct(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw bars. Repeats and the order of arrival do not matter."""
         keyed = corrections.where(all_present(BAR_KEY))
-        columns = [*BAR_KEY, *BAR_VALUES, *PRECEDENCE, "is_delete"]
-        winners = missing_as_null(latest_per_key(keyed.select(*columns), BAR_KEY, PRECEDENCE))
-        standing = (
-            self._table.read()
-            .where(F.col("correction_id").isNotNull())
-            .select(*BAR_KEY, F.struct(*PRECEDENCE).alias("standing"))
-        )
-        is_newer = F.col("standing").isNull() | (F.struct(*PRECEDENCE) > F.col("standing"))
-        newer = winners.join(standing, list(BAR_KEY), "left").where(is_newer)
-        self._table.upsert(newer.select(*columns))
+        bars = keyed.select(*BAR_KEY, *BAR_VALUES, *PRECEDENCE, "is_delete")
+        self._table.upsert_newer(missing_as_null(bars), PRECEDENCE)
 
     def read(self) -> DataFrame:
         """The current bars, with the `correction_id` that set each; null for untouched ones."""

@@ -46,13 +46,13 @@ class FeatureLog:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._commits = Commits(spark, folder)
+        self.folder, self._commits = folder, Commits(spark, folder)
 
     def append(self, prices: DataFrame) -> None:
         """Add the rows after the last stored `row_seq`. Earlier ones count as already stored."""
-        commits, tails = self._commits.finished(), None
-        if commits:
-            tails = self._commits.read("tails", commits[-1:])
+        tails = None
+        if newest := self._commits.newest():
+            tails = self._commits.read("tails", newest)
             (last_seq,) = tails.agg(F.max(ROW_SEQ)).first()
             if last_seq is not None:
                 prices = prices.where(F.col(ROW_SEQ) > last_seq)
@@ -63,7 +63,10 @@ class FeatureLog:
 
     def read(self) -> DataFrame:
         """All features so far, one row per row of the feed."""
-        return self._commits.read("features", self._commits.finished())
+        newest = self._commits.newest()
+        if newest is None:
+            raise FileNotFoundError(f"No features are stored in {self.folder}.")
+        return self._commits.read("features", newest, with_earlier=True)
 
 
 def newest_delivery_start(prices: DataFrame) -> int | None:

@@ -33,10 +33,15 @@ PRECEDENCE = ("issued_at", "revision_id")
 _FILING_RANK = "struct<report_year:int,issued_at:timestamp_ntz,revision_id:bigint>"
 
 
+def keyed_filings(revisions: DataFrame) -> DataFrame:
+    """The filings that name both a country and a year."""
+    keyed = revisions.where(all_present(FILING_KEY))
+    return missing_as_null(keyed.select(*FILING_KEY, *FIGURES, *PRECEDENCE))
+
+
 def standing_filings(revisions: DataFrame) -> DataFrame:
-    """The latest filing per country and year. Filings without either are ignored."""
-    keyed = revisions.where(all_present(FILING_KEY)).select(*FILING_KEY, *FIGURES, *PRECEDENCE)
-    return missing_as_null(latest_per_key(keyed, FILING_KEY, PRECEDENCE))
+    """The latest filing per country and year."""
+    return latest_per_key(keyed_filings(revisions), FILING_KEY, PRECEDENCE)
 
 
 class CountryTable:
@@ -134,8 +139,7 @@ def _latest_figures(revisions: DataFrame) -> DataFrame:
         filed = F.when(F.col(name).isNotNull(), F.struct(rank, F.col(name).alias("value")))
         return F.max(filed).alias(f"{name}_filed")
 
-    keyed = missing_as_null(revisions.where(all_present(FILING_KEY)))
-    return keyed.groupBy(COUNTRY).agg(*map(latest_filed, FIGURES))
+    return keyed_filings(revisions).groupBy(COUNTRY).agg(*map(latest_filed, FIGURES))
 
 
 def _source_of(name: str) -> str:

@@ -18,7 +18,7 @@ FEATURES_BY_DAY = f"SELECT index_name, trade_day, close, {FEATURES} FROM {_FEATU
 CLOSES_ON_ALL_SESSIONS = f"""
 WITH closes AS {_CLOSES},
 sessions AS (
-    SELECT index_name, session_date
+    SELECT DISTINCT index_name, session_date
     FROM (SELECT index_name, min(trade_day) AS first_day, max(trade_day) AS last_day
           FROM closes GROUP BY index_name)
     JOIN index_listings USING (index_name) JOIN market_calendar USING (market_code)

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job has more than the default 100 generated classes, and each one evicted starts cold again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression makes building a plan four times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

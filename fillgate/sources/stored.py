@@ -7,14 +7,14 @@ table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillgate.functions.values import column
+from fillgate.functions.values import all_present, column
 from fillgate.operators.joins import equi_join, latest_per_key, stack
 from fillgate.sources.files import Files
 from fillgate.sources.tables import store_tables, table_path
@@ -24,40 +24,44 @@ _MARKER = "_COMMITTED"
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished change: its folder, and the schema of each table in it."""
+    """One finished change, with the schema of each table in it."""
 
     number: int
-    folder: str
     schemas: Mapping[str, StructType]
 
 
 class Commits:
-    """A folder of numbered changes, each holding one or more tables."""
+    """A folder of changes numbered from 1, each holding one or more tables."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder, self._files = spark, folder, Files(spark)
 
-    def finished(self) -> list[Commit]:
-        """The changes that were written to their end, oldest first."""
-        commits = []
-        for name in self._files.names(self._folder):
-            if marker := self._files.read_marker(f"{self._folder}/{name}/{_MARKER}"):
-                schemas = {table: StructType.fromJson(schema) for table, schema in marker.items()}
-                commits.append(Commit(int(name), f"{self._folder}/{name}", schemas))
-        return commits
+    def newest_first(self) -> Iterator[Commit]:
+        """The changes that were written to their end."""
+        for number in sorted(map(int, self._files.names(self._folder)), reverse=True):
+            if marker := self._files.read_marker(f"{self._folder_of(number)}/{_MARKER}"):
+                yield Commit(number, {name: StructType.fromJson(s) for name, s in marker.items()})
+
+    def newest(self) -> Commit | None:
+        """The last finished change, if there is one."""
+        return next(self.newest_first(), None)
 
     def add(self, **tables: DataFrame) -> None:
         """Write tables as the next change; they appear together or not at all."""
-        number = max((commit.number for commit in self.finished()), default=0) + 1
-        folder = f"{self._folder}/{number:08d}"
+        newest = self.newest()
+        folder = self._folder_of(newest.number + 1 if newest else 1)
         store_tables(tables, folder)
         schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
         self._files.write_marker(f"{folder}/{_MARKER}", schemas)
 
-    def read(self, name: str, commits: Sequence[Commit]) -> DataFrame:
-        """The rows that the given changes hold in one of their tables."""
-        paths = [table_path(commit.folder, name) for commit in commits]
-        return self._spark.read.schema(commits[-1].schemas[name]).parquet(*paths)
+    def read(self, name: str, commit: Commit, *, with_earlier: bool = False) -> DataFrame:
+        """One table of a change, or of that change and all before it."""
+        numbers = range(1 if with_earlier else commit.number, commit.number + 1)
+        paths = [table_path(self._folder_of(number), name) for number in numbers]
+        return self._spark.read.schema(commit.schemas[name]).parquet(*paths)
+
+    def _folder_of(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}"
 
 
 class KeyedTable:
@@ -75,18 +79,16 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return bool(self._commits.finished())
+        return self._commits.newest() is not None
 
     def read(self) -> DataFrame:
         """The current rows. Later changes do not affect the returned DataFrame."""
-        current = self._since_snapshot()
-        if not current:
-            raise FileNotFoundError(f"No table is stored in {self.folder}.")
-        snapshot, pending = self._commits.read("snapshot", current[:1]), current[1:]
+        base, pending = self._snapshot_and_pending()
+        snapshot = self._commits.read("snapshot", base)
         if not pending:
             return snapshot
         changes = stack(
-            self._commits.read("changes", [commit]).withColumn("_commit", F.lit(commit.number))
+            self._commits.read("changes", commit).withColumn("_commit", F.lit(commit.number))
             for commit in pending
         )
         untouched = equi_join(snapshot, changes, self.key, "left_anti", nulls_match=True)
@@ -99,18 +101,35 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace `rows` and remove `deleted_keys`. A key may occur once in all."""
-        current = self._since_snapshot()
-        if not current:
+        if not self.exists():
             self.replace(rows)
             return
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted_keys is not None:
-            changes.append(deleted_keys.select(*map(column, self.key), F.lit(True).alias("_deleted")))
+            keys = deleted_keys.select(*map(column, self.key))
+            changes.append(keys.withColumn("_deleted", F.lit(True)))
         self._commits.add(changes=stack(changes))
-        if len(current) >= self._max_pending:
+        if len(self._snapshot_and_pending()[1]) >= self._max_pending:
             self.replace(self.read())
 
-    def _since_snapshot(self) -> list[Commit]:
-        commits = self._commits.finished()
-        snapshots = [place for place, commit in enumerate(commits) if "snapshot" in commit.schemas]
-        return commits[snapshots[-1] :] if snapshots else []
+    def upsert_newer(self, rows: DataFrame, precedence: Sequence[str]) -> None:
+        """Upsert each key's row with the greatest `precedence`, if it beats the stored row.
+
+        A stored row with a null there loses to any. Repeats and the order of calls do not matter.
+        """
+        winners = latest_per_key(rows, self.key, precedence)
+        if self.exists():
+            rank, stored_rank = F.struct(*map(column, precedence)), F.col("_stored_rank")
+            ranked = self.read().where(all_present(precedence))
+            ranks = ranked.select(*map(column, self.key), rank.alias("_stored_rank"))
+            compared = equi_join(winners, ranks, self.key, "left", nulls_match=True)
+            winners = compared.where(stored_rank.isNull() | (rank > stored_rank)).drop(stored_rank)
+        self.upsert(winners)
+
+    def _snapshot_and_pending(self) -> tuple[Commit, list[Commit]]:
+        pending = []
+        for commit in self._commits.newest_first():
+            if "snapshot" in commit.schemas:
+                return commit, pending
+            pending.append(commit)
+        raise FileNotFoundError(f"No table is stored in {self.folder}.")

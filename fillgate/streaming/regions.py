@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillgate.operators.joins import attach
 from fillgate.plans.country import REGION, complete_countries, summarize_countries
-from fillgate.plans.revisions import YEAR, standing_filings
+from fillgate.plans.revisions import FILING_KEY, PRECEDENCE, YEAR, keyed_filings
 from fillgate.sources.stored import KeyedTable
 from fillgate.streaming.job import StreamJob
 from fillgate.workspace import checkpointed
@@ -21,14 +21,14 @@ class RegionTotalsStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        self._filings = KeyedTable(spark, f"{folder}/filings", FILING_KEY)
         self._totals = KeyedTable(spark, f"{folder}/totals", [YEAR, REGION])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        filings = standing_filings(batch)
-        self.append_to("filings", filings, batch_id)
+        self._filings.upsert_newer(keyed_filings(batch), PRECEDENCE)
         years = checkpointed(batch.select(YEAR).distinct())
-        logged = attach(self.read_log("filings", filings.schema), years, [YEAR], "left_semi")
-        totals = summarize_countries(complete_countries(standing_filings(logged)), [YEAR, REGION])
+        standing = attach(self._filings.read(), years, [YEAR], "left_semi")
+        totals = summarize_countries(complete_countries(standing), [YEAR, REGION])
         if self._totals.exists():
             totals = totals.unionByName(self._totals.read().join(years, YEAR, "left_anti"))
         self._totals.replace(totals)

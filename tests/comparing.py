@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -26,6 +28,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert not differing, f"{len(differing)} of {len(got)} rows differ: {differing[:2]}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()
