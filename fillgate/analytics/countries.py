@@ -21,7 +21,13 @@ from fillgate.functions.windows import change, so_far
 from fillgate.operators.columns import require_columns, with_ratio
 from fillgate.operators.fill import fill_from
 from fillgate.operators.joins import attach, equi_join, stack
-from fillgate.operators.quantiles import impute_median, median, quantile, with_quantile
+from fillgate.operators.quantiles import (
+    cap_at_quantile,
+    impute_median,
+    median,
+    quantile,
+    with_quantile,
+)
 from fillgate.operators.segments import ordered_window
 from fillgate.operators.trimming import trim_high_outliers
 from fillgate.plans.country import (
@@ -32,7 +38,6 @@ from fillgate.plans.country import (
     REGION,
     complete_countries,
     summarize_countries,
-    with_capped_ratios,
     with_ratios,
 )
 from fillgate.plans.publishing import ROW_SEQ
@@ -41,9 +46,10 @@ from fillgate.plans.revisions import COUNTRY, YEAR, standing_filings
 
 def compare_policies(countries: DataFrame) -> DataFrame:
     """The summary that each policy would publish, whatever validation says."""
+    imputed = with_ratios(impute_median(countries, MEASURES))
     cleaned = {
         "strict": complete_countries(countries),
-        "repair": with_capped_ratios(impute_median(countries, MEASURES)),
+        "repair": cap_at_quantile(imputed, PER_CAPITA, OUTLIER_QUANTILE),
     }
     return stack(
         summarize_countries(rows).select(F.lit(policy).alias("policy"), "*")

@@ -66,24 +66,22 @@ def with_running(
     include_current: bool = True,
     descending: bool = False,
 ) -> DataFrame:
-    """Add or replace columns with running aggregates over each group's rows, in order."""
+    """Add running aggregates over each group's rows. They may replace any column but a key."""
     if not aggregates:
         return df
     frame = so_far(segments.within(descending), include_current)
     local = {name: each.fold(each.value).over(frame) for name, each in aggregates.items()}
-    rows = segments.label(df)
+    rows = segments.label(df).withColumns(local)
     if not segments.cuts:
-        return rows.withColumns(local).drop(SEGMENT)
+        return rows.drop(SEGMENT)
 
-    carry_names = {name: f"_carry_{number}" for number, name in enumerate(aggregates)}
+    # The carried values are joined on after the window, so that they are not shuffled with it.
+    carry = {name: f"_carry_{number}" for number, name in enumerate(aggregates)}
     carried = _carried_into_segments(
-        df, segments, {carry_names[name]: each for name, each in aggregates.items()}, descending
+        df, segments, {carry[name]: each for name, each in aggregates.items()}, descending
     )
-    merged = {
-        name: each.merge(F.col(carry_names[name]), local[name]) for name, each in aggregates.items()
-    }
-    rows = join_per_segment(rows, carried, segments)
-    return rows.withColumns(merged).drop(SEGMENT, *carry_names.values())
+    merged = {name: each.merge(F.col(carry[name]), column(name)) for name, each in aggregates.items()}
+    return join_per_segment(rows, carried, segments).withColumns(merged).drop(SEGMENT, *carry.values())
 
 
 def with_lookback(

@@ -98,7 +98,13 @@ def impute_median(
 
 def cap_at_quantile(df: DataFrame, name: str, q: float = 0.99, by: Sequence[str] = ()) -> DataFrame:
     """Lower the values above a column's quantile to it. Every row stays, and so does every gap."""
-    return with_quantile(df, name, q, "_cap", by).withColumn(name, cap(name, "_cap")).drop("_cap")
+    return cap_from(df, name, quantile(df, [name], q, by), by)
+
+
+def cap_from(df: DataFrame, name: str, limits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Cap a column at the like-named column of `limits`, which has one row per group."""
+    rows = attach(df, limits.withColumnRenamed(name, "_cap"), by, nulls_match=True)
+    return rows.withColumn(name, cap(name, "_cap")).drop("_cap")
 
 
 def _ranked_values(

@@ -26,8 +26,9 @@ from fillgate.operators.columns import (
 from fillgate.operators.fill import fill_both_ways, fill_from
 from fillgate.operators.joins import attach
 from fillgate.operators.quality import Suite, no_high_outliers, no_missing, non_negative, validate
-from fillgate.operators.quantiles import cap_at_quantile, median
+from fillgate.operators.quantiles import cap_from, median, quantile
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, read_source, run_job
+from fillgate.session import run_together
 from fillgate.sources.outputs import OutputFolder
 from fillgate.workspace import checkpointed
 
@@ -88,24 +89,27 @@ def clean_strictly(countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_regional_share(complete_countries(countries), by)
 
 
-def with_capped_ratios(countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the two ratios, with the highest GDP per capita values capped."""
-    return cap_at_quantile(with_ratios(countries), PER_CAPITA, OUTLIER_QUANTILE, by)
-
-
 def repair(countries: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()) -> Repair:
     """Fill the measures with their medians and other gaps from neighbours, then add the ratios.
 
     Only GDP per capita is capped; GDP itself, and so the regional share, is not.
     """
     require_columns(countries, [*MEASURES, order])
-    medians = checkpointed(median(countries, MEASURES, by))
-    others = [name for name in countries.columns if name not in MEASURES]
-    filled = checkpointed(fill_from(fill_both_ways(countries, order, others, by), medians, by))
-    return Repair(
-        cleaned=with_regional_share(with_capped_ratios(filled, by), by),
-        medians=_medians_used(countries, medians, by),
-    )
+
+    def statistics() -> tuple[DataFrame, DataFrame]:
+        medians = checkpointed(median(countries, MEASURES, by))
+        ratios = with_ratios(fill_from(countries, medians, by))
+        return medians, checkpointed(quantile(ratios, [PER_CAPITA], OUTLIER_QUANTILE, by))
+
+    def filled_from_neighbours() -> DataFrame:
+        others = [name for name in countries.columns if name not in MEASURES]
+        return checkpointed(fill_both_ways(countries, order, others, by))
+
+    # The statistics read only the measures and the fill only changes the rest, so neither waits.
+    steps = [statistics, filled_from_neighbours]
+    (medians, caps), filled = run_together(countries.sparkSession, steps)
+    capped = cap_from(with_ratios(fill_from(filled, medians, by)), PER_CAPITA, caps, by)
+    return Repair(with_regional_share(capped, by), _medians_used(countries, medians, by))
 
 
 def summarize_countries(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:

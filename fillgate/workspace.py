@@ -7,11 +7,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under the checkpoint directory.
@@ -33,6 +36,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute `df` once into the shared folder and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute `df` into the shared folder and cut its lineage, unless it came from here."""
+    if df not in _checkpoints:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _checkpoints.add(df)
+    return df
