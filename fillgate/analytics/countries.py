@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,8 @@ from fillgate.plans.country import (
 )
 from fillgate.plans.publishing import ROW_SEQ
 from fillgate.plans.revisions import COUNTRY, YEAR, standing_filings
+from fillgate.session import run_together
+from fillgate.workspace import checkpointed
 
 
 def compare_policies(countries: DataFrame) -> DataFrame:
@@ -110,17 +114,16 @@ def repair_approximately(countries: DataFrame) -> DataFrame:
 
 def impute_by_region(countries: DataFrame) -> DataFrame:
     """Fill the measures with their region's median, or failing that with the overall one."""
-    regional = median(countries.where(all_present([REGION])), MEASURES, [REGION])
-    rows = fill_from(_with_gap_count(countries), regional, [REGION])
-    rows = fill_from(rows, median(countries, MEASURES))
+    regional, overall = _regional_and_overall(countries, MEASURES, 0.5)
+    rows = fill_from(fill_from(_with_gap_count(countries), regional, [REGION]), overall)
     return rows.select(ROW_SEQ, REGION, *MEASURES, _imputed_cells(rows))
 
 
 def high_outliers(countries: DataFrame, q: float = OUTLIER_QUANTILE) -> DataFrame:
     """The complete rows whose GDP per capita is above the quantile, overall or in their region."""
     rows = complete_countries(countries).select(ROW_SEQ, "country_name", REGION, PER_CAPITA)
-    regional = quantile(rows.where(all_present([REGION])), [PER_CAPITA], q, [REGION])
-    rows = with_quantile(rows, PER_CAPITA, q, "overall_p99")
+    regional, overall = _regional_and_overall(rows, [PER_CAPITA], q)
+    rows = attach(rows, overall.toDF("overall_p99"), [])
     rows = attach(rows, regional.withColumnRenamed(PER_CAPITA, "region_p99"), [REGION])
     flags = {
         "above_overall": is_true(F.col(PER_CAPITA) > F.col("overall_p99")),
@@ -165,6 +168,18 @@ def yearly_growth(revisions: DataFrame) -> DataFrame:
     )
 
 
+def _regional_and_overall(rows: DataFrame, columns: Sequence[str], q: float) -> list[DataFrame]:
+    """The columns' quantile in each named region, and in the whole table."""
+
+    def regional() -> DataFrame:
+        return checkpointed(quantile(rows.where(all_present([REGION])), columns, q, [REGION]))
+
+    def overall() -> DataFrame:
+        return checkpointed(quantile(rows, columns, q))
+
+    return run_together(rows.sparkSession, [regional, overall])
+
+
 def _gap_count(countries: DataFrame) -> Column:
     return count_true(is_missing(countries, name) for name in MEASURES)
 

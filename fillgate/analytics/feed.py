@@ -54,7 +54,7 @@ def repeated_keys(prices: DataFrame) -> DataFrame:
 
 
 def delivery_trend(prices: DataFrame) -> DataFrame:
-    """Per delivery, the rows that are missing a cell, negative, sent before or out of date order."""
+    """Per delivery, the rows that lack a cell, are negative, were sent before or come late."""
     own = prices.groupBy(DELIVERY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(SERIES).alias("series_count"),

@@ -232,5 +232,5 @@ def _returns_by_country(closes: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def _observations(closes: DataFrame, listings: DataFrame) -> DataFrame:
-    returns = _returns_by_country(closes, listings).select("country_id", SERIES, DAY, "daily_return")
-    return returns.toDF("group", "name", "day", "value")
+    roles = {"country_id": "group", SERIES: "name", DAY: "day", "daily_return": "value"}
+    return _returns_by_country(closes, listings).withColumnsRenamed(roles)

@@ -30,7 +30,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stock(spark: SparkSession, options: argparse.Namespace) -> None:
-    _print_runs({"stock": run_stock_job(spark, options.input, options.output, **_recovery(options))})
+    run = run_stock_job(spark, options.input, options.output, **_recovery(options))
+    _print_runs({"stock": run})
 
 
 def _country(spark: SparkSession, options: argparse.Namespace) -> None:

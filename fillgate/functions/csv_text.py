@@ -42,7 +42,8 @@ WHOLE, FRACTIONAL, TEXT = range(len(COLUMN_TYPES))
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
-_NUMBER = r"\A *+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf(?:inity)?)) *+\z"
+_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER = rf"\A *+[+-]?(?:{_DECIMAL}|(?i:inf|infinity)) *+\z"
 
 
 def is_blank(line: Column) -> Column:

@@ -4,7 +4,7 @@ Each bar is measured in four ways, and the model learns per series how each meas
 distributed. A short series borrows from the feed as a whole. A measure's surprise is expressed in
 standard deviations, a bar's score is its greatest surprise, and its `signal` names the measure:
 
-- `price_jump`: the close is far from the median of the bars around it, as after a slipped decimal.
+- `price_jump`: the close is far from the closes before it, as after a slipped decimal.
 - `wide_bar`: the four prices of the bar are far apart.
 - `odd_volume`: far more or far less was traded than usual.
 - `stuck_quote`: the close has repeated more often in a row than the series makes plausible.

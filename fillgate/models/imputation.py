@@ -46,8 +46,8 @@ def impute_gdp(countries: DataFrame) -> DataFrame:
         scored = model.transform(rows).withColumn("prediction", bounded)
 
     estimate = F.exp("prediction")
-    filled = F.coalesce(nan_to_null("gdp"), estimate)
-    return scored.select(ROW_SEQ, "held_out", estimate.alias("estimate"), filled.alias("gdp_filled"))
+    filled = F.coalesce(nan_to_null("gdp"), estimate).alias("gdp_filled")
+    return scored.select(ROW_SEQ, "held_out", estimate.alias("estimate"), filled)
 
 
 def impute_income_group(countries: DataFrame) -> DataFrame:
@@ -103,4 +103,5 @@ def _with_gap_flags(inputs: Sequence[Column]) -> list[Column]:
 
 def _most_common(rows: DataFrame, category: Column) -> list[str]:
     counts = rows.select(category.alias("category")).dropna().groupBy("category").count()
-    return [row.category for row in counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)]
+    most_common = counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)
+    return [row.category for row in most_common]

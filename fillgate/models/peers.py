@@ -54,7 +54,8 @@ def _k_means(points: DataFrame, clusters: int) -> DataFrame:
     if points.count() <= clusters:
         return points.withColumn(CLUSTER, F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*AXES)))
-    k_means = KMeans(k=clusters, maxIter=30, tol=0.02, seed=0, predictionCol=CLUSTER)
+    # The block solver can fail when it finds fewer centres than it was asked for.
+    k_means = KMeans(k=clusters, maxIter=30, tol=0.02, solver="row", seed=0, predictionCol=CLUSTER)
     return k_means.fit(vectors).transform(vectors).drop("features")
 
 
@@ -63,9 +64,10 @@ def _use_every_cluster(assigned: DataFrame, clusters: int) -> DataFrame:
     point = F.struct(*AXES)
     while True:
         extents = assigned.groupBy(CLUSTER).agg(F.min(point), F.max(point)).collect()
-        unused = set(range(clusters)) - {cluster for cluster, _, _ in extents}
+        unused = set(range(clusters)) - {number for number, _, _ in extents}
         spare = [greatest for _, least, greatest in extents if least != greatest]
         if not unused or not spare:
             return assigned
         moves = all_of(F.col(axis) == value for axis, value in zip(AXES, max(spare)))
-        assigned = assigned.withColumn(CLUSTER, F.when(moves, min(unused)).otherwise(F.col(CLUSTER)))
+        cluster = F.when(moves, min(unused)).otherwise(F.col(CLUSTER))
+        assigned = assigned.withColumn(CLUSTER, cluster)

@@ -63,7 +63,8 @@ def fill_from(df: DataFrame, defaults: DataFrame, by: Sequence[str] = ()) -> Dat
 def _to_fill(
     df: DataFrame, order: str, columns: Sequence[str] | None, by: Sequence[str]
 ) -> list[str]:
-    return [name for name in (df.columns if columns is None else columns) if name not in (order, *by)]
+    candidates = df.columns if columns is None else columns
+    return [name for name in candidates if name not in (order, *by)]
 
 
 def _fill(

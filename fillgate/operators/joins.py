@@ -29,6 +29,8 @@ def equi_join(
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join on equal keys, keeping the left side's key columns and column order."""
+    if not on:
+        raise ValueError("A join needs at least one key column.")
     aliases = {name: f"_right_key_{number}" for number, name in enumerate(on)}
     pairs = [(column(name), column(alias)) for name, alias in aliases.items()]
     condition = all_of(a.eqNullSafe(b) if nulls_match else a == b for a, b in pairs)

@@ -80,8 +80,9 @@ def with_running(
     carried = _carried_into_segments(
         df, segments, {carry[name]: each for name, each in aggregates.items()}, descending
     )
-    merged = {name: each.merge(F.col(carry[name]), column(name)) for name, each in aggregates.items()}
-    return join_per_segment(rows, carried, segments).withColumns(merged).drop(SEGMENT, *carry.values())
+    merged = {name: aggregates[name].merge(F.col(carry[name]), column(name)) for name in carry}
+    joined = join_per_segment(rows, carried, segments)
+    return joined.withColumns(merged).drop(SEGMENT, *carry.values())
 
 
 def with_lookback(

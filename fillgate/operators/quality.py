@@ -134,7 +134,7 @@ def rule_results(verdicts: DataFrame, suite: Suite, by: Sequence[str] = ()) -> D
 
 
 def _count_row_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
-    """Count the rules that judge single rows, all in one aggregation."""
+    """Count the rules that concern single rows, all in one aggregation."""
     rows, counts = df, {"row_count": row_count()}
     for number, rule in enumerate(rules):
         if isinstance(rule, RowRule):

@@ -92,7 +92,7 @@ def with_quantile(
 def impute_median(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, approximate: bool = False
 ) -> DataFrame:
-    """Fill each column's gaps with its median. The columns become doubles, so nothing rounds."""
+    """Fill each column's gaps with its median. The columns become doubles to hold it."""
     return fill_from(df, median(df, columns, by, approximate=approximate), by)
 
 

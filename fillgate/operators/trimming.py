@@ -9,7 +9,7 @@ many trims on it at once. Another pass is needed only when the limit drops out o
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -70,7 +70,8 @@ def _top_ranges(ranges: DataFrame, groups: DataFrame, by: Sequence[str]) -> Data
     left = equi_join(ranges, groups, by, nulls_match=True).where(F.col("_least") <= ceiling)
     group, count, mean = Window.partitionBy(*by), F.col("_count"), F.col("_mean")
     below = left.withColumn("_count", F.when(F.col(SEGMENT) < F.max(SEGMENT).over(group), count))
-    centred = below.withColumn("_centre", F.sum(count * mean).over(group) / F.sum(count).over(group))
+    centre = F.sum(count * mean).over(group) / F.sum(count).over(group)
+    centred = below.withColumn("_centre", centre)
     squares = count * (F.col("_variance") + (mean - F.col("_centre")) ** 2)
     return centred.groupBy(*by).agg(
         F.max(SEGMENT).alias(SEGMENT),
@@ -86,12 +87,17 @@ def _advance(
 ) -> DataFrame:
     """Trim each group until it is finished or its top range is used up."""
 
-    def trim(rows: pa.Table) -> pa.Table:
-        group = rows.slice(0, 1)
-        limits, finished = _trim_range(rows.sort_by("_value"), group.to_pylist()[0], deviations)
-        result = {name: group[name] for name in by}
-        result["_limits"] = pa.array([limits], pa.list_(pa.float64()))
-        return pa.table({**result, "_finished": [finished]})
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, copies = [], []
+        for batch in batches:
+            values.append(batch["_value"].to_numpy().copy())
+            copies.append(batch["_copies"].to_numpy().copy())
+        group = batch.slice(0, 1)
+        limits, finished = _trim_range(
+            np.concatenate(values), np.concatenate(copies), group.to_pylist()[0], deviations
+        )
+        outcome = {"_limits": pa.array([limits], pa.list_(pa.float64())), "_finished": [finished]}
+        yield pa.record_batch({name: group[name] for name in by} | outcome)
 
     schema = StructType([distinct.schema[name] for name in by]).toNullable()
     schema.add("_limits", ArrayType(DoubleType())).add("_finished", BooleanType())
@@ -99,8 +105,12 @@ def _advance(
     return rows.groupBy(*by, SEGMENT).applyInArrow(trim, schema)
 
 
-def _trim_range(rows: pa.Table, group: dict, deviations: float) -> tuple[list[float], bool]:
-    values, copies = rows["_value"].to_numpy(), rows["_copies"].to_numpy()
+def _trim_range(
+    values: np.ndarray, copies: np.ndarray, group: dict, deviations: float
+) -> tuple[list[float], bool]:
+    """The group's limits after trimming this range, and whether the group is finished."""
+    ascending = np.argsort(values)
+    values, copies = values[ascending], copies[ascending]
     limits, base_count, base_mean = group["_limits"], group["_base_count"], group["_base_mean"]
     while left := np.searchsorted(values, min(limits, default=math.inf), side="right"):
         values, copies = values[:left], copies[:left]

@@ -81,7 +81,8 @@ def with_regional_share(countries: DataFrame, by: Sequence[str] = ()) -> DataFra
 
 def complete_countries(countries: DataFrame) -> DataFrame:
     """The rows that have all three measures, with their ratios."""
-    return with_ratios(missing_as_null(drop_missing(require_columns(countries, MEASURES), MEASURES)))
+    complete = drop_missing(require_columns(countries, MEASURES), MEASURES)
+    return with_ratios(missing_as_null(complete))
 
 
 def clean_strictly(countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -52,13 +52,13 @@ def with_fault(cleaned: DataFrame) -> DataFrame:
 
 def quarantine_rows(prices: DataFrame, destination: str) -> dict[str, DataFrame]:
     """Store the faulty rows as `quarantine`, and the `features` of the rest."""
-    judged = with_fault(clean_prices(prices))
-    sound = judged.where(F.col("reason").isNull()).drop("reason")
+    labelled = with_fault(clean_prices(prices))
+    sound = labelled.where(F.col("reason").isNull()).drop("reason")
     verdict = validate(sound, STOCK_RULES).first()
     if not verdict.passed:
         raise RuntimeError(f"Rows left after quarantine still fail validation:\n{verdict.report}")
     tables = {
-        "quarantine": judged.where(F.col("reason").isNotNull()),
+        "quarantine": labelled.where(F.col("reason").isNotNull()),
         "features": with_features(sound).select(ROW_SEQ, *BAR_KEY, *FEATURES),
     }
     return store_tables(tables, destination)

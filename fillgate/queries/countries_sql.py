@@ -39,8 +39,10 @@ WHERE (SELECT bool_and(published) FROM ({REPAIR_RULE_RESULTS}))"""
 SUMMARY_AFTER_EACH_EDITION = f"""
 WITH editions AS (
     SELECT report_year, {SUMMARY}, NOT bool_or(
-        {any_null(["region", *MEASURES, *RATIOS])} OR least(population, gdp, surface_area) < 0) AS passed
-    FROM {repaired(STANDING_FILINGS, ["region"], "country_id", "report_year")} GROUP BY report_year),
+        {any_null(["region", *MEASURES, *RATIOS])}
+        OR least(population, gdp, surface_area) < 0) AS passed
+    FROM {repaired(STANDING_FILINGS, ["region"], "country_id", "report_year")}
+    GROUP BY report_year),
 runs AS (
     SELECT report_year, total_countries AS row_count, passed,
         max(report_year) FILTER (passed) OVER (ORDER BY report_year) AS summary_year
@@ -58,7 +60,10 @@ _NEIGHBOUR_REPAIRS = " UNION ALL ".join(
         FROM (SELECT {name}, count({name}) OVER (ORDER BY row_seq) AS earlier,
                   count({name}) OVER () AS overall FROM {COUNTRIES})"""
     for name in COUNTRY_DETAILS
-    for repair, condition in (("forward", "earlier > 0"), ("backward", "earlier = 0 AND overall > 0"))
+    for repair, condition in (
+        ("forward", "earlier > 0"),
+        ("backward", "earlier = 0 AND overall > 0"),
+    )
 )
 REPAIR_AUDIT = f"""
 SELECT 'gdp_per_capita' AS column_name, 'cap' AS repair,
@@ -113,7 +118,8 @@ FROM {COMPLETE_COUNTRIES} GROUP BY region"""
 
 _BY_YEAR = "PARTITION BY country_id ORDER BY report_year"
 YEARLY_GROWTH = f"""
-SELECT country_id, report_year, report_year - lag(report_year) OVER w AS years_apart, gdp_per_capita,
+SELECT country_id, report_year, report_year - lag(report_year) OVER w AS years_apart,
+    gdp_per_capita,
     {ratio("gdp", "lag(gdp) OVER w")} - 1 AS gdp_growth,
     {ratio("population", "lag(population) OVER w")} - 1 AS population_growth,
     {ratio("gdp_per_capita", "lag(gdp_per_capita) OVER w")} - 1 AS per_capita_growth

@@ -90,14 +90,15 @@ def _country_results(cleaned: str, lacks_other: str, extra_rules: Sequence[tuple
     runs AS (
         SELECT file_name, nullif(concat_ws(chr(10), {messages}), '') AS failures, {SUMMARY}
         FROM {cleaned} JOIN files USING (file_name) GROUP BY file_name),
-    judged AS (SELECT *, total_countries IS NULL AS is_empty FROM files LEFT JOIN runs USING (file_name))
+    outcomes AS (
+        SELECT *, total_countries IS NULL AS is_empty FROM files LEFT JOIN runs USING (file_name))
     SELECT file_name, 'passed' AS status, 'Validation passed. No errors found.' AS report,
         if(is_empty, 0, total_countries) AS total_countries,
         avg_gdp_per_capita, avg_population_density, if(is_empty, 0, total_gdp) AS total_gdp,
         if(is_empty, 0, total_population) AS total_population
-    FROM judged WHERE usable AND failures IS NULL
+    FROM outcomes WHERE usable AND failures IS NULL
     UNION ALL BY NAME SELECT file_name, 'failed' AS status, failures AS report
-    FROM judged WHERE usable AND failures IS NOT NULL
+    FROM outcomes WHERE usable AND failures IS NOT NULL
     UNION ALL BY NAME SELECT file_name, 'missing_columns' AS status FROM files WHERE NOT usable"""
 
 
@@ -141,14 +142,17 @@ COLUMN_TYPES = " UNION ALL ".join(
 )
 
 _TEXT_READ_BACK = ", ".join(
-    f"{_present(name)} AS {name}" for name in ("country_name", "region", "income_group", "source_note")
+    f"{_present(name)} AS {name}"
+    for name in ("country_name", "region", "income_group", "source_note")
 )
 EXPORTED_COUNTRIES = f"""
-SELECT row_number() OVER (ORDER BY row_seq) AS row_no, * EXCLUDE (row_seq) REPLACE ({_TEXT_READ_BACK})
+SELECT row_number() OVER (ORDER BY row_seq) AS row_no,
+    * EXCLUDE (row_seq) REPLACE ({_TEXT_READ_BACK})
 FROM {COUNTRIES}"""
 
 PRICE_FILE_VERDICTS = f"""
-SELECT file_name, coalesce(n, 0) AS accepted_rows, coalesce(lines, 0) - accepted_rows AS rejected_lines,
+SELECT file_name, coalesce(n, 0) AS accepted_rows,
+    coalesce(lines, 0) - accepted_rows AS rejected_lines,
     coalesce(gaps, 0) AS missing_rows, coalesce(negatives, 0) AS negative_rows,
     coalesce(repeats, 0) AS duplicate_rows,
     missing_rows + negative_rows + duplicate_rows = 0 AS published
@@ -178,8 +182,10 @@ STRICT_FILE_RESULTS = _country_results(
 REPAIR_FILE_RESULTS = _country_results(
     f"""(
     SELECT *, file_name IN (
-        SELECT file_name FROM (SELECT file_name, unnest(other_values) AS cell,
-                                   generate_subscripts(other_values, 1) AS place FROM {_COUNTRY_ROWS})
+        SELECT file_name FROM (
+            SELECT file_name, unnest(other_values) AS cell,
+                generate_subscripts(other_values, 1) AS place
+            FROM {_COUNTRY_ROWS})
         GROUP BY file_name, place HAVING count(cell) = 0) AS has_empty_column
     FROM {repaired(_COUNTRY_ROWS, ["region"], "row_no", "file_name")})""",
     lacks_other="has_empty_column",

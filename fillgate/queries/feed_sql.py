@@ -50,7 +50,8 @@ COLUMN_PROFILES = " UNION ALL BY NAME ".join(
 )
 
 _GAPS = " + ".join(f"({name} IS NULL)::INT" for name in _VALUES)
-_WITH_GAPS = f"(SELECT *, {_GAPS} AS gaps, if(index_name IS NULL, row_seq, NULL) AS own FROM {FEED})"
+_WITH_GAPS = f"""(
+    SELECT *, {_GAPS} AS gaps, if(index_name IS NULL, row_seq, NULL) AS own FROM {FEED})"""
 FILLED_WITHIN_SERIES = f"""
 SELECT row_seq, {", ".join(BAR_COLUMNS)}, gaps - ({_GAPS}) AS filled_cells
 FROM {filled(_WITH_GAPS, _VALUES, "PARTITION BY index_name, own ORDER BY row_seq")}"""
@@ -59,7 +60,8 @@ FILLED_BACKWARD = f"SELECT * EXCLUDE (loaded_at) FROM {filled(FEED, over='ORDER
 
 CAPPED_RETURNS = f"""
 WITH returns AS (
-    SELECT row_seq, index_name, {ratio("close", f"lag(close) OVER ({_IN_SERIES})")} - 1 AS daily_return,
+    SELECT row_seq, index_name,
+        {ratio("close", f"lag(close) OVER ({_IN_SERIES})")} - 1 AS daily_return,
         if(isfinite(daily_return), daily_return, NULL) AS usable
     FROM {filled(FEED, ["close"], _IN_SERIES)} WHERE index_name IS NOT NULL)
 SELECT *, if(daily_return > return_cap, return_cap, daily_return) AS capped_return
@@ -67,12 +69,14 @@ FROM (SELECT * EXCLUDE (usable), {quantile("usable", 0.99, "PARTITION BY index_n
       FROM returns)"""
 
 SPIKES = f"""
-WITH returns AS (SELECT *, close / lag(close) OVER ({_IN_SERIES}) - 1 AS daily_return FROM {_PRICED}),
+WITH returns AS (
+    SELECT *, close / lag(close) OVER ({_IN_SERIES}) - 1 AS daily_return FROM {_PRICED}),
 measured AS (
     SELECT *, {rolling("stddev_samp", "daily_return", 30)} AS volatility
     FROM returns WINDOW w AS ({_IN_SERIES}))
 SELECT row_seq, index_name, trade_date, daily_return,
-    lag(volatility) OVER ({_IN_SERIES}) AS prior_volatility, daily_return / prior_volatility AS score
+    lag(volatility) OVER ({_IN_SERIES}) AS prior_volatility,
+    daily_return / prior_volatility AS score
 FROM measured QUALIFY prior_volatility > 1e-9 AND abs(score) > 4"""
 
 RETURNS_ACROSS_RENAMES = f"""
@@ -85,7 +89,8 @@ WITH RECURSIVE walks AS (
     WHERE l.renamed_to IS NOT NULL AND NOT list_contains(passed, reached)),
 ends AS (
     SELECT index_name,
-        if(list_contains(passed, reached), list_min(passed[list_position(passed, reached):]), reached)
+        if(list_contains(passed, reached),
+           list_min(passed[list_position(passed, reached):]), reached)
             AS last_name
     FROM walks QUALIFY len(passed) = max(len(passed)) OVER (PARTITION BY index_name))
 SELECT row_seq, index_name, coalesce(last_name, index_name) AS current_name, trade_date,
@@ -117,7 +122,8 @@ LEAKED_FILLS = " UNION ALL ".join(
     SELECT c.row_seq, '{price}' AS column_name, c.index_name, donor_row_seq,
         d.index_name AS donor_index_name, d.{price} AS leaked_value, own_value
     FROM (
-        SELECT *, max(row_seq) FILTER ({price} IS NOT NULL) OVER (ORDER BY row_seq) AS donor_row_seq,
+        SELECT *,
+            max(row_seq) FILTER ({price} IS NOT NULL) OVER (ORDER BY row_seq) AS donor_row_seq,
             last_value({price} IGNORE NULLS) OVER ({_IN_SERIES}) AS own_value
         FROM {FEED}) c
     JOIN index_prices d ON d.row_seq = donor_row_seq
@@ -129,7 +135,8 @@ MISSING_CLOSE_RUNS = f"""
 SELECT index_name, min(row_seq) AS first_row_seq, max(row_seq) AS last_row_seq,
     count(*) AS run_length, max(previous) AS close_before, max(next) AS close_after
 FROM (
-    SELECT *, count(close) OVER w AS run_no, lag(close) OVER w AS previous, lead(close) OVER w AS next
+    SELECT *, count(close) OVER w AS run_no,
+        lag(close) OVER w AS previous, lead(close) OVER w AS next
     FROM {FEED} WHERE index_name IS NOT NULL WINDOW w AS ({_IN_SERIES}))
 WHERE close IS NULL GROUP BY index_name, run_no"""
 

@@ -23,16 +23,19 @@ sessions AS (
           FROM closes GROUP BY index_name)
     JOIN index_listings USING (index_name) JOIN market_calendar USING (market_code)
     WHERE session_date BETWEEN first_day AND last_day)
-SELECT s.index_name, session_date, trade_day AS source_day, close, trade_day <> session_date AS is_filled
+SELECT s.index_name, session_date, trade_day AS source_day, close,
+    trade_day <> session_date AS is_filled
 FROM sessions s ASOF JOIN closes c ON s.index_name = c.index_name AND session_date >= trade_day"""
 
 WEEKLY_CLOSES = f"""
 WITH weekly AS (
-    SELECT index_name, date_trunc('week', trade_day)::DATE AS week_start, count(*)::INT AS day_count,
-        avg(close) AS mean_close, arg_max(close, trade_day) AS week_close
+    SELECT index_name, date_trunc('week', trade_day)::DATE AS week_start,
+        count(*)::INT AS day_count, avg(close) AS mean_close,
+        arg_max(close, trade_day) AS week_close
     FROM {_CLOSES} GROUP BY ALL)
 SELECT w.*, w.week_close / p.week_close - 1 AS week_return
-FROM weekly w LEFT JOIN weekly p ON p.index_name = w.index_name AND p.week_start = w.week_start - 7"""
+FROM weekly w
+LEFT JOIN weekly p ON p.index_name = w.index_name AND p.week_start = w.week_start - 7"""
 
 SERIES_SUMMARIES = f"""
 SELECT index_name, min(trade_day) AS first_day, max(trade_day) AS last_day, count(*) AS day_count,
@@ -52,7 +55,8 @@ QUALIFY side <> lag(side IGNORE NULLS) OVER ({_BY_DAY})"""
 
 MOST_VOLATILE = f"""
 SELECT trade_day,
-    (row_number() OVER (PARTITION BY trade_day ORDER BY volatility_30 DESC, index_name))::INT AS place,
+    (row_number() OVER (PARTITION BY trade_day ORDER BY volatility_30 DESC, index_name))::INT
+        AS place,
     index_name, volatility_30
 FROM {_FEATURES} WHERE volatility_30 IS NOT NULL QUALIFY place <= 10"""
 
@@ -72,7 +76,8 @@ WITH bars AS (
     WHERE index_name IS NOT NULL AND trade_day IS NOT NULL AND volume >= 0
     QUALIFY row_seq = max(row_seq) OVER (PARTITION BY index_name, trade_date))
 SELECT index_name, trade_day, market_code, day_volume, if(market_code IS NULL, NULL,
-    {ratio("day_volume", "sum(day_volume) OVER (PARTITION BY market_code, trade_day)")}) AS volume_share
+    {ratio("day_volume", "sum(day_volume) OVER (PARTITION BY market_code, trade_day)")}
+) AS volume_share
 FROM (SELECT index_name, trade_day, sum(volume)::BIGINT AS day_volume FROM bars GROUP BY ALL)
 LEFT JOIN index_listings USING (index_name)"""
 

@@ -10,7 +10,14 @@ from collections.abc import Sequence
 
 FEATURES = "daily_return, weekly_return, volatility_7, volatility_30, moving_avg_7, moving_avg_30"
 BAR_COLUMNS = ("index_name", "trade_date", "open", "high", "low", "close", "volume")
-COUNTRY_DETAILS = ("country_id", "country_name", "region", "urban_pct", "income_group", "source_note")
+COUNTRY_DETAILS = (
+    "country_id",
+    "country_name",
+    "region",
+    "urban_pct",
+    "income_group",
+    "source_note",
+)
 MEASURES = ("population", "gdp", "surface_area")
 RATIOS = ("gdp_per_capita", "population_density", "regional_gdp_ratio")
 
@@ -67,7 +74,8 @@ SUMMARY = f"""count(*) AS total_countries,
 def filled(table: str, columns: Sequence[str] = BAR_COLUMNS, over: str = "ORDER BY row_seq") -> str:
     """A table with the columns carried along a window."""
     carried = ", ".join(f"last_value({name} IGNORE NULLS) OVER w AS {name}" for name in columns)
-    return f"(SELECT * REPLACE ({carried}) FROM {table} WINDOW w AS ({over} ROWS UNBOUNDED PRECEDING))"
+    return f"""(SELECT * REPLACE ({carried}) FROM {table}
+        WINDOW w AS ({over} ROWS UNBOUNDED PRECEDING))"""
 
 
 def rolling(aggregate: str, value: str, length: int) -> str:

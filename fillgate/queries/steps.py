@@ -165,8 +165,11 @@ def outlier_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_fault_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery of the feed, whether any row lacks a cell and whether any price is negative."""
     feed = _feed(spark, data_dir)
-    faults = {"has_missing": any_missing(feed), "has_negative": any_negative(PRICES)}
-    return summarize(feed, {name: any_match(fault) for name, fault in faults.items()}, ["loaded_at"])
+    flags = {
+        "has_missing": any_match(any_missing(feed)),
+        "has_negative": any_match(any_negative(PRICES)),
+    }
+    return summarize(feed, flags, ["loaded_at"])
 
 
 def raw_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +246,8 @@ def official_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complete rows' measures if none is negative; no rows otherwise."""
-    rows, suite = drop_missing(required_measures(spark, data_dir), MEASURES), COUNTRY_RULES["repair"]
+    rows = drop_missing(required_measures(spark, data_dir), MEASURES)
+    suite = COUNTRY_RULES["repair"]
     tables = JobTables({}, "measures", rows, suite, validate(rows, suite))
     return publish(tables, OutputFolder(spark, scratch_folder(spark, "gate"))).final_table()
 

@@ -40,7 +40,8 @@ _OFFICIAL_FEATURES = with_features(filled(OFFICIAL))
 
 EXPORTED_PRICES = f"SELECT * EXCLUDE (row_seq) FROM {OFFICIAL}"
 REPORT_LINES = f"""
-SELECT line_no, line_text FROM {report_lines(rule_results(FEED, STOCK_RULES), "Validation passed.")}"""
+SELECT line_no, line_text
+FROM {report_lines(rule_results(FEED, STOCK_RULES), "Validation passed.")}"""
 CLOSES = f"SELECT row_seq, index_name, trade_date, close FROM {OFFICIAL}"
 MEASURES_ONLY = f"SELECT row_seq, population, gdp, surface_area FROM {COUNTRIES}"
 COUNTRIES_WITH_SHARE = f"SELECT * FROM {with_share(COUNTRIES)}"
@@ -114,7 +115,8 @@ WITH strict_run AS ({STRICT_RULE_RESULTS}), repair_run AS ({REPAIR_RULE_RESULTS}
 SELECT 'cleaned' AS output_name, true AS written, count(*) AS row_count FROM ({COMPLETE_ROWS})
 UNION ALL SELECT 'report', true, greatest(count(message), 1) FROM strict_run
 UNION ALL SELECT 'summary', bool_and(published),
-    if(bool_and(published) OR (SELECT bool_and(published) FROM repair_run), 1, NULL) FROM strict_run"""
+    if(bool_and(published) OR (SELECT bool_and(published) FROM repair_run), 1, NULL)
+FROM strict_run"""
 
 NEWEST_FEATURES = f"""
 SELECT row_seq, index_name, trade_date, {FEATURES} FROM {_OFFICIAL_FEATURES}

@@ -30,7 +30,8 @@ FEED_RULE_RESULTS = f"SELECT * FROM {_FEED_RESULTS}"
 
 OUTPUTS_AFTER_EACH_RUN = f"""
 WITH official AS (
-    SELECT (SELECT count(*) FROM official_prices) AS input_rows, {_OUTCOME} FROM {_OFFICIAL_RESULTS}),
+    SELECT (SELECT count(*) FROM official_prices) AS input_rows, {_OUTCOME}
+    FROM {_OFFICIAL_RESULTS}),
 feed AS (SELECT (SELECT count(*) FROM index_prices), {_OUTCOME} FROM {_FEED_RESULTS}),
 runs AS (
     SELECT *, last_value(if(passed, input_rows, NULL) IGNORE NULLS) OVER (ORDER BY run_no) AS kept
@@ -83,12 +84,13 @@ WITH faults AS (
     SELECT *, CASE WHEN {any_null(BAR_COLUMNS)} THEN 'missing'
                    WHEN {ANY_NEGATIVE_PRICE} THEN 'negative' END AS fault
     FROM {filled(FEED)}),
-judged AS (
+sorted_out AS (
     SELECT *, coalesce(fault, CASE WHEN row_number() OVER (
-        PARTITION BY index_name, trade_date, fault ORDER BY row_seq) > 1 THEN 'duplicate' END) AS reason
+        PARTITION BY index_name, trade_date, fault ORDER BY row_seq) > 1 THEN 'duplicate' END
+    ) AS reason
     FROM faults)
-SELECT row_seq, reason, {FEATURES} FROM {with_features("(FROM judged WHERE reason IS NULL)")}
-UNION ALL BY NAME SELECT row_seq, reason FROM judged WHERE reason IS NOT NULL"""
+SELECT row_seq, reason, {FEATURES} FROM {with_features("(FROM sorted_out WHERE reason IS NULL)")}
+UNION ALL BY NAME SELECT row_seq, reason FROM sorted_out WHERE reason IS NOT NULL"""
 
 SERIES_VERDICTS = f"""
 SELECT index_name, count(*) AS row_count,

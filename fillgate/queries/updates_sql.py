@@ -41,12 +41,13 @@ QUALIFY is_delete IS NOT TRUE AND row_number() OVER (
 
 RESTATED_FEATURES = f"""
 SELECT index_name, trade_date, {FEATURES}, EXISTS (
-    FROM price_corrections c WHERE c.index_name = f.index_name AND c.trade_date IS NOT NULL) AS restated
+    FROM price_corrections c WHERE c.index_name = f.index_name AND c.trade_date IS NOT NULL
+) AS restated
 FROM {with_features(filled(f"({CORRECTED_BARS})", ["close"], _BY_DATE), _BY_DATE)} f"""
 
 _LATEST_FIGURES = ", ".join(
-    f"last({name} ORDER BY report_year, issued_at, revision_id) FILTER ({name} IS NOT NULL) AS {name}"
-    for name in _FIGURES
+    f"last({n} ORDER BY report_year, issued_at, revision_id) FILTER ({n} IS NOT NULL) AS {n}"
+    for n in _FIGURES
 )
 _MERGED_COUNTRIES = f"""(
     SELECT country_id, {", ".join(f"coalesce(r.{n}, s.{n}) AS {n}" for n in _FIGURES)},
@@ -66,8 +67,8 @@ SELECT index_name, count(*) AS row_count, count(*) FILTER ({any_null(BAR_COLUMNS
     count(*) FILTER (open < 0) AS negative_open, count(*) FILTER (high < 0) AS negative_high,
     count(*) FILTER (low < 0) AS negative_low, count(*) FILTER (close < 0) AS negative_close,
     count(*) - count(DISTINCT [trade_date]) AS duplicate_rows,
-    missing_rows + negative_open + negative_high + negative_low + negative_close + duplicate_rows > 0
-        AS failed
+    missing_rows + negative_open + negative_high + negative_low + negative_close
+        + duplicate_rows > 0 AS failed
 FROM {FEED} GROUP BY index_name"""
 
 DAILY_BARS = f"""

@@ -124,9 +124,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def open_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Scan a folder's lines, once or as files arrive. `number_lines` puts them in order."""
     reader = spark.readStream if streaming else spark.read
-    scan = with_split(reader.option("recursiveFileLookup", True).text(folder))
-    name = _file_name(Files(spark).uri(folder))
-    return scan.withColumn(FILE, name).withColumnRenamed("value", LINE_TEXT)
+    scan = with_split(reader.options(recursiveFileLookup=True, lineSep="\n").text(folder))
+    root = Files(spark).uri(folder).rstrip("/") + "/"
+    path = F.substr("_metadata.file_path", F.lit(len(root) + 1))
+    is_in_parts, line = path.startswith(f"{_PARTS_PREFIX}="), F.col("value")
+    # A plain file may end its lines with CR LF. In landed parts, a CR belongs to the line.
+    has_cr_ending = ~is_in_parts & line.endswith("\r")
+    return scan.withColumns(
+        {
+            FILE: F.when(is_in_parts, _name_of_parts(path)).otherwise(_unescape(path)),
+            LINE_TEXT: F.when(has_cr_ending, F.left(line, F.length(line) - 1)).otherwise(line),
+        }
+    ).drop("value")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -138,16 +147,10 @@ def _cell_at(place: Column) -> Column:
     return cell_text(F.get("fields", place))
 
 
-def _file_name(root_uri: str) -> Column:
-    """A plain file's path below the root, or the name that its folder gives to a file in parts."""
-    path = F.substr("_metadata.file_path", F.lit(len(root_uri.rstrip("/")) + 2))
-    folder = F.regexp_extract(path, rf"\A{_PARTS_PREFIX}=([^/]+)/", 1)
-    # A folder name is escaped three times: by `land_files`, as a partition value, and as a URI.
-    return (
-        F.when(folder == "", _unescape(path))
-        .when(folder == _EMPTY_NAME, "")
-        .otherwise(F.url_decode(_unescape(_unescape(folder))))
-    )
+def _name_of_parts(path: Column) -> Column:
+    """Undo the three escapes of a name: by `land_files`, as a partition value, and as a URI."""
+    name = F.substr(F.substring_index(path, "/", 1), F.lit(len(_PARTS_PREFIX) + 2))
+    return F.when(name == _EMPTY_NAME, "").otherwise(F.url_decode(_unescape(_unescape(name))))
 
 
 def _unescape(text: Column) -> Column:

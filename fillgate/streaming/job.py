@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from fillgate.session import temporary_settings
+
 
 class StreamJob(ABC):
     """A job whose tables and progress lie in one folder, from which it resumes after a stop.
@@ -28,14 +30,20 @@ class StreamJob(ABC):
         up all that has arrived and ends.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.foreachBatch(self.handle)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with temporary_settings(stream.sparkSession, self.settings()):
+            return writer.start()
+
+    def settings(self) -> dict[str, str]:
+        """SQL settings that apply to this job's query alone."""
+        return {}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream itself."""

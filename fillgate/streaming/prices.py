@@ -21,6 +21,15 @@ from fillgate.workspace import checkpointed
 # The copies of one bar are first spread over this many tasks.
 COPY_SALTS = 256
 
+# State that grows with the feed belongs on disk, and is checkpointed by its changes.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class FeatureStream(StreamJob):
     """Appends the six features of bars that arrive in `row_seq` order."""
@@ -58,14 +67,19 @@ class ValidationStream(StreamJob):
     """Keeps each series' violations of the stock rules current, on raw bars in any order.
 
     The counts and the keys seen live in Spark's state store. There is no watermark, because a
-    repeat counts however late it comes.
+    repeat counts however late it comes. The state has `state_partitions`, by default one per core,
+    and keeps the number that it had at its first start.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
         super().__init__(spark, folder)
         self._report = KeyedTable(spark, f"{folder}/report", [SERIES])
+        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def settings(self) -> dict[str, str]:
+        return {"spark.sql.shuffle.partitions": str(self._state_partitions), **LARGE_STATE_SETTINGS}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = [

@@ -22,9 +22,11 @@ def replay_rows(
 ) -> DataFrame:
     """Stream a table through a job, by rising `order` if given, and return the job's result."""
     staging, inbox = _folders(job)
-    file_count = max(deliveries, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
-    cut = rows.repartitionByRange(file_count, order) if order else rows.repartition(file_count)
-    cut.write.parquet(staging)
+    file_count = max(deliveries, job.spark.sparkContext.defaultParallelism)
+    if order:
+        rows.repartitionByRange(file_count, order).write.parquet(staging)
+    else:
+        rows.write.option("maxRecordsPerFile", rows.count() // file_count + 1).parquet(staging)
     _deliver(job, job.spark.readStream.schema(rows.schema).parquet(inbox), deliveries)
     return job.read()
 

@@ -64,7 +64,7 @@ SCHEMAS = {
 }
 
 SERIES_NAMES = ["", "NA", "a", "A", "a ", 'say "hi", twice', "two\nlines", "Ünïcode 𝄞", "ｚ", "flat"]
-NOTES = ["plain", "", "NA", " padded ", 'a,"b"', "back\\slash\\", "line\nfeed", "cr\r\nlf", "#", "推計"]
+NOTES = ["plain", "", "NA", " padded ", 'a,"b"', "a\\b\\", "line\nfeed", "cr\r\nlf", "#", "推計"]
 FIRST_DAY = date(2024, 8, 1)
 DAY_COUNT = 75
 
@@ -166,7 +166,8 @@ def _figures(dice: random.Random, *faults: float) -> tuple:
 
 
 def _countries(dice: random.Random) -> list[tuple]:
-    rows = [(-5, *[None] * 9), (10**15, *[None] * 9), (1, 1, "Empty", "Isle", 0, 5.0, 2.0, *[None] * 3)]
+    rows = [(-5, *[None] * 9), (10**15, *[None] * 9)]
+    rows.append((1, 1, "Empty", "Isle", 0, 5.0, 2.0, None, None, None))
     for number in range(400):
         country_id = _spoil(dice, number % 150, 0.05, None)
         details = _spoil(dice, 50.0, 0.3, None, math.nan), dice.choice(["low", "high", None])
@@ -181,7 +182,8 @@ def _revisions(dice: random.Random) -> list[tuple]:
         year = dice.choice([2018, 2019, 2021, 2022, 2022, None])
         country_id = dice.choice([7, None, *dice.sample(range(120, 170), 2)])
         figures = _figures(dice, *([-99.0, math.inf] if year in (2018, 2021) else []))
-        rows.append((revision_id, country_id, year, *figures, datetime(2024, 1, dice.randint(1, 3))))
+        issued_at = datetime(2024, 1, dice.randint(1, 3))
+        rows.append((revision_id, country_id, year, *figures, issued_at))
     return rows + rows[:30]
 
 
@@ -199,6 +201,7 @@ def _price_files(dice: random.Random) -> dict[str, list[str]]:
         "": [header, "s,d1,1,1,1,1", "s,d1,1,1,1,1"],
         "_hidden.csv": [header, "s,d1,1,1,-infinity,1"],
         "007": [header],
+        "carriage return.csv": [header, "a\rb,d1,1,1,1,1", "s,d2,1,1,1,1\r"],
         "blank.csv": ["", " "],
         "broken header.csv": ['Index "Name",Date', "a,b", "c"],
         "no close.csv": ["Index Name,Date,Open,High,Low,close", "s,d1,1,1,1,1"],

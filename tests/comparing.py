@@ -20,7 +20,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
-    """Assert equal rows, repeats included. Floats may differ in their last digits; NaN never fits."""
+    """Assert equal rows, repeats included. Floats may differ slightly; NaN equals nothing."""
     got = _in_order(rows_of(actual) if isinstance(actual, DataFrame) else actual)
     wanted = _in_order(expected)
     differing = [(a, b) for a, b in zip(got, wanted) if not _same(a, b)]

@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from fillgate.operators.segments import MIN_ROWS_SETTING
-from fillgate.session import build_session
+from fillgate.session import build_session, temporary_settings
 from tests.awkward_tables import awkward_tables, write_tables
 
 settings.register_profile(
@@ -25,10 +26,13 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session in which even small tables are cut into many segments."""
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", MIN_ROWS_SETTING: "2"},
-    )
+    small_scale = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
+        MIN_ROWS_SETTING: "2",
+    }
+    session = build_session("local[*]", small_scale)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -36,15 +40,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
-    before: dict[str, str] = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

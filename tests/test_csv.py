@@ -24,7 +24,8 @@ def test_types_come_from_all_cells_and_tokens_become_null(spark, tmp_path):
     )
     table = read_csv(spark, str(path))
     assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "string", "double"]
-    assert_rows(table, [(1, 1.0, "1", "2024-01-01", None)] * 50 + [(None, -inf, " x\\", None, None)])
+    usual = (1, 1.0, "1", "2024-01-01", None)
+    assert_rows(table, [usual] * 50 + [(None, -inf, " x\\", None, None)])
 
 
 def test_tokens_and_types_can_be_given(spark, tmp_path):

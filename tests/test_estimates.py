@@ -62,4 +62,5 @@ def test_approximate_repair(spark, data_dir):
     (limit,) = result.cap_value.unique()
     assert_near_quantile(limit, ratios.dropna(), 0.99)
     np.testing.assert_array_equal(result.gdp_per_capita, ratios.clip(upper=limit))
-    np.testing.assert_array_equal(result.population_density, result.population / result.surface_area)
+    densities = result.population / result.surface_area
+    np.testing.assert_array_equal(result.population_density, densities)

@@ -75,7 +75,8 @@ def test_aggregates_skip_missing_values(spark, values, expected):
 
 def test_calendar_day_takes_only_real_iso_days(spark):
     cases = {"2024-02-29": date(2024, 2, 29), "2024-03-05 09:30:00.000": date(2024, 3, 5)}
-    cases |= dict.fromkeys(["2023-02-29", "2024-3-5", "2024", " 2024-03-05", "5 Mar 2024", "", None])
+    cases |= dict.fromkeys(["2023-02-29", "2024-3-5", "2024", " 2024-03-05", "5 Mar 2024"])
+    cases |= dict.fromkeys(["", None])
     assert evaluate(spark, calendar_day("a"), cases) == cases
 
 

@@ -26,7 +26,8 @@ def test_a_lookup_is_broadcast_only_while_it_fits(tables, configure, threshold,
     configure(THRESHOLD, threshold)
     joined = attach(*tables, ["key"], nulls_match=nulls_match)
     assert f"{join}Join" in physical_plan(joined)
-    assert_rows(joined, [(n, key, LOOKUP.get(key) if key or nulls_match else None) for n, key in ROWS])
+    found = LOOKUP if nulls_match else LOOKUP | {None: None}
+    assert_rows(joined, [(n, key, found.get(key)) for n, key in ROWS])
 
 
 def test_salting_neither_loses_nor_repeats_rows(tables, configure):

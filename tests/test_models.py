@@ -38,7 +38,8 @@ def test_income_groups_match_the_nearest_mean_income(spark, medium_dir):
     assert (rows.income_group_filled == rows.income_group.fillna(rows.predicted_group)).all()
     known = rows[(rows.gdp > 0) & (rows.population > 0) & rows.income_group.notna()]
     known = known.assign(income=np.log(known.gdp / known.population))
-    means, held = known[~known.held_out].groupby("income_group").income.mean(), known[known.held_out]
+    training, held = known[~known.held_out], known[known.held_out]
+    means = training.groupby("income_group").income.mean()
     baseline = held.income.map(lambda income: (means - income).abs().idxmin())
     accuracy = (held.predicted_group == held.income_group).mean()
     assert accuracy >= (baseline == held.income_group).mean() - 0.05
@@ -77,7 +78,8 @@ def test_peer_clusters_are_tight_and_settled(spark, medium_dir):
 @pytest.mark.parametrize(("distinct", "copies"), [(0, 1), (1, 1), (1, 20), (3, 1), (3, 9), (9, 30)])
 def test_there_are_as_many_clusters_as_the_points_allow(spark, distinct, copies):
     rows = [(n, 1 + n % distinct, 5.0, 2.0) for n in range(distinct * copies)]
-    df = spark.createDataFrame(rows, "row_seq long, population long, gdp double, surface_area double")
+    schema = "row_seq long, population long, gdp double, surface_area double"
+    df = spark.createDataFrame(rows, schema)
     clusters = rows_of(peer_clusters(df).join(df, "row_seq").select("population", "cluster_id"))
     assert len(set(clusters)) == distinct
     assert len({cluster for _, cluster in clusters}) == min(distinct, 8)
@@ -119,7 +121,8 @@ def test_planted_faults_are_found_and_little_else(spark):
             high, volume = level * (1 + abs(dice.gauss(0, spread))), dice.randint(800, 1200)
             bar = [level, high * (10 if number == 200 else 1), level, level]
             bar = [price / 10 for price in bar] if number == 100 else bar
-            rows.append((len(rows), name, str(number), *bar, volume * (500 if number == 400 else 1)))
+            volume *= 500 if number == 400 else 1
+            rows.append((len(rows), name, str(number), *bar, volume))
         signals = {100: "price_jump", 200: "wide_bar", 310: "stuck_quote", 400: "odd_volume"}
         planted |= {(name, number): signal for number, signal in signals.items()}
     columns = ["row_seq", "index_name", "trade_date", "open", "high", "low", "close", "volume"]

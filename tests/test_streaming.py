@@ -54,7 +54,7 @@ def stream_in_halves(job, rows, inbox, newest_first=True):
     ],
     ids=["features", "validation", "daily bars", "region totals"],
 )
-def test_resuming_neither_loses_nor_repeats_rows(spark, awkward_dir, tmp_path, job_type, table, sql):
+def test_no_row_is_lost_or_repeated(spark, awkward_dir, tmp_path, job_type, table, sql):
     job, rows = job_type(spark, f"{tmp_path}/job"), load_table(spark, awkward_dir, table)
     resumed = stream_in_halves(job, rows, f"{tmp_path}/inbox", job_type is not FeatureStream)
     assert_matches_sql(resumed.read(), sql, awkward_dir)
@@ -89,9 +89,11 @@ def test_a_replaced_filing_leaves_no_trace_in_its_old_region(spark, tmp_path):
     def filing(revision_id, region, population):
         figures = "region string, population long, gdp double, surface_area double"
         schema = f"revision_id long, country_id long, report_year int, {figures}, issued_at int"
-        return spark.createDataFrame([(revision_id, 1, 2020, region, population, 8.0, 1.0, 0)], schema)
+        row = (revision_id, 1, 2020, region, population, 8.0, 1.0, 0)
+        return spark.createDataFrame([row], schema)
 
     job = RegionTotalsStream(spark, str(tmp_path))
-    for batch_id, batch in enumerate([filing(1, "West", 0), filing(3, "East", 2), filing(2, "X", 1)]):
+    batches = [filing(1, "West", 0), filing(3, "East", 2), filing(2, "North", 1)]
+    for batch_id, batch in enumerate(batches):
         job.handle(batch, batch_id)
     assert_rows(job.read(), [(2020, "East", 1, 4.0, 2.0, 8.0, 2.0)])

@@ -61,7 +61,8 @@ def test_appends_of_any_size_equal_a_full_run_and_keep_the_history(spark, awkwar
 
 def test_corrections_may_come_newest_first_and_twice(spark, awkward_dir, tmp_path):
     corrections = load_table(spark, awkward_dir, "price_corrections")
-    bars, features = BarTable(spark, f"{tmp_path}/bars"), FeatureTable(spark, f"{tmp_path}/features")
+    bars = BarTable(spark, f"{tmp_path}/bars")
+    features = FeatureTable(spark, f"{tmp_path}/features")
     bars.load(load_table(spark, awkward_dir, "official_prices"))
     features.load(bars.read())
     is_newest = F.dayofmonth("issued_at") == 3
