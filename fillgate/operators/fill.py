@@ -18,8 +18,8 @@ def forward_fill(
 ) -> DataFrame:
     """Give each missing cell its column's nearest earlier value; leading gaps become null.
 
-    By default every column is filled and the whole table is one sequence. With `by`, values stay
-    within their group.
+    By default every column is filled and the whole table is one sequence; it then comes out in
+    order, ready to be written without another sort. With `by`, values stay within their group.
     """
     return _fill(df, order, _to_fill(df, order, columns, by), by, descending=False)
 

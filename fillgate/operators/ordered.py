@@ -66,23 +66,25 @@ def with_running(
     include_current: bool = True,
     descending: bool = False,
 ) -> DataFrame:
-    """Add running aggregates over each group's rows. They may replace any column but a key."""
-    if not aggregates:
-        return df
+    """Add running aggregates over each group's rows. They may replace any column but a key.
+
+    A table without groups comes out in ascending order, unless it is walked `descending`.
+    """
     frame = so_far(segments.within(descending), include_current)
     local = {name: each.fold(each.value).over(frame) for name, each in aggregates.items()}
-    rows = segments.label(df).withColumns(local)
-    if not segments.cuts:
-        return rows.drop(SEGMENT)
-
-    # The carried values are joined on after the window, so that they are not shuffled with it.
-    carry = {name: f"_carry_{number}" for number, name in enumerate(aggregates)}
-    carried = _carried_into_segments(
-        df, segments, {carry[name]: each for name, each in aggregates.items()}, descending
-    )
-    merged = {name: aggregates[name].merge(F.col(carry[name]), column(name)) for name in carry}
-    joined = join_per_segment(rows, carried, segments)
-    return joined.withColumns(merged).drop(SEGMENT, *carry.values())
+    rows = segments.distribute(segments.label(df)).withColumns(local)
+    if segments.cuts and aggregates:
+        # The carried values are joined on after the window, so they are not shuffled with it.
+        carry = {name: f"_carry_{number}" for number, name in enumerate(aggregates)}
+        carried = _carried_into_segments(
+            df, segments, {carry[name]: each for name, each in aggregates.items()}, descending
+        )
+        merged = {name: aggregates[name].merge(F.col(carry[name]), column(name)) for name in carry}
+        rows = join_per_segment(rows, carried, segments).withColumns(merged).drop(*carry.values())
+    if not segments.by and not descending:
+        # This only declares the order; Spark sees that the window's sort has produced it already.
+        rows = rows.sortWithinPartitions(SEGMENT, column(segments.order))
+    return rows.drop(SEGMENT)
 
 
 def with_lookback(
@@ -96,7 +98,7 @@ def with_lookback(
     if not segments.cuts or lookback == 0:
         return derive(rows, segments.within()).drop(SEGMENT)
     overlap = _overlapping_rows(df, segments, lookback).withColumn(_OVERLAP, F.lit(True))
-    padded = rows.withColumn(_OVERLAP, F.lit(False)).unionByName(overlap)
+    padded = segments.distribute(rows.withColumn(_OVERLAP, F.lit(False)).unionByName(overlap))
     return derive(padded, segments.within()).where(~F.col(_OVERLAP)).drop(SEGMENT, _OVERLAP)
 
 

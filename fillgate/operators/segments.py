@@ -11,10 +11,11 @@ task puts each row where the lost one did.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
@@ -28,10 +29,19 @@ DEFAULT_MIN_ROWS = 256
 
 # However large the table, there are about this many cuts at most. That bounds all that is
 # collected or broadcast per segment.
-MAX_SEGMENTS = 16_384
-MIN_SEGMENTS = 32
-SEGMENTS_PER_PARTITION = 4
-SAMPLES_PER_SEGMENT = 32
+MAX_SEGMENTS = 65_536
+
+# Work is spread over the cores first, and over further shuffle partitions only as they fill up.
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 100_000
+
+# Segments of groups are hashed to partitions, and several to each evens out the collisions.
+HASHED_SEGMENTS_PER_PARTITION = 4
+
+# More sampled rows per segment make for more even segments, as far as a small sample allows.
+MIN_SAMPLES_PER_SEGMENT, MAX_SAMPLES_PER_SEGMENT = 32, 256
+MAX_SAMPLE_ROWS = MAX_SEGMENTS * MIN_SAMPLES_PER_SEGMENT
+MAX_SAMPLE_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -47,11 +57,12 @@ class Segments:
     def plan(cls, df: DataFrame, by: Sequence[str], order: str) -> Segments:
         """Count `df`, then choose cuts from a bounded sample of its key and order columns."""
         row_count = df.count()
-        segment_rows = _segment_rows(df, row_count)
+        per_partition = HASHED_SEGMENTS_PER_PARTITION if by else 1
+        segment_rows = _segment_rows(df.sparkSession, row_count, per_partition)
         if row_count <= segment_rows:
             return cls(tuple(by), order)
 
-        stride = min(segment_rows, SAMPLES_PER_SEGMENT)
+        stride = _samples_per_segment(row_count, segment_rows)
         points = df.select(_group_hash(by).alias("group"), column(order).alias("position"))
         group = Window.partitionBy("group")
         ranked = points.sample(stride / segment_rows, seed=0).withColumns(
@@ -60,9 +71,11 @@ class Segments:
                 "size": F.count("*").over(group),
             }
         )
-        is_hot = F.col("size") > (stride * SEGMENTS_PER_PARTITION if by else 0)
+        is_hot = F.col("size") > stride * per_partition
+        # A cut close to a group's end would only split off a sliver.
+        is_cut = (F.col("rank") % stride == 0) & (F.col("rank") + stride // 2 < F.col("size"))
         cuts = sorted(
-            ranked.where(is_hot & (F.col("rank") % stride == 0))
+            ranked.where(is_hot & is_cut)
             .select("group", "rank", encoded(F.struct("group", "position")).alias("point"))
             .collect()
         )
@@ -103,6 +116,14 @@ class Segments:
             rows = rows.withColumn(SEGMENT, F.expr(f"({SEGMENT} << 1) | if({is_past_cut}, 1, 0)"))
         return rows.drop(*helpers)
 
+    def distribute(self, labelled: DataFrame) -> DataFrame:
+        """Prepare labelled rows for the window `within`.
+
+        A table without groups gets one partition per segment, in order. That balances better than
+        hashing, and sorting within the partitions then puts the whole table in order.
+        """
+        return labelled if self.by else labelled.repartitionById(len(self.cuts) + 1, SEGMENT)
+
     def label_hot(self, df: DataFrame) -> DataFrame:
         """The labelled rows of the split groups only."""
         return self.label(df.where(self.is_hot()))
@@ -132,9 +153,14 @@ def _group_hash(by: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *map(column, by))
 
 
-def _segment_rows(df: DataFrame, row_count: int) -> int:
-    settings = df.sparkSession.conf
-    wanted = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    segment_count = min(max(wanted, MIN_SEGMENTS), MAX_SEGMENTS)
-    least = int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    return max(least, row_count // segment_count + 1)
+def _segment_rows(spark: SparkSession, row_count: int, per_partition: int) -> int:
+    worthwhile = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_PARTITION)
+    partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    segment_count = min(max(partitions, MIN_PARTITIONS) * per_partition, MAX_SEGMENTS)
+    least = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    return max(least, math.ceil(row_count / segment_count))
+
+
+def _samples_per_segment(row_count: int, segment_rows: int) -> int:
+    affordable = int(segment_rows * min(MAX_SAMPLE_ROWS / row_count, MAX_SAMPLE_SHARE))
+    return min(max(affordable, MIN_SAMPLES_PER_SEGMENT), MAX_SAMPLES_PER_SEGMENT, segment_rows)

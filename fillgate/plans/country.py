@@ -131,17 +131,16 @@ def country_tables(countries: DataFrame, policy: Policy, order: str = ROW_SEQ) -
         raise ValueError(f"The policy is one of {list(COUNTRY_RULES)}, not {policy!r}.")
     require_columns(countries, [*MEASURES, order])
     if policy == "strict":
-        ungated = {CLEANED: clean_strictly(countries)}
+        cleaned, by_products = clean_strictly(countries), {}
     else:
-        repaired = repair(countries, order)
-        ungated = {CLEANED: repaired.cleaned, "medians": repaired.medians}
+        cleaned, medians = repair(countries, order)
+        by_products = {"medians": medians}
     return JobTables(
-        ungated=ungated,
+        ungated={CLEANED: cleaned.orderBy(order).drop(order), **by_products},
         final_name="summary",
-        final=summarize_countries(ungated[CLEANED]),
+        final=summarize_countries(cleaned),
         suite=COUNTRY_RULES[policy],
-        verdict=validate(ungated[CLEANED], COUNTRY_RULES[policy]),
-        order=order,
+        verdict=validate(cleaned, COUNTRY_RULES[policy]),
         headers=SUMMARY_HEADERS,
     )
 

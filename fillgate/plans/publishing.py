@@ -29,9 +29,8 @@ CLEANED = "cleaned"
 class JobTables:
     """All that a job computes.
 
-    `ungated` tables are written whatever the `verdict` says; the one named `cleaned` is written in
-    the order of its column `order`. The `final` table is written only on a pass. `headers` gives
-    the names under which columns are published.
+    `ungated` tables are written whatever the `verdict` says, and the `final` table only on a pass.
+    `headers` gives the names under which columns are published.
     """
 
     ungated: Mapping[str, DataFrame]
@@ -39,7 +38,6 @@ class JobTables:
     final: DataFrame
     suite: Suite
     verdict: DataFrame
-    order: str = ROW_SEQ
     headers: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -104,7 +102,7 @@ def publish(tables: JobTables, outputs: OutputFolder, *, concurrent: bool = True
     """
     finished = outputs.finished()
     writes = [
-        partial(outputs.write_table, name, rows, tables.headers, _order_of(tables, name))
+        partial(outputs.write_table, name, rows, tables.headers)
         for name, rows in tables.ungated.items()
         if name not in finished
     ]
@@ -140,7 +138,3 @@ def run_job(
         log.warning("Attempt %d at %s failed: %s", outputs.attempt, outputs.folder, failure)
     next_attempt = OutputFolder(outputs.spark, outputs.folder, outputs.run_id)
     return run_job(build, next_attempt, retries=retries - 1, concurrent=concurrent)
-
-
-def _order_of(tables: JobTables, name: str) -> str | None:
-    return tables.order if name == CLEANED else None

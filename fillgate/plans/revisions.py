@@ -105,8 +105,9 @@ def refresh_editions(revisions: DataFrame, destination: str) -> DataFrame:
         def of_year(df: DataFrame) -> DataFrame:
             return df.where(F.col(YEAR) == year).drop(YEAR)
 
+        in_order = of_year(cleaned).orderBy(ROW_SEQ).drop(ROW_SEQ)
         return JobTables(
-            ungated={CLEANED: of_year(cleaned), "medians": of_year(medians)},
+            ungated={CLEANED: in_order, "medians": of_year(medians)},
             final_name="summary",
             final=of_year(summaries),
             suite=suite,

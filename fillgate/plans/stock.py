@@ -108,12 +108,11 @@ def stock_tables(prices: DataFrame, order: str = ROW_SEQ) -> JobTables:
     cleaned = clean_prices(require_columns(prices, [order, *BAR_KEY, *PRICES]), order)
     features = checkpointed(project(with_features(cleaned, order), [*BAR_KEY, *FEATURES]))
     return JobTables(
-        ungated={CLEANED: cleaned, **split_features(features)},
+        ungated={CLEANED: cleaned.drop(order), **split_features(features)},
         final_name="features",
         final=features,
         suite=STOCK_RULES,
         verdict=validate(cleaned, STOCK_RULES),
-        order=order,
         headers=STOCK_HEADERS,
     )
 

@@ -82,7 +82,7 @@ def daily_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed in row order with every gap filled from the row before."""
     cleaned = forward_fill(load_table(spark, data_dir, "index_prices"), ROW_SEQ)
-    return store_table(cleaned.orderBy(ROW_SEQ), scratch_folder(spark, "stock"), CLEANED)
+    return store_table(cleaned, scratch_folder(spark, "stock"), CLEANED)
 
 
 def stock_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +142,8 @@ def _store_feature_table(spark: SparkSession, data_dir: str, name: str) -> DataF
 class _InterruptedOutputs(OutputFolder):
     """Outputs that break off when only the first rows of the volatility table are written."""
 
-    def write_table(
-        self, name: str, rows: DataFrame, headers: Mapping[str, str], order: str | None = None
-    ) -> None:
+    def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         if name == "volatility":
             write_csv(rows.where(F.col("volatility_30").isNull()), self.path(name))
             raise InterruptedError("The recovery drill cut this attempt off.")
-        super().write_table(name, rows, headers, order)
+        super().write_table(name, rows, headers)

@@ -45,13 +45,10 @@ class OutputFolder:
         markers = self._markers().items()
         return {name: each["attempt"] for name, each in markers if each["run_id"] == self.run_id}
 
-    def write_table(
-        self, name: str, rows: DataFrame, headers: Mapping[str, str], order: str | None = None
-    ) -> None:
+    def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Replace a table. `headers` gives the names under which columns are published."""
-        schema = write_csv(rows.withColumnsRenamed(dict(headers)), self.path(name), order)
-        columns = [each for each in rows.columns if each != order]
-        self._mark(name, schema=schema.jsonValue(), columns=columns)
+        schema = write_csv(rows.withColumnsRenamed(dict(headers)), self.path(name))
+        self._mark(name, schema=schema.jsonValue(), columns=rows.columns)
 
     def read_table(self, name: str) -> DataFrame:
         """A stored table, with the column names and types that it was written from."""

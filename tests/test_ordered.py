@@ -65,6 +65,13 @@ def test_fills_equal_a_single_pass(spark, seed, gap_share, per_key):
     assert_rows(fill_both_ways(df, "seq", ["value"], by), filled_in_turn(forward[::-1], per_key))
 
 
+def test_a_whole_table_fill_comes_out_in_order_on_several_partitions(spark):
+    rows = sequence(4, size=500)
+    filled = forward_fill(table(spark, rows), "seq").select("seq", F.spark_partition_id()).collect()
+    assert [seq for seq, _ in filled] == [row[0] for row in rows]
+    assert len({partition for _, partition in filled}) > 4
+
+
 def test_filling_again_changes_nothing(spark):
     once = rows_of(forward_fill(table(spark, sequence(3)), "seq"))
     assert_rows(forward_fill(table(spark, once), "seq"), once)
@@ -89,18 +96,19 @@ def test_running_aggregates_can_leave_out_the_current_row(spark):
     assert_rows(result, expected)
 
 
-def test_lookback_reaches_over_short_and_empty_segments(spark):
-    labels = [f"d{n:03d}" for n in range(100)]
-    segments = Segments.plan(table(spark, [(label,) for label in labels], "day string"), [], "day")
-    kept = labels[:20] + labels[60::3]
+@pytest.mark.parametrize(("by", "least_cuts"), [(["key"], 20), ([], 5)])
+def test_lookback_reaches_over_short_and_empty_segments(spark, by, least_cuts):
+    rows, schema = [("only", f"d{n:03d}") for n in range(100)], "key string, day string"
+    segments = Segments.plan(table(spark, rows, schema), by, "day")
+    kept = rows[:20] + rows[60::3]
 
     def derive(rows, window):
         return rows.withColumn("seen", F.collect_list("day").over(trailing(window, 11)))
 
-    df = table(spark, [(label,) for label in kept], "day string")
-    expected = [(label, kept[max(n - 10, 0) : n + 1]) for n, label in enumerate(kept)]
-    assert len(segments.cuts) > 10
-    assert_rows(with_lookback(df, segments, 10, derive), expected)
+    days = [day for _, day in kept]
+    expected = [(*row, days[max(n - 10, 0) : n + 1]) for n, row in enumerate(kept)]
+    assert len(segments.cuts) >= least_cuts
+    assert_rows(with_lookback(table(spark, kept, schema), segments, 10, derive), expected)
 
 
 @pytest.mark.parametrize(
@@ -143,11 +151,12 @@ def test_only_hot_groups_are_split_and_no_segment_is_large(spark, configure):
     assert rows_of(sizes.groupBy("key").count().where("count > 1").select("key")) == [(None,)]
 
 
-def test_the_number_of_cuts_is_bounded_and_the_search_counts_them(spark, configure):
-    configure("spark.sql.shuffle.partitions", "5000")
-    df = spark.range(200_000).select((F.col("id") * 7919 % 200_000).alias("seq"))
+def test_the_number_of_cuts_is_bounded_and_the_search_counts_them(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "100000")
+    monkeypatch.setattr("fillgate.operators.segments.ROWS_PER_PARTITION", 1)
+    df = spark.range(250_000).select((F.col("id") * 7919 % 250_000).alias("seq"))
     segments = Segments.plan(df, [], "seq")
     assert MAX_SEGMENTS / 2 < len(segments.cuts) <= MAX_SEGMENTS * 1.05
     cuts = [json.loads(cut)["position"] for cut in segments.cuts]
     labels = dict(rows_of(segments.label(df)))
-    assert all(labels[cut] == n + 1 and labels[cut - 1] == n for n, cut in enumerate(cuts))
+    assert all(labels[cut] == n + 1 and labels.get(cut - 1, 0) == n for n, cut in enumerate(cuts))

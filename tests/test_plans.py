@@ -30,7 +30,8 @@ def test_six_features_share_one_shuffle_and_one_sort(prices):
 def test_a_whole_table_fill_is_spread_over_segments(prices):
     plan = physical_plan(forward_fill(prices, "row_seq"))
     rows_side, carry_side = plan.split("BroadcastExchange")
-    assert rows_side.count("Exchange") == 1 and "hashpartitioning(_segment" in rows_side
+    assert rows_side.count("Exchange") == 1 and "SinglePartition" not in rows_side
+    assert rows_side.count("Sort ") == 1
     assert carry_side.index("SinglePartition") < carry_side.index("Aggregate")
     assert not any(node in plan for node in UNSCALABLE)
 

@@ -1,5 +1,7 @@
 """Every query with an exact result gives what its DuckDB SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fillgate.queries import (
@@ -128,35 +130,48 @@ SINGLE_STEPS = {
 
 ALL_QUERIES = JOBS_AND_REPORTS | SINGLE_STEPS
 
+# The queries in which having no rows takes a path of its own.
+ON_EMPTY_TABLES = (
+    stock.stock_etl_raw_feed,
+    countries.country_etl_strict,
+    countries.country_etl_repair,
+    countries.country_etl_refresh,
+    countries.country_repair_audit,
+    countries.iterative_outlier_trim,
+    csv_files.price_csv_scan,
+    csv_files.country_csv_export,
+    updates.stock_features_append,
+    updates.stream_csv_gate,
+    updates.stream_daily_bars,
+    feed.price_exact_quantiles,
+    feed.renamed_series_returns,
+    markets.comovement_groups,
+)
 
-@pytest.mark.parametrize("query", JOBS_AND_REPORTS)
-def test_on_sample_tables(spark, small_dir, query):
-    assert_matches_sql(query(spark, small_dir), ALL_QUERIES[query], small_dir)
+CASES = [
+    *((query, "small_dir") for query in JOBS_AND_REPORTS),
+    *((query, "awkward_dir") for query in ALL_QUERIES),
+    *((query, "empty_dir") for query in ON_EMPTY_TABLES),
+]
 
 
-@pytest.mark.parametrize("query", ALL_QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), ALL_QUERIES[query], awkward_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run four at a time, since one small query leaves most cores idle."""
 
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), ALL_QUERIES[query], data_dir)
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        stock.stock_etl_raw_feed,
-        countries.country_etl_strict,
-        countries.country_etl_repair,
-        countries.country_etl_refresh,
-        countries.country_repair_audit,
-        countries.iterative_outlier_trim,
-        csv_files.price_csv_scan,
-        csv_files.country_csv_export,
-        updates.stock_features_append,
-        updates.stream_csv_gate,
-        updates.stream_daily_bars,
-        feed.price_exact_quantiles,
-        feed.renamed_series_returns,
-        markets.comovement_groups,
-    ],
-)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), ALL_QUERIES[query], empty_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): pool.submit(compare, query, request.getfixturevalue(tables))
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("query", "tables"), CASES)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
