@@ -18,7 +18,7 @@ from fillgate.operators.graphs import connected_components
 from fillgate.operators.joins import attach, latest_per_key
 from fillgate.operators.segments import ordered_window
 from fillgate.plans.publishing import ROW_SEQ
-from fillgate.plans.stock import BAR_KEY, DATE, LONG, SERIES, SHORT, derive_features
+from fillgate.plans.stock import BAR_KEY, DATE, LONG, SERIES, SHORT, SIX_FEATURES
 from fillgate.workspace import checkpointed
 
 DAY = "trade_day"
@@ -52,7 +52,7 @@ def daily_returns(closes: DataFrame) -> DataFrame:
 
 def features_by_day(closes: DataFrame) -> DataFrame:
     """The stock job's six features over daily closes, undisturbed by late or repeated rows."""
-    return derive_features(closes, in_day_order())
+    return SIX_FEATURES.derive(closes, in_day_order())
 
 
 def fill_trading_days(closes: DataFrame, listings: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
-from fillgate.plans.country import COUNTRY_RULES, run_country_job
+from fillgate.plans.country import OUTLIER_QUANTILE, POLICIES, run_country_job
 from fillgate.plans.daily import DAILY_JOBS, run_daily_jobs
 from fillgate.plans.landed_files import run_country_files, run_stock_files
 from fillgate.plans.publishing import JobRun
-from fillgate.plans.stock import run_stock_job
+from fillgate.plans.stock import LONG, SHORT, FeatureSet, run_stock_job
 from fillgate.session import build_session
 from fillgate.sources.csv_lines import read_lines
 
@@ -30,13 +30,21 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stock(spark: SparkSession, options: argparse.Namespace) -> None:
-    run = run_stock_job(spark, options.input, options.output, **_recovery(options))
+    feature_set = FeatureSet(windows=tuple(options.windows))
+    run = run_stock_job(
+        spark, options.input, options.output, feature_set=feature_set, **_recovery(options)
+    )
     _print_runs({"stock": run})
 
 
 def _country(spark: SparkSession, options: argparse.Namespace) -> None:
     run = run_country_job(
-        spark, options.input, options.output, policy=options.policy, **_recovery(options)
+        spark,
+        options.input,
+        options.output,
+        policy=options.policy,
+        outlier_quantile=options.outlier_quantile,
+        **_recovery(options),
     )
     _print_runs({"country": run})
 
@@ -64,30 +72,39 @@ def _print_runs(runs: Mapping[str, JobRun]) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    recovery = argparse.ArgumentParser(add_help=False)
-    recovery.add_argument("--run-id", help="names the run; give it again to resume after a crash")
-    recovery.add_argument("--retries", type=int, default=1, help="further attempts after a failure")
-    policy = argparse.ArgumentParser(add_help=False)
-    policy.add_argument("--policy", choices=list(COUNTRY_RULES), default="repair")
-    selection = argparse.ArgumentParser(add_help=False)
-    selection.add_argument(
-        "--job", action="append", choices=list(DAILY_JOBS), help="may be repeated; default: all"
-    )
-
-    table, files = "a CSV file or a Parquet table", "a folder of CSV files, each a run of its own"
-    commands = [
-        ("daily", _daily, "the daily jobs", "the folder of tables", [selection, recovery]),
-        ("stock", _stock, "the stock job", table, [recovery]),
-        ("country", _country, "the country job", table, [policy, recovery]),
-        ("stock-files", _stock_files, "the stock job on landed files", files, []),
-        ("country-files", _country_files, "the country job on landed files", files, [policy]),
-    ]
     parser = argparse.ArgumentParser("fillgate", description="Clean, validate and publish tables.")
     parser.add_argument("--master", help="a Spark master URL, unless spark-submit gives one")
-    subparsers = parser.add_subparsers(required=True)
-    for name, command, summary, source, parents in commands:
-        subparser = subparsers.add_parser(name, help=f"run {summary}", parents=parents)
+    commands = parser.add_subparsers(required=True)
+
+    def add(name: str, command: Callable, summary: str, source: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=f"run {summary}")
         subparser.add_argument("input", help=source)
         subparser.add_argument("output", help="the folder for the outputs")
         subparser.set_defaults(command=command)
+        return subparser
+
+    table, files = "a CSV file or a Parquet table", "a folder of CSV files, each a run of its own"
+    daily = add("daily", _daily, "the daily jobs", "the folder of tables")
+    stock = add("stock", _stock, "the stock job", table)
+    country = add("country", _country, "the country job", table)
+    add("stock-files", _stock_files, "the stock job on landed files", files)
+    country_files = add("country-files", _country_files, "the country job on landed files", files)
+
+    daily.add_argument(
+        "--job", action="append", choices=list(DAILY_JOBS), help="may be repeated; default: all"
+    )
+    stock.add_argument(
+        "--windows", type=int, nargs="+", default=[SHORT, LONG], help="rolling windows, in rows"
+    )
+    country.add_argument(
+        "--outlier-quantile",
+        type=float,
+        default=OUTLIER_QUANTILE,
+        help="the quantile of GDP per capita above which a value is an outlier",
+    )
+    for each in (country, country_files):
+        each.add_argument("--policy", choices=POLICIES, default="repair")
+    for each in (daily, stock, country):
+        each.add_argument("--run-id", help="names the run; give it again to resume after a crash")
+        each.add_argument("--retries", type=int, default=1, help="further attempts after a failure")
     return parser

@@ -62,7 +62,9 @@ def impute_income_group(countries: DataFrame) -> DataFrame:
         scored = rows.withColumn("prediction", F.lit(0))
     else:
         income = _log("gdp") - _log("population")
-        inputs = [income, _urban_share(), _log("gdp") - _log("surface_area")]
+        # On a grid with fewer steps than bins, the splits do not depend on which rows are sampled.
+        exact = [income, _urban_share() * 10, _log("gdp") - _log("surface_area")]
+        inputs = [F.floor(value * 10).cast("double") for value in exact]
         rows = rows.withColumn("features", array_to_vector(F.array(*_with_gap_flags(inputs))))
         # Declaring the number of classes saves the classifier a pass to find it.
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(groups)}}
@@ -70,7 +72,7 @@ def impute_income_group(countries: DataFrame) -> DataFrame:
         training = rows.where(is_training & (label >= 0)).select(
             "features", label.alias("label", metadata=classes)
         )
-        tree = DecisionTreeClassifier(maxDepth=5, maxBins=128, minInstancesPerNode=10, seed=0)
+        tree = DecisionTreeClassifier(maxDepth=5, maxBins=512, minInstancesPerNode=10, seed=0)
         scored = tree.fit(training).transform(rows)
 
     predicted = F.get(names, F.col("prediction").cast("int"))

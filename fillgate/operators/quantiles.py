@@ -49,7 +49,9 @@ def quantile_summary(
 
     numbers = F.array(*(nan_to_null(column(name).cast("double")) for name in columns))
     values = df.select(*map(column, by), F.posexplode(numbers).alias(_SOURCE, _VALUE))
-    ranked = _ranked_values(values.where(F.col(_VALUE).isNotNull()), [*by, _SOURCE], probabilities)
+    values = values.where(F.col(_VALUE).isNotNull())
+    segments = Segments.plan(values, [*by, _SOURCE], _VALUE, df.count() * len(columns))
+    ranked = _ranked_values(values, segments, probabilities)
     return ranked.groupBy(*map(column, by)).agg(
         *(_selected(number, probabilities).alias(name) for number, name in enumerate(columns))
     )
@@ -108,10 +110,9 @@ def cap_from(df: DataFrame, name: str, limits: DataFrame, by: Sequence[str] = ()
 
 
 def _ranked_values(
-    values: DataFrame, group: Sequence[str], probabilities: Sequence[float]
+    values: DataFrame, segments: Segments, probabilities: Sequence[float]
 ) -> DataFrame:
     """Distinct values near the wanted ranks, with the group's count in all and through each."""
-    segments = Segments.plan(values, group, _VALUE)
     rows = segments.label(values)
     if segments.cuts:
         rows = join_per_segment(rows, _segment_ranks(values, segments, probabilities), segments)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from fillgate.functions.values import all_present, nan_to_null
+from fillgate.functions.values import all_present, column, divide, nan_to_null
 from fillgate.functions.windows import change, moving_mean, moving_std
 from fillgate.operators.ordered import latest, with_lookback, with_running
 from fillgate.operators.segments import Segments
@@ -24,8 +24,13 @@ def pct_change(
     """Add the change over `periods` rows as a fraction. A gap counts as the last known value."""
     if periods < 1:
         raise ValueError(f"A change looks back at least one row, not {periods}.")
-    segments = Segments.plan(df, by, order)
-    known = with_running(df, segments, {"_known": latest(nan_to_null(name))})
+    segments, value = Segments.plan(df, by, order), nan_to_null(column(name).cast("double"))
+    if periods == 1:
+        # The last known value before a row is all that it takes, which spares the overlap.
+        before = with_running(df, segments, {"_before": latest(value)}, include_current=False)
+        step = divide(F.coalesce(value, "_before"), "_before") - 1
+        return before.withColumn(out, F.when(all_present(by), step)).drop("_before")
+    known = with_running(df, segments, {"_known": latest(value)})
     changes = _per_series(known, segments, periods, out, lambda w: change("_known", w, periods))
     return changes.drop("_known")
 

@@ -54,9 +54,14 @@ class Segments:
     hot_groups: tuple[int, ...] = ()
 
     @classmethod
-    def plan(cls, df: DataFrame, by: Sequence[str], order: str) -> Segments:
-        """Count `df`, then choose cuts from a bounded sample of its key and order columns."""
-        row_count = df.count()
+    def plan(
+        cls, df: DataFrame, by: Sequence[str], order: str, row_count: int | None = None
+    ) -> Segments:
+        """Choose cuts from a bounded sample of the key and order columns.
+
+        `df` is counted to size the sample, unless `row_count` gives an upper bound for it.
+        """
+        row_count = df.count() if row_count is None else row_count
         per_partition = HASHED_SEGMENTS_PER_PARTITION if by else 1
         segment_rows = _segment_rows(df.sparkSession, row_count, per_partition)
         if row_count <= segment_rows:

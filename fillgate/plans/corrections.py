@@ -10,15 +10,7 @@ from fillgate.operators.joins import attach, latest_per_key
 from fillgate.operators.ordered import latest, with_lookback, with_running
 from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import ROW_SEQ
-from fillgate.plans.stock import (
-    BAR_KEY,
-    BAR_VALUES,
-    DATE,
-    FEATURES,
-    LOOKBACK,
-    SERIES,
-    derive_features,
-)
+from fillgate.plans.stock import BAR_KEY, BAR_VALUES, DATE, FEATURES, SERIES, SIX_FEATURES
 from fillgate.sources.stored import KeyedTable
 from fillgate.workspace import checkpointed
 
@@ -69,7 +61,8 @@ def bar_features(bars: DataFrame) -> DataFrame:
     closes = bars.select(*BAR_KEY, "close")
     segments = Segments.plan(closes, [SERIES], DATE)
     filled = with_running(closes, segments, {"close": latest("close")})
-    return with_lookback(filled, segments, LOOKBACK, derive_features).select(*BAR_KEY, *FEATURES)
+    derived = with_lookback(filled, segments, SIX_FEATURES.lookback, SIX_FEATURES.derive)
+    return derived.select(*BAR_KEY, *FEATURES)
 
 
 class FeatureTable:

@@ -8,7 +8,7 @@ names the columns that tell separate files apart, each of which is handled on it
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal, NamedTuple
+from typing import Literal, NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from fillgate.sources.outputs import OutputFolder
 from fillgate.workspace import checkpointed
 
 Policy = Literal["strict", "repair"]
+POLICIES = get_args(Policy)
 
 REGION = "region"
 MEASURES = ("population", "gdp", "surface_area")
@@ -51,13 +52,6 @@ SUMMARY_HEADERS = {
 # The report line for a clean result.
 PASS_LINE = "Validation passed. No errors found."
 
-_SHARED_RULES = (no_missing(), *map(non_negative, MEASURES))
-_OUTLIER_RULE = no_high_outliers(PER_CAPITA, OUTLIER_QUANTILE, "GDP per capita")
-COUNTRY_RULES: dict[Policy, Suite] = {
-    "strict": Suite((*_SHARED_RULES, _OUTLIER_RULE), PASS_LINE),
-    "repair": Suite(_SHARED_RULES, PASS_LINE),
-}
-
 
 class Repair(NamedTuple):
     """The repaired rows, and each median that was used with the number of cells it filled."""
@@ -66,6 +60,16 @@ class Repair(NamedTuple):
     medians: DataFrame
 
 
+def country_rules(policy: Policy, outlier_quantile: float = OUTLIER_QUANTILE) -> Suite:
+    """A policy's rules. Capped values would still trip the outlier rule, so repair has none."""
+    if policy not in POLICIES:
+        raise ValueError(f"The policy is one of {POLICIES}, not {policy!r}.")
+    rules = (no_missing(), *map(non_negative, MEASURES))
+    if policy == "strict":
+        rules += (no_high_outliers(PER_CAPITA, outlier_quantile, "GDP per capita"),)
+    return Suite(rules, PASS_LINE)
+
+
 def with_ratios(countries: DataFrame) -> DataFrame:
     """Add GDP per capita and population density, without any unit scaling."""
     per_capita = with_ratio(countries, "gdp", "population", PER_CAPITA)
@@ -90,7 +94,12 @@ def clean_strictly(countries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_regional_share(complete_countries(countries), by)
 
 
-def repair(countries: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()) -> Repair:
+def repair(
+    countries: DataFrame,
+    order: str = ROW_SEQ,
+    by: Sequence[str] = (),
+    outlier_quantile: float = OUTLIER_QUANTILE,
+) -> Repair:
     """Fill the measures with their medians and other gaps from neighbours, then add the ratios.
 
     Only GDP per capita is capped; GDP itself, and so the regional share, is not.
@@ -100,7 +109,7 @@ def repair(countries: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()) -
     def statistics() -> tuple[DataFrame, DataFrame]:
         medians = checkpointed(median(countries, MEASURES, by))
         ratios = with_ratios(fill_from(countries, medians, by))
-        return medians, checkpointed(quantile(ratios, [PER_CAPITA], OUTLIER_QUANTILE, by))
+        return medians, checkpointed(quantile(ratios, [PER_CAPITA], outlier_quantile, by))
 
     def filled_from_neighbours() -> DataFrame:
         others = [name for name in countries.columns if name not in MEASURES]
@@ -125,22 +134,26 @@ def summarize_countries(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame
     return summarize(cleaned, metrics, by)
 
 
-def country_tables(countries: DataFrame, policy: Policy, order: str = ROW_SEQ) -> JobTables:
+def country_tables(
+    countries: DataFrame,
+    policy: Policy,
+    order: str = ROW_SEQ,
+    outlier_quantile: float = OUTLIER_QUANTILE,
+) -> JobTables:
     """Compute the job's tables under one policy."""
-    if policy not in COUNTRY_RULES:
-        raise ValueError(f"The policy is one of {list(COUNTRY_RULES)}, not {policy!r}.")
+    suite = country_rules(policy, outlier_quantile)
     require_columns(countries, [*MEASURES, order])
     if policy == "strict":
         cleaned, by_products = clean_strictly(countries), {}
     else:
-        cleaned, medians = repair(countries, order)
+        cleaned, medians = repair(countries, order, outlier_quantile=outlier_quantile)
         by_products = {"medians": medians}
     return JobTables(
         ungated={CLEANED: cleaned.orderBy(order).drop(order), **by_products},
         final_name="summary",
         final=summarize_countries(cleaned),
-        suite=COUNTRY_RULES[policy],
-        verdict=validate(cleaned, COUNTRY_RULES[policy]),
+        suite=suite,
+        verdict=validate(cleaned, suite),
         headers=SUMMARY_HEADERS,
     )
 
@@ -151,6 +164,7 @@ def run_country_job(
     destination: str,
     *,
     policy: Policy,
+    outlier_quantile: float = OUTLIER_QUANTILE,
     run_id: str | None = None,
     retries: int = 1,
 ) -> JobRun:
@@ -159,7 +173,7 @@ def run_country_job(
     If a required column is absent, `MissingColumnsError` is raised before anything is written.
     """
     return run_job(
-        lambda: country_tables(read_source(spark, source, headers={}), policy),
+        lambda: country_tables(read_source(spark, source), policy, ROW_SEQ, outlier_quantile),
         OutputFolder(spark, destination, run_id),
         retries=retries,
     )

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from fillgate.operators.ordered import last_rows
 from fillgate.plans.publishing import ROW_SEQ
-from fillgate.plans.stock import BAR_KEY, FEATURES, LOOKBACK, SERIES, clean_prices, with_features
+from fillgate.plans.stock import (
+    BAR_KEY,
+    FEATURES,
+    SERIES,
+    SIX_FEATURES,
+    clean_prices,
+    with_features,
+)
 from fillgate.sources.stored import Commits
 
 
@@ -35,7 +42,7 @@ def extend_features(tails: DataFrame | None, prices: DataFrame) -> Extension:
         known = history.unionByName(clean_prices(carry.unionByName(rows)).where("is_new"))
     return Extension(
         features=with_features(known).where("is_new").select(ROW_SEQ, *BAR_KEY, *FEATURES),
-        tails=last_rows(known.drop("is_new"), [SERIES], ROW_SEQ, LOOKBACK),
+        tails=last_rows(known.drop("is_new"), [SERIES], ROW_SEQ, SIX_FEATURES.lookback),
     )
 
 

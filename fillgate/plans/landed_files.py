@@ -16,7 +16,6 @@ from fillgate.functions.values import all_of, any_missing
 from fillgate.operators.joins import attach, stack
 from fillgate.operators.quality import Suite, no_missing, validate
 from fillgate.plans.country import (
-    COUNTRY_RULES,
     DENSITY,
     MEASURES,
     PER_CAPITA,
@@ -25,6 +24,7 @@ from fillgate.plans.country import (
     Policy,
     Repair,
     clean_strictly,
+    country_rules,
     repair,
     summarize_countries,
 )
@@ -33,10 +33,10 @@ from fillgate.plans.stock import (
     BAR_KEY,
     FEATURES,
     PRICES,
+    SIX_FEATURES,
     STOCK_HEADERS,
     STOCK_RULES,
     clean_prices,
-    split_features,
     with_features,
 )
 from fillgate.sources.csv_lines import FILE, LINE_SEQ, Layout, Scan, scan_lines
@@ -75,7 +75,7 @@ def run_stock_files(lines: DataFrame, destination: str) -> dict[str, DataFrame]:
     tables = {
         "rejected_lines": scan.rejected,
         CLEANED: cleaned,
-        **split_features(features, key),
+        **SIX_FEATURES.split(features, key),
         "reports": verdicts,
         "features": of_files(features, verdicts.where("passed")),
     }
@@ -131,7 +131,7 @@ def _file_rules(policy: Policy) -> Suite:
             | F.exists("other_values", F.isnull)
         )
 
-    suite, own = COUNTRY_RULES[policy], replace(no_missing(), condition=lacks_a_cell)
+    suite, own = country_rules(policy), replace(no_missing(), condition=lacks_a_cell)
     return replace(suite, rules=tuple(own if r.name == own.name else r for r in suite.rules))
 
 

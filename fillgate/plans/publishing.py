@@ -82,7 +82,9 @@ class JobRun:
         return checkpointed(stack(map(entry, self.tables.output_names)))
 
 
-def read_source(spark: SparkSession, source: str, headers: Mapping[str, str]) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read a job's input: CSV if the path ends in .csv, else Parquet with its own `row_seq`.
 
     Columns that go by their published names in `headers` are given their own.
@@ -91,8 +93,8 @@ def read_source(spark: SparkSession, source: str, headers: Mapping[str, str]) ->
         rows = read_csv(spark, source, order=ROW_SEQ)
     else:
         rows = spark.read.parquet(source)
-    renames = {header: name for name, header in headers.items() if header in rows.columns}
-    return rows.withColumnsRenamed(renames)
+    names = {header: name for name, header in (headers or {}).items()}
+    return rows.toDF(*(names.get(header, header) for header in rows.columns))
 
 
 def publish(tables: JobTables, outputs: OutputFolder, *, concurrent: bool = True) -> JobRun:

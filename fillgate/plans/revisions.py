@@ -9,10 +9,10 @@ from fillgate.functions.values import all_of, all_present, missing_as_null
 from fillgate.operators.joins import latest_per_key, stack
 from fillgate.operators.quality import validate
 from fillgate.plans.country import (
-    COUNTRY_RULES,
     MEASURES,
     REGION,
     SUMMARY_HEADERS,
+    country_rules,
     repair,
     summarize_countries,
     with_ratios,
@@ -97,7 +97,7 @@ def refresh_editions(revisions: DataFrame, destination: str) -> DataFrame:
     """
     editions = standing_filings(revisions).select(YEAR, F.col(COUNTRY).alias(ROW_SEQ), *FIGURES)
     cleaned, medians = map(checkpointed, repair(checkpointed(editions), by=[YEAR]))
-    suite = COUNTRY_RULES["repair"]
+    suite = country_rules("repair")
     verdicts = checkpointed(validate(cleaned, suite, [YEAR]))
     summaries = checkpointed(summarize_countries(cleaned, [YEAR]))
 

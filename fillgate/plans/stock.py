@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -22,19 +23,6 @@ BAR_KEY = (SERIES, DATE)
 PRICES = ("open", "high", "low", "close")
 BAR_VALUES = (*PRICES, "volume")
 
-# Window lengths, in rows: a trading week, and the short and long rolling windows.
-WEEK, SHORT, LONG = 5, 7, 30
-# The long volatility needs LONG returns, and so LONG closes before the current one.
-LOOKBACK = LONG
-
-FEATURE_TABLES = {
-    "daily_returns": ("daily_return",),
-    "weekly_returns": ("weekly_return",),
-    "volatility": ("volatility_7", "volatility_30"),
-    "moving_averages": ("moving_avg_7", "moving_avg_30"),
-}
-FEATURES = tuple(name for names in FEATURE_TABLES.values() for name in names)
-
 # The headers that price files and the published CSV tables use.
 STOCK_HEADERS = {
     "index_name": "Index Name",
@@ -44,11 +32,11 @@ STOCK_HEADERS = {
     "low": "Low",
     "close": "Close",
     "volume": "Volume",
-    "volatility_7": "7_day_volatility",
-    "volatility_30": "30_day_volatility",
-    "moving_avg_7": "7_day_moving_avg",
-    "moving_avg_30": "30_day_moving_avg",
 }
+VOLATILITY_HEADER, MOVING_AVERAGE_HEADER = "{}_day_volatility", "{}_day_moving_avg"
+
+# The usual window lengths, in rows: a trading week, and the short and long rolling windows.
+WEEK, SHORT, LONG = 5, 7, 30
 
 # The report lines that are particular to prices.
 DUPLICATE_MESSAGE = "Error: Duplicate dates detected in Index Name and Date combination."
@@ -64,6 +52,60 @@ STOCK_RULES = Suite(
 )
 
 
+@dataclass(frozen=True)
+class FeatureSet:
+    """The daily and weekly return, and a volatility and a moving average for each of `windows`."""
+
+    week: int = WEEK
+    windows: tuple[int, ...] = (SHORT, LONG)
+
+    @property
+    def lookback(self) -> int:
+        """The earlier closes that a row depends on. A volatility of n returns needs n of them."""
+        return max(self.week, *self.windows)
+
+    @property
+    def tables(self) -> dict[str, list[str]]:
+        """The features of each separately published table."""
+        return {
+            "daily_returns": ["daily_return"],
+            "weekly_returns": ["weekly_return"],
+            "volatility": [f"volatility_{n}" for n in self.windows],
+            "moving_averages": [f"moving_avg_{n}" for n in self.windows],
+        }
+
+    @property
+    def names(self) -> list[str]:
+        """All features, in the order in which they are published."""
+        return [name for names in self.tables.values() for name in names]
+
+    @property
+    def headers(self) -> dict[str, str]:
+        """The headers of the rolling features."""
+        volatilities = {f"volatility_{n}": VOLATILITY_HEADER.format(n) for n in self.windows}
+        averages = {f"moving_avg_{n}": MOVING_AVERAGE_HEADER.format(n) for n in self.windows}
+        return volatilities | averages
+
+    def derive(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Add the features over a window of one series' rows. Nameless rows get nulls."""
+        close = F.when(F.col(SERIES).isNotNull(), F.col("close"))
+        returns = {
+            "daily_return": change(close, window),
+            "weekly_return": change(close, window, self.week),
+        }
+        rolling = {f"volatility_{n}": moving_std("daily_return", window, n) for n in self.windows}
+        rolling |= {f"moving_avg_{n}": moving_mean(close, window, n) for n in self.windows}
+        return rows.withColumns(returns).withColumns(rolling)
+
+    def split(self, features: DataFrame, key: Sequence[str] = BAR_KEY) -> dict[str, DataFrame]:
+        """The separate feature tables, each under the same key."""
+        return {name: project(features, [*key, *names]) for name, names in self.tables.items()}
+
+
+SIX_FEATURES = FeatureSet()
+FEATURES = tuple(SIX_FEATURES.names)
+
+
 def clean_prices(prices: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()) -> DataFrame:
     """Carry every column forward over the whole file, keys included and across series.
 
@@ -72,48 +114,38 @@ def clean_prices(prices: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()
     return checkpointed(forward_fill(prices, order, by=by))
 
 
-def derive_features(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add the six features over a window of one series' rows. Nameless rows get nulls."""
-    close = F.when(F.col(SERIES).isNotNull(), F.col("close"))
-    returns = rows.withColumns(
-        {"daily_return": change(close, window), "weekly_return": change(close, window, WEEK)}
-    )
-    return returns.withColumns(
-        {
-            "volatility_7": moving_std("daily_return", window, SHORT),
-            "volatility_30": moving_std("daily_return", window, LONG),
-            "moving_avg_7": moving_mean(close, window, SHORT),
-            "moving_avg_30": moving_mean(close, window, LONG),
-        }
-    )
-
-
-def with_features(prices: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()) -> DataFrame:
-    """Add the six features per series with one shuffle and one sort, splitting long series."""
+def with_features(
+    prices: DataFrame,
+    order: str = ROW_SEQ,
+    by: Sequence[str] = (),
+    feature_set: FeatureSet = SIX_FEATURES,
+) -> DataFrame:
+    """Add the features per series with one shuffle and one sort, splitting long series."""
     segments = Segments.plan(prices, [*by, SERIES], order)
-    return with_lookback(prices, segments, LOOKBACK, derive_features)
-
-
-def split_features(features: DataFrame, key: Sequence[str] = BAR_KEY) -> dict[str, DataFrame]:
-    """The four separate feature tables, each under the same key."""
-    return {name: project(features, [*key, *names]) for name, names in FEATURE_TABLES.items()}
+    return with_lookback(prices, segments, feature_set.lookback, feature_set.derive)
 
 
-def stock_tables(prices: DataFrame, order: str = ROW_SEQ) -> JobTables:
+def stock_tables(
+    prices: DataFrame,
+    order: str = ROW_SEQ,
+    feature_set: FeatureSet = SIX_FEATURES,
+    headers: Mapping[str, str] = STOCK_HEADERS,
+) -> JobTables:
     """Compute the job's tables.
 
     The cleaned prices are validated, not the features, so the nulls at the start of each series
     do not fail it. A pass means that keys are unique, so the merged table needs no join.
     """
     cleaned = clean_prices(require_columns(prices, [order, *BAR_KEY, *PRICES]), order)
-    features = checkpointed(project(with_features(cleaned, order), [*BAR_KEY, *FEATURES]))
+    derived = with_features(cleaned, order, feature_set=feature_set)
+    features = checkpointed(project(derived, [*BAR_KEY, *feature_set.names]))
     return JobTables(
-        ungated={CLEANED: cleaned.drop(order), **split_features(features)},
+        ungated={CLEANED: cleaned.drop(order), **feature_set.split(features)},
         final_name="features",
         final=features,
         suite=STOCK_RULES,
         verdict=validate(cleaned, STOCK_RULES),
-        headers=STOCK_HEADERS,
+        headers={**headers, **feature_set.headers},
     )
 
 
@@ -122,15 +154,18 @@ def run_stock_job(
     source: str,
     destination: str,
     *,
+    feature_set: FeatureSet = SIX_FEATURES,
+    headers: Mapping[str, str] = STOCK_HEADERS,
     run_id: str | None = None,
     retries: int = 1,
 ) -> JobRun:
     """Run the job from a CSV or Parquet `source` into the folder `destination`.
 
-    Give a stopped run's `run_id` again to keep the outputs that it finished.
+    `headers` says what the files call each column. Give a stopped run's `run_id` again to keep
+    the outputs that it finished.
     """
     return run_job(
-        lambda: stock_tables(read_source(spark, source, STOCK_HEADERS)),
+        lambda: stock_tables(read_source(spark, source, headers), ROW_SEQ, feature_set, headers),
         OutputFolder(spark, destination, run_id),
         retries=retries,
     )

@@ -30,12 +30,12 @@ from fillgate.operators.quality import (
 from fillgate.operators.quantiles import cap_at_quantile, impute_median, median, quantile
 from fillgate.operators.rolling import pct_change, rolling_mean, rolling_std
 from fillgate.plans.country import (
-    COUNTRY_RULES,
     DENSITY,
     MEASURES,
     OUTLIER_QUANTILE,
     PER_CAPITA,
     REGION,
+    country_rules,
     run_country_job,
     summarize_countries,
     with_ratios,
@@ -50,11 +50,11 @@ from fillgate.plans.stock import (
     PRICES,
     SERIES,
     SHORT,
+    SIX_FEATURES,
     STOCK_HEADERS,
     STOCK_RULES,
     WEEK,
     clean_prices,
-    split_features,
     with_features,
 )
 from fillgate.sources.csv_tables import read_back, write_csv
@@ -131,7 +131,7 @@ def capped_gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four feature tables of the official prices, merged by series and date."""
     features = checkpointed(with_features(clean_prices(closes_only(spark, data_dir))))
-    base, *others = split_features(features).values()
+    base, *others = SIX_FEATURES.split(features).values()
     return merge_features(base, others, BAR_KEY).merged
 
 
@@ -247,7 +247,7 @@ def official_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the complete rows' measures if none is negative; no rows otherwise."""
     rows = drop_missing(required_measures(spark, data_dir), MEASURES)
-    suite = COUNTRY_RULES["repair"]
+    suite = country_rules("repair")
     tables = JobTables({}, "measures", rows, suite, validate(rows, suite))
     return publish(tables, OutputFolder(spark, scratch_folder(spark, "gate"))).final_table()
 

@@ -13,11 +13,10 @@ from fillgate.plans.daily import run_daily_jobs, written_reports
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, run_job
 from fillgate.plans.stock import (
     BAR_KEY,
-    FEATURE_TABLES,
     FEATURES,
+    SIX_FEATURES,
     clean_prices,
     run_stock_job,
-    split_features,
     stock_tables,
     with_features,
 )
@@ -109,7 +108,7 @@ def stock_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four feature tables and merge them by series and date, without repeated keys."""
     folder = scratch_folder(spark, "stock")
     features = checkpointed(_feed_features(spark, data_dir).select(*BAR_KEY, *FEATURES))
-    base, *others = store_tables(split_features(features), folder).values()
+    base, *others = store_tables(SIX_FEATURES.split(features), folder).values()
     merge = merge_features(base, others, BAR_KEY)
     store_table(merge.repeated_keys, folder, "quarantine")
     return merge.merged
@@ -135,7 +134,7 @@ def _feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_feature_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = _feed_features(spark, data_dir).select(ROW_SEQ, *BAR_KEY, *FEATURE_TABLES[name])
+    table = _feed_features(spark, data_dir).select(ROW_SEQ, *BAR_KEY, *SIX_FEATURES.tables[name])
     return store_table(table, scratch_folder(spark, "stock"), name)
 
 

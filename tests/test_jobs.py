@@ -11,7 +11,7 @@ from fillgate.cli import main
 from fillgate.operators.columns import MissingColumnsError
 from fillgate.plans.country import run_country_job
 from fillgate.plans.publishing import publish, read_source, run_job
-from fillgate.plans.stock import STOCK_HEADERS, run_stock_job, stock_tables
+from fillgate.plans.stock import STOCK_HEADERS, FeatureSet, run_stock_job, stock_tables
 from fillgate.plans.triage import gate_by_series
 from fillgate.sources.outputs import OutputFolder
 from tests.comparing import assert_rows
@@ -81,6 +81,15 @@ def test_features_follow_file_order_and_go_out_under_their_headers(spark, source
     )
 
 
+def test_headers_and_windows_can_be_chosen(spark, source, out):
+    headers = STOCK_HEADERS | {"index_name": "Ticker"}
+    prices, feature_set = source(GOOD_PRICES.replace("Index Name", "Ticker")), FeatureSet(2, (3,))
+    run = run_stock_job(spark, prices, str(out), feature_set=feature_set, headers=headers)
+    assert stored_csv(out / "volatility")[0] == ["Ticker", "Date", "3_day_volatility"]
+    fourth_row = run.final_table().where("trade_date = 'd6'")
+    assert_rows(fourth_row, [("A", "d6", 0.0, -0.1, 0.1, 308 / 3)])
+
+
 def test_a_failing_run_replaces_all_but_the_last_good_features(spark, source, out):
     run_stock_job(spark, source(GOOD_PRICES), str(out))
     good_features = files_in(out / "features")
@@ -213,6 +222,11 @@ def test_the_command_line_runs_the_chosen_daily_jobs(spark, small_dir, out, caps
     assert sorted(path.name for path in out.iterdir()) == ["country_etl_strict", "stock_etl"]
 
 
+def test_the_command_line_takes_a_quantile(spark, source, out):
+    main(["country", source(COUNTRIES), str(out), "--outlier-quantile", "0.5"])
+    assert [float(row[4]) for row in stored_csv(out / "cleaned")[1]] == [10, 10, 10, 8.75, 10]
+
+
 def test_the_command_line_runs_a_folder_of_files(spark, source, tmp_path, tmp_path_factory):
     source(GOOD_PRICES)
     source(BAD_PRICES)

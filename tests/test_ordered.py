@@ -126,11 +126,15 @@ def test_rolling_statistics_need_a_full_finite_window(spark, operator, statistic
     assert_rows(result.drop("value"), [(seq, key, out) for seq, key, _, out in expected])
 
 
-def test_a_change_bridges_gaps_and_survives_zeros(spark):
+@pytest.mark.parametrize(
+    ("periods", "expected"),
+    [(1, [None, None, 0.0, 0.5, -1.0, None, -inf]), (2, [None, None, None, 0.5, -1.0, -1.0, -inf])],
+)
+def test_a_change_bridges_gaps_and_survives_zeros(spark, periods, expected):
     values = [None, 10.0, nan, 15.0, 0.0, 0.0, -3.0]
     df = table(spark, [(n, "a", value) for n, value in enumerate(values)])
-    changes = pct_change(df, "value", ["key"], "seq", 1, "change").select("seq", "change")
-    assert_rows(changes, enumerate([None, None, 0.0, 0.5, -1.0, None, -inf]))
+    changes = pct_change(df, "value", ["key"], "seq", periods, "change").select("seq", "change")
+    assert_rows(changes, enumerate(expected))
 
 
 def test_row_numbers_and_last_rows(spark):

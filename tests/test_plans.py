@@ -8,7 +8,7 @@ from fillgate.analytics.markets import daily_closes, most_volatile
 from fillgate.operators.fill import forward_fill
 from fillgate.operators.quality import validate
 from fillgate.operators.quantiles import median
-from fillgate.plans.country import COUNTRY_RULES
+from fillgate.plans.country import country_rules
 from fillgate.plans.stock import with_features
 from fillgate.sources.tables import load_table
 from fillgate.workspace import scratch_folder, shared_folder
@@ -43,7 +43,7 @@ def test_exact_quantiles_read_only_their_column_and_gather_no_group(prices):
 
 
 def test_row_rules_share_one_scan(spark, medium_dir):
-    verdict = validate(load_table(spark, medium_dir, "country_stats"), COUNTRY_RULES["repair"])
+    verdict = validate(load_table(spark, medium_dir, "country_stats"), country_rules("repair"))
     assert physical_plan(verdict).count("FileScan") == 1
 
 
