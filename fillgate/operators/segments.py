@@ -134,8 +134,12 @@ class Segments:
         return self.label(df.where(self.is_hot()))
 
     def within(self, descending: bool = False) -> WindowSpec:
-        """The window over one segment's rows."""
-        return ordered_window(self.keys, self.order, descending)
+        """The window over one segment's rows.
+
+        Uncut groups are dealt by their keys alone, so that a later grouping reuses the shuffle.
+        """
+        keys = self.by if self.by and not self.cuts else self.keys
+        return ordered_window(keys, self.order, descending)
 
     def across(self, descending: bool = False) -> WindowSpec:
         """The window over one group's segments, for a table with one row per segment."""

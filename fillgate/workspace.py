@@ -35,6 +35,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialized(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute `df` into a Parquet table in the shared folder, and return what is stored.
+
+    Unlike a checkpoint, the table is compressed, and later reads skip the columns and rows that
+    they do not need. It does not keep the order of its partitions.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, label)
+    positional = df.toDF(*(f"c{number}" for number in range(len(df.columns))))
+    positional.write.parquet(folder, compression="zstd")
+    table = spark.read.schema(positional.schema).parquet(folder).toDF(*df.columns)
+    _checkpoints.add(table)
+    return table
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` into the shared folder and cut its lineage, unless it came from here."""
     if df not in _checkpoints:
