@@ -51,6 +51,26 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def without_cr(line: Column) -> Column:
+    """A line without the carriage return that a CR LF ending leaves on it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def has_odd_quotes(line: Column) -> Column:
+    """Whether a line opens or closes a quoted field that spans lines, or has a stray quote."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def join_fields(cells: Column) -> Column:
+    """An array of cells as one record, with nulls as empty fields."""
+
+    def field(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+
+    return F.array_join(F.transform(cells, field), ",", "")
+
+
 def split_fields(line: Column) -> Column:
     """A line's fields without their quoting; null if the quoting is broken."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -6,9 +6,9 @@ Catalyst folds them back into constants.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -24,3 +24,14 @@ def encoded(record: Column) -> Column:
 def constant(text: str, data_type: DataType) -> Column:
     """A constant struct or array from its JSON text."""
     return F.from_json(F.lit(text), data_type, _FULL_PRECISION)
+
+
+def single_row(spark: SparkSession, text: str, schema: StructType) -> DataFrame:
+    """A table of one constant row, from its JSON text."""
+    return spark.sql("VALUES (0)").select(constant(text, schema).alias("row")).select("row.*")
+
+
+def pinned(one_row: DataFrame) -> DataFrame:
+    """Compute a table of one row now, so that later steps read it without a Spark job."""
+    (text,) = one_row.select(encoded(F.struct("*"))).first()
+    return single_row(one_row.sparkSession, text, one_row.schema)

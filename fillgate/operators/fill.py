@@ -14,21 +14,29 @@ from fillgate.operators.segments import Segments
 
 
 def forward_fill(
-    df: DataFrame, order: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    order: str,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    *,
+    segments: Segments | None = None,
 ) -> DataFrame:
     """Give each missing cell its column's nearest earlier value; leading gaps become null.
 
     By default every column is filled and the whole table is one sequence; it then comes out in
     order, ready to be written without another sort. With `by`, values stay within their group.
+    A caller that has planned `segments` for the same groups and order can pass them in.
     """
-    return _fill(df, order, _to_fill(df, order, columns, by), by, descending=False)
+    segments = segments or Segments.plan(df, by, order)
+    return _fill(df, segments, _to_fill(df, order, columns, by), descending=False)
 
 
 def backward_fill(
     df: DataFrame, order: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
     """Give each missing cell its column's nearest later value; trailing gaps become null."""
-    return _fill(df, order, _to_fill(df, order, columns, by), by, descending=True)
+    segments = Segments.plan(df, by, order)
+    return _fill(df, segments, _to_fill(df, order, columns, by), descending=True)
 
 
 def fill_both_ways(
@@ -67,12 +75,6 @@ def _to_fill(
     return [name for name in candidates if name not in (order, *by)]
 
 
-def _fill(
-    df: DataFrame, order: str, columns: Sequence[str], by: Sequence[str], descending: bool
-) -> DataFrame:
-    return with_running(
-        missing_as_null(df, columns),
-        Segments.plan(df, by, order),
-        {name: latest(name) for name in columns},
-        descending=descending,
-    )
+def _fill(df: DataFrame, segments: Segments, columns: Sequence[str], descending: bool) -> DataFrame:
+    carried = {name: latest(name) for name in columns}
+    return with_running(missing_as_null(df, columns), segments, carried, descending=descending)

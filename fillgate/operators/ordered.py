@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from fillgate.functions.values import ColumnOrName, column
 from fillgate.functions.windows import so_far
@@ -103,8 +104,15 @@ def with_lookback(
 
 
 def with_row_number(df: DataFrame, by: Sequence[str], order: str, out: str) -> DataFrame:
-    """Number each group's rows from 1, as a long."""
-    return with_running(df, Segments.plan(df, by, order), {out: cumulative(F.lit(1))})
+    """Number each group's rows from 1, as a long. The number may replace the order column."""
+    numbered = with_running(df, Segments.plan(df, by, order), {"_number": cumulative(F.lit(1))})
+    return numbered.withColumn(out, F.col("_number")).drop("_number")
+
+
+def in_order(df: DataFrame, segments: Segments) -> DataFrame:
+    """Sort a whole table at known cuts. Unlike `orderBy`, this does not compute it twice."""
+    dealt = segments.distribute(segments.label(df))
+    return dealt.sortWithinPartitions(column(segments.order)).drop(SEGMENT)
 
 
 def last_rows(df: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
@@ -129,11 +137,16 @@ def _carried_into_segments(
             return pick_last(each.value, F.when(each.value.isNotNull(), position))
         return each.fold(each.value)
 
+    # To aggregate text, Spark sorts all rows first, unless it also has a collection to gather.
+    gathered = F.collect_set(SEGMENT).alias("_gathered")
     summaries = (
         segments.label_hot(df)
         .groupBy(*map(column, segments.keys))
-        .agg(*(whole_segment(each).alias(name) for name, each in aggregates.items()))
+        .agg(gathered, *(whole_segment(each).alias(name) for name, each in aggregates.items()))
     )
+    if not all(isinstance(summaries.schema[name].dataType, NumericType) for name in aggregates):
+        summaries = summaries.where(F.size("_gathered") > 0)
+    summaries = summaries.drop("_gathered")
     earlier = so_far(segments.across(descending), include_current=False)
     return summaries.withColumns(
         {name: each.fold(F.col(name)).over(earlier) for name, each in aggregates.items()}

@@ -6,7 +6,7 @@ checked, and none of them changes the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -94,23 +94,27 @@ class Suite:
 
 
 def validate(
-    df: DataFrame, suite: Suite, by: Sequence[str] = (), groups: DataFrame | None = None
+    df: DataFrame,
+    suite: Suite,
+    by: Sequence[str] = (),
+    groups: DataFrame | None = None,
+    metrics: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Check every rule, giving one verdict row per group of `by`, or one for the whole table.
 
     A verdict has the `row_count`, each rule's violations under the rule's name, `passed`, and the
     text of the `report`. `groups` lists groups that get a verdict even if they have no rows.
+    `metrics` are further aggregates for the verdict, computed in the same pass as the row rules.
     """
-    partial_counts = [_count_row_violations(df, suite.rules, by)]
+    metrics = metrics or {}
+    partial_counts = [_count_row_violations(df, suite.rules, by, metrics)]
     partial_counts += [_count_repeats(df, r, by) for r in suite.rules if isinstance(r, KeyRule)]
     if groups is not None:
         partial_counts.append(groups.select(*map(column, by)))
     counters = ["row_count", *(rule.name for rule in suite.rules)]
-    counts = summarize(
-        stack(partial_counts),
-        {name: F.coalesce(F.sum(column(name)), F.lit(0)) for name in counters},
-        by,
-    )
+    totals = {name: F.coalesce(F.sum(column(name)), F.lit(0)) for name in counters}
+    totals |= {name: F.first(column(name), ignorenulls=True) for name in metrics}
+    counts = summarize(stack(partial_counts), totals, by)
     passed = all_of(column(rule.name) == 0 for rule in suite.rules)
     failures = F.concat_ws("\n", *map(_message_if_failed, suite.rules))
     return counts.withColumns(
@@ -133,9 +137,11 @@ def rule_results(verdicts: DataFrame, suite: Suite, by: Sequence[str] = ()) -> D
     return verdicts.select(*map(column, by), F.inline(F.array(*results)), "passed")
 
 
-def _count_row_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str]) -> DataFrame:
+def _count_row_violations(
+    df: DataFrame, rules: Sequence[Rule], by: Sequence[str], metrics: Mapping[str, Column]
+) -> DataFrame:
     """Count the rules that concern single rows, all in one aggregation."""
-    rows, counts = df, {"row_count": row_count()}
+    rows, counts = df, {"row_count": row_count(), **metrics}
     for number, rule in enumerate(rules):
         if isinstance(rule, RowRule):
             counts[rule.name] = F.count_if(rule.condition(df))

@@ -33,13 +33,15 @@ def quantile_summary(
     by: Sequence[str] = (),
     *,
     approximate: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Summarise each column as a struct of its `value_count` and its `quantiles`, per group.
 
     Missing values are skipped. With the n others sorted and numbered from 0, quantile q lies at
     position q * (n - 1), interpolated linearly; interpolating towards an infinity gives that
     infinity. A column without values has null quantiles, and a group without any may have no row.
-    `approximate` trades exactness for a single pass with a mergeable sketch.
+    `approximate` trades exactness for a single pass with a mergeable sketch. A known `row_count`
+    saves counting the table.
     """
     if not all(0 <= q <= 1 for q in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1: {probabilities}")
@@ -50,7 +52,8 @@ def quantile_summary(
     numbers = F.array(*(nan_to_null(column(name).cast("double")) for name in columns))
     values = df.select(*map(column, by), F.posexplode(numbers).alias(_SOURCE, _VALUE))
     values = values.where(F.col(_VALUE).isNotNull())
-    segments = Segments.plan(values, [*by, _SOURCE], _VALUE, df.count() * len(columns))
+    row_count = df.count() if row_count is None else row_count
+    segments = Segments.plan(values, [*by, _SOURCE], _VALUE, row_count * len(columns))
     ranked = _ranked_values(values, segments, probabilities)
     return ranked.groupBy(*map(column, by)).agg(
         *(_selected(number, probabilities).alias(name) for number, name in enumerate(columns))
@@ -64,9 +67,10 @@ def quantile(
     by: Sequence[str] = (),
     *,
     approximate: bool = False,
+    row_count: int | None = None,
 ) -> DataFrame:
     """One row per group, with each column's quantile under the column's own name."""
-    summary = quantile_summary(df, columns, [q], by, approximate=approximate)
+    summary = quantile_summary(df, columns, [q], by, approximate=approximate, row_count=row_count)
     return summary.withColumns({name: column(name)["quantiles"][0] for name in columns})
 
 

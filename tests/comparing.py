@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -35,6 +35,24 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def unreadable_except(folder: Path, buckets: Sequence[int]) -> Iterator[None]:
+    """Assert that a block neither reads nor writes the stored rows of any other bucket."""
+
+    def elsewhere() -> set[Path]:
+        own = {f"bucket_number={bucket}" for bucket in buckets}
+        return {path for path in folder.rglob("part-*") if path.parent.name not in own}
+
+    contents = {path: path.read_bytes() for path in elsewhere()}
+    assert len(contents) > 5
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    assert not [path for path in elsewhere() - set(contents) if "=" in path.parent.name]
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of a folder."""
     connection = duckdb.connect()

@@ -33,6 +33,7 @@ def test_a_whole_table_fill_is_spread_over_segments(prices):
     assert rows_side.count("Exchange") == 1 and "SinglePartition" not in rows_side
     assert rows_side.count("Sort ") == 1
     assert carry_side.index("SinglePartition") < carry_side.index("Aggregate")
+    assert "Sort" not in carry_side[carry_side.index("SinglePartition") :]
     assert not any(node in plan for node in UNSCALABLE)
 
 
