@@ -16,17 +16,15 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fillgate.functions.values import any_negative, finite, is_finite
-from fillgate.functions.windows import trailing
 from fillgate.operators.joins import attach
-from fillgate.operators.ordered import with_lookback
+from fillgate.operators.ordered import cumulative, highest, with_lookback, with_running
 from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import ROW_SEQ
 from fillgate.plans.stock import BAR_KEY, PRICES, SERIES
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
-# Earlier bars that a close is compared with, and the longest run of repeats that is told apart.
+# Earlier bars that a close is compared with.
 NEIGHBOURS = 5
-LONGEST_RUN = 20
 
 # The whole feed counts for this many bars in each series' estimates.
 PRIOR_BARS = 20
@@ -44,7 +42,7 @@ _STATISTICS = ("log_jump", "log_width", "log_volume", "volume_variance", "repeat
 
 def score_bars(prices: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Learn from a feed and score its own bars; those above `threshold` are `is_anomaly`."""
-    bars = checkpointed(measure_bars(prices))
+    bars = materialized(measure_bars(prices), "measures")
     return apply_norms(bars, learn_norms(bars), threshold)
 
 
@@ -57,16 +55,8 @@ def measure_bars(prices: DataFrame) -> DataFrame:
         # The bar after a bad one is near the median, and a bar in a trend is near the last one.
         known = F.array_sort(F.array_compact(F.array(*earlier)))
         middle = F.get(known, (F.size(known) / 2).cast("int"))
-        moves = rows.withColumns(
-            {
-                "jump": F.least(F.abs(level - earlier[0]), F.abs(level - middle)),
-                "step": F.abs(level - earlier[0]),
-                "bar_no": F.row_number().over(window),
-            }
-        )
-        moved_at = F.when(~F.col("step").eqNullSafe(0), F.col("bar_no"))
-        run = F.col("bar_no") - F.max(moved_at).over(trailing(window, LONGEST_RUN))
-        return moves.withColumn("run", F.coalesce(run, F.lit(LONGEST_RUN)))
+        step = F.abs(level - earlier[0])
+        return rows.withColumns({"jump": F.least(step, F.abs(level - middle)), "step": step})
 
     levels = {name: _log_at_least(finite(name), SMALLEST_PRICE) for name in PRICES}
     is_usable = F.col(SERIES).isNotNull() & is_finite("close") & ~any_negative(PRICES)
@@ -77,8 +67,13 @@ def measure_bars(prices: DataFrame) -> DataFrame:
         (F.greatest(*levels.values()) - F.least(*levels.values())).alias("width"),
         F.log1p(F.when(F.col("volume") >= 0, F.col("volume"))).alias("traded"),
     )
-    measured = with_lookback(bars, Segments.plan(bars, [SERIES], ROW_SEQ), LONGEST_RUN, derive)
-    return measured.drop("level", "bar_no")
+    segments = Segments.plan(bars, [SERIES], ROW_SEQ)
+    numbered = materialized(with_running(bars, segments, {"bar_no": cumulative(F.lit(1))}), "bars")
+    moves = materialized(with_lookback(numbered, segments, NEIGHBOURS, derive), "moves")
+    moved_at = highest(F.when(~F.col("step").eqNullSafe(0), F.col("bar_no")))
+    runs = with_running(moves, segments, {"moved_at": moved_at})
+    run = F.col("bar_no") - F.col("moved_at")
+    return runs.withColumn("run", run).drop("level", "bar_no", "moved_at")
 
 
 def learn_norms(bars: DataFrame) -> DataFrame:

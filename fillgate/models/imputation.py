@@ -1,26 +1,34 @@
 """Imputing a country's figures from a model of its other figures.
 
-One labelled row in five is `held_out` of training, so that a model can be judged on them.
+One labelled row in five is `held_out` of training, so that a model can be judged on them. What is
+learned per region or per label stays in tables, so there may be any number of either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgate.functions.values import finite, is_finite_positive, is_true, nan_to_null
+from fillgate.operators.columns import summarize
+from fillgate.operators.joins import attach, stack
+from fillgate.operators.ordered import latest, with_running
+from fillgate.operators.segments import Segments
 from fillgate.plans.country import REGION
 from fillgate.plans.publishing import ROW_SEQ
+from fillgate.workspace import materialized
 
 HOLD_OUT_EVERY = 5
 
-# Models know this many of the most common regions and labels; rarer regions share one effect.
-MAX_CATEGORIES = 64
+# The whole table counts for this many rows in each region's means.
+PRIOR_ROWS = 1
+
+GROUP = "income_group"
 
 
 def impute_gdp(countries: DataFrame) -> DataFrame:
@@ -29,67 +37,81 @@ def impute_gdp(countries: DataFrame) -> DataFrame:
     Estimates stay within the range of the training values, and are null without any.
     """
     is_known = is_true(is_finite_positive("gdp"))
-    rows = countries.withColumns({"held_out": _held_out(is_known), "label": F.log("gdp")})
-    is_training = is_known & ~F.col("held_out")
-    least, greatest = rows.where(is_training).agg(F.min("label"), F.max("label")).first()
-
-    if least == greatest:
-        scored = rows.withColumn("prediction", F.lit(least).cast("double"))
-    else:
-        region = F.lower(F.trim(REGION))
-        regions = _most_common(rows.where(is_training), region)
-        inputs = _with_gap_flags([_log("population"), _log("surface_area"), _urban_share()])
-        effects = [is_true(region == name).cast("double") for name in regions]
-        rows = rows.withColumn("features", array_to_vector(F.array(*inputs, *effects)))
-        model = LinearRegression(regParam=1e-3, solver="normal").fit(rows.where(is_training))
-        bounded = F.greatest(F.lit(least), F.least("prediction", F.lit(greatest)))
-        scored = model.transform(rows).withColumn("prediction", bounded)
-
+    rows = countries.withColumn("held_out", _held_out(is_known))
+    scored = _regressed(rows, F.when(is_known & ~F.col("held_out"), F.log("gdp")))
     estimate = F.exp("prediction")
     filled = F.coalesce(nan_to_null("gdp"), estimate).alias("gdp_filled")
     return scored.select(ROW_SEQ, "held_out", estimate.alias("estimate"), filled)
 
 
 def impute_income_group(countries: DataFrame) -> DataFrame:
-    """Predict the income group with a decision tree; null without any training label."""
-    is_known = F.col("income_group").isNotNull()
-    rows = countries.withColumn("held_out", _held_out(is_known))
-    is_training = is_known & ~F.col("held_out")
-    groups = _most_common(rows.where(is_training), F.col("income_group"))
-    names = F.lit(groups).cast("array<string>")
-
-    if len(groups) < 2:
-        scored = rows.withColumn("prediction", F.lit(0))
-    else:
-        income = _log("gdp") - _log("population")
-        # On a grid with fewer steps than bins, the splits do not depend on which rows are sampled.
-        exact = [income, _urban_share() * 10, _log("gdp") - _log("surface_area")]
-        inputs = [F.floor(value * 10).cast("double") for value in exact]
-        rows = rows.withColumn("features", array_to_vector(F.array(*_with_gap_flags(inputs))))
-        # Declaring the number of classes saves the classifier a pass to find it.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(groups)}}
-        label = (F.array_position(names, F.col("income_group")) - 1).cast("double")
-        training = rows.where(is_training & (label >= 0)).select(
-            "features", label.alias("label", metadata=classes)
-        )
-        tree = DecisionTreeClassifier(maxDepth=5, maxBins=512, minInstancesPerNode=10, seed=0)
-        scored = tree.fit(training).transform(rows)
-
-    predicted = F.get(names, F.col("prediction").cast("int"))
-    return scored.select(
-        ROW_SEQ,
-        "held_out",
-        predicted.alias("predicted_group"),
-        F.coalesce("income_group", predicted).alias("income_group_filled"),
+    """Predict the label whose mean log income is nearest; null without any training label.
+
+    A row's income is its GDP per capita. Where that is unknown, it is first estimated from the other
+    figures, as GDP is. A row just between two labels gets the richer one.
+    """
+    is_known = F.col(GROUP).isNotNull()
+    known_income = _log(F.try_divide("gdp", "population"))
+    income = F.coalesce(known_income, "prediction", F.lit(0.0)).alias("income")
+    held_out = _held_out(is_known).alias("held_out")
+    rows = _regressed(countries, known_income)
+    rows = materialized(rows.select(ROW_SEQ, GROUP, held_out, income, known_income.alias("known")))
+
+    # Estimated incomes place only a label that has no known ones.
+    centre = F.coalesce(F.avg("known"), F.avg("income")).alias("centre")
+    centres = rows.where(is_known & ~F.col("held_out")).groupBy(GROUP).agg(centre)
+    centres = materialized(centres.groupBy("centre").agg(F.min(GROUP).alias("predicted_group")))
+    neighbours = with_running(
+        centres,
+        Segments.plan(centres, [], "centre"),
+        {"below": latest("centre")},
+        include_current=False,
     )
+    start = F.coalesce((F.col("below") + F.col("centre")) / 2, F.lit(-math.inf)).alias("income")
+
+    # Sorted in among the rows, each label's starting income hands the label on to those above it.
+    merged = stack([rows, materialized(neighbours.select(start, "predicted_group"))])
+    merged = merged.withColumn("place", F.struct("income", ROW_SEQ))
+    carried = {"predicted_group": latest("predicted_group")}
+    labelled = with_running(merged, Segments.plan(merged, [], "place"), carried)
+    filled = F.coalesce(GROUP, "predicted_group").alias("income_group_filled")
+    return labelled.dropna(subset=[ROW_SEQ]).select(ROW_SEQ, "held_out", "predicted_group", filled)
+
+
+def _regressed(countries: DataFrame, label: Column) -> DataFrame:
+    """Add a `prediction` of the label, learned from the rows on which it is not null.
+
+    A region's means of the label and of the inputs are inputs too. That gives each region its own
+    effect (Mundlak, 1978) without giving it a coefficient.
+    """
+    figures = {"size": _log(F.col("population")), "area": _log(F.col("surface_area"))}
+    inputs = _with_gap_flags({**figures, "urban": _urban_share()})
+    rows = countries.withColumns({"label": label, "region_key": F.lower(F.trim(REGION)), **inputs})
+    is_training, averaged = F.col("label").isNotNull(), ["label", *inputs]
+    overall = rows.where(is_training).agg(F.min("label"), F.max("label"), *map(F.avg, averaged))
+    least, greatest, *means = overall.first()
+    if least == greatest:
+        return rows.withColumn("prediction", F.lit(least).cast("double"))
+
+    offsets = {
+        f"{name}_offset": F.sum(F.col(name) - mean) / (F.count("*") + PRIOR_ROWS)
+        for name, mean in zip(averaged, means)
+    }
+    regions = summarize(rows.where(is_training), offsets, ["region_key"])
+    features = F.array(*inputs, *(F.coalesce(name, F.lit(0.0)) for name in offsets))
+    rows = attach(rows, regions, ["region_key"], nulls_match=True)
+    rows = rows.withColumn("features", array_to_vector(features))
+    model = LinearRegression(regParam=1e-3, solver="normal").fit(rows.where(is_training))
+    bounded = F.greatest(F.lit(least), F.least("prediction", F.lit(greatest)))
+    return model.transform(rows).withColumn("prediction", bounded)
 
 
 def _held_out(is_known: Column) -> Column:
     return is_known & (F.col(ROW_SEQ) % HOLD_OUT_EVERY == 0)
 
 
-def _log(name: str) -> Column:
-    return F.when(is_finite_positive(name), F.log(name))
+def _log(value: Column) -> Column:
+    return F.when(is_finite_positive(value), F.log(value))
 
 
 def _urban_share() -> Column:
@@ -97,13 +119,7 @@ def _urban_share() -> Column:
     return F.when(percent.between(0, 100), percent / 100)
 
 
-def _with_gap_flags(inputs: Sequence[Column]) -> list[Column]:
-    """Each input with 0 for a gap, followed by flags that let a model treat gaps on their own."""
-    values = [F.coalesce(value, F.lit(0.0)) for value in inputs]
-    return [*values, *(value.isNull().cast("double") for value in inputs)]
-
-
-def _most_common(rows: DataFrame, category: Column) -> list[str]:
-    counts = rows.select(category.alias("category")).dropna().groupBy("category").count()
-    most_common = counts.orderBy(F.desc("count"), "category").take(MAX_CATEGORIES)
-    return [row.category for row in most_common]
+def _with_gap_flags(inputs: Mapping[str, Column]) -> dict[str, Column]:
+    """Each input with 0 for a gap, and flags that let a model treat gaps on their own."""
+    values = {name: F.coalesce(value, F.lit(0.0)) for name, value in inputs.items()}
+    return values | {f"no_{name}": value.isNull().cast("double") for name, value in inputs.items()}

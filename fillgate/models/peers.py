@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillgate.functions.values import all_of, is_finite_positive
@@ -17,18 +19,30 @@ AXES = ("income", "density", "size")
 CLUSTER = "cluster_id"
 
 
-def peer_clusters(countries: DataFrame, clusters: int = 8) -> DataFrame:
+def peer_clusters(countries: DataFrame, clusters: int = 8, settled: float = 0.95) -> DataFrame:
     """Cluster the rows with three positive measures by k-means on standardised logarithms.
 
     Gives each row its `cluster_id` and its `distance` to the mean of that cluster. There are fewer
-    clusters than asked for only if there are fewer distinct points.
+    clusters than asked for only if there are fewer distinct points. Points move on to their nearest
+    mean until the share `settled` of them is there already.
     """
     points = checkpointed(_standard_points(countries))
-    assigned = _use_every_cluster(_k_means(points, clusters), clusters)
-    centres = assigned.groupBy(CLUSTER).agg(*(F.avg(axis).alias(f"mean_{axis}") for axis in AXES))
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in AXES))
-    rows = attach(assigned, centres, [CLUSTER])
-    return rows.select(ROW_SEQ, CLUSTER, distance.alias("distance"))
+    assigned = _k_means(points, clusters)
+    while True:
+        assigned = _use_every_cluster(assigned, clusters)
+        centres = assigned.groupBy(CLUSTER).avg(*AXES).collect() or [(0, 0.0, 0.0, 0.0)]
+        options = F.array(*(_option(number, centre) for number, *centre in centres))
+        own = F.filter(options, lambda option: option[CLUSTER] == F.col(CLUSTER))[0]["distance"]
+        nearest = F.array_min(options)
+        (share,) = assigned.agg(F.avg((own <= nearest["distance"]).cast("int"))).first()
+        if share is None or share >= settled:
+            return assigned.select(ROW_SEQ, CLUSTER, own.alias("distance"))
+        assigned = points.withColumn(CLUSTER, nearest[CLUSTER])
+
+
+def _option(number: int, centre: Sequence[float]) -> Column:
+    distance = F.sqrt(sum((F.col(axis) - mean) ** 2 for axis, mean in zip(AXES, centre)))
+    return F.struct(distance.alias("distance"), F.lit(number).alias(CLUSTER))
 
 
 def _standard_points(countries: DataFrame) -> DataFrame:

@@ -13,36 +13,36 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillgate.analytics.markets import DAY, TOLERANCE, features_by_day, in_day_order
-from fillgate.functions.values import ColumnOrName, finite
+from fillgate.analytics.markets import DAY, features_by_day, in_day_order
+from fillgate.functions.values import ColumnOrName, finite, is_finite
 from fillgate.functions.windows import so_far
 from fillgate.plans.stock import LONG, SERIES, SHORT
 from fillgate.workspace import checkpointed
 
-# With fewer training days than this, the long volatility is the forecast.
-MIN_TRAINING_DAYS = 50
-
-# Daily moves beyond this are taken to be bad prices, and count as this much when learning.
-MAX_MOVE = 0.25
+# Moves well beyond this are mostly bad prices. Inputs level off smoothly around it, and a day whose
+# outcome is further than this from its usual move weighs less, as under Huber's loss.
+LARGE_MOVE = 0.25
 
 
 def forecast_volatility(closes: DataFrame, start: datetime.date) -> DataFrame:
     """Forecast each day from `start` on that has a full history, beside the `actual` outcome.
 
     The model learns only from days whose outcome was known before `start`, and a day's inputs
-    use no later close.
+    use no later close. Without any such day there is no model, and the long volatility stands in.
     """
     days = checkpointed(_examples(closes))
     days = days.withColumn("features", array_to_vector("inputs"))
-    training = days.where((F.col("outcome_day") < start) & F.col("actual").isNotNull())
+    training = days.where((F.col("outcome_day") < start) & is_finite("actual"))
     upcoming = days.where(F.col(DAY) >= start)
 
-    size, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    if size >= MIN_TRAINING_DAYS and spread > TOLERANCE:
-        model = LinearRegression(regParam=spread / 1000, solver="normal").fit(training)
-        scored = model.transform(upcoming)
-    else:
+    (scale,) = training.agg(F.avg(F.col("actual") * F.col("weight"))).first()
+    if scale is None:
         scored = upcoming.withColumn("prediction", F.col("volatility_30"))
+    else:
+        ridge = LinearRegression(
+            labelCol="actual", weightCol="weight", regParam=scale / 1000, solver="normal"
+        )
+        scored = ridge.fit(training).transform(upcoming)
     forecast = F.greatest(finite("prediction"), F.lit(0.0)).alias("forecast")
     return scored.select(SERIES, DAY, "volatility_7", "actual", forecast)
 
@@ -51,13 +51,14 @@ def _examples(closes: DataFrame) -> DataFrame:
     window = in_day_order()
 
     def bounded(value: ColumnOrName) -> Column:
-        return F.least(F.abs(value), F.lit(MAX_MOVE))
+        return LARGE_MOVE * F.coalesce(F.tanh(F.abs(finite(value)) / LARGE_MOVE), F.lit(1.0))
 
     move = F.when(F.col("daily_return").isNotNull(), bounded("daily_return"))
+    usual_move = F.coalesce(F.avg(move).over(so_far(window)), F.lit(0.0))
     inputs = [
         bounded("volatility_7"),
         bounded("volatility_30"),
-        F.avg(move).over(so_far(window)),
+        usual_move,
         bounded("daily_return"),
         bounded("weekly_return"),
         bounded(F.try_divide("moving_avg_7", "moving_avg_30") - 1),
@@ -70,7 +71,7 @@ def _examples(closes: DataFrame) -> DataFrame:
         "volatility_30",
         F.array(*inputs).alias("inputs"),
         actual.alias("actual"),
-        bounded(actual).alias("label"),
+        (LARGE_MOVE / F.greatest(F.abs(actual - usual_move), F.lit(LARGE_MOVE))).alias("weight"),
         F.lead(DAY, SHORT).over(window).alias("outcome_day"),
         (F.row_number().over(window) - 1).alias("returns_so_far"),
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillgate.analytics.markets import daily_closes
-from fillgate.models.anomalies import score_bars
+from fillgate.models.anomalies import measure_bars, score_bars
 from fillgate.models.imputation import impute_gdp, impute_income_group
 from fillgate.models.peers import peer_clusters
 from fillgate.models.volatility import forecast_volatility
@@ -137,3 +138,41 @@ def test_every_usable_bar_gets_a_finite_score(spark, request, folder):
     scores = models.price_anomaly_model(spark, request.getfixturevalue(folder)).toPandas()
     assert scores.row_seq.is_unique and np.isfinite(scores.score).all()
     assert 0 < scores.is_anomaly.mean() < 0.15
+
+
+def test_a_frozen_quote_is_measured_in_full(spark):
+    closes = [1.0, *[2.0] * 201, 3.0, 3.0]
+    rows = [(n, "a", str(n), close, close, close, close, 1) for n, close in enumerate(closes)]
+    columns = ["row_seq", "index_name", "trade_date", "open", "high", "low", "close", "volume"]
+    runs = measure_bars(spark.createDataFrame(rows, columns)).select("row_seq", "run")
+    assert_rows(runs, enumerate([0, *range(201), 0, 1]))
+
+
+def test_the_imputers_learn_a_hundred_labels_and_regions(spark):
+    # Countries whose income depends on nothing but their region, made up for the test.
+    kind = F.floor(F.col("id") / 5) % 100
+    countries = spark.range(5000).select(
+        F.col("id").alias("row_seq"),
+        F.concat(F.lit("region "), kind).alias("region"),
+        (1000 + F.col("id") * 37 % 900).alias("population"),
+        ((1000 + F.col("id") * 37 % 900) * F.exp(kind / 10)).alias("gdp"),
+        *(F.lit(50.0).alias(name) for name in ("surface_area", "urban_pct")),
+        F.concat(F.lit("group "), kind).alias("income_group"),
+    )
+    groups = impute_income_group(countries).join(countries, "row_seq")
+    assert groups.where("held_out AND predicted_group = income_group").count() == 1000
+    estimates = impute_gdp(countries).join(countries, "row_seq")
+    assert estimates.where("held_out AND abs(ln(estimate / gdp)) < 0.02").count() == 1000
+
+
+@pytest.mark.parametrize("training_days", [1, 49, 51])
+def test_the_forecast_is_fitted_however_few_days_it_has(spark, training_days):
+    # A made-up series that swings by 40% until the start, and is still from then on.
+    history = 37 + training_days
+    days = [
+        ("a", models.FORECAST_START + timedelta(n - history), 140.0 if n % 2 and n < history else 100.0)
+        for n in range(history + 40)
+    ]
+    closes = spark.createDataFrame(days, "index_name string, trade_day date, close double")
+    last = forecast_volatility(closes, models.FORECAST_START).orderBy(F.desc("trade_day")).first()
+    assert last.volatility_7 == 0 and last.forecast > 0
