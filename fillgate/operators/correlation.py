@@ -1,9 +1,9 @@
 """Pearson correlations between the series of a group, on the days that two series share.
 
 Joining observations to each other would make a row for every pair on every day. Instead each
-series is packed into one row, a group's series are hashed into blocks, and a task compares one
-block with another by a few matrix products. A large group becomes many such tiles of bounded
-size, and only the pairs that qualify ever become rows.
+series is packed into one row, a group's series are sorted by their first day into blocks, and a
+task compares one block with another by a few matrix products. A large group becomes many such tiles
+of bounded size, blocks too far apart in time never meet, and only qualifying pairs become rows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from fillgate.operators.joins import attach
+from fillgate.operators.ordered import with_row_number
 from fillgate.session import ship_with_tasks
-from fillgate.workspace import checkpointed
+from fillgate.workspace import materialized
 
 ship_with_tasks(__name__)
 
@@ -29,6 +30,8 @@ CONSTANT_BELOW = 1e-9
 
 # A sum of squared deviations below this share of the raw sum of squares has lost too many digits.
 _CANCELLATION = 1e-4
+# Such pairs are centred on their shared days and summed again, this many at a time.
+_PAIRS_PER_STEP = 2048
 
 
 def pairwise_correlations(
@@ -92,24 +95,34 @@ def _pair_schema(observations: DataFrame) -> StructType:
 
 
 def _tiles(observations: DataFrame, min_shared: int, block_series: int) -> GroupedData:
-    """Send each series to every tile that has its block. The calendar bounds a packed series."""
-    point = F.struct(F.unix_date("day").alias("day"), "value")
-    series = checkpointed(
+    """Send each series to the tiles of its block in which it can share enough days.
+
+    The calendar bounds a packed series.
+    """
+    day = F.unix_date("day").alias("day")
+    series = materialized(
         observations.dropna()
         .groupBy("group", "name")
-        .agg(F.collect_list(point).alias("points"))
-        .where(F.size("points") >= min_shared)
+        .agg(
+            F.collect_list(F.struct(day, "value")).alias("points"),
+            F.struct(F.min(day).alias("first"), F.max(day).alias("last"), "name").alias("span"),
+        )
+        .where(F.size("points") >= min_shared),
+        "series",
     )
-    block_count = F.ceil(F.count("*") / block_series).cast("int").alias("blocks")
-    blocked = attach(series, series.groupBy("group").agg(block_count), ["group"]).select(
-        "*",
-        F.pmod(F.hash("name"), F.col("blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    ranked = with_row_number(series, ["group"], "span", "block")
+    blocked = materialized(ranked.withColumn("block", F.expr(f"(block - 1) div {block_series}")))
+    reaches = (
+        blocked.groupBy("group", F.col("block").alias("other"))
+        .agg(F.min("span.first").alias("first"), F.max("span.last").alias("last"))
+        .groupBy("group")
+        .agg(F.collect_list(F.struct("other", "first", "last")).alias("reaches"))
     )
+    overlap = F.least("span.last", "last") - F.greatest("span.first", "first") + 1
+    paired = attach(blocked, reaches, ["group"]).select("*", F.inline("reaches"))
     corners = F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column")
-    return blocked.select("group", "name", "points", "block", *corners).groupBy(
-        "group", "row", "column"
-    )
+    tiled = paired.where(overlap >= min_shared).select("group", "name", "points", "block", *corners)
+    return tiled.groupBy("group", "row", "column")
 
 
 class _Pairs(NamedTuple):
@@ -126,7 +139,8 @@ def _correlate_tile(tile: pa.Table, min_shared: int) -> _Pairs:
     blocks = tile["block"].to_numpy()
     row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
     left, right = np.flatnonzero(blocks == row), np.flatnonzero(blocks == column)
-    x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
+    centred = _centred(values, present)
+    x, has_x, y, has_y = centred[left], present[left], centred[right].T, present[right].T
 
     shared = has_x @ has_y
     enough = shared >= max(min_shared, 1)
@@ -137,11 +151,11 @@ def _correlate_tile(tile: pa.Table, min_shared: int) -> _Pairs:
     squares_x, squares_y = (x**2 @ has_y)[at], (has_x @ y**2)[at]
     xx, yy, xy = squares_x - sum_x**2 / n, squares_y - sum_y**2 / n, (x @ y)[at] - sum_x * sum_y / n
     is_accurate = (xx >= _CANCELLATION * squares_x) & (yy >= _CANCELLATION * squares_y)
-    for pair in np.flatnonzero(~is_accurate):
-        days = present[first[pair]] * present[second[pair]] > 0
-        a, b = values[first[pair], days], values[second[pair], days]
-        a, b = a - a.mean(), b - b.mean()
-        xx[pair], yy[pair], xy[pair] = a @ a, b @ b, a @ b
+    doubtful = np.flatnonzero(~is_accurate)
+    for pairs in np.array_split(doubtful, len(doubtful) // _PAIRS_PER_STEP + 1):
+        days = present[first[pairs]] * present[second[pairs]]
+        a, b = (_centred(values[side[pairs]], days) for side in (first, second))
+        xx[pairs], yy[pairs], xy[pairs] = (a * a).sum(1), (b * b).sum(1), (a * b).sum(1)
 
     varies = (np.minimum(xx, yy) >= (n - 1) * CONSTANT_BELOW**2) & (n > 1)
     correlation = np.full(len(n), np.nan)
@@ -149,6 +163,11 @@ def _correlate_tile(tile: pa.Table, min_shared: int) -> _Pairs:
     return _Pairs(first, second, n.astype(np.int64), np.clip(correlation, -1, 1))
 
 
+def _centred(values: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """Each row less its mean on the marked days, and 0 on the others."""
+    return (values - (values * days).sum(1, keepdims=True) / days.sum(1, keepdims=True)) * days
+
+
 def _by_day(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A series-by-day matrix of values, 0 where absent, and a matrix of 1 where present."""
     packed = tile["points"].combine_chunks()
