@@ -6,10 +6,11 @@ import argparse
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fillgate.plans.country import OUTLIER_QUANTILE, POLICIES, run_country_job
 from fillgate.plans.daily import DAILY_JOBS, run_daily_jobs
+from fillgate.plans.intake import take_in_country_files, take_in_price_files
 from fillgate.plans.landed_files import run_country_files, run_stock_files
 from fillgate.plans.publishing import JobRun
 from fillgate.plans.stock import LONG, SHORT, FeatureSet, run_stock_job
@@ -17,11 +18,14 @@ from fillgate.session import build_session
 from fillgate.sources.csv_lines import read_lines
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run what the arguments ask for. A failed validation is reported, and is not an error."""
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run what the arguments ask for, in a new session unless one is given.
+
+    A failed validation is reported, and is not an error.
+    """
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options.command(build_session(options.master), options)
+    options.command(spark or build_session(options.master), options)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -50,13 +54,24 @@ def _country(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stock_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    stored = run_stock_files(read_lines(spark, options.input), options.output)
-    stored["reports"].groupBy("passed").count().show()
+    lines = read_lines(spark, options.input)
+    if options.refuse_damaged:
+        _print_outcomes(take_in_price_files(lines, options.output))
+    else:
+        run_stock_files(lines, options.output)["reports"].groupBy("passed").count().show()
 
 
 def _country_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    results = run_country_files(read_lines(spark, options.input), options.output, options.policy)
-    results.groupBy("status").count().show()
+    lines = read_lines(spark, options.input)
+    if options.refuse_damaged:
+        _print_outcomes(take_in_country_files(lines, options.output, options.policy))
+    else:
+        run_country_files(lines, options.output, options.policy).groupBy("status").count().show()
+
+
+def _print_outcomes(outcomes: DataFrame) -> None:
+    outcomes.groupBy("status").count().show()
+    outcomes.select("refusal").dropna().show(truncate=False)
 
 
 def _recovery(options: argparse.Namespace) -> dict:
@@ -83,11 +98,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    table, files = "a CSV file or a Parquet table", "a folder of CSV files, each a run of its own"
+    table = "a Parquet table, or CSV as a file or a folder, compressed or not"
+    files = "a folder of CSV files, each a run of its own"
     daily = add("daily", _daily, "the daily jobs", "the folder of tables")
     stock = add("stock", _stock, "the stock job", table)
     country = add("country", _country, "the country job", table)
-    add("stock-files", _stock_files, "the stock job on landed files", files)
+    stock_files = add("stock-files", _stock_files, "the stock job on landed files", files)
     country_files = add("country-files", _country_files, "the country job on landed files", files)
 
     daily.add_argument(
@@ -104,6 +120,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     for each in (country, country_files):
         each.add_argument("--policy", choices=POLICIES, default="repair")
+    for each in (stock_files, country_files):
+        each.add_argument(
+            "--refuse-damaged",
+            action="store_true",
+            help="refuse a file with a broken line whole, instead of setting the line aside",
+        )
     for each in (daily, stock, country):
         each.add_argument("--run-id", help="names the run; give it again to resume after a crash")
         each.add_argument("--retries", type=int, default=1, help="further attempts after a failure")

@@ -30,8 +30,8 @@ class BarTable:
     row. An older correction that arrives late can therefore neither overwrite nor revive anything.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, BAR_KEY)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+        self._table = KeyedTable(spark, folder, BAR_KEY, buckets=buckets)
 
     def load(self, prices: DataFrame) -> None:
         """Start again from a price file, keeping the last row of each key."""
@@ -42,19 +42,23 @@ class BarTable:
             "correction_id": F.lit(None).cast("long"),
             "is_delete": F.lit(False),
         }
-        self._table.replace(bars.withColumns(uncorrected))
+        self._table.replace(bars.withColumns(uncorrected), logged=without_key(prices))
 
     def correct(self, corrections: DataFrame) -> None:
         """Update, insert and withdraw bars. Repeats and the order of arrival do not matter."""
         keyed = corrections.where(all_present(BAR_KEY))
         bars = keyed.select(*BAR_KEY, *BAR_VALUES, *PRECEDENCE, "is_delete")
-        self._table.upsert_newer(missing_as_null(bars), PRECEDENCE)
+        self._table.upsert_newer(missing_as_null(bars), PRECEDENCE, logged=without_key(corrections))
 
     def read(self) -> DataFrame:
         """The current bars, with the `correction_id` that set each; null for untouched ones."""
         bars = self._table.read().where(~F.col("is_delete"))
         return bars.select(*BAR_KEY, *BAR_VALUES, "correction_id")
 
+    def quarantined(self) -> DataFrame:
+        """The distinct bars and corrections that were set aside for lacking a name or a date."""
+        return self._table.read_log().distinct()
+
 
 def bar_features(bars: DataFrame) -> DataFrame:
     """The six features of unique bars in date order, with gaps filled within each series."""

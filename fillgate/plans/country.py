@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.functions.aggregates import mean, row_count, total
+from fillgate.functions.literals import pinned
 from fillgate.functions.values import is_missing, missing_as_null
 from fillgate.operators.columns import (
     drop_missing,
     group_share,
     if_present,
+    project,
     require_columns,
     summarize,
     with_ratio,
@@ -26,11 +28,11 @@ from fillgate.operators.columns import (
 from fillgate.operators.fill import fill_both_ways, fill_from
 from fillgate.operators.joins import attach
 from fillgate.operators.quality import Suite, no_high_outliers, no_missing, non_negative, validate
-from fillgate.operators.quantiles import cap_from, median, quantile
+from fillgate.operators.quantiles import cap_from, quantile
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, read_source, run_job
 from fillgate.session import run_together
 from fillgate.sources.outputs import OutputFolder
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
 Policy = Literal["strict", "repair"]
 POLICIES = get_args(Policy)
@@ -105,33 +107,41 @@ def repair(
     Only GDP per capita is capped; GDP itself, and so the regional share, is not.
     """
     require_columns(countries, [*MEASURES, order])
+    hold = checkpointed if by else pinned
 
-    def statistics() -> tuple[DataFrame, DataFrame]:
-        medians = checkpointed(median(countries, MEASURES, by))
-        ratios = with_ratios(fill_from(countries, medians, by))
-        return medians, checkpointed(quantile(ratios, [PER_CAPITA], outlier_quantile, by))
+    def statistics() -> tuple[DataFrame, DataFrame, DataFrame]:
+        measures = materialized(project(countries, [*by, *MEASURES]), "measures")
+        size = measures.count()
+        medians = hold(quantile(measures, MEASURES, 0.5, by, row_count=size))
+        ratios = with_ratios(fill_from(measures, medians, by))
+        caps = hold(quantile(ratios, [PER_CAPITA], outlier_quantile, by, row_count=size))
+        return measures, medians, caps
 
     def filled_from_neighbours() -> DataFrame:
         others = [name for name in countries.columns if name not in MEASURES]
-        return checkpointed(fill_both_ways(countries, order, others, by))
+        return materialized(fill_both_ways(countries, order, others, by), "filled")
 
     # The statistics read only the measures and the fill only changes the rest, so neither waits.
     steps = [statistics, filled_from_neighbours]
-    (medians, caps), filled = run_together(countries.sparkSession, steps)
+    (measures, medians, caps), filled = run_together(countries.sparkSession, steps)
     capped = cap_from(with_ratios(fill_from(filled, medians, by)), PER_CAPITA, caps, by)
-    return Repair(with_regional_share(capped, by), _medians_used(countries, medians, by))
+    return Repair(with_regional_share(capped, by), _medians_used(measures, medians, by))
 
 
-def summarize_countries(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def summary_metrics() -> dict[str, Column]:
     """Count rows, average the two ratios without weights, and total GDP and population."""
-    metrics = {
+    return {
         "total_countries": row_count(),
         "avg_gdp_per_capita": mean(PER_CAPITA),
         "avg_population_density": mean(DENSITY),
         "total_gdp": total("gdp"),
         "total_population": total("population"),
     }
-    return summarize(cleaned, metrics, by)
+
+
+def summarize_countries(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `summary_metrics` of a table, or of each group of it."""
+    return summarize(cleaned, summary_metrics(), by)
 
 
 def country_tables(
@@ -140,20 +150,21 @@ def country_tables(
     order: str = ROW_SEQ,
     outlier_quantile: float = OUTLIER_QUANTILE,
 ) -> JobTables:
-    """Compute the job's tables under one policy."""
+    """Compute the job's tables under one policy. The verdict and the summary share one pass."""
     suite = country_rules(policy, outlier_quantile)
     require_columns(countries, [*MEASURES, order])
     if policy == "strict":
-        cleaned, by_products = clean_strictly(countries), {}
+        cleaned, by_products = materialized(clean_strictly(countries), CLEANED), {}
     else:
         cleaned, medians = repair(countries, order, outlier_quantile=outlier_quantile)
         by_products = {"medians": medians}
+    outcome = pinned(validate(cleaned, suite, metrics=summary_metrics()))
     return JobTables(
         ungated={CLEANED: cleaned.orderBy(order).drop(order), **by_products},
         final_name="summary",
-        final=summarize_countries(cleaned),
+        final=outcome.select(*SUMMARY_HEADERS),
         suite=suite,
-        verdict=validate(cleaned, suite),
+        verdict=outcome.drop(*SUMMARY_HEADERS),
         headers=SUMMARY_HEADERS,
     )
 
@@ -170,13 +181,14 @@ def run_country_job(
 ) -> JobRun:
     """Run the job from a CSV or Parquet `source` into the folder `destination`.
 
-    If a required column is absent, `MissingColumnsError` is raised before anything is written.
+    A damaged CSV file or an absent column raises an error before anything is written.
     """
-    return run_job(
-        lambda: country_tables(read_source(spark, source), policy, ROW_SEQ, outlier_quantile),
-        OutputFolder(spark, destination, run_id),
-        retries=retries,
-    )
+
+    def build() -> JobTables:
+        countries = read_source(spark, source, numeric=MEASURES)
+        return country_tables(countries, policy, ROW_SEQ, outlier_quantile)
+
+    return run_job(build, OutputFolder(spark, destination, run_id), retries=retries)
 
 
 def _medians_used(countries: DataFrame, medians: DataFrame, by: Sequence[str]) -> DataFrame:

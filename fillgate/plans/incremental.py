@@ -7,73 +7,110 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgate.functions.literals import encoded, single_row
+from fillgate.functions.values import missing_as_null
+from fillgate.operators.joins import equi_join
 from fillgate.operators.ordered import last_rows
 from fillgate.plans.publishing import ROW_SEQ
 from fillgate.plans.stock import (
     BAR_KEY,
+    DATE,
     FEATURES,
     SERIES,
     SIX_FEATURES,
     clean_prices,
     with_features,
 )
-from fillgate.sources.stored import Commits
+from fillgate.sources.stored import KeyedTable
+from fillgate.workspace import materialized
+
+
+class LateRowsError(ValueError):
+    """Rows belong before the end of a stored history, which does not hold them."""
 
 
 class Extension(NamedTuple):
-    """The features of new rows, and the tails to continue from after them."""
+    """The features of new rows, and the `tail` that each of their series continues from."""
 
     features: DataFrame
     tails: DataFrame
 
 
-def extend_features(tails: DataFrame | None, prices: DataFrame) -> Extension:
-    """Derive the features of raw rows that follow a history, exactly as a full run would.
+def extend_features(tails: DataFrame | None, cleaned: DataFrame) -> Extension:
+    """Derive the features of cleaned rows that follow a history, exactly as a full run would.
 
-    Of the history only its `tails` are needed: each series' last cleaned rows. They include the
-    last row of all, which carries the fill into the new rows.
+    Of the history only the `tails` of their own series are used: the last closes of each.
     """
-    rows = prices.select(ROW_SEQ, *BAR_KEY, "close", F.lit(True).alias("is_new"))
-    if tails is None:
-        known = clean_prices(rows)
-    else:
-        history = tails.withColumn("is_new", F.lit(False))
-        carry = history.agg(F.max_by(F.struct("*"), ROW_SEQ).alias("row")).dropna().select("row.*")
-        known = history.unionByName(clean_prices(carry.unionByName(rows)).where("is_new"))
+    known = cleaned.withColumn("is_new", F.lit(True))
+    if tails is not None:
+        series = cleaned.select(SERIES).distinct()
+        needed = equi_join(tails, series, [SERIES], "left_semi", nulls_match=True)
+        history = materialized(needed.select(SERIES, F.inline("tail")), "tails")
+        known = known.unionByName(history, allowMissingColumns=True)
+    closes = known.select(SERIES, ROW_SEQ, "close")
     return Extension(
-        features=with_features(known).where("is_new").select(ROW_SEQ, *BAR_KEY, *FEATURES),
-        tails=last_rows(known.drop("is_new"), [SERIES], ROW_SEQ, SIX_FEATURES.lookback),
+        features=with_features(known).where("is_new").drop("is_new", "close"),
+        tails=last_rows(closes, [SERIES], ROW_SEQ, SIX_FEATURES.lookback)
+        .groupBy(SERIES)
+        .agg(F.collect_list(F.struct(ROW_SEQ, "close")).alias("tail")),
     )
 
 
 class FeatureLog:
     """Stored features, extended one delivery at a time.
 
-    Each append commits its features together with the tails, so a stop in between loses nothing.
+    An append reads and writes only the tails of its own series. It commits them together with its
+    features and its last cleaned row, which carries the fill on, so a stop loses nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder, self._commits = folder, Commits(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+        self.folder, self._tails = folder, KeyedTable(spark, folder, [SERIES], buckets=buckets)
 
     def append(self, prices: DataFrame) -> None:
-        """Add the rows after the last stored `row_seq`. Earlier ones count as already stored."""
-        tails = None
-        if newest := self._commits.newest():
-            tails = self._commits.read("tails", newest)
-            (last_seq,) = tails.agg(F.max(ROW_SEQ)).first()
-            if last_seq is not None:
-                prices = prices.where(F.col(ROW_SEQ) > last_seq)
-            if prices.isEmpty():
+        """Add the rows after the last stored `row_seq`, and skip replays of stored rows.
+
+        Any other row at or before that place raises `LateRowsError`, and nothing is added.
+        """
+        rows = missing_as_null(prices.select(ROW_SEQ, *BAR_KEY, F.col("close").cast("double")))
+        rows = rows.withColumn("digest", F.xxhash64(SERIES, F.isnull(DATE), DATE, "close"))
+        note, tails = self._tails.note(), None
+        if note:
+            is_new = F.col(ROW_SEQ) > note["last_seq"]
+            if not self._count_new_rows(rows, note["last_seq"]):
                 return
-        extension = extend_features(tails, prices)
-        self._commits.add(features=extension.features, tails=extension.tails)
+            carry = single_row(prices.sparkSession, note["last_row"], rows.schema)
+            cleaned = clean_prices(carry.unionByName(rows.where(is_new))).where(is_new)
+        else:
+            cleaned = clean_prices(rows)
+
+        last_row = encoded(F.max_by(F.struct(*rows.columns), ROW_SEQ))
+        end = cleaned.agg(F.max(ROW_SEQ), last_row, F.collect_set(self._tails.bucket()))
+        last_seq, last_row, buckets = end.first()
+        if note:
+            tails = self._tails.read(buckets)
+        features, tails = extend_features(tails, cleaned)
+        note = {} if last_seq is None else {"last_seq": last_seq, "last_row": last_row}
+        self._tails.upsert(tails, logged=features, note=note)
 
     def read(self) -> DataFrame:
         """All features so far, one row per row of the feed."""
-        newest = self._commits.newest()
-        if newest is None:
-            raise FileNotFoundError(f"No features are stored in {self.folder}.")
-        return self._commits.read("features", newest, with_earlier=True)
+        return self._tails.read_log().select(ROW_SEQ, *BAR_KEY, *FEATURES)
+
+    def _count_new_rows(self, rows: DataFrame, last_seq: int) -> int:
+        """Count the rows after `last_seq`, making sure that all others are stored as they are."""
+        is_old = F.col(ROW_SEQ) <= last_seq
+        old_seq = F.when(is_old, F.col(ROW_SEQ))
+        new_rows, first, last = rows.agg(F.count_if(~is_old), F.min(old_seq), F.max(old_seq)).first()
+        if first is not None:
+            stored = self._tails.read_log().where(F.col(ROW_SEQ).between(first, last))
+            unseen = rows.where(is_old).join(stored, [ROW_SEQ, "digest"], "left_anti")
+            count, example = unseen.agg(F.count("*"), F.min(ROW_SEQ)).first()
+            if count:
+                raise LateRowsError(
+                    f"{self.folder} ends at {ROW_SEQ} {last_seq}, but lacks {count} of these rows"
+                    f" before that, from {example} on. Number them later, or run the full job."
+                )
+        return new_rows
 
 
 def newest_delivery_start(prices: DataFrame) -> int | None:

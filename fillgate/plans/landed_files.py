@@ -2,14 +2,18 @@
 
 Each file is a run of its own, with its own fills, statistics and verdict. All files are still
 processed together, with the file as a grouping key, and each output is one table with a
-`file_name` column rather than one small file per input.
+`file_name` column rather than one small file per input. Broken lines are set aside here; see
+`fillgate.plans.intake` for refusing their files instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.functions.values import all_of, any_missing
@@ -19,14 +23,14 @@ from fillgate.plans.country import (
     DENSITY,
     MEASURES,
     PER_CAPITA,
+    POLICIES,
     REGION,
     REGIONAL_SHARE,
     Policy,
-    Repair,
     clean_strictly,
     country_rules,
     repair,
-    summarize_countries,
+    summary_metrics,
 )
 from fillgate.plans.publishing import CLEANED
 from fillgate.plans.stock import (
@@ -39,9 +43,19 @@ from fillgate.plans.stock import (
     clean_prices,
     with_features,
 )
-from fillgate.sources.csv_lines import FILE, LINE_SEQ, Layout, Scan, scan_lines
-from fillgate.sources.tables import store_tables
-from fillgate.workspace import checkpointed
+from fillgate.session import run_together
+from fillgate.sources.csv_lines import (
+    FILE,
+    LINE_SEQ,
+    Layout,
+    Scan,
+    numbered_rows,
+    read_lines,
+    scan_lines,
+    write_files,
+)
+from fillgate.sources.tables import store_table, store_tables
+from fillgate.workspace import checkpointed, materialized
 
 PRICE_LAYOUT = Layout(
     text={name: STOCK_HEADERS[name] for name in BAR_KEY},
@@ -50,12 +64,17 @@ PRICE_LAYOUT = Layout(
 COUNTRY_LAYOUT = Layout(
     text={REGION: REGION}, numbers={name: name for name in MEASURES}, keep_others=True
 )
+CLEANED_COUNTRY_LAYOUT = replace(
+    COUNTRY_LAYOUT, numbers={n: n for n in (*MEASURES, PER_CAPITA, DENSITY, REGIONAL_SHARE)}
+)
 
 
-def check_price_files(scan: Scan) -> tuple[DataFrame, DataFrame]:
-    """Clean and validate each price file, giving the cleaned rows and one verdict per file."""
-    cleaned = clean_prices(scan.accepted, LINE_SEQ, [FILE])
-    return cleaned, checkpointed(validate(cleaned, STOCK_RULES, [FILE], groups=scan.headers))
+class CleanedFiles(NamedTuple):
+    """The `headers` of the usable country files, their cleaned `rows`, and any `medians` used."""
+
+    headers: DataFrame
+    rows: DataFrame
+    medians: DataFrame | None
 
 
 def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,9 +88,14 @@ def run_stock_files(lines: DataFrame, destination: str) -> dict[str, DataFrame]:
     `features` holds only the files that pass; the other tables hold all of them.
     """
     scan = scan_lines(lines, PRICE_LAYOUT)
-    cleaned, verdicts = check_price_files(scan)
-    key = [FILE, *BAR_KEY]
-    features = checkpointed(with_features(cleaned, LINE_SEQ, [FILE]).select(*key, *FEATURES))
+    cleaned, key = clean_prices(scan.accepted, LINE_SEQ, [FILE]), [FILE, *BAR_KEY]
+    verdicts, features = run_together(
+        lines.sparkSession,
+        [
+            lambda: checkpointed(validate(cleaned, STOCK_RULES, [FILE], groups=scan.headers)),
+            lambda: materialized(with_features(cleaned, LINE_SEQ, [FILE]).select(*key, *FEATURES)),
+        ],
+    )
     tables = {
         "rejected_lines": scan.rejected,
         CLEANED: cleaned,
@@ -85,58 +109,108 @@ def run_stock_files(lines: DataFrame, destination: str) -> dict[str, DataFrame]:
 def run_country_files(lines: DataFrame, destination: str, policy: Policy) -> DataFrame:
     """Run the country job on every file, and return each file's status, report and summary.
 
-    A file that lacks a required column has the status 'missing_columns' and is in no output.
+    Besides the tables, each file's cleaned rows are written as CSV under `cleaned_csv`. A file that
+    lacks a required column has the status 'missing_columns' and is in no output.
     """
     scan = scan_lines(lines, COUNTRY_LAYOUT)
-    is_usable = all_of(F.array_contains("header", name) for name in MEASURES)
-    has_region = F.array_contains("header", REGION).alias("has_region")
-    usable = scan.headers.where(is_usable).select(FILE, has_region)
-    rows = attach(scan.accepted, usable, [FILE], "inner")
-
-    tables = {"rejected_lines": of_files(scan.rejected, usable)}
-    if policy == "strict":
-        cleaned = clean_strictly(rows, [FILE])
-    else:
-        cleaned, tables["medians"] = _repair_files(rows)
-    cleaned = checkpointed(cleaned)
-    verdicts = checkpointed(validate(cleaned, _file_rules(policy), [FILE], groups=usable))
-    summaries = verdicts.where("passed").select(FILE).join(
-        summarize_countries(cleaned, [FILE]), FILE, "left"
-    )
-    tables |= {CLEANED: cleaned, "reports": verdicts, "summaries": _zero_if_empty(summaries)}
+    cleaned = clean_country_files(scan, policy)
+    verdicts, summaries = check_country_files(cleaned, policy)
+    tables = {
+        "rejected_lines": of_files(scan.rejected, cleaned.headers),
+        CLEANED: cleaned.rows.drop("has_region"),
+        "reports": verdicts,
+        "summaries": summaries,
+    }
+    if cleaned.medians is not None:
+        tables["medians"] = cleaned.medians
     stored = store_tables(tables, destination)
+    write_country_files(cleaned, f"{destination}/cleaned_csv")
 
     status = F.when(F.col("passed"), "passed").otherwise("failed").alias("status")
     ran = stored["reports"].select(FILE, status, "report").join(stored["summaries"], FILE, "left")
-    refused = scan.headers.where(~is_usable).select(FILE, F.lit("missing_columns").alias("status"))
-    return stack([ran, refused])
+    refused = scan.headers.where(~has_columns(MEASURES))
+    return stack([ran, refused.select(FILE, F.lit("missing_columns").alias("status"))])
+
+
+def hand_back_country_files(lines: DataFrame, destination: str) -> DataFrame:
+    """Write every usable file as cleaned CSV under each policy, and return what is read back."""
+    spark, scan = lines.sparkSession, scan_lines(lines, COUNTRY_LAYOUT)
+    usable = scan.headers.where(has_columns(MEASURES))
+    store_table(of_files(scan.rejected, usable), destination, "rejected_lines")
+
+    def hand_back(policy: Policy) -> DataFrame:
+        write_country_files(clean_country_files(scan, policy), f"{destination}/{policy}")
+        rows = read_country_files(spark, f"{destination}/{policy}")
+        return rows.select(FILE, F.lit(policy).alias("policy"), *rows.columns[1:])
+
+    return stack(run_together(spark, [partial(hand_back, policy) for policy in POLICIES]))
+
+
+def clean_country_files(scan: Scan, policy: Policy) -> CleanedFiles:
+    """Clean each file that has the three measures, in all of its own columns."""
+    usable = scan.headers.where(has_columns(MEASURES))
+    has_region = has_columns([REGION]).alias("has_region")
+    rows = attach(scan.accepted, usable.select(FILE, has_region), [FILE], "inner")
+    if policy == "strict":
+        return CleanedFiles(usable, materialized(clean_strictly(rows, [FILE]), CLEANED), None)
+    spread, gather = spread_other_values(rows)
+    repaired, medians = repair(spread, LINE_SEQ, [FILE])
+    return CleanedFiles(usable, materialized(gather(repaired), CLEANED), medians)
+
+
+def check_country_files(cleaned: CleanedFiles, policy: Policy) -> tuple[DataFrame, DataFrame]:
+    """Each file's verdict, and the summaries of those that pass."""
+
+    def lacks_a_cell(df: DataFrame) -> Column:
+        regional = F.col("has_region") & any_missing(df, [REGION, REGIONAL_SHARE])
+        return any_missing(df, [*MEASURES, PER_CAPITA, DENSITY]) | regional
+
+    suite, metrics = in_own_columns(country_rules(policy), lacks_a_cell), summary_metrics()
+    verdicts = checkpointed(validate(cleaned.rows, suite, [FILE], cleaned.headers, metrics))
+    totals = {
+        name: F.when(F.col("row_count") == 0, 0).otherwise(F.col(name))
+        for name in ("total_countries", "total_gdp", "total_population")
+    }
+    summaries = verdicts.where("passed").withColumns(totals).select(FILE, *metrics)
+    return verdicts.drop(*metrics), summaries
+
+
+def write_country_files(cleaned: CleanedFiles, folder: str) -> None:
+    """Replace each file's cleaned CSV: its own columns, then the ratios that it lacks."""
+    share = F.when(has_columns([REGION]), REGIONAL_SHARE)
+    ratios = F.array_compact(F.array(F.lit(PER_CAPITA), F.lit(DENSITY), share))
+    header = F.concat("header", F.array_except(ratios, "header"))
+    headers = cleaned.headers.withColumn("header", header)
+    write_files(cleaned.rows, headers, CLEANED_COUNTRY_LAYOUT, folder)
 
 
-def _repair_files(rows: DataFrame) -> Repair:
-    """Repair each file, with its other cells spread over columns so that they are filled too."""
+def read_country_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered rows of what `write_country_files` wrote, each with its file's `header`."""
+    scan = scan_lines(read_lines(spark, folder), CLEANED_COUNTRY_LAYOUT)
+    rows = attach(numbered_rows(scan), scan.headers.select(FILE, "header"), [FILE])
+    return rows.select(FILE, "row_no", "header", *CLEANED_COUNTRY_LAYOUT.fields, "other_values")
+
+
+def has_columns(fields: Sequence[str]) -> Column:
+    """Whether a file's header has all of these fields, spelled exactly so."""
+    return all_of(F.array_contains("header", field) for field in fields)
+
+
+def spread_other_values(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Spread the files' other cells over columns, so that fills reach them, and give the way back."""
     width = rows.agg(F.max(F.size("other_names"))).first()[0] or 0
     spread = {f"other_{place}": F.get("other_values", place) for place in range(width)}
-    cleaned, medians = repair(rows.withColumns(spread).drop("other_values"), LINE_SEQ, [FILE])
     gathered = F.slice(F.array(*spread).cast("array<string>"), 1, F.size("other_names"))
-    return Repair(cleaned.withColumn("other_values", gathered).drop(*spread), medians)
 
+    def gather(df: DataFrame) -> DataFrame:
+        return df.withColumn("other_values", gathered).drop(*spread)
 
-def _file_rules(policy: Policy) -> Suite:
-    """The policy's rules, with missing cells looked for in each file's own columns."""
+    return rows.withColumns(spread).drop("other_values"), gather
 
-    def lacks_a_cell(df: DataFrame) -> Column:
-        return (
-            any_missing(df, [*MEASURES, PER_CAPITA, DENSITY])
-            | (F.col("has_region") & any_missing(df, [REGION, REGIONAL_SHARE]))
-            | F.exists("other_values", F.isnull)
-        )
 
-    suite, own = country_rules(policy), replace(no_missing(), condition=lacks_a_cell)
+def in_own_columns(suite: Suite, lacks_a_cell: Callable[[DataFrame], Column]) -> Suite:
+    """The same rules, with missing cells looked for in each file's other columns as well."""
+    own = replace(
+        no_missing(), condition=lambda df: lacks_a_cell(df) | F.exists("other_values", F.isnull)
+    )
     return replace(suite, rules=tuple(own if r.name == own.name else r for r in suite.rules))
-
-
-def _zero_if_empty(summaries: DataFrame) -> DataFrame:
-    """Give a file without rows a count and totals of 0."""
-    is_empty = F.col("total_countries").isNull()
-    totals = ("total_countries", "total_gdp", "total_population")
-    return summaries.withColumns({n: F.when(is_empty, 0).otherwise(F.col(n)) for n in totals})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -12,17 +12,21 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgate.functions.literals import pinned
 from fillgate.operators.joins import stack
 from fillgate.operators.quality import Suite, rule_results
 from fillgate.session import run_together
+from fillgate.sources.csv_records import scan_text
 from fillgate.sources.csv_tables import read_csv
+from fillgate.sources.files import Files
 from fillgate.sources.outputs import REPORT, OutputFolder
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
 log = logging.getLogger(__name__)
 
 ROW_SEQ = "row_seq"
 CLEANED = "cleaned"
+PARQUET_MAGIC = b"PAR1"
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,10 @@ class JobRun:
         return results.withColumnRenamed("passed", "published")
 
     def inventory(self) -> DataFrame:
-        """Per output: whether this run wrote it, and the rows stored now, null if it is absent."""
+        """Per output: whether this run wrote it, and the rows stored now, null if it is absent.
+
+        Outputs that only an earlier job has left in the folder are listed too.
+        """
         stored, written = self.outputs.stored(), self.outputs.finished()
 
         def entry(name: str) -> DataFrame:
@@ -79,21 +86,37 @@ class JobRun:
             return size.select(*flags, "row_count")
 
         # Counted now, because the next run replaces the files.
-        return checkpointed(stack(map(entry, self.tables.output_names)))
+        return checkpointed(stack(map(entry, dict.fromkeys([*self.tables.output_names, *stored]))))
 
 
 def read_source(
-    spark: SparkSession, source: str, headers: Mapping[str, str] | None = None
+    spark: SparkSession,
+    source: str,
+    headers: Mapping[str, str] | None = None,
+    *,
+    text: Sequence[str] = (),
+    numeric: Sequence[str] = (),
 ) -> DataFrame:
-    """Read a job's input: CSV if the path ends in .csv, else Parquet with its own `row_seq`.
+    """Read a job's input: Parquet with its own `row_seq`, or else CSV, whatever its name.
 
-    Columns that go by their published names in `headers` are given their own.
+    Columns that go by their published names in `headers` are given their own. In CSV, the `text`
+    columns are never taken for numbers, and anything else in a `numeric` column is refused.
     """
-    if source.rstrip("/").lower().endswith(".csv"):
-        rows = read_csv(spark, source, order=ROW_SEQ)
-    else:
+    headers = headers or {}
+    first_file = min(scan_text(spark, source).inputFiles(), default=None)
+    if first_file and Files(spark).starts_with(first_file, PARQUET_MAGIC):
         rows = spark.read.parquet(source)
-    names = {header: name for name, header in (headers or {}).items()}
+    else:
+        parsed = read_csv(
+            spark,
+            source,
+            order=ROW_SEQ,
+            consecutive=False,
+            types=dict.fromkeys([*text, *(headers.get(name, name) for name in text)], "string"),
+            numeric=[headers.get(name, name) for name in numeric],
+        )
+        rows = materialized(parsed, "input")
+    names = {header: name for name, header in headers.items()}
     return rows.toDF(*(names.get(header, header) for header in rows.columns))
 
 
@@ -108,7 +131,7 @@ def publish(tables: JobTables, outputs: OutputFolder, *, concurrent: bool = True
         for name, rows in tables.ungated.items()
         if name not in finished
     ]
-    actions = [*writes, partial(checkpointed, tables.verdict)]
+    actions = [*writes, partial(pinned, tables.verdict)]
     verdict = (run_together(outputs.spark, actions) if concurrent else [a() for a in actions])[-1]
 
     outcome = verdict.select("passed", "report").first()
@@ -130,7 +153,7 @@ def run_job(
 ) -> JobRun:
     """Compute and publish a job. After a Spark or storage failure, go on from what is finished.
 
-    Faults in the input's columns are raised at once, and a failed validation is no failure.
+    Faults in the input are raised at once, and a failed validation is no failure.
     """
     try:
         return publish(build(), outputs, concurrent=concurrent)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgate.functions.literals import encoded, single_row
 from fillgate.functions.values import all_of, all_present, missing_as_null
-from fillgate.operators.joins import latest_per_key, stack
+from fillgate.operators.joins import attach, latest_per_key, stack
 from fillgate.operators.quality import validate
 from fillgate.plans.country import (
     MEASURES,
@@ -14,14 +15,14 @@ from fillgate.plans.country import (
     SUMMARY_HEADERS,
     country_rules,
     repair,
-    summarize_countries,
+    summary_metrics,
     with_ratios,
     with_regional_share,
 )
-from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, publish
+from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobTables, publish
 from fillgate.sources.outputs import OutputFolder
 from fillgate.sources.stored import KeyedTable
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized, scratch_folder
 
 COUNTRY, YEAR = "country_id", "report_year"
 FILING_KEY = (COUNTRY, YEAR)
@@ -30,6 +31,9 @@ FIGURES = (REGION, *MEASURES)
 # Of several filings for one country and year, the greatest by these columns stands.
 PRECEDENCE = ("issued_at", "revision_id")
 
+# Each edition is a run of its own, so their number has to be plausible for years.
+MAX_EDITIONS = 1000
+
 _FILING_RANK = "struct<report_year:int,issued_at:timestamp_ntz,revision_id:bigint>"
 
 
@@ -52,14 +56,15 @@ class CountryTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, [COUNTRY])
+        self._table = KeyedTable(spark, folder, [COUNTRY], buckets=1)
 
     def load(self, countries: DataFrame) -> None:
         """Start again from a country file, keeping the last row of each country."""
         keyed = countries.where(all_present([COUNTRY])).select(ROW_SEQ, COUNTRY, *FIGURES)
         rows = missing_as_null(latest_per_key(keyed, [COUNTRY], [ROW_SEQ])).drop(ROW_SEQ)
         unfiled = {_source_of(name): F.lit(None).cast(_FILING_RANK) for name in FIGURES}
-        self._store(rows.withColumns({**unfiled, "change_kind": F.lit("inserted")}))
+        rows = rows.withColumns({**unfiled, "change_kind": F.lit("inserted")})
+        self._store(rows, countries.where(~all_present([COUNTRY])))
 
     def revise(self, revisions: DataFrame) -> None:
         """Take each figure from the latest filing that has it, and refresh all ratios."""
@@ -76,16 +81,21 @@ class CountryTable:
             .when(all_of(merged[name].eqNullSafe(F.col(name)) for name in FIGURES), "unchanged")
             .otherwise("updated")
         )
-        self._store(both.select(COUNTRY, *(value.alias(name) for name, value in merged.items())))
+        rows = both.select(COUNTRY, *(value.alias(name) for name, value in merged.items()))
+        self._store(rows, revisions.where(~all_present(FILING_KEY)))
 
     def read(self) -> DataFrame:
         """The current figures and ratios."""
         rows = self._table.read().drop(*map(_source_of, FIGURES))
         return rows.select(*(name for name in rows.columns if name != "change_kind"), "change_kind")
 
-    def _store(self, rows: DataFrame) -> None:
+    def quarantined(self) -> DataFrame:
+        """The distinct rows and filings that were set aside for lacking a country or a year."""
+        return self._table.read_log().distinct()
+
+    def _store(self, rows: DataFrame, unkeyed: DataFrame) -> None:
         # One changed GDP moves every share in its region, so the table is replaced whole.
-        self._table.replace(with_regional_share(with_ratios(checkpointed(rows))))
+        self._table.replace(with_regional_share(with_ratios(materialized(rows))), logged=unkeyed)
 
 
 def refresh_editions(revisions: DataFrame, destination: str) -> DataFrame:
@@ -93,43 +103,43 @@ def refresh_editions(revisions: DataFrame, destination: str) -> DataFrame:
 
     Returns one row per year with its verdict and the summary that is stored after its run, which
     is that of `summary_year`, the latest year to have passed. The editions are repaired and
-    validated side by side in one pass; only publishing goes year by year.
+    validated side by side and stored by year; only publishing goes year by year. More than
+    `MAX_EDITIONS` different years are refused before anything is published.
     """
+    spark = revisions.sparkSession
     editions = standing_filings(revisions).select(YEAR, F.col(COUNTRY).alias(ROW_SEQ), *FIGURES)
-    cleaned, medians = map(checkpointed, repair(checkpointed(editions), by=[YEAR]))
-    suite = country_rules("repair")
-    verdicts = checkpointed(validate(cleaned, suite, [YEAR]))
-    summaries = checkpointed(summarize_countries(cleaned, [YEAR]))
-
-    def edition(year: int) -> JobTables:
-        def of_year(df: DataFrame) -> DataFrame:
-            return df.where(F.col(YEAR) == year).drop(YEAR)
-
-        in_order = of_year(cleaned).orderBy(ROW_SEQ).drop(ROW_SEQ)
-        return JobTables(
-            ungated={CLEANED: in_order, "medians": of_year(medians)},
+    repaired, medians = repair(materialized(editions, "editions"), by=[YEAR])
+    suite, medians = country_rules("repair"), checkpointed(medians)
+    outcomes = validate(repaired, suite, [YEAR], metrics=summary_metrics())
+    years = outcomes.select(YEAR, encoded(F.struct("*"))).orderBy(YEAR).take(MAX_EDITIONS + 1)
+    if len(years) > MAX_EDITIONS:
+        raise ValueError(f"The filings name more than {MAX_EDITIONS} years; is {YEAR} right?")
+    by_year = scratch_folder(spark, "editions")
+    repaired.write.partitionBy(YEAR).parquet(by_year)
+    cleaned = spark.read.schema(repaired.schema).parquet(by_year)
+
+    no_summary = outcomes.withColumn("summary_year", F.col(YEAR)).where(F.lit(False))
+    results, summary_year = [no_summary], None
+    for year, text in years:
+        outcome, is_edition = single_row(spark, text, outcomes.schema), F.col(YEAR) == year
+        tables = JobTables(
+            ungated={
+                CLEANED: cleaned.where(is_edition).orderBy(ROW_SEQ).drop(YEAR, ROW_SEQ),
+                "medians": medians.where(is_edition).drop(YEAR),
+            },
             final_name="summary",
-            final=of_year(summaries),
+            final=outcome.select(*SUMMARY_HEADERS),
             suite=suite,
-            verdict=of_year(verdicts),
+            verdict=outcome.drop(*SUMMARY_HEADERS),
             headers=SUMMARY_HEADERS,
         )
-
-    stored_after = [summaries.where(F.lit(False)).withColumn("summary_year", F.col(YEAR))]
-    summary_year = None
-    for (year,) in sorted(verdicts.select(YEAR).collect()):
-        run = publish(edition(year), OutputFolder(revisions.sparkSession, destination))
+        run = publish(tables, OutputFolder(spark, destination))
         summary_year = year if run.published else summary_year
+        result = run.verdict.withColumn("summary_year", F.lit(summary_year).cast("int"))
         if "summary" in run.outputs.stored():
-            stored_after.append(_stored_summary(run, year, summary_year))
-    outcomes = verdicts.join(stack(stored_after), YEAR, "left")
-    return outcomes.select(YEAR, "row_count", "passed", "summary_year", *SUMMARY_HEADERS)
-
-
-def _stored_summary(run: JobRun, year: int, summary_year: int | None) -> DataFrame:
-    """The summary as it is stored now, kept because a later run may replace the file."""
-    years = {YEAR: F.lit(year), "summary_year": F.lit(summary_year).cast("int")}
-    return checkpointed(run.outputs.read_table("summary").withColumns(years))
+            result = attach(result, run.outputs.read_table("summary"), [])
+        results.append(result)
+    return stack(results).select(YEAR, "row_count", "passed", "summary_year", *SUMMARY_HEADERS)
 
 
 def _latest_figures(revisions: DataFrame) -> DataFrame:

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from fillgate.functions.literals import pinned
 from fillgate.functions.windows import change, moving_mean, moving_std
 from fillgate.operators.columns import project, require_columns
 from fillgate.operators.fill import forward_fill
-from fillgate.operators.ordered import with_lookback
+from fillgate.operators.joins import Merge, merge_features
+from fillgate.operators.ordered import in_order, with_lookback
 from fillgate.operators.quality import Suite, no_missing, non_negative, unique_key, validate
 from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, read_source, run_job
+from fillgate.session import run_together
 from fillgate.sources.outputs import OutputFolder
-from fillgate.workspace import checkpointed
+from fillgate.sources.tables import store_table, store_tables
+from fillgate.workspace import checkpointed, materialized
 
 SERIES, DATE = "index_name", "trade_date"
 BAR_KEY = (SERIES, DATE)
@@ -111,7 +116,7 @@ def clean_prices(prices: DataFrame, order: str = ROW_SEQ, by: Sequence[str] = ()
 
     `by` names the columns that tell separate files apart. The result is computed once.
     """
-    return checkpointed(forward_fill(prices, order, by=by))
+    return materialized(forward_fill(prices, order, by=by), CLEANED)
 
 
 def with_features(
@@ -134,17 +139,26 @@ def stock_tables(
     """Compute the job's tables.
 
     The cleaned prices are validated, not the features, so the nulls at the start of each series
-    do not fail it. A pass means that keys are unique, so the merged table needs no join.
+    do not fail it. A pass means that keys are unique, so the merged table needs no join. Every table
+    lines up with the input row by row.
     """
-    cleaned = clean_prices(require_columns(prices, [order, *BAR_KEY, *PRICES]), order)
-    derived = with_features(cleaned, order, feature_set=feature_set)
-    features = checkpointed(project(derived, [*BAR_KEY, *feature_set.names]))
+    ranges = Segments.plan(require_columns(prices, [order, *BAR_KEY, *PRICES]), [], order)
+    cleaned = materialized(forward_fill(prices, order, segments=ranges), CLEANED)
+
+    def ordered_features() -> DataFrame:
+        derived = with_features(cleaned, order, feature_set=feature_set)
+        ordered = in_order(project(derived, [order, *BAR_KEY, *feature_set.names]), ranges)
+        # A checkpoint keeps its partitions in order, so this one sort serves five tables.
+        return checkpointed(ordered.drop(order))
+
+    steps = [ordered_features, lambda: pinned(validate(cleaned, STOCK_RULES))]
+    features, verdict = run_together(prices.sparkSession, steps)
     return JobTables(
-        ungated={CLEANED: cleaned.drop(order), **feature_set.split(features)},
+        ungated={CLEANED: in_order(cleaned, ranges).drop(order), **feature_set.split(features)},
         final_name="features",
         final=features,
         suite=STOCK_RULES,
-        verdict=validate(cleaned, STOCK_RULES),
+        verdict=verdict,
         headers={**headers, **feature_set.headers},
     )
 
@@ -162,10 +176,39 @@ def run_stock_job(
     """Run the job from a CSV or Parquet `source` into the folder `destination`.
 
     `headers` says what the files call each column. Give a stopped run's `run_id` again to keep
-    the outputs that it finished.
+    the outputs that it finished. A damaged CSV file or an absent column raises an error before
+    anything is written.
     """
-    return run_job(
-        lambda: stock_tables(read_source(spark, source, headers), ROW_SEQ, feature_set, headers),
-        OutputFolder(spark, destination, run_id),
-        retries=retries,
-    )
+
+    def build() -> JobTables:
+        prices = read_source(spark, source, headers, text=BAR_KEY, numeric=PRICES)
+        return stock_tables(prices, ROW_SEQ, feature_set, headers)
+
+    return run_job(build, OutputFolder(spark, destination, run_id), retries=retries)
+
+
+def read_published_features(outputs: OutputFolder) -> DataFrame:
+    """The merged feature table with each row's `row_no`; no rows if no run has published one."""
+    if "features" in outputs.stored():
+        return outputs.read_table("features", "row_no")
+    columns = stack(outputs.read_table(name) for name in SIX_FEATURES.tables).where(F.lit(False))
+    return columns.select(F.lit(None).cast("long").alias("row_no"), "*")
+
+
+def read_separate_features(outputs: OutputFolder) -> DataFrame:
+    """The four separate feature tables side by side, matched by `row_no`, as keys may repeat."""
+    reads = [partial(outputs.read_table, name, "row_no") for name in SIX_FEATURES.tables]
+    merged, *others = run_together(outputs.spark, reads)
+    for table in others:
+        merged = merged.join(table.drop(*BAR_KEY), "row_no")
+    return merged
+
+
+def merge_stored_features(features: DataFrame, folder: str) -> Merge:
+    """Store the four feature tables and merge them by series and date.
+
+    Keys that repeat cannot be merged, and are stored with their number of rows as `quarantine`.
+    """
+    base, *others = store_tables(SIX_FEATURES.split(materialized(features)), folder).values()
+    merged, repeated_keys = merge_features(base, others, BAR_KEY)
+    return Merge(merged, store_table(repeated_keys, folder, "quarantine"))

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.analytics.profiles import check_headers, infer_column_types
 from fillgate.operators.joins import stack
-from fillgate.operators.ordered import with_row_number
 from fillgate.plans.country import MEASURES
+from fillgate.plans.intake import take_in_country_files, take_in_price_files
 from fillgate.plans.landed_files import (
     COUNTRY_LAYOUT,
     PRICE_LAYOUT,
+    hand_back_country_files,
     run_country_files,
     run_stock_files,
 )
 from fillgate.plans.publishing import ROW_SEQ
-from fillgate.sources.csv_lines import FILE, LINE_SEQ, Layout, land_files, read_lines, scan_lines
+from fillgate.session import run_together
+from fillgate.sources.csv_lines import Layout, land_files, load_files, read_lines
 from fillgate.sources.csv_tables import read_csv, write_csv
-from fillgate.sources.tables import load_table, store_table
+from fillgate.sources.tables import load_table
 from fillgate.workspace import scratch_folder
 
 REQUIRED_HEADERS = {
-    "price_csv_lines": (*PRICE_LAYOUT.text.values(), *PRICE_LAYOUT.numbers.values()),
+    "price_csv_lines": tuple(PRICE_LAYOUT.fields.values()),
     "country_csv_lines": MEASURES,
 }
 
@@ -54,7 +57,7 @@ def country_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "export")
     schema = write_csv(load_table(spark, data_dir, "country_stats"), folder, ROW_SEQ)
     types = {field.name: field.dataType.simpleString() for field in schema}
-    return read_csv(spark, folder, order="row_no", types=types, multi_line=True)
+    return read_csv(spark, folder, order="row_no", types=types)
 
 
 def stock_etl_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +78,30 @@ def country_etl_repair_from_csv(spark: SparkSession, data_dir: str) -> DataFrame
     return run_country_files(lines, scratch_folder(spark, "country-files"), "repair")
 
 
+def country_files_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand each country file back as cleaned CSV under both policies, and give what was written."""
+    lines = load_table(spark, data_dir, "country_csv_lines")
+    return hand_back_country_files(lines, scratch_folder(spark, "country-files"))
+
+
+def landed_file_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all files and run each through its job, unless it is damaged; give each one's outcome."""
+
+    def take_in(table: str, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        folder = scratch_folder(spark, "intake")
+        land_files(load_table(spark, data_dir, table), f"{folder}/files")
+        outcomes = job(read_lines(spark, f"{folder}/files"), f"{folder}/out")
+        return outcomes.select(F.lit(table).alias("table_name"), "*").drop("refusal")
+
+    jobs = {"price_csv_lines": take_in_price_files, "country_csv_lines": take_in_country_files}
+    return stack(run_together(spark, [partial(take_in, *each) for each in jobs.items()]))
+
+
 def _land_and_scan(lines: DataFrame, layout: Layout) -> DataFrame:
     spark = lines.sparkSession
     folder = scratch_folder(spark, "landing")
     land_files(lines, f"{folder}/files")
-    scan = scan_lines(read_lines(spark, f"{folder}/files"), layout)
-    store_table(scan.rejected, folder, "quarantine")
-    cells = [name for name in scan.accepted.columns if name not in (FILE, LINE_SEQ)]
-    return with_row_number(scan.accepted, [FILE], LINE_SEQ, "row_no").select(FILE, "row_no", *cells)
+    return load_files(spark, f"{folder}/files", layout, folder)
 
 
 def _per_line_table(

@@ -12,6 +12,7 @@ from fillgate.queries.shared_sql import (
     IS_COMPLETE,
     MEASURES,
     OUTLIER_RULE,
+    RATIOS,
     SUMMARY,
     any_null,
     count_where,
@@ -191,3 +192,71 @@ REPAIR_FILE_RESULTS = _country_results(
     lacks_other="has_empty_column",
     extra_rules=[],
 )
+
+_OTHERS_FILLED = f"""(
+    SELECT * REPLACE (coalesce(cells, []) AS other_values) FROM {_COUNTRY_ROWS} LEFT JOIN (
+        SELECT file_name, row_no, list(cell ORDER BY place) AS cells FROM (
+            SELECT file_name, row_no, place, coalesce(
+                last_value(cell IGNORE NULLS) OVER w,
+                first_value(cell IGNORE NULLS) OVER (
+                    w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS cell
+            FROM (SELECT file_name, row_no, unnest(other_values) AS cell,
+                      generate_subscripts(other_values, 1) AS place FROM {_COUNTRY_ROWS})
+            WINDOW w AS (PARTITION BY file_name, place ORDER BY row_no))
+        GROUP BY file_name, row_no) USING (file_name, row_no))"""
+_CLEANED_COUNTRIES = {
+    "strict": with_share(
+        with_ratios(f"(FROM {_COUNTRY_ROWS} WHERE {IS_COMPLETE})"), "file_name, region"
+    ),
+    "repair": repaired(_OTHERS_FILLED, ["region"], "row_no", "file_name"),
+}
+
+CLEANED_COUNTRY_FILES = " UNION ALL ".join(
+    f"""
+    SELECT file_name, '{policy}' AS policy,
+        row_number() OVER (PARTITION BY file_name ORDER BY row_no) AS row_no,
+        header || [name FOR name IN {list(RATIOS)}[:2 + list_contains(header, 'region')::INT]
+                   IF NOT list_contains(header, name)] AS header,
+        region, {", ".join([*MEASURES, *RATIOS])}, other_values
+    FROM {rows} JOIN {_headers("country_csv_lines")} USING (file_name)
+    WHERE list_has_all(header, {list(MEASURES)})"""
+    for policy, rows in _CLEANED_COUNTRIES.items()
+)
+
+_PASSING_FILES = {
+    "price_csv_lines": f"""
+        SELECT file_name FROM ({PRICE_FILE_VERDICTS}) WHERE published EXCEPT
+        SELECT file_name FROM {_PRICE_ROWS}
+        WHERE row_no = 1 AND list_count(other_values) < len(other_values)""",
+    "country_csv_lines": f"SELECT file_name FROM ({REPAIR_FILE_RESULTS}) WHERE status = 'passed'",
+}
+_NUMERIC = {"price_csv_lines": list(_PRICES.values()), "country_csv_lines": list(MEASURES)}
+
+FILE_OUTCOMES = " UNION ALL ".join(
+    f"""(
+    WITH places AS (
+        SELECT line_seq, row_number() OVER (PARTITION BY file_name ORDER BY line_seq) AS place
+        FROM {table}),
+    faults AS (
+        SELECT file_name, count(*) AS lines, min(place) FILTER (malformed) AS broken,
+            min(place) FILTER (NOT malformed AND len(words) > 0) AS bad_number_line,
+            arg_min(words[1], place) FILTER (NOT malformed AND len(words) > 0) AS bad_number_column
+        FROM (SELECT *, [header[i] FOR i IN range(1, len(header) + 1)
+                  IF header[i] IN {_NUMERIC[table]} AND list_position(header, header[i]) = i
+                      AND NOT regexp_full_match({_present("fields[i]")}, '{_NUMBER}')] AS words
+              FROM {_data_lines(table)} JOIN places USING (line_seq))
+        GROUP BY file_name),
+    findings AS (
+        SELECT *, if(len(header) = 0, place, broken) AS malformed_line,
+            coalesce(malformed_line, bad_number_line) IS NULL AND list_has_all(header, {required})
+                AS sound
+        FROM {_headers(table)} LEFT JOIN faults USING (file_name)
+        LEFT JOIN places ON line_seq = header_seq)
+    SELECT '{table}' AS table_name, file_name,
+        CASE WHEN NOT sound THEN 'refused'
+             WHEN file_name IN ({_PASSING_FILES[table]}) THEN 'passed' ELSE 'failed' END AS status,
+        malformed_line, bad_number_line, bad_number_column,
+        if(sound, coalesce(lines, 0), NULL) AS cleaned_rows
+    FROM findings)"""
+    for table, required in _REQUIRED.items()
+)

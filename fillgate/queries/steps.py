@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.functions.aggregates import any_match, mean, row_count, total
-from fillgate.functions.values import any_missing, any_negative, missing_as_null
+from fillgate.functions.values import any_missing, any_negative, is_true, missing_as_null
 from fillgate.operators.columns import (
     drop_missing,
     group_share,
@@ -16,7 +16,7 @@ from fillgate.operators.columns import (
     with_ratio,
 )
 from fillgate.operators.fill import backward_fill, forward_fill
-from fillgate.operators.joins import merge_features
+from fillgate.operators.joins import stack
 from fillgate.operators.quality import (
     Rule,
     Suite,
@@ -41,11 +41,12 @@ from fillgate.plans.country import (
     with_ratios,
     with_regional_share,
 )
-from fillgate.plans.incremental import extend_features, newest_delivery_start
+from fillgate.plans.incremental import FeatureLog, newest_delivery_start
 from fillgate.plans.publishing import ROW_SEQ, JobTables, publish
 from fillgate.plans.stock import (
     BAR_KEY,
     DUPLICATE_MESSAGE,
+    FEATURES,
     LONG,
     PRICES,
     SERIES,
@@ -55,12 +56,13 @@ from fillgate.plans.stock import (
     STOCK_RULES,
     WEEK,
     clean_prices,
+    merge_stored_features,
     with_features,
 )
 from fillgate.sources.csv_tables import read_back, write_csv
 from fillgate.sources.outputs import OutputFolder
 from fillgate.sources.tables import load_table, table_path
-from fillgate.workspace import checkpointed, scratch_folder
+from fillgate.workspace import scratch_folder
 
 
 def exported_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +131,13 @@ def capped_gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four feature tables of the official prices, merged by series and date."""
-    features = checkpointed(with_features(clean_prices(closes_only(spark, data_dir))))
-    base, *others = SIX_FEATURES.split(features).values()
-    return merge_features(base, others, BAR_KEY).merged
+    """The four feature tables of the official prices, merged by series and date.
+
+    A key with several `copies` is quarantined rather than merged, and listed without features.
+    """
+    features = with_features(clean_prices(closes_only(spark, data_dir))).select(*BAR_KEY, *FEATURES)
+    merged, quarantined = merge_stored_features(features, scratch_folder(spark, "stock"))
+    return stack([merged.withColumn("copies", F.lit(1)), quarantined])
 
 
 def country_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +267,11 @@ def refreshed_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the newest official delivery, from only the tails of the history."""
     prices = _official(spark, data_dir)
-    start = newest_delivery_start(prices)
-    tails = extend_features(None, prices.where(F.col(ROW_SEQ) < start)).tails
-    return extend_features(checkpointed(tails), prices.where(F.col(ROW_SEQ) >= start)).features
+    is_newest = is_true(F.col(ROW_SEQ) >= newest_delivery_start(prices))
+    features = FeatureLog(spark, scratch_folder(spark, "features"))
+    features.append(prices.where(~is_newest))
+    features.append(prices.where(is_newest))
+    return features.read().where(is_newest)
 
 
 def _official(spark: SparkSession, data_dir: str) -> DataFrame:

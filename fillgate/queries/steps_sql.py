@@ -56,8 +56,11 @@ CAPPED_GDP_PER_CAPITA = f"SELECT * FROM {capped(f'({GDP_PER_CAPITA})')}"
 REGIONAL_SHARES = f"SELECT row_seq, region, gdp, regional_gdp_ratio FROM {with_share(COUNTRIES)}"
 
 MERGED_FEATURES = f"""
-SELECT index_name, trade_date, {FEATURES} FROM {_OFFICIAL_FEATURES}
-QUALIFY count(*) OVER (PARTITION BY index_name, trade_date) = 1"""
+(SELECT index_name, trade_date, {FEATURES}, 1 AS copies FROM {_OFFICIAL_FEATURES}
+ QUALIFY count(*) OVER (PARTITION BY index_name, trade_date) = 1)
+UNION ALL BY NAME
+SELECT index_name, trade_date, count(*) AS copies FROM {filled(OFFICIAL)}
+GROUP BY index_name, trade_date HAVING copies > 1"""
 
 RAW_SUMMARY = f"SELECT {SUMMARY} FROM {_RATIOS}"
 COUNTRY_COUNT = "SELECT count(*) AS total_countries FROM country_stats"
@@ -116,7 +119,10 @@ SELECT 'cleaned' AS output_name, true AS written, count(*) AS row_count FROM ({C
 UNION ALL SELECT 'report', true, greatest(count(message), 1) FROM strict_run
 UNION ALL SELECT 'summary', bool_and(published),
     if(bool_and(published) OR (SELECT bool_and(published) FROM repair_run), 1, NULL)
-FROM strict_run"""
+FROM strict_run
+UNION ALL SELECT 'medians', false,
+    {" + ".join(f"(count({name}) BETWEEN 1 AND count(*) - 1)::INT" for name in MEASURES)}
+FROM {COUNTRIES}"""
 
 NEWEST_FEATURES = f"""
 SELECT row_seq, index_name, trade_date, {FEATURES} FROM {_OFFICIAL_FEATURES}

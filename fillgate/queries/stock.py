@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.operators.fill import forward_fill
-from fillgate.operators.joins import merge_features, stack
+from fillgate.operators.joins import stack
 from fillgate.plans.daily import run_daily_jobs, written_reports
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, run_job
 from fillgate.plans.stock import (
@@ -16,6 +16,7 @@ from fillgate.plans.stock import (
     FEATURES,
     SIX_FEATURES,
     clean_prices,
+    merge_stored_features,
     run_stock_job,
     stock_tables,
     with_features,
@@ -23,8 +24,8 @@ from fillgate.plans.stock import (
 from fillgate.plans.triage import gate_by_series, quarantine_rows
 from fillgate.sources.csv_tables import write_csv
 from fillgate.sources.outputs import OutputFolder
-from fillgate.sources.tables import load_table, store_table, store_tables, table_path
-from fillgate.workspace import checkpointed, scratch_folder
+from fillgate.sources.tables import load_table, store_table, table_path
+from fillgate.workspace import scratch_folder
 
 
 def stock_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +107,8 @@ def stock_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the four feature tables and merge them by series and date, without repeated keys."""
-    folder = scratch_folder(spark, "stock")
-    features = checkpointed(_feed_features(spark, data_dir).select(*BAR_KEY, *FEATURES))
-    base, *others = store_tables(SIX_FEATURES.split(features), folder).values()
-    merge = merge_features(base, others, BAR_KEY)
-    store_table(merge.repeated_keys, folder, "quarantine")
-    return merge.merged
+    features = _feed_features(spark, data_dir).select(*BAR_KEY, *FEATURES)
+    return merge_stored_features(features, scratch_folder(spark, "stock")).merged
 
 
 def stock_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,6 +140,6 @@ class _InterruptedOutputs(OutputFolder):
 
     def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         if name == "volatility":
-            write_csv(rows.where(F.col("volatility_30").isNull()), self.path(name))
+            write_csv(rows.where(F.col("volatility_30").isNull()), self.staging_path(name))
             raise InterruptedError("The recovery drill cut this attempt off.")
         super().write_table(name, rows, headers)

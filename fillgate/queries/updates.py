@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgate.functions.values import all_present, is_true
-from fillgate.operators.joins import stack
-from fillgate.plans.corrections import BarTable, FeatureTable, without_key
+from fillgate.functions.values import is_true
+from fillgate.plans.corrections import BarTable, FeatureTable
 from fillgate.plans.incremental import FeatureLog, newest_delivery_start
 from fillgate.plans.publishing import ROW_SEQ
-from fillgate.plans.revisions import COUNTRY, FILING_KEY, CountryTable
+from fillgate.plans.revisions import CountryTable
+from fillgate.plans.versions import VersionHistory, feature_differences
 from fillgate.sources.tables import load_table, store_table
 from fillgate.streaming.file_gate import FileGateStream
 from fillgate.streaming.prices import (
@@ -38,10 +38,8 @@ def price_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the official bars, and give them after all corrections are merged in."""
     prices = load_table(spark, data_dir, "official_prices")
     corrections = load_table(spark, data_dir, "price_corrections")
-    folder = scratch_folder(spark, "corrections")
-    bars = BarTable(spark, f"{folder}/bars")
+    bars = BarTable(spark, scratch_folder(spark, "bars"))
     bars.load(prices)
-    store_table(stack([without_key(prices), without_key(corrections)]), folder, "quarantine")
     bars.correct(corrections)
     return bars.read()
 
@@ -58,15 +56,33 @@ def stock_features_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.read()
 
 
+def price_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each official bar, with the time for which it was valid."""
+    history = VersionHistory(spark, scratch_folder(spark, "versions"))
+    history.load(load_table(spark, data_dir, "official_prices"))
+    history.correct(load_table(spark, data_dir, "price_corrections"))
+    return history.read()
+
+
+def stock_features_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each figure in which the features stored before and after the corrections differ."""
+    corrections = load_table(spark, data_dir, "price_corrections")
+    folder = scratch_folder(spark, "corrections")
+    bars, features = BarTable(spark, f"{folder}/bars"), FeatureTable(spark, f"{folder}/features")
+    bars.load(load_table(spark, data_dir, "official_prices"))
+    features.load(bars.read())
+    before = features.read()
+    bars.correct(corrections)
+    features.restate(bars.read(), corrections)
+    return store_table(feature_differences(before, features.read()), folder, "differences")
+
+
 def country_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the country table, and give it after all revisions are merged in."""
     countries = load_table(spark, data_dir, "country_stats")
     revisions = load_table(spark, data_dir, "country_revisions")
-    folder = scratch_folder(spark, "revisions")
-    table = CountryTable(spark, f"{folder}/countries")
+    table = CountryTable(spark, scratch_folder(spark, "countries"))
     table.load(countries)
-    unkeyed = [countries.where(~all_present([COUNTRY])), revisions.where(~all_present(FILING_KEY))]
-    store_table(stack(unkeyed), folder, "quarantine")
     table.revise(revisions)
     return table.read()
 

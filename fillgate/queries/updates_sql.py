@@ -85,3 +85,42 @@ WHERE index_name IS NOT NULL AND trade_day IS NOT NULL GROUP BY index_name, trad
 REGION_TOTALS = f"""
 SELECT report_year, region, {SUMMARY} FROM {with_ratios(STANDING_FILINGS)}
 WHERE {IS_COMPLETE} GROUP BY report_year, region"""
+
+_VALUES = BAR_COLUMNS[2:]
+_LAST_OFFICIAL = f"""(
+    FROM {OFFICIAL} WHERE index_name IS NOT NULL AND trade_date IS NOT NULL
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY index_name, trade_date))"""
+_PER_BAR = """WINDOW w AS (
+    PARTITION BY index_name, trade_date ORDER BY issued_at NULLS FIRST, correction_id)"""
+
+BAR_VERSIONS = f"""
+WITH events AS (
+    SELECT * REPLACE ({", ".join(f"if(is_delete, NULL, {n}) AS {n}" for n in _VALUES)}),
+        if(is_delete, NULL, row({", ".join(_VALUES)})) AS state
+    FROM (FROM {_LAST_OFFICIAL} UNION ALL BY NAME SELECT DISTINCT * FROM {CORRECTIONS})
+    WHERE index_name IS NOT NULL AND trade_date IS NOT NULL),
+changes AS (
+    SELECT *, greatest(issued_at, max(loaded_at) OVER w) AS valid_from FROM events {_PER_BAR}
+    QUALIFY state IS DISTINCT FROM lag(state) OVER w)
+SELECT index_name, trade_date, row_number() OVER w AS version_no, {", ".join(_VALUES)},
+    coalesce(is_delete, false) AS withdrawn, correction_id, valid_from,
+    lead(valid_from) OVER w AS valid_to
+FROM changes {_PER_BAR}"""
+
+
+def _figures(bars: str) -> str:
+    features = with_features(filled(bars, ["close"], _BY_DATE), _BY_DATE)
+    return f"""(SELECT index_name, trade_date, unnest({FEATURES.split(", ")}) AS feature_name,
+        unnest([{FEATURES}]) AS figure, true AS present FROM {features})"""
+
+
+FEATURE_DIFFERENCES = f"""
+SELECT index_name, trade_date, feature_name,
+    CASE WHEN a.present IS NULL THEN 'added' WHEN b.present IS NULL THEN 'removed' ELSE 'changed' END
+        AS change_kind,
+    a.figure AS old_value, b.figure AS new_value
+FROM {_figures(_LAST_OFFICIAL)} a
+FULL JOIN {_figures(f"({CORRECTED_BARS})")} b USING (index_name, trade_date, feature_name)
+WHERE change_kind <> 'changed' OR CASE WHEN isfinite(a.figure) AND isfinite(b.figure)
+    THEN abs(a.figure - b.figure) > 1e-6 * greatest(1, abs(a.figure))
+    ELSE a.figure IS DISTINCT FROM b.figure END"""

@@ -13,12 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillgate.functions.csv_text import cell_number, cell_text, is_blank, split_fields
-from fillgate.functions.values import any_of
-from fillgate.operators.joins import attach
+from fillgate.functions.csv_text import (
+    cell_number,
+    cell_text,
+    is_blank,
+    join_fields,
+    split_fields,
+    without_cr,
+)
+from fillgate.operators.joins import attach, stack
+from fillgate.operators.ordered import with_row_number
 from fillgate.sources.file_order import number_in_file_order, with_split
 from fillgate.sources.files import Files
-from fillgate.workspace import checkpointed
+from fillgate.sources.tables import store_table
+from fillgate.workspace import checkpointed, materialized
 
 FILE, LINE_SEQ, LINE_TEXT = "file_name", "line_seq", "line_text"
 
@@ -35,13 +43,19 @@ class Layout:
     numbers: Mapping[str, str]
     keep_others: bool = False
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """The text and the number columns together."""
+        return {**self.text, **self.numbers}
+
 
 @dataclass(frozen=True)
 class Scan:
     """The outcome of reading files by a layout.
 
     `headers` has one row per file, even for a file without data. `accepted` has the typed rows
-    with their `line_seq`, and `rejected` the other data lines with a `reason`.
+    with their `line_seq`, and `rejected` the other data lines with a `reason`, and with the
+    `column_name` of their leftmost cell that should be a number and is not.
     """
 
     headers: DataFrame
@@ -57,7 +71,7 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     come along as the arrays `other_names` and `other_values`.
     """
     headers = checkpointed(read_headers(lines))
-    wanted = {**layout.text, **layout.numbers}
+    wanted = layout.fields
     places = F.array(*(F.array_position("header", field) - 1 for field in wanted.values()))
     located = headers.withColumn("places", places.cast("array<int>"))
     cells = {name: _cell_at(F.col("places")[number]) for number, name in enumerate(wanted)}
@@ -68,28 +82,49 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
         cells["other_values"] = F.transform("other_places", _cell_at)
 
     numbers = {name: cell_number(F.col(name)) for name in layout.numbers}
-    not_a_number = any_of(F.col(name).isNotNull() & n.isNull() for name, n in numbers.items())
-    reason = F.when(F.col("malformed"), "malformed").when(not_a_number, "not_a_number")
-    parsed = checkpointed(
+    unfit_places = (
+        F.when(F.col(name).isNotNull() & numbers[name].isNull(), F.col("places")[number])
+        for number, name in enumerate(wanted)
+        if name in numbers
+    )
+    unfit = F.get("header", F.array_min(F.array(*unfit_places).cast("array<int>")))
+    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("column_name"), "not_a_number")
+    parsed = materialized(
         data_lines(lines, located)
         .withColumns(cells)
-        .withColumns({**numbers, "reason": reason})
-        .withColumn(LINE_TEXT, F.when(F.col("reason").isNotNull(), F.col(LINE_TEXT)))
-        .select(FILE, LINE_SEQ, *cells, LINE_TEXT, "reason")
+        .withColumns({**numbers, "column_name": unfit})
+        .withColumns({"reason": reason, LINE_TEXT: F.when(reason.isNotNull(), F.col(LINE_TEXT))})
+        .select(FILE, LINE_SEQ, *cells, LINE_TEXT, "reason", "column_name"),
+        "cells",
     )
     is_accepted = F.col("reason").isNull()
     return Scan(
-        headers=headers.select(FILE, "header"),
+        headers=headers,
         accepted=parsed.where(is_accepted).select(FILE, LINE_SEQ, *cells),
-        rejected=parsed.where(~is_accepted).select(FILE, LINE_SEQ, LINE_TEXT, "reason"),
+        rejected=parsed.where(~is_accepted).select(FILE, LINE_SEQ, LINE_TEXT, "reason", "column_name"),
     )
 
 
+def numbered_rows(scan: Scan) -> DataFrame:
+    """The accepted rows, with a `row_no` from 1 in each file instead of their `line_seq`."""
+    numbered = with_row_number(scan.accepted, [FILE], LINE_SEQ, LINE_SEQ)
+    return numbered.withColumnRenamed(LINE_SEQ, "row_no")
+
+
+def load_files(spark: SparkSession, folder: str, layout: Layout, destination: str) -> DataFrame:
+    """A folder's accepted rows, numbered. Its other lines are stored as `quarantine` first."""
+    scan = scan_lines(read_lines(spark, folder), layout)
+    store_table(scan.rejected, destination, "quarantine")
+    return numbered_rows(scan)
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
-    """Each file's `header` fields and `header_seq`. A malformed or absent header names nothing."""
+    """Each file's `first_seq`, `header_seq` and `header`, which is empty if malformed or absent."""
     position = F.when(~is_blank(F.col(LINE_TEXT)), F.col(LINE_SEQ))
     first_lines = lines.groupBy(FILE).agg(
-        F.min(position).alias("header_seq"), F.min_by(LINE_TEXT, position).alias("header")
+        F.min(LINE_SEQ).alias("first_seq"),
+        F.min(position).alias("header_seq"),
+        F.min_by(LINE_TEXT, position).alias("header"),
     )
     return first_lines.withColumn("header", F.coalesce(split_fields(F.col("header")), F.array()))
 
@@ -106,16 +141,48 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def land_files(lines: DataFrame, folder: str) -> None:
-    """Write a table of lines out as files. A long file lands in parts, from several tasks."""
+    """Write a table of lines out as files. A long file lands in parts, from several tasks.
+
+    Earlier files of the same names are replaced once all is written; other files stay.
+    """
     (
         lines.withColumn(_PARTS_PREFIX, F.url_encode(FILE))
         .orderBy(_PARTS_PREFIX, LINE_SEQ)
         .select(_PARTS_PREFIX, LINE_TEXT)
         .write.partitionBy(_PARTS_PREFIX)
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .text(folder)
     )
 
 
+def write_files(rows: DataFrame, headers: DataFrame, layout: Layout, folder: str) -> None:
+    """Land one CSV file for each row of `headers`, with its `header` and its rows, if it has any.
+
+    This undoes `scan_lines`: the layout's columns go under the first fields of their names, and the
+    `other_values` under the rest. The header has no `line_seq`, and so comes first.
+    """
+    header = F.col("header")
+
+    def cell(field: Column, place: Column) -> Column:
+        value = F.lit(None).cast("string")
+        if layout.keep_others:
+            # Counted from the end, since the first field of a name may not be among the others.
+            later = F.size(F.filter(header, lambda other, n: (n > place) & (other == field)))
+            namesakes = F.filter("other_values", lambda _, n: F.col("other_names")[n] == field)
+            value = F.try_element_at(namesakes, -later - 1)
+        for name, own in layout.fields.items():
+            is_own = (field == own) & (F.array_position(header, own) == place + 1)
+            value = F.when(is_own, F.col(name).cast("string")).otherwise(value)
+        return value
+
+    records = attach(rows, headers.select(FILE, "header"), [FILE], "inner").select(
+        FILE, LINE_SEQ, join_fields(F.transform(header, cell)).alias(LINE_TEXT)
+    )
+    first_lines = headers.select(FILE, join_fields(header).alias(LINE_TEXT))
+    land_files(materialized(stack([records, first_lines]), "lines"), folder)
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file under a folder as a table of lines."""
     return number_lines(open_files(spark, folder))
@@ -129,11 +196,10 @@ def open_files(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     path = F.substr("_metadata.file_path", F.lit(len(root) + 1))
     is_in_parts, line = path.startswith(f"{_PARTS_PREFIX}="), F.col("value")
     # A plain file may end its lines with CR LF. In landed parts, a CR belongs to the line.
-    has_cr_ending = ~is_in_parts & line.endswith("\r")
     return scan.withColumns(
         {
             FILE: F.when(is_in_parts, _name_of_parts(path)).otherwise(_unescape(path)),
-            LINE_TEXT: F.when(has_cr_ending, F.left(line, F.length(line) - 1)).otherwise(line),
+            LINE_TEXT: F.when(is_in_parts, line).otherwise(without_cr(line)),
         }
     ).drop("value")
 

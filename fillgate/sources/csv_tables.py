@@ -1,11 +1,12 @@
-"""CSV tables: one file, or a folder of files that share a header.
+"""CSV tables: one file, or a folder of files that share a header, compressed or not.
 
 For folders in which each file has its own header, see `fillgate.sources.csv_lines`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,36 @@ from fillgate.functions.csv_text import (
     COLUMN_TYPES,
     FRACTIONAL,
     MISSING_TOKENS,
+    cell_number,
     cell_text,
+    is_blank,
+    split_fields,
     type_rank,
 )
 from fillgate.functions.values import column, missing_as_null
+from fillgate.operators.ordered import with_row_number
+from fillgate.sources.csv_records import (
+    IS_HEADER,
+    LINE,
+    TEXT,
+    first_fault,
+    has_quoted_breaks,
+    read_records,
+    refuse,
+    scan_text,
+)
 from fillgate.sources.file_order import number_in_file_order, with_split
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
 _AS_WRITTEN = {
-    **_DIALECT,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+# By default Spark also reads a quoted empty field as null; naming another token stops that.
+_AS_READ_BACK = {**_AS_WRITTEN, "nullValue": "\0"}
 
 
 def read_csv(
@@ -40,31 +53,51 @@ def read_csv(
     path: str,
     *,
     order: str | None = None,
+    consecutive: bool = True,
     types: Mapping[str, str] | None = None,
+    numeric: Collection[str] = (),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool | None = None,
 ) -> DataFrame:
-    """Read CSV with a header, turning the missing tokens into nulls.
+    """Read CSV with a header, turning the missing tokens into nulls. Blank lines are skipped.
 
     A column that `types` does not declare becomes the narrowest of bigint, double and string that
-    holds all of its cells; dates stay text. `order` names an added first column that numbers the
-    rows from 1 in file order. Quoted line breaks keep Spark from splitting a file, so the text is
-    searched for them unless `multi_line` says whether there are any.
+    holds all of its cells; dates stay text. A repeated name means its first column, and the later
+    ones get the endings `.1`, `.2` and so on. `order` names an added first column that numbers the
+    rows from 1 in file order. Unless `consecutive`, it skips the other lines, which saves a shuffle.
+
+    `MalformedCsvError` names the first record with broken quoting or more fields than the header,
+    the first file with another header, or the first cell that does not fit its declared type or
+    is not a number in a `numeric` column.
     """
-    if multi_line is None:
-        multi_line = _has_quoted_line_breaks(spark, path)
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
-    names = rows.columns
-    if order in names:
+    records = read_records(spark, path)
+    parsed = records.where(~is_blank(F.col(TEXT))).withColumn("fields", split_fields(F.col(TEXT)))
+    header = parsed.where(IS_HEADER).agg(F.min_by("fields", LINE)).first()[0] or []
+    declared = dict(types or {})
+    required = dict.fromkeys(numeric, "double") | declared
+    names = _column_names(header, required)
+    if order and order.lower() in map(str.lower, names):
         raise ValueError(f"{path} already has a column named {order}.")
-    if order:
-        rows = number_in_file_order(with_split(rows), order)
 
-    cells = rows.withColumns({name: cell_text(column(name), missing_tokens) for name in names})
-    declared = dict(types or {})
-    chosen = declared | _infer_types(cells, [name for name in names if name not in declared])
-    typed = [column(name).cast(chosen[name]).alias(name) for name in names]
-    return cells.select(column(order), *typed) if order else cells.select(*typed)
+    cells = {name: F.col(f"cell_{place}") for place, name in enumerate(names)}
+    texts = (cell_text(F.get("fields", place), missing_tokens) for place in range(len(names)))
+    parsed = parsed.select("*", *(text.alias(f"cell_{n}") for n, text in enumerate(texts)))
+    is_data = ~F.col(IS_HEADER)
+    problem = _shape_problem(header)
+    for name in filter(required.__contains__, names):
+        is_unfit = is_data & cells[name].isNotNull() & _typed(cells[name], required[name]).isNull()
+        problem = problem.when(is_unfit, f"the cell in column {name!r} is no {required[name]}")
+    inferred = [name for name in names if name not in declared]
+    ranks = (F.max(F.when(is_data, type_rank(cells[name]))) for name in inferred)
+    fault, *widest = parsed.agg(first_fault(problem), *ranks).first()
+    refuse(fault, records)
+
+    for name, rank in zip(inferred, widest):
+        declared[name] = COLUMN_TYPES[FRACTIONAL if rank is None else rank]
+    typed = [cells[name].cast(declared[name]).alias(name) for name in names]
+    if not order:
+        return parsed.where(is_data).select(*typed)
+    rows = parsed.where(is_data).select((F.col(LINE) - 1).alias(order), *typed)
+    return with_row_number(rows, [], order, order) if consecutive else rows
 
 
 def write_csv(df: DataFrame, path: str, order: str | None = None) -> StructType:
@@ -74,24 +107,47 @@ def write_csv(df: DataFrame, path: str, order: str | None = None) -> StructType:
     that order, and the column itself is left out.
     """
     rows = missing_as_null(df.orderBy(column(order)).drop(order) if order else df)
-    rows.write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
+    rows.write.mode("overwrite").options(**_AS_WRITTEN).csv(path, header=True)
     return rows.schema
 
 
-def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, exactly: text such as '' or 'NA' stays text."""
-    # By default Spark also reads a quoted empty field as null; naming another token stops that.
-    return spark.read.options(**_AS_WRITTEN, multiLine=True, nullValue="\0").csv(path, schema)
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return not spark.read.text(path).where(open_quote).isEmpty()
-
-
-def _infer_types(cells: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    def widest(name: str) -> Column:
-        return F.coalesce(F.max(type_rank(column(name))), F.lit(FRACTIONAL))
+def read_back(
+    spark: SparkSession, path: str, schema: StructType, order: str | None = None
+) -> DataFrame:
+    """Read what `write_csv` wrote, exactly: text such as '' or 'NA' stays text.
 
-    ranks = cells.agg(*map(widest, names)).first() if names else ()
-    return {name: COLUMN_TYPES[rank] for name, rank in zip(names, ranks)}
+    `order` names an added last column that numbers the rows from 1 in file order.
+    """
+    if not has_quoted_breaks(scan_text(spark, path)):
+        rows = spark.read.options(**_AS_READ_BACK).csv(path, schema, header=True)
+        return number_in_file_order(with_split(rows), order) if order else rows
+
+    record = F.from_csv(TEXT, schema.toNullable().toDDL(), _AS_READ_BACK).alias("record")
+    rows = read_records(spark, path).where(~F.col(IS_HEADER)).select(LINE, record)
+    if not order:
+        return rows.select("record.*")
+    return with_row_number(rows, [], LINE, "number").select("record.*", F.col("number").alias(order))
+
+
+def _column_names(header: Sequence[str], preferred: Collection[str]) -> list[str]:
+    """Names that differ even without regard to case. Preferred ones keep their spelling first."""
+    names, taken = list(header), set()
+    for place in sorted(range(len(header)), key=lambda place: header[place] not in preferred):
+        stem = header[place] or f"Unnamed: {place}"
+        candidates = (f"{stem}.{number}" if number else stem for number in count())
+        names[place] = next(name for name in candidates if name.lower() not in taken)
+        taken.add(names[place].lower())
+    return names
+
+
+def _shape_problem(header: Sequence[str]) -> Column:
+    fields, first_header = F.col("fields"), F.lit(list(header)).cast("array<string>")
+    return (
+        F.when(fields.isNull(), "a quote is misplaced")
+        .when(F.col(IS_HEADER) & (fields != first_header), "the header is not the first file's")
+        .when(F.size(fields) > len(header), "there are more fields than in the header")
+    )
+
+
+def _typed(cell: Column, type_name: str) -> Column:
+    return cell_number(cell) if type_name == "double" else cell.try_cast(type_name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fillgate.operators.joins import attach
 from fillgate.operators.ordered import cumulative, with_running
 from fillgate.operators.segments import Segments
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
 _SPLIT = "_split"
 
@@ -25,7 +25,7 @@ def with_split(scan: DataFrame) -> DataFrame:
 def number_in_file_order(rows: DataFrame, out: str) -> DataFrame:
     """Number the rows of `with_split` from 1, by file path and then by place in the file."""
     # Splits depend on the executors at hand, so they are fixed before being read twice.
-    rows = checkpointed(rows.withColumn("_read_id", F.monotonically_increasing_id()))
+    rows = materialized(rows.withColumn("_read_id", F.monotonically_increasing_id()), "scan")
     splits = checkpointed(
         rows.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("_read_id").alias("last_id"))
     )

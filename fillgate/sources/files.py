@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,7 +41,7 @@ class Files:
         system.mkdirs(location)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file to a path that is not taken."""
+        """Rename a file or folder to a path that is not taken."""
         system, location = self._resolve(source)
         if self.exists(target) or not system.rename(location, self._path_class(target)):
             raise OSError(f"Could not move {source} to {target}.")
@@ -54,6 +55,15 @@ class Files:
         finally:
             stream.close()
 
+    def starts_with(self, uri: str, magic: bytes) -> bool:
+        """Whether a file, named as Spark reports those that it scans, begins with these bytes."""
+        system, location = self._resolve(unquote(uri))
+        stream = system.open(location)
+        try:
+            return bytes(stream.readNBytes(len(magic))) == magic
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create or overwrite a UTF-8 file."""
         system, location = self._resolve(path)

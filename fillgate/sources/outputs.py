@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -10,32 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fillgate.functions.values import column
 from fillgate.sources.csv_tables import read_back, write_csv
 from fillgate.sources.files import Files
 
 REPORT = "report"
 
-_MARKER = "_FINISHED"
+_REPORT_FILE, _MARKER = "validation.txt", "_FINISHED"
+_STAGING, _REPLACED = "_staging", "_replaced"
 
 
 class OutputFolder:
     """One attempt of one run at a job's outputs, each of which is a subfolder.
 
-    An output gets a marker, naming the run and the attempt, after its last byte is written. The
-    marker lies inside the output, so overwriting the output takes the marker with it. Opening the
-    folder again with the same `run_id` begins the next attempt, which can see what is finished.
+    An output is written under `_staging`, gets a marker that names the run and the attempt, and only
+    then takes the place of the earlier one, which is kept under `_replaced`. So a failed write never
+    harms what is published. Opening the folder again with the same `run_id` begins the next attempt,
+    which can see what is finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
         self.spark, self.folder = spark, folder
         self.run_id = run_id or uuid.uuid4().hex
         self._files = Files(spark)
+        # An attempt may have stopped between finishing an output and putting it in place.
+        for name in self._files.names(f"{folder}/{_STAGING}"):
+            if self._files.read_marker(f"{self.staging_path(name)}/{_MARKER}"):
+                self._put_in_place(name)
         self.attempt = max(self.finished().values(), default=0) + 1
 
     def path(self, name: str) -> str:
         """Where an output is kept."""
         return f"{self.folder}/{name}"
 
+    def staging_path(self, name: str) -> str:
+        """Where an output lies while it is being written."""
+        return f"{self.folder}/{_STAGING}/{name}"
+
     def stored(self) -> list[str]:
         """The outputs that are whole, whichever run wrote them."""
         return list(self._markers())
@@ -47,22 +59,26 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Replace a table. `headers` gives the names under which columns are published."""
-        schema = write_csv(rows.withColumnsRenamed(dict(headers)), self.path(name))
-        self._mark(name, schema=schema.jsonValue(), columns=rows.columns)
+        schema = write_csv(rows.withColumnsRenamed(dict(headers)), self.staging_path(name))
+        self._finish(name, schema=schema.jsonValue(), columns=rows.columns)
+
+    def read_table(self, name: str, order: str | None = None) -> DataFrame:
+        """A stored table, with the column names and types that it was written from.
 
-    def read_table(self, name: str) -> DataFrame:
-        """A stored table, with the column names and types that it was written from."""
+        `order` names an added first column that numbers the rows from 1 in file order.
+        """
         marker = self._files.read_marker(self._marker_path(name))
         if marker is None:
             raise FileNotFoundError(f"{self.path(name)} is absent or unfinished.")
         schema = StructType.fromJson(marker["schema"])
-        return read_back(self.spark, self.path(name), schema).toDF(*marker["columns"])
+        rows = read_back(self.spark, self.path(name), schema, order)
+        own = [column(header).alias(own) for header, own in zip(schema.names, marker["columns"])]
+        return rows.select(column(order), *own) if order else rows.select(*own)
 
     def write_report(self, text: str) -> None:
         """Replace the text report."""
-        self._files.write_text(self._marker_path(REPORT), "")
-        self._files.write_text(self.report_path, text)
-        self._mark(REPORT)
+        self._files.write_text(f"{self.staging_path(REPORT)}/{_REPORT_FILE}", text)
+        self._finish(REPORT)
 
     def read_report(self) -> DataFrame:
         """The stored report as `line_no`, from 1, and `line_text`."""
@@ -77,7 +93,7 @@ class OutputFolder:
     @property
     def report_path(self) -> str:
         """The report's text file."""
-        return f"{self.path(REPORT)}/validation.txt"
+        return f"{self.path(REPORT)}/{_REPORT_FILE}"
 
     def _marker_path(self, name: str) -> str:
         return f"{self.path(name)}/{_MARKER}"
@@ -87,6 +103,13 @@ class OutputFolder:
         markers = {name: self._files.read_marker(self._marker_path(name)) for name in names}
         return {name: marker for name, marker in markers.items() if marker}
 
-    def _mark(self, name: str, **details: Any) -> None:
+    def _finish(self, name: str, **details: Any) -> None:
         content = {"run_id": self.run_id, "attempt": self.attempt, **details}
-        self._files.write_marker(self._marker_path(name), content)
+        self._files.write_marker(f"{self.staging_path(name)}/{_MARKER}", content)
+        self._put_in_place(name)
+
+    def _put_in_place(self, name: str) -> None:
+        if self._files.exists(self.path(name)):
+            self._files.make_folder(f"{self.folder}/{_REPLACED}")
+            self._files.move(self.path(name), f"{self.folder}/{_REPLACED}/{name}-{time.time_ns()}")
+        self._files.move(self.staging_path(name), self.path(name))

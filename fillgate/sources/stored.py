@@ -1,4 +1,4 @@
-"""Parquet tables that change over time without a reader ever seeing half a change.
+"""A Parquet table that takes upserts without a reader ever seeing half of one.
 
 Every change goes to a new numbered folder, and counts only once its marker is written. A job that
 stops midway leaves the table as it was, and the next change overwrites what it left behind. A
@@ -7,129 +7,205 @@ table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fillgate.functions.values import all_present, column
 from fillgate.operators.joins import equi_join, latest_per_key, stack
+from fillgate.session import run_together
 from fillgate.sources.files import Files
-from fillgate.sources.tables import store_tables, table_path
-
-_MARKER = "_COMMITTED"
-
-
-@dataclass(frozen=True)
-class Commit:
-    """One finished change, with the schema of each table in it."""
-
-    number: int
-    schemas: Mapping[str, StructType]
 
+MIN_BUCKETS = 16
 
-class Commits:
-    """A folder of changes numbered from 1, each holding one or more tables."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark, self._folder, self._files = spark, folder, Files(spark)
-
-    def newest_first(self) -> Iterator[Commit]:
-        """The changes that were written to their end."""
-        for number in sorted(map(int, self._files.names(self._folder)), reverse=True):
-            if marker := self._files.read_marker(f"{self._folder_of(number)}/{_MARKER}"):
-                yield Commit(number, {name: StructType.fromJson(s) for name, s in marker.items()})
-
-    def newest(self) -> Commit | None:
-        """The last finished change, if there is one."""
-        return next(self.newest_first(), None)
+_MARKER = "_COMMITTED"
+_SNAPSHOT, _CHANGES, _LOG = "snapshot.parquet", "changes.parquet", "log.parquet"
+_BUCKET = "bucket_number"
 
-    def add(self, **tables: DataFrame) -> None:
-        """Write tables as the next change; they appear together or not at all."""
-        newest = self.newest()
-        folder = self._folder_of(newest.number + 1 if newest else 1)
-        store_tables(tables, folder)
-        schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
-        self._files.write_marker(f"{folder}/{_MARKER}", schemas)
 
-    def read(self, name: str, commit: Commit, *, with_earlier: bool = False) -> DataFrame:
-        """One table of a change, or of that change and all before it."""
-        numbers = range(1 if with_earlier else commit.number, commit.number + 1)
-        paths = [table_path(self._folder_of(number), name) for number in numbers]
-        return self._spark.read.schema(commit.schemas[name]).parquet(*paths)
+@dataclass
+class _State:
+    """What a marker records: per bucket, the changes that hold its snapshot and later upserts."""
 
-    def _folder_of(self, number: int) -> str:
-        return f"{self._folder}/{number:08d}"
+    snapshots: list[int | None]
+    pending: list[list[int]]
+    number: int = 0
+    schema: dict[str, Any] | None = None
+    logs: list[int] = field(default_factory=list)
+    log_fields: dict[str, Any] = field(default_factory=dict)
+    note: dict[str, Any] = field(default_factory=dict)
 
 
 class KeyedTable:
-    """A table with one row per key that takes upserts. Null keys are equal.
+    """A table with one row per key, in hash buckets of `bucket_by`. Null keys are equal.
 
-    An upsert writes only the changed rows, and reading lays them over the last full snapshot.
-    After `max_pending` upserts they are folded into a new snapshot.
+    An upsert writes only the changed rows, and reading lays them over each bucket's snapshot. A
+    bucket with `max_pending` upserts is folded into a new snapshot; others are left alone. The key
+    must determine `bucket_by`. A new table takes its number of `buckets`, by default that of the
+    shuffle partitions, and keeps it.
+
+    With any change, `logged` rows can be appended to a log and a small `note` be kept. They appear
+    together with the change or not at all.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], max_pending: int = 8
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        *,
+        bucket_by: Sequence[str] | None = None,
+        buckets: int | None = None,
+        max_pending: int = 8,
     ) -> None:
         self.folder, self.key = folder, list(key)
-        self._commits, self._max_pending = Commits(spark, folder), max_pending
+        self._spark, self._files, self._max_pending = spark, Files(spark), max_pending
+        self._bucket_by = list(bucket_by or key)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._new_buckets = buckets or max(partitions, MIN_BUCKETS)
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
-        return self._commits.newest() is not None
-
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not affect the returned DataFrame."""
-        base, pending = self._snapshot_and_pending()
-        snapshot = self._commits.read("snapshot", base)
-        if not pending:
+        return self._state().number > 0
+
+    def note(self) -> dict[str, Any]:
+        """The last note that was kept; empty without one."""
+        return self._state().note
+
+    def bucket(self) -> Column:
+        """The number of a row's bucket."""
+        spelled = (column(name).cast("string") for name in self._bucket_by)
+        return F.pmod(F.xxhash64(*spelled), F.lit(len(self._state().snapshots)))
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that these rows belong in."""
+        return rows.agg(F.collect_set(self.bucket())).first()[0]
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some. Later changes do not affect the result."""
+        state = self._state()
+        if state.schema is None:
+            raise FileNotFoundError(f"No table is stored in {self.folder}.")
+        buckets = range(len(state.snapshots)) if buckets is None else buckets
+        bases = [self._path(n, _SNAPSHOT, b) for b in buckets if (n := state.snapshots[b])]
+        layers = [self._path(n, _CHANGES, b) for b in buckets for n in state.pending[b]]
+        snapshot = self._scan(StructType.fromJson(state.schema), bases)
+        if not layers:
             return snapshot
-        changes = stack(
-            self._commits.read("changes", commit).withColumn("_commit", F.lit(commit.number))
-            for commit in pending
-        )
+        schema = StructType.fromJson(state.schema).add("_deleted", "boolean").add("_change", "integer")
+        changes = self._scan(schema, layers)
         untouched = equi_join(snapshot, changes, self.key, "left_anti", nulls_match=True)
-        newest = latest_per_key(changes, self.key, ["_commit"]) if len(pending) > 1 else changes
-        return untouched.unionByName(newest.where(~F.col("_deleted")).drop("_deleted", "_commit"))
-
-    def replace(self, rows: DataFrame) -> None:
+        if any(len(state.pending[bucket]) > 1 for bucket in buckets):
+            changes = latest_per_key(changes, self.key, ["_change"])
+        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_change"))
+
+    def read_log(self) -> DataFrame:
+        """All rows that have been logged; a column that some lacked is null there."""
+        state = self._state()
+        if not state.logs:
+            raise FileNotFoundError(f"Nothing is logged in {self.folder}.")
+        schema = StructType.fromJson({"fields": list(state.log_fields.values())})
+        return self._scan(schema, [self._path(number, _LOG) for number in state.logs])
+
+    def replace(
+        self, rows: DataFrame, *, logged: DataFrame | None = None, note: Mapping | None = None
+    ) -> None:
         """Make `rows` the whole table."""
-        self._commits.add(snapshot=rows)
-
-    def upsert(self, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        state = self._state()
+        state.schema = rows.schema.toNullable().jsonValue()
+        self._commit_snapshot(state, rows, range(len(state.snapshots)), logged, note)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        deleted_keys: DataFrame | None = None,
+        *,
+        logged: DataFrame | None = None,
+        note: Mapping | None = None,
+    ) -> None:
         """Insert or replace `rows` and remove `deleted_keys`. A key may occur once in all."""
-        if not self.exists():
-            self.replace(rows)
+        state = self._state()
+        if state.schema is None:
+            self.replace(rows, logged=logged, note=note)
             return
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted_keys is not None:
-            keys = deleted_keys.select(*map(column, self.key))
-            changes.append(keys.withColumn("_deleted", F.lit(True)))
-        self._commits.add(changes=stack(changes))
-        if len(self._snapshot_and_pending()[1]) >= self._max_pending:
-            self.replace(self.read())
-
-    def upsert_newer(self, rows: DataFrame, precedence: Sequence[str]) -> None:
+            changes.append(deleted_keys.select(*map(column, self.key), F.lit(True).alias("_deleted")))
+        stored = (column(f.name).cast(f.dataType) for f in StructType.fromJson(state.schema))
+        layer = stack(changes).select(*stored, "_deleted", F.lit(state.number + 1).alias("_change"))
+        for bucket in self._write(state, _CHANGES, layer, logged):
+            state.pending[bucket].append(state.number)
+        self._mark(state, note)
+
+        due = [b for b, layers in enumerate(state.pending) if len(layers) >= self._max_pending]
+        if due:
+            self._commit_snapshot(state, self.read(due), due, None, None)
+
+    def upsert_newer(
+        self, rows: DataFrame, precedence: Sequence[str], *, logged: DataFrame | None = None
+    ) -> list[int]:
         """Upsert each key's row with the greatest `precedence`, if it beats the stored row.
 
         A stored row with a null there loses to any. Repeats and the order of calls do not matter.
+        Returns the buckets of the rows, which are the only ones read.
         """
-        winners = latest_per_key(rows, self.key, precedence)
+        winners, buckets = latest_per_key(rows, self.key, precedence), self.buckets_of(rows)
         if self.exists():
             rank, stored_rank = F.struct(*map(column, precedence)), F.col("_stored_rank")
-            ranked = self.read().where(all_present(precedence))
+            ranked = self.read(buckets).where(all_present(precedence))
             ranks = ranked.select(*map(column, self.key), rank.alias("_stored_rank"))
             compared = equi_join(winners, ranks, self.key, "left", nulls_match=True)
             winners = compared.where(stored_rank.isNull() | (rank > stored_rank)).drop(stored_rank)
-        self.upsert(winners)
-
-    def _snapshot_and_pending(self) -> tuple[Commit, list[Commit]]:
-        pending = []
-        for commit in self._commits.newest_first():
-            if "snapshot" in commit.schemas:
-                return commit, pending
-            pending.append(commit)
-        raise FileNotFoundError(f"No table is stored in {self.folder}.")
+        self.upsert(winners, logged=logged)
+        return buckets
+
+    def _state(self) -> _State:
+        for number in sorted(map(int, self._files.names(self.folder)), reverse=True):
+            if marker := self._files.read_marker(self._path(number, _MARKER)):
+                return _State(**marker)
+        return _State([None] * self._new_buckets, [[] for _ in range(self._new_buckets)])
+
+    def _commit_snapshot(
+        self,
+        state: _State,
+        rows: DataFrame,
+        buckets: Collection[int],
+        logged: DataFrame | None,
+        note: Mapping | None,
+    ) -> None:
+        written = self._write(state, _SNAPSHOT, rows, logged)
+        for bucket in buckets:
+            state.snapshots[bucket] = state.number if bucket in written else None
+            state.pending[bucket] = []
+        self._mark(state, note)
+
+    def _write(self, state: _State, name: str, rows: DataFrame, logged: DataFrame | None) -> set[int]:
+        """Write the files of the next change, and return the buckets that got rows."""
+        state.number += 1
+        bucketed = rows.withColumn(_BUCKET, self.bucket())
+        if len(state.snapshots) > 1:
+            bucketed = bucketed.hint("rebalance", _BUCKET)
+        path = self._path(state.number, name)
+        writes = [partial(bucketed.write.parquet, path, "overwrite", partitionBy=_BUCKET)]
+        if logged is not None:
+            writes.append(partial(logged.write.parquet, self._path(state.number, _LOG), "overwrite"))
+            state.logs.append(state.number)
+            state.log_fields |= {each.name: each.jsonValue() for each in logged.schema}
+        run_together(self._spark, writes)
+        return {int(folder.partition("=")[2]) for folder in self._files.names(path)}
+
+    def _mark(self, state: _State, note: Mapping | None) -> None:
+        state.note = state.note if note is None else dict(note)
+        self._files.write_marker(self._path(state.number, _MARKER), asdict(state))
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _path(self, number: int, name: str, bucket: int | None = None) -> str:
+        path = f"{self.folder}/{number:08d}/{name}"
+        return path if bucket is None else f"{path}/{_BUCKET}={bucket}"

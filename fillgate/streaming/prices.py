@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillgate.analytics.markets import DAY
 from fillgate.functions.dates import calendar_day
 from fillgate.functions.values import all_of, all_present, any_of, is_finite
-from fillgate.operators.joins import attach, latest_per_key, stack
+from fillgate.operators.joins import attach, equi_join, stack
 from fillgate.operators.quality import RowRule
 from fillgate.plans.corrections import BarTable, without_key
 from fillgate.plans.incremental import FeatureLog
@@ -18,9 +18,6 @@ from fillgate.sources.stored import KeyedTable
 from fillgate.streaming.job import StreamJob
 from fillgate.workspace import checkpointed
 
-# The copies of one bar are first spread over this many tasks.
-COPY_SALTS = 256
-
 # State that grows with the feed belongs on disk, and is checkpointed by its changes.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,20 +63,18 @@ class CorrectionStream(StreamJob):
 class ValidationStream(StreamJob):
     """Keeps each series' violations of the stock rules current, on raw bars in any order.
 
-    The counts and the keys seen live in Spark's state store. There is no watermark, because a
-    repeat counts however late it comes. The state has `state_partitions`, by default one per core,
-    and keeps the number that it had at its first start.
+    Spark's state store has one entry per series and date. There is no watermark, because a repeat
+    counts however late it comes. The state keeps the number of shuffle partitions of its first start.
     """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._report = KeyedTable(spark, f"{folder}/report", [SERIES])
-        self._state_partitions = state_partitions or spark.sparkContext.defaultParallelism
 
     def settings(self) -> dict[str, str]:
-        return {"spark.sql.shuffle.partitions": str(self._state_partitions), **LARGE_STATE_SETTINGS}
+        return LARGE_STATE_SETTINGS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = [
@@ -87,22 +82,33 @@ class ValidationStream(StreamJob):
             for rule in STOCK_RULES.rules
             if isinstance(rule, RowRule)
         ]
-        # Every row counts as a duplicate, and the first of each key takes one back.
+        # Every row counts as a duplicate, and a key takes one back in the batch that first has it.
         rows = stream.select(
             SERIES, F.lit(1).alias("row_count"), *faults, F.lit(1).alias("duplicate_rows")
         )
+        # The clock stands still during a batch and its replays. Unlike dropping duplicates, an
+        # aggregation reduces a hot key before the shuffle.
         firsts = (
-            stream.select(*BAR_KEY, F.pmod(F.hash(ROW_SEQ), COPY_SALTS).alias("salt"))
-            .dropDuplicates()
-            .dropDuplicates(list(BAR_KEY))
+            stream.withColumn("seen_at", F.current_timestamp())
+            .groupBy(*BAR_KEY)
+            .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+            .where("is_new")
             .select(SERIES, F.lit(-1).alias("duplicate_rows"))
         )
-        totals = (F.sum(name).alias(name) for name in rows.columns if name != SERIES)
-        return stack([rows, firsts]).groupBy(SERIES).agg(*totals)
+        return stack([rows, firsts])
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        totals = [F.sum(name).alias(name) for name in batch.columns if name != SERIES]
+        # Even a batch that the report has already must be computed, for the state to advance.
+        counts = checkpointed(batch.groupBy(SERIES).agg(*totals))
+        if self._report.note().get("batch_id") == batch_id:
+            return
+        if self._report.exists():
+            stored = self._report.read(self._report.buckets_of(counts))
+            earlier = equi_join(stored, counts.select(SERIES), [SERIES], "semi", nulls_match=True)
+            counts = stack([counts, earlier]).groupBy(SERIES).agg(*totals)
         failed = any_of(F.col(rule.name) > 0 for rule in STOCK_RULES.rules)
-        self._report.upsert(batch.withColumn("failed", failed))
+        self._report.upsert(counts.withColumn("failed", failed), note={"batch_id": batch_id})
 
     def read(self) -> DataFrame:
         return self._report.read()
@@ -112,12 +118,15 @@ class DailyBarStream(StreamJob):
     """Rolls bars that arrive in any order up to one per series and day.
 
     A restated bar can lower a day's high or volume, so the days that a batch touches are rolled up
-    again from the log of their bars.
+    again from their stored bars. Both tables are bucketed by day, and only those days' buckets
+    are read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/days", [SERIES, DAY])
+        layout = {"bucket_by": [DAY], "buckets": buckets}
+        self._bars = KeyedTable(spark, f"{folder}/bars", BAR_KEY, **layout)
+        self._days = KeyedTable(spark, f"{folder}/days", [SERIES, DAY], **layout)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_priced = all_of(is_finite(price) & (F.col(price) >= 0) for price in PRICES)
@@ -125,28 +134,21 @@ class DailyBarStream(StreamJob):
         return bars.where(all_present([SERIES, DAY]) & is_priced)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Sorted by day, so that later batches can skip the row groups of days they do not touch.
-        self.append_to("bars", batch.sortWithinPartitions(DAY), batch_id)
-        touched = checkpointed(batch.select(SERIES, DAY).distinct())
-        first, last = touched.agg(F.min(DAY), F.max(DAY)).first()
-        logged = self.read_log("bars", batch.schema).where(F.col(DAY).between(first, last))
-        self._days.upsert(roll_up(attach(logged, touched, [SERIES, DAY], "left_semi")))
+        stored = self._bars.read(self._bars.upsert_newer(batch, [ROW_SEQ]))
+        touched = batch.select(SERIES, DAY).distinct()
+        self._days.upsert(roll_up(attach(stored, touched, [SERIES, DAY], "left_semi")))
 
     def read(self) -> DataFrame:
         return self._days.read()
 
 
 def roll_up(bars: DataFrame) -> DataFrame:
-    """One bar per series and day, from the last delivered version of each of the day's bars."""
-    return (
-        latest_per_key(bars, BAR_KEY, [ROW_SEQ])
-        .groupBy(SERIES, DAY)
-        .agg(
-            F.min_by("open", DATE).alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", DATE).alias("close"),
-            F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
-            F.count("*").alias("bar_count"),
-        )
+    """One bar per series and day, from bars that are unique by series and date."""
+    return bars.groupBy(SERIES, DAY).agg(
+        F.min_by("open", DATE).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", DATE).alias("close"),
+        F.coalesce(F.sum("volume"), F.lit(0)).alias("volume"),
+        F.count("*").alias("bar_count"),
     )

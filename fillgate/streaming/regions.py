@@ -2,36 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fillgate.operators.joins import attach
-from fillgate.plans.country import REGION, complete_countries, summarize_countries
+from fillgate.functions.values import nan_to_null
+from fillgate.plans.country import DENSITY, PER_CAPITA, REGION, complete_countries
 from fillgate.plans.revisions import FILING_KEY, PRECEDENCE, YEAR, keyed_filings
 from fillgate.sources.stored import KeyedTable
 from fillgate.streaming.job import StreamJob
-from fillgate.workspace import checkpointed
+
+_SUMMED = (PER_CAPITA, DENSITY, "gdp", "population")
 
 
 class RegionTotalsStream(StreamJob):
     """Keeps each region's yearly summary current as filings arrive in any order.
 
-    The years that a batch touches are summed again from the standing filings. Subtracting a
-    replaced filing instead would leave rounding errors behind, and cannot undo an infinite ratio.
+    Each bucket of filings has its own partial sums, and only the buckets that a batch touches are
+    summed again. Subtracting a replaced filing instead would leave rounding errors behind, and
+    cannot undo an infinite ratio.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
-        self._filings = KeyedTable(spark, f"{folder}/filings", FILING_KEY)
-        self._totals = KeyedTable(spark, f"{folder}/totals", [YEAR, REGION])
+        self._filings = KeyedTable(spark, f"{folder}/filings", FILING_KEY, buckets=buckets)
+        self._partials = KeyedTable(spark, f"{folder}/partials", ["bucket", YEAR, REGION], buckets=1)
+        self._totals = KeyedTable(spark, f"{folder}/totals", [YEAR, REGION], buckets=1)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self._filings.upsert_newer(keyed_filings(batch), PRECEDENCE)
-        years = checkpointed(batch.select(YEAR).distinct())
-        standing = attach(self._filings.read(), years, [YEAR], "left_semi")
-        totals = summarize_countries(complete_countries(standing), [YEAR, REGION])
-        if self._totals.exists():
-            totals = totals.unionByName(self._totals.read().join(years, YEAR, "left_anti"))
-        self._totals.replace(totals)
+        touched = self._filings.upsert_newer(keyed_filings(batch), PRECEDENCE)
+        partials = (
+            complete_countries(self._filings.read(touched))
+            .groupBy(self._filings.bucket().alias("bucket"), YEAR, REGION)
+            .agg(
+                *(F.sum(F.col(name).cast("double")).alias(name) for name in _SUMMED),
+                *(F.count(name).alias(f"{name}_count") for name in _SUMMED),
+            )
+        )
+        if self._partials.exists():
+            others = self._partials.read().where(~F.col("bucket").isin(touched))
+            partials = partials.unionByName(others)
+        self._partials.replace(partials)
+        self._totals.replace(_combined(self._partials.read()))
 
     def read(self) -> DataFrame:
         return self._totals.read()
+
+
+def _combined(partials: DataFrame) -> DataFrame:
+    def mean(name: str) -> Column:
+        return nan_to_null(F.try_divide(F.sum(name), F.sum(f"{name}_count")))
+
+    return partials.groupBy(YEAR, REGION).agg(
+        F.sum("gdp_count").alias("total_countries"),
+        mean(PER_CAPITA).alias("avg_gdp_per_capita"),
+        mean(DENSITY).alias("avg_population_density"),
+        nan_to_null(F.sum("gdp")).alias("total_gdp"),
+        nan_to_null(F.sum("population")).alias("total_population"),
+    )

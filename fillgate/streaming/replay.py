@@ -6,7 +6,7 @@ recorded progress each time.
 
 from __future__ import annotations
 
-import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -51,9 +51,9 @@ def _deliver(job: StreamJob, stream: DataFrame, deliveries: int) -> int:
     """Move the staged files to the inbox in name order, and return how many there were."""
     files, (staging, inbox) = Files(job.spark), _folders(job)
     names = sorted(files.names(staging), key=lambda name: (len(name), name))
-    per_delivery = max(math.ceil(len(names) / deliveries), 1)
-    for start in range(0, len(names), per_delivery):
-        for name in names[start : start + per_delivery]:
+    cuts = sorted({len(names) * number // deliveries for number in range(deliveries + 1)})
+    for start, end in pairwise(cuts):
+        for name in names[start:end]:
             files.move(f"{staging}/{name}", f"{inbox}/{name}")
         job.start(stream).awaitTermination()
     return len(names)

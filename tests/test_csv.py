@@ -4,11 +4,14 @@ import csv
 from datetime import datetime
 from math import inf, nan
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from fillgate.plans.intake import take_in_price_files
 from fillgate.plans.landed_files import COUNTRY_LAYOUT, PRICE_LAYOUT, run_country_files
-from fillgate.sources.csv_lines import land_files, read_lines, scan_lines
+from fillgate.sources.csv_lines import land_files, load_files, read_lines, scan_lines
+from fillgate.sources.csv_records import MalformedCsvError, scan_text
 from fillgate.sources.csv_tables import read_back, read_csv, write_csv
 from fillgate.sources.tables import load_table
 from tests.awkward_tables import NOTES
@@ -40,6 +43,51 @@ def test_quoted_line_breaks_are_noticed(spark, tmp_path):
     assert_rows(table, [(1, 1, "two\nlines"), (2, 2, "one")])
 
 
+def test_a_file_with_quoted_line_breaks_is_read_by_several_tasks(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.files.openCostInBytes", "1")
+    notes = ['say ""\r\n\n"hi",\n' * (n % 7) + f"note {n}" for n in range(60)] + ["x\n" * 400]
+    with (tmp_path / "notes").open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "no\nte"), *enumerate(notes, start=1)])
+    assert scan_text(spark, str(tmp_path)).rdd.getNumPartitions() > 10
+    table = read_csv(spark, str(tmp_path), order="no")
+    assert table.columns == ["no", "id", "no\nte"]
+    assert_rows(table, [(n, n, note) for n, note in enumerate(notes, start=1)])
+
+
+@pytest.mark.parametrize(
+    ("damage", "problem"),
+    [
+        ({11: '"a,1'}, "never closed"),
+        ({11: '"a,1', 50: '"b, c",1'}, "misplaced"),
+        ({11: '5" disk,1', 60: '3" disk,1'}, "misplaced"),
+        ({11: '"a"b,1'}, "misplaced"),
+        ({11: "a,1,234.5", 12: "a,word"}, "more fields"),
+        ({5: '"two', 6: 'lines",1', 11: "a,halted"}, "'price' is no double"),
+    ],
+)
+def test_a_damaged_record_is_refused_with_its_position(spark, tmp_path, damage, problem):
+    (tmp_path / "a.csv").write_text("name,price\n" + "a,1\n" * 7)
+    lines = {1: "", 2: "name,price", **dict.fromkeys(range(3, 101), "a,1"), **damage}
+    (tmp_path / "b b.csv").write_text("\n".join(lines.values()))
+    with pytest.raises(MalformedCsvError, match=f"b b.csv, line 11: .*{problem}"):
+        read_csv(spark, str(tmp_path), numeric=["price"])
+
+
+def test_files_must_share_their_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("low,high\n1,2\n")
+    (tmp_path / "b.csv").write_text("high,low\n2,1\n")
+    with pytest.raises(MalformedCsvError, match="b.csv, line 1"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_repeated_and_empty_names_short_lines_and_blank_ones(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeffGDP,gdp,x,x,\n1,2,3,4,5\n\n  \n6\n")
+    table = read_csv(spark, str(tmp_path), order="no", numeric=["gdp"])
+    assert table.columns == ["no", "GDP.1", "gdp", "x", "x.1", "Unnamed: 4"]
+    assert_rows(table, [(1, 1, 2, 3, 4, 5), (2, 6, None, None, None, None)])
+
+
 def test_file_order_survives_splits_and_several_files(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "700")
     configure("spark.sql.files.openCostInBytes", "1")
@@ -130,3 +178,50 @@ def test_each_file_is_repaired_in_its_own_columns(spark, tmp_path):
     assert_rows(medians, [("wide", "population", 2.0, 1), ("narrow", "population", 10.0, 1)])
     for name in ("rejected_lines", "reports", "summaries"):
         assert load_table(spark, str(tmp_path), name).where("file_name = 'refused'").isEmpty()
+
+
+def landed_text(folder, name):
+    return "".join(part.read_text() for part in sorted((folder / f"file={name}").glob("part-*")))
+
+
+def test_each_file_is_handed_back_with_its_own_columns(spark, tmp_path):
+    files = {
+        "own": 'gdp_per_capita,x,gdp,population,x,surface_area\nold,"a,""b""",4,2,,1',
+        "none": "region,population,gdp,surface_area\nE,,1,1",
+    }
+    run_country_files(lines_table(spark, files), str(tmp_path), "strict")
+    assert landed_text(tmp_path / "cleaned_csv", "own") == (
+        "gdp_per_capita,x,gdp,population,x,surface_area,population_density\n"
+        '2.0,"a,""b""",4.0,2.0,,1.0,2.0\n'
+    )
+    assert landed_text(tmp_path / "cleaned_csv", "none") == (
+        "region,population,gdp,surface_area,gdp_per_capita,population_density,regional_gdp_ratio\n"
+    )
+
+
+def test_loaded_and_quarantined_lines_add_up(spark, tmp_path):
+    land_files(lines_table(spark, {"f": "Close\n1\nword\n2,3\n4"}), f"{tmp_path}/in")
+    loaded = load_files(spark, f"{tmp_path}/in", PRICE_LAYOUT, str(tmp_path))
+    assert_rows(loaded.select("row_no", "close"), [(1, 1.0), (2, 4.0)])
+    quarantine = load_table(spark, str(tmp_path), "quarantine").select("line_text", "reason")
+    assert_rows(quarantine, [("word", "not_a_number"), ("2,3", "malformed")])
+
+
+def test_a_refused_or_failing_file_keeps_its_last_good_outputs(spark, tmp_path):
+    good = "Close,Index Name,Date,Open,High,Low,Volume\n1,a,d1,1,1,1,5\n2,a,d2,1,1,1,"
+    take_in_price_files(lines_table(spark, {"a": good, "b": good}), str(tmp_path))
+    cleaned, features = (landed_text(tmp_path / name, "a") for name in ("cleaned", "features"))
+    assert cleaned.endswith("\n2.0,a,d2,1.0,1.0,1.0,5\n") and features.endswith("\na,d2,1.0,,,,,\n")
+
+    files = {"a": f"\n{good}\nhalted,a,d3,x,1,1", "b": good.replace(",5", ","), "c": "Close\n1"}
+    assert_rows(
+        take_in_price_files(lines_table(spark, files), str(tmp_path)),
+        [
+            ("a", "refused", None, 5, "Close", None, "a: line 5 has no number in Close"),
+            ("b", "failed", None, None, None, 2, None),
+            ("c", "refused", *[None] * 4, "c: the header lacks Index Name, Date, Open, High, Low"),
+        ],
+    )
+    assert landed_text(tmp_path / "cleaned", "a") == cleaned != landed_text(tmp_path / "cleaned", "b")
+    assert landed_text(tmp_path / "features", "a") == features == landed_text(tmp_path / "features", "b")
+    assert landed_text(tmp_path / "report", "b") == "Error: Missing values detected.\n"

@@ -1,6 +1,7 @@
 """The stock and country jobs from input file to stored outputs, on cases worked by hand."""
 
 import csv
+import gzip
 from math import inf
 
 import pytest
@@ -11,9 +12,17 @@ from fillgate.cli import main
 from fillgate.operators.columns import MissingColumnsError
 from fillgate.plans.country import run_country_job
 from fillgate.plans.publishing import publish, read_source, run_job
-from fillgate.plans.stock import STOCK_HEADERS, FeatureSet, run_stock_job, stock_tables
+from fillgate.plans.stock import (
+    STOCK_HEADERS,
+    FeatureSet,
+    merge_stored_features,
+    run_stock_job,
+    stock_tables,
+)
 from fillgate.plans.triage import gate_by_series
+from fillgate.sources.csv_records import MalformedCsvError
 from fillgate.sources.outputs import OutputFolder
+from fillgate.sources.tables import load_table
 from tests.comparing import assert_rows
 
 PRICE_HEADER = "Index Name,Date,Open,High,Low,Close\n"
@@ -137,6 +146,57 @@ def test_a_crashed_run_resumes_without_rewriting_what_it_finished(spark, source,
     assert OutputFolder(spark, str(out), "tuesday").finished() == {}
 
 
+def test_all_tables_line_up_with_a_compressed_input_in_several_parts(spark, tmp_path, out):
+    keys = [[f"S{n * 7 % 5}", f"{n * 37 % 300:04d}"] for n in range(300)]
+    (tmp_path / "archive").mkdir()
+    for part in range(3):
+        rows = (f"{name},{day},1,1,1,2,word\n" for name, day in keys[100 * part : 100 * part + 100])
+        text = PRICE_HEADER.replace("\n", ",Close\n") + "".join(rows)
+        (tmp_path / "archive" / f"{part}.csv.gz").write_bytes(gzip.compress(text.encode()))
+    main(["stock", str(tmp_path / "archive"), str(out)])
+    for name in ("cleaned", *FeatureSet().tables, "features"):
+        assert len(list((out / name).glob("*.csv"))) > 1
+        assert [row[:2] for row in stored_csv(out / name)[1]] == keys
+
+    main(["stock", str(out / "cleaned"), str(tmp_path / "again")])
+    assert stored_csv(tmp_path / "again" / "features") == stored_csv(out / "features")
+
+
+@pytest.mark.parametrize("line", ['"A,d0,1,1,1,1', "A,d0,1,234.5,1,1,1", "A,d0,1,1,1,halted"])
+def test_a_damaged_file_is_refused_before_anything_is_written(spark, source, out, caplog, line):
+    with pytest.raises(MalformedCsvError, match="line 2"):
+        run_stock_job(spark, source(GOOD_PRICES.replace("\n", f"\n{line}\n", 1)), str(out))
+    assert not out.exists() and "Attempt" not in caplog.text
+
+
+def test_a_stop_while_publishing_leaves_a_whole_table(spark, out):
+    outputs = OutputFolder(spark, str(out))
+    outputs.write_table("features", spark.range(3), {})
+    failing = F.when(F.col("id") == 9, F.raise_error("disk full")).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="disk full"):
+        outputs.write_table("features", spark.range(10).select(failing.alias("id")), {})
+    assert stored_csv(out / "features")[1] == [["0"], ["1"], ["2"]]
+
+    # The state after a stop between finishing a table and putting it in place.
+    OutputFolder(spark, str(out / "_staging")).write_table("summary", spark.range(1), {})
+    assert_rows(OutputFolder(spark, str(out)).read_table("summary"), [(0,)])
+
+
+def test_the_inventory_lists_what_another_job_left(spark, source, out):
+    run_country_job(spark, source(COUNTRIES), str(out), policy="repair")
+    assert_rows(
+        run_country_job(spark, source(COUNTRIES), str(out), policy="strict").inventory(),
+        [("cleaned", True, 3), ("report", True, 2), ("summary", False, 1), ("medians", False, 2)],
+    )
+
+
+def test_merged_and_quarantined_rows_add_up_to_the_input(spark, source, out):
+    prices = read_source(spark, source(GOOD_PRICES + "A,d9,1,1,1,1\n" * 2), STOCK_HEADERS)
+    merged, _ = merge_stored_features(stock_tables(prices).final, str(out))
+    assert_rows(load_table(spark, str(out), "quarantine"), [("A", "d9", 3)])
+    assert merged.count() + 3 == prices.count()
+
+
 def test_only_failures_that_may_clear_up_are_retried(spark, source, out):
     attempts = []
 

@@ -56,6 +56,10 @@ JOBS_AND_REPORTS = {
     csv_files.stock_etl_from_csv: csv_files_sql.FEATURES_OF_PASSING_FILES,
     csv_files.country_etl_strict_from_csv: csv_files_sql.STRICT_FILE_RESULTS,
     csv_files.country_etl_repair_from_csv: csv_files_sql.REPAIR_FILE_RESULTS,
+    csv_files.country_files_cleaned_csv: csv_files_sql.CLEANED_COUNTRY_FILES,
+    csv_files.landed_file_refusal: csv_files_sql.FILE_OUTCOMES,
+    updates.price_version_history: updates_sql.BAR_VERSIONS,
+    updates.stock_features_diff: updates_sql.FEATURE_DIFFERENCES,
     updates.stock_features_append: updates_sql.APPENDED_FEATURES,
     updates.price_corrections_upsert: updates_sql.CORRECTED_BARS,
     updates.stock_features_restate: updates_sql.RESTATED_FEATURES,
@@ -140,6 +144,7 @@ ON_EMPTY_TABLES = (
     countries.iterative_outlier_trim,
     csv_files.price_csv_scan,
     csv_files.country_csv_export,
+    csv_files.landed_file_refusal,
     updates.stock_features_append,
     updates.stream_csv_gate,
     updates.stream_daily_bars,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fillgate.queries import csv_files_sql, updates_sql
 from fillgate.sources.csv_lines import land_files, open_files
+from fillgate.sources.stored import KeyedTable
 from fillgate.sources.tables import load_table
 from fillgate.streaming.file_gate import FileGateStream
 from fillgate.streaming.prices import (
@@ -15,7 +16,7 @@ from fillgate.streaming.prices import (
     ValidationStream,
 )
 from fillgate.streaming.regions import RegionTotalsStream
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, physical_plan, rows_of, unreadable_except
 
 
 def crash_then_resume(job, stream):
@@ -97,3 +98,35 @@ def test_a_replaced_filing_leaves_no_trace_in_its_old_region(spark, tmp_path):
     for batch_id, batch in enumerate(batches):
         job.handle(batch, batch_id)
     assert_rows(job.read(), [(2020, "East", 1, 4.0, 2.0, 8.0, 2.0)])
+
+
+def test_one_filing_touches_only_its_bucket(spark, small_dir, tmp_path):
+    filings = load_table(spark, small_dir, "country_revisions")
+    is_late = F.col("revision_id") == filings.dropna().first().revision_id
+    job = RegionTotalsStream(spark, str(tmp_path))
+    job.handle(filings.where(~is_late), 0)
+    stored = KeyedTable(spark, f"{tmp_path}/filings", ["country_id", "report_year"])
+    with unreadable_except(tmp_path / "filings", stored.buckets_of(filings.where(is_late))):
+        job.handle(filings.where(is_late), 1)
+    assert_matches_sql(job.read(), updates_sql.REGION_TOTALS, small_dir)
+
+
+def test_two_bars_far_apart_touch_only_their_days(spark, small_dir, tmp_path):
+    job = DailyBarStream(spark, str(tmp_path))
+    bars = job.prepare(load_table(spark, small_dir, "index_prices"))
+    is_late = F.col("row_seq").isin(*bars.agg(F.min("row_seq"), F.max("row_seq")).first())
+    job.handle(bars.where(~is_late), 0)
+    stored = KeyedTable(spark, f"{tmp_path}/bars", ["trade_day"])
+    with unreadable_except(tmp_path, stored.buckets_of(bars.where(is_late))):
+        job.handle(bars.where(is_late), 1)
+    assert_matches_sql(job.read(), updates_sql.DAILY_BARS, small_dir)
+
+
+def test_validation_keeps_one_state_entry_per_key(spark, awkward_dir, tmp_path):
+    prices, job = load_table(spark, awkward_dir, "index_prices"), ValidationStream(spark, f"{tmp_path}/job")
+    prices.union(prices).write.parquet(f"{tmp_path}/inbox")
+    query = job.start(spark.readStream.schema(prices.schema).parquet(f"{tmp_path}/inbox"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsUpdated == prices.select("index_name", "trade_date").distinct().count()
+    assert "partial_min" in physical_plan(job.prepare(prices))

@@ -1,15 +1,18 @@
 """Stored tables end the same whatever is repeated, reordered or interrupted."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from fillgate.plans.corrections import BarTable, FeatureTable
-from fillgate.plans.incremental import FeatureLog
+from fillgate.plans.incremental import FeatureLog, LateRowsError
 from fillgate.plans.revisions import CountryTable
+from fillgate.plans.versions import VersionHistory
 from fillgate.queries import updates_sql
 from fillgate.sources.stored import KeyedTable
 from fillgate.sources.tables import load_table
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, unreadable_except
 
 
 def keyed(spark, *rows):
@@ -17,7 +20,7 @@ def keyed(spark, *rows):
 
 
 def test_upserts_insert_replace_and_delete_across_a_new_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=3)
+    table = KeyedTable(spark, str(tmp_path), ["key"], buckets=1, max_pending=3)
     table.upsert(keyed(spark, ("a", 1), ("b", 1), (None, 1)))
     first = table.read()
     table.upsert(keyed(spark, (None, 2), ("c", 2)), deleted_keys=keyed(spark, ("a", 0)))
@@ -38,7 +41,8 @@ def test_a_change_that_stops_midway_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         table.upsert(keyed(spark, ("a", 2), ("b", 2)).withColumn("value", failing))
     # A marker cut off in the middle, made up for the test.
-    (tmp_path / "00000002" / "_COMMITTED").write_text('{"changes": {"ty')
+    (tmp_path / "00000002").mkdir(exist_ok=True)
+    (tmp_path / "00000002" / "_COMMITTED").write_text('{"snapshots": [nu')
     assert_rows(table.read(), [("a", 1)])
     table.upsert(keyed(spark, ("c", 3)))
     assert_rows(table.read(), [("a", 1), ("c", 3)])
@@ -82,3 +86,67 @@ def test_revisions_may_come_newest_first_and_twice(spark, awkward_dir, tmp_path)
     figures = f"SELECT * EXCLUDE (change_kind) FROM ({updates_sql.REVISED_COUNTRIES})"
     assert_matches_sql(table.read().drop("change_kind"), figures, awkward_dir)
     assert_rows(table.read().select("change_kind").distinct(), [("unchanged",)])
+    unkeyed = [
+        load_table(spark, awkward_dir, "country_stats").where("country_id IS NULL"),
+        revisions.where("country_id IS NULL OR report_year IS NULL"),
+    ]
+    assert_quarantined(table.quarantined(), unkeyed)
+
+
+def assert_quarantined(quarantine, unkeyed_tables):
+    for unkeyed in unkeyed_tables:
+        ids = unkeyed.select(unkeyed.columns[0]).distinct()
+        assert not ids.isEmpty()
+        assert_rows(quarantine.select(ids.columns).dropna(), rows_of(ids))
+
+
+def test_bars_and_corrections_without_a_key_are_quarantined(spark, awkward_dir, tmp_path):
+    tables = [load_table(spark, awkward_dir, name) for name in ("index_prices", "price_corrections")]
+    bars = BarTable(spark, str(tmp_path))
+    bars.load(tables[0])
+    bars.correct(tables[1])
+    unkeyed = [table.where("index_name IS NULL OR trade_date IS NULL") for table in tables]
+    assert_quarantined(bars.quarantined(), unkeyed)
+
+
+def test_versions_do_not_depend_on_arrival_and_give_past_inputs(spark, awkward_dir, tmp_path):
+    corrections = load_table(spark, awkward_dir, "price_corrections")
+    history = VersionHistory(spark, str(tmp_path))
+    history.load(load_table(spark, awkward_dir, "official_prices"))
+    history.correct(corrections.where("day(issued_at) > 1"))
+    history.correct(corrections.where("day(issued_at) < 3"))
+    assert_matches_sql(history.read(), updates_sql.BAR_VERSIONS, awkward_dir)
+    current = f"SELECT * EXCLUDE (correction_id) FROM ({updates_sql.CORRECTED_BARS})"
+    assert_matches_sql(history.as_of(datetime(2100, 1, 1)), current, awkward_dir)
+    assert history.as_of(datetime(2000, 1, 1)).isEmpty()
+
+
+def closes(spark, *rows):
+    schema = "row_seq long, index_name string, close double"
+    return spark.createDataFrame(list(rows), schema).withColumn("trade_date", F.lit("d"))
+
+
+@pytest.mark.parametrize("unseen", [(5, "a", 1.0), (1, "a", 9.0)], ids=["gap", "numbered anew"])
+def test_an_unseen_row_with_an_old_position_is_refused(spark, tmp_path, unseen):
+    log = FeatureLog(spark, str(tmp_path))
+    log.append(closes(spark, (1, "a", 1.0), (10, "a", 2.0)))
+    with pytest.raises(LateRowsError, match=f"1 of these rows before that, from {unseen[0]} on"):
+        log.append(closes(spark, unseen, (10, "a", 2.0), (11, "a", 3.0)))
+    assert log.read().count() == 2
+
+
+def test_a_one_row_append_leaves_other_buckets_and_the_history_alone(spark, tmp_path):
+    log, row = FeatureLog(spark, str(tmp_path)), closes(spark, (100, "s7", None))
+    log.append(closes(spark, *((n, f"s{n}", n + 1.0) for n in range(80))))
+    with unreadable_except(tmp_path, KeyedTable(spark, log.folder, ["index_name"]).buckets_of(row)):
+        log.append(row)
+    assert_rows(log.read().where("row_seq = 100").select("daily_return"), [(9.0,)])
+
+
+def test_one_row_upserts_fold_only_their_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_pending=2)
+    table.replace(keyed(spark, *((str(n), 0) for n in range(80))))
+    with unreadable_except(tmp_path, table.buckets_of(keyed(spark, ("7", 0)))):
+        for value in (1, 3, 2, 4):
+            table.upsert_newer(keyed(spark, ("7", value)), ["value"])
+    assert_rows(table.read(), [(str(n), 4 * (n == 7)) for n in range(80)])
