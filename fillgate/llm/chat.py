@@ -39,7 +39,8 @@ class ChatTemplate:
     """The roles, those on which a finished conversation ends, and the markers for any other role.
 
     A turn of another role is never in order. It is written with its name, which `name_end` closes.
-    Every marker is a control string. Inside texts, a backslash after its first character defuses it.
+    Every marker is a control string. Inside texts, a backslash after its first character defuses
+    it.
     """
 
     roles: Mapping[str, Role]

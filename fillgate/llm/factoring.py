@@ -66,7 +66,7 @@ def spell(words: Words, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 class Reference:
-    """Blocks of at least `width` words, indexed by where each window occurs with the least owner."""
+    """Blocks of at least `width` words, with an index from each window to its least owner."""
 
     def __init__(self, blocks: Words, owners: np.ndarray, width: int) -> None:
         self._symbols, self._bounds, self._width = blocks.hashes(), blocks.offsets, width

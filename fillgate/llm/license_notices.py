@@ -65,7 +65,8 @@ def _gnu(title: str, version: str) -> tuple[str, ...]:
         f" of the {name} as published by the Free Software Foundation, either version {version} of"
         f" the License, or (at your option) any later version. This program is distributed in the"
         f" hope that it will be useful, but without any warranty; without even the implied warranty"
-        f" of merchantability or fitness for a particular purpose. See the {name} for more details.",
+        f" of merchantability or fitness for a particular purpose. See the {name} for more"
+        f" details.",
     )
 
 

@@ -47,7 +47,7 @@ LINKS_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Resemblance:
-    """Link texts whose sets of `shingle_words`-word shingles have this Jaccard `similarity` or more.
+    """Link texts whose sets of `shingle_words`-word shingles reach this Jaccard `similarity`.
 
     Case is ignored for A to Z. `miss_rate` bounds the chance that a pair just at the limit has
     signatures beyond the radius; it falls steeply above the limit. A task holds sets of about
@@ -116,10 +116,8 @@ def _components(table: Carried, rule: Resemblance, id_col: str, text_col: str) -
     """Each row's key and set `size`, and the `first` key of its component."""
     texts = table.keyed(id_col, text_col).select(*KEY, table[text_col].alias("text"))
     sign = partial(_sign, width=rule.shingle_words, length=rule.index.length)
-    signed = materialized(
-        texts.mapInArrow(sign, "doc long, version long, size long, digest binary, signature binary"),
-        "signatures",
-    )
+    schema = "doc long, version long, size long, digest binary, signature binary"
+    signed = materialized(texts.mapInArrow(sign, schema), "signatures")
     nodes = materialized(
         signed.where(F.col("size") > 0)
         .groupBy("digest", "size", "signature")
@@ -186,9 +184,10 @@ def _shared_buckets(nodes: DataFrame, index: HammingIndex) -> DataFrame:
         F.xxhash64("number", F.lit(number), *(symbols[place] for place in pattern))
         for number, pattern in enumerate(index.patterns)
     ]
+    chunk = F.substring("signature", F.col("number") * chunk_bytes + 1, chunk_bytes)
     entries = (
         nodes.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(index.chunks - 1))))
-        .withColumn("chunk", F.substring("signature", F.col("number") * chunk_bytes + 1, chunk_bytes))
+        .withColumn("chunk", chunk)
         .select("node", F.explode(F.array(*keys)).alias("bucket"))
     )
     return with_shared_key(entries, "bucket", nodes.count() * index.chunks * len(keys))

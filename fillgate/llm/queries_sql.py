@@ -11,7 +11,8 @@ _PLACED_WORDS = f"""(
 def _windows(width: int) -> str:
     return f"""(
     SELECT doc_id, place, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING) AS run
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    ) AS run
     FROM {_PLACED_WORDS} QUALIFY place + {width - 1} <= n)"""
 
 
@@ -22,7 +23,8 @@ WITH vectors AS (
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 20"""
 
@@ -42,7 +44,8 @@ links AS MATERIALIZED (
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
     UNION SELECT doc_id, there FROM reached JOIN links ON here = other)
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other) AS component_id,
+    doc_id = min(other) AS kept
 FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, size"""
 
 DOCUMENT_QUALITY = rf"""
@@ -58,7 +61,8 @@ per_document AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeats,
         count(*) FILTER (holders > greatest(5, 0.01 * size)) AS lost_lines,
         sum(words) FILTER (holders > greatest(5, 0.01 * size)) AS lost_words
-    FROM (SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain) AS holders FROM lines) l
+    FROM (SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain) AS holders
+          FROM lines) l
     JOIN hosts h ON h.source IS NOT DISTINCT FROM l.source GROUP BY doc_id),
 repeated AS (
     SELECT doc_id, count(DISTINCT covered) AS covered FROM (

@@ -55,9 +55,9 @@ def remove_repeated_passages(
     other spacing stays. An anchor with more than `blocks_per_anchor` different blocks is split into
     single windows over many tasks, with the same result.
 
-    Every row comes back. Null, empty and short texts stay as they are. Rows with equal ids, repeated
-    rows among them, take nothing from each other, and a null id counts as the greatest. Other
-    columns pass through, unless a result has their name.
+    Every row comes back. Null, empty and short texts stay as they are. Rows with equal ids,
+    repeated rows among them, take nothing from each other, and a null id counts as the greatest.
+    Other columns pass through, unless a result has their name.
     """
     if min_words < 1:
         raise ValueError("min_words must be positive.")
@@ -76,8 +76,12 @@ def remove_repeated_passages(
     shortened = with_fields(suspect.join(factors, KEY, "left"), cut(text, "factors"))
     shortened = shortened.withColumn("remaining", F.when(text.isNotNull(), F.col("remaining")))
     untouched = clear.withColumns({"remaining": text, "spans": F.array().cast(_SPANS)})
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["length"])
-    results = {text_col: F.col("remaining"), "duplicate_spans": F.col("spans"), "n_removed": removed}
+    removed = F.aggregate("spans.length", F.lit(0).cast("long"), lambda total, more: total + more)
+    results = {
+        text_col: F.col("remaining"),
+        "duplicate_spans": F.col("spans"),
+        "n_removed": removed,
+    }
     return table.restore(untouched.unionByName(shortened.drop("factors")), results)
 
 
@@ -89,10 +93,8 @@ def _shared_blocks(texts: DataFrame, width: int) -> DataFrame:
         ),
         "anchors",
     )
-    wanted = materialized(
-        with_shared_key(index, "anchor").groupBy(*KEY).agg(F.collect_set("number").alias("numbers")),
-        "shared-anchors",
-    )
+    shared = with_shared_key(index, "anchor").groupBy(*KEY)
+    wanted = materialized(shared.agg(F.collect_set("number").alias("numbers")), "shared-anchors")
     suspect, _ = split_by_presence(texts, wanted, KEY)
     blocks = (
         suspect.dropDuplicates(KEY)
@@ -118,7 +120,9 @@ def _long_factors(blocks: DataFrame, width: int, blocks_per_anchor: int) -> Data
         attach(reference, crowded, ["anchor"], "left_anti")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "owner", "digest")
-        .mapInArrow(partial(_parse, width=width), "anchor long, digest long, start long, length long")
+        .mapInArrow(
+            partial(_parse, width=width), "anchor long, digest long, start long, length long"
+        )
     )
     if not crowded.isEmpty():
         parsed = parsed.unionByName(
@@ -152,9 +156,8 @@ def _parse_windows(reference: DataFrame, width: int) -> DataFrame:
             lambda first: F.xxhash64(F.slice(words, first, width)),
         ),
     )
-    found = materialized(
-        reference.select(*_BLOCK, "owner", F.posexplode(windows).alias("start", "window")), "windows"
-    )
+    placed = F.posexplode(windows).alias("start", "window")
+    found = materialized(reference.select(*_BLOCK, "owner", placed), "windows")
     earliest = found.groupBy("anchor", "window").agg(F.min("owner").alias("earliest"))
     copied = attach(found, earliest, ["anchor", "window"]).where("owner > earliest")
     return copied.select(*_BLOCK, "start", F.lit(width).alias("length"))

@@ -35,7 +35,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class SharedTokenizer:
-    """A broadcast vocabulary, so executors need no copy of its file. No special tokens are added."""
+    """A broadcast vocabulary, so executors need no copy of its file. It adds no special tokens."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         tokenizer = Tokenizer.from_file(path)

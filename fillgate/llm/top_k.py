@@ -26,6 +26,7 @@ ship_with_tasks(__name__)
 # A task holds this many scores at a time.
 SCORES_PER_STEP = 1 << 19
 
+_TILE = ("query_block", "block")
 _COUNTS = pa.schema({"id": pa.int64(), "bin": pa.int64(), "count": pa.int64()})
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -72,7 +73,7 @@ def exact_top_k(
 
         rows = _dealt(state, "query_block", query_blocks, "block", blocks)
         columns = _dealt(offered, "block", blocks, "query_block", query_blocks)
-        tiles = rows.groupBy("query_block", "block").cogroup(columns.groupBy("query_block", "block"))
+        tiles = rows.groupBy(*_TILE).cogroup(columns.groupBy(*_TILE))
         return tiles.applyInArrow(tile, ", ".join(f"{name} long" for name in schema.names))
 
     # A query's kth score is the `wanted`-th highest among the 2**open_bits values from `low`.
@@ -84,8 +85,8 @@ def exact_top_k(
         state = materialized(_narrowed(state, over_tiles(state, histogram, _COUNTS), shift), "kth")
         open_bits = shift
 
-    ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = over_tiles(state, _reaching_kth, _HITS).withColumn("rank", F.row_number().over(ranking))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = over_tiles(state, _reaching_kth, _HITS).withColumn("rank", rank)
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -42,11 +42,11 @@ def filter_urls(
 
     `rules` has a `verdict`, a `host` and a `path`, and may be of any size. A rule fits its host and
     all subdomains, ignoring the case of A to Z, if the URL's path starts with its own. The longest
-    rule wins; on a tie the one with the longer host, and then one that blocks. A rule's null path is
-    empty, and a rule without host or verdict is ignored.
+    rule wins; on a tie the one with the longer host, and then one that blocks. A rule's null path
+    is empty, and a rule without host or verdict is ignored.
 
-    Every row comes back, repeated ones too. A URL that is null or has no `://` has an empty host and
-    path, and gets the default. Other columns pass through, unless a result has their name.
+    Every row comes back, repeated ones too. A URL that is null or has no `://` has an empty host
+    and path, and gets the default. Other columns pass through, unless a result has their name.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("prefix_bytes must be from 1 to 7.")
@@ -56,9 +56,8 @@ def filter_urls(
     rows = table.rows.withColumns({"host": _lower(host), "path": path})
 
     listed = checkpointed(
-        rules.select(
-            "verdict", _lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path")
-        )
+        rules.select("verdict", _lower(F.col("host")).alias("host"), "path")
+        .fillna({"path": ""})
         .where(F.col("verdict").isNotNull() & (F.col("host") != ""))
         .distinct()
     )

@@ -28,7 +28,8 @@ def prose(seed: object, length: int) -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Nulls in every column, empty and very long texts, repeated rows and a repeated id."""
-    texts = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b\u2003c", "x" * 70_000, prose("long", 30_000)]
+    texts = [None, "", " \t\n\x0b\x0c\r", "one", "a\u00a0b\u2003c"]
+    texts += ["x" * 70_000, prose("long", 30_000)]
     repeated = first_id + 50, prose("repeated", 80), "a"
     return [
         *((first_id + number, text, "a") for number, text in enumerate(texts)),
@@ -50,6 +51,8 @@ def with_clashing_columns(df: DataFrame, *more: str) -> DataFrame:
     return df.select("*", *(F.lit("mine").alias(name) for name in (*CLASHING, *more)))
 
 
-def assert_passed_through(result: DataFrame, rows: Sequence, names: Sequence[str] = CLASHING) -> None:
+def assert_passed_through(
+    result: DataFrame, rows: Sequence, names: Sequence[str] = CLASHING
+) -> None:
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     assert all(row[name] == "mine" for row in rows for name in names)

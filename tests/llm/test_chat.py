@@ -45,7 +45,9 @@ def test_the_order_of_turns_is_checked_however_long_a_conversation_is(spark):
         "ua" * 300: (None, True),
         "ua" * 200 + "a": (400, False),
     }
-    rows = [(n, 3 * at, ROLES[r], "x") for n, order in enumerate(cases) for at, r in enumerate(order)]
+    rows = [
+        (n, 3 * at, ROLES[r], "x") for n, order in enumerate(cases) for at, r in enumerate(order)
+    ]
     rendered = render_conversations(format_turns(turns(spark, reversed(rows))))
     expected = [(n, fault, fault is None, done) for n, (fault, done) in enumerate(cases.values())]
     assert_rows(rendered.select("conv_id", "first_fault", "valid", "finished"), expected)
@@ -87,7 +89,8 @@ def test_nulls_ties_and_repeated_rows(spark):
     ]
     formatted = format_turns(with_clashing_columns(turns(spark, rows), "state", "position"))
     assert_passed_through(formatted, formatted.collect())
-    (chat,) = render_conversations(formatted).withColumn("turns", parse_turns(F.col("text"))).collect()
+    rendered = render_conversations(formatted)
+    (chat,) = rendered.withColumn("turns", parse_turns(F.col("text"))).collect()
     assert (chat.conv_id, chat.first_fault) == (None, 0)
     assert list(map(tuple, chat.turns)) == [
         ("", "nobody"),
@@ -103,7 +106,9 @@ def test_another_template_may_train_on_its_closing_marker(spark):
     template = ChatTemplate({"bot": speaker}, final_roles=("bot",))
     (turn,) = format_turns(turns(spark, [(1, 0, "bot", "<|end|>")]), template).collect()
     assert turn.in_order and turn.can_end
-    assert list(map(tuple, turn.segments)) == [("<|bot|>", False), (r"<\|end|>", True), ("<|end|>", True)]
+    assert list(map(tuple, turn.segments)) == [
+        ("<|bot|>", False), (r"<\|end|>", True), ("<|end|>", True)
+    ]
 
 
 @pytest.mark.parametrize("marker", ["", "#", "<<SYS>>", "[a\\b]", "[INST]", "[INST] "])

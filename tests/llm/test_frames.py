@@ -25,7 +25,9 @@ def test_shared_keys_are_found_whether_hot_or_not(spark):
 
 
 @pytest.mark.parametrize(("most_words", "most_suspects"), [(1 << 20, 200), (1, 1000)])
-def test_no_listed_key_is_cleared_however_full_the_bitmap(spark, monkeypatch, most_words, most_suspects):
+def test_no_listed_key_is_cleared_however_full_the_bitmap(
+    spark, monkeypatch, most_words, most_suspects
+):
     monkeypatch.setattr(frames, "MAX_BITMAP_WORDS", most_words)
     suspect, clear = map(rows_of, split_by_presence(spark.range(1000), spark.range(100), ["id"]))
     assert sorted(suspect + clear) == [(n,) for n in range(1000)]

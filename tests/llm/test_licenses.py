@@ -49,7 +49,9 @@ def test_the_score_is_the_cosine_of_dense_vectors():
     wordings = [text for texts in NOTICES.values() for text in texts]
     templates = list(map(counts, wordings))
     line = "This tool is licensed under the GNU General Public License, version 3."
-    best = max(sum(w * vector(text).get(t, 0) for t, w in vector(line).items()) for text in wordings)
+    best = max(
+        sum(w * vector(text).get(t, 0) for t, w in vector(line).items()) for text in wordings
+    )
     assert matches([line]) == [{"license": "GPL-3.0", "score": pytest.approx(best)}]
 
 
@@ -83,7 +85,9 @@ def test_files_inherit_from_their_nearest_ancestor(spark, configure, threshold):
         (None, "LICENSE", "Released under the MIT License.", "license_file", *mit),
         (None, "a/b", "x", "inherited", *mit),
     ]
-    table = with_clashing_columns(files(spark, [case[:3] for case in cases]), "directory", "License")
+    table = with_clashing_columns(
+        files(spark, [case[:3] for case in cases]), "directory", "License"
+    )
     result = scan_licenses(table)
     scanned = result.collect()
     assert_rows(

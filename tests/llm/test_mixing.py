@@ -10,7 +10,13 @@ from pytest import approx
 from fillgate.llm import mixing
 from fillgate.llm.mixing import capped_shares, cycling_weights, mix_sources, repeat_copies
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import assert_passed_through, documents, odd_rows, with_clashing_columns, words
+from tests.llm.corpora import (
+    assert_passed_through,
+    documents,
+    odd_rows,
+    with_clashing_columns,
+    words,
+)
 
 
 def by_source(rows):

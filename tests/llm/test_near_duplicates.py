@@ -10,7 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fillgate.llm.minhash import HammingIndex, shingle_sets, signatures
-from fillgate.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_components
+from fillgate.llm.near_duplicates import (
+    Resemblance,
+    drop_near_duplicates,
+    near_duplicate_components,
+)
 from tests.comparing import assert_rows
 from tests.llm.corpora import (
     assert_passed_through,
@@ -99,7 +103,9 @@ def test_crowded_groups_cut_into_blocks_lose_no_link(spark, configure):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose("text", 200)
-    rows = [(2, text, "a"), (1, text + " more", "b"), (3, text.replace(" ", "\n"), "c"), *odd_rows()]
+    rows = [
+        (2, text, "a"), (1, text + " more", "b"), (3, text.replace(" ", "\n"), "c"), *odd_rows()
+    ]
     result = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
     kept = result.collect()
     expected = {row for row, (*_, stays) in zip(rows, by_all_pairs(rows, 5)) if stays}

@@ -55,7 +55,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, vocabulary):
     path, window = tokenizer_file(vocabulary), 256
     rows = [*((n, prose(n, n % 50), "a") for n in range(400)), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows), "ids", "start", "group", "row")
-    pieces = pack_documents(docs, path, end_id=END_ID, window=window, pieces_per_group=900).collect()
+    pieces = pack_documents(
+        docs, path, end_id=END_ID, window=window, pieces_per_group=900
+    ).collect()
 
     expected, whole = Counter(), Tokenizer.from_file(path)
     for doc_id, text, _ in rows:
@@ -74,7 +76,9 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, vocabulary):
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     docs = documents(spark, [(1, "a a a a a a", None), (2, "a a", None), (3, None, None)])
-    pieces = pack_documents(docs.union(docs.where("doc_id = 3")), tokenizer_file(VOCABULARY), end_id=2, window=8)
+    pieces = pack_documents(
+        docs.union(docs.where("doc_id = 3")), tokenizer_file(VOCABULARY), end_id=2, window=8
+    )
     a = ids_in(pieces.where("doc_id = 1").first().ids)[0]
     full = assemble_sequences(pieces, pad_id=7, window=8).orderBy("length").collect()
     assert [(ids_in(s.ids), s.offsets) for s in full] == [

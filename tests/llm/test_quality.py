@@ -35,7 +35,9 @@ def measures(text):
 
 def test_measures_of_repetitive_and_odd_texts(spark):
     dice = random.Random(0)
-    noisy = ["".join(dice.choices(["a ", "a ", "b\n", "#é\t", "\r\n"], k=n)) for n in range(0, 300, 5)]
+    noisy = [
+        "".join(dice.choices(["a ", "a ", "b\n", "#é\t", "\r\n"], k=n)) for n in range(0, 300, 5)
+    ]
     passage = prose("twice", 15)
     at_the_limit = [f"{passage} {prose(1, rest)} {passage}" for rest in (70, 69)]
     texts = [*noisy, *at_the_limit, "a " * 9, "a " * 20_000, prose(2, 19), prose(3, 20)]

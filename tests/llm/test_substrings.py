@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     words,
 )
 
-BINARY_TEXTS = st.lists(st.text("ab", min_size=6, max_size=30).map(" ".join), min_size=1, max_size=8)
+BINARY_TEXTS = st.lists(st.text("ab", min_size=6, max_size=30).map(" ".join), min_size=1)
 
 
 def windows(text, width):
@@ -78,7 +78,9 @@ def test_each_window_is_in_one_block_and_equal_ones_share_an_anchor(texts, width
     found = Words.of(pa.array(texts))
     blocks = cut_blocks(found, width)
     spelled = spell(found, found.offsets[blocks.text] + blocks.start, blocks.length).to_pylist()
-    placed = [(w, anchor) for text, anchor in zip(spelled, blocks.anchor) for w in windows(text, width)]
+    placed = [
+        (w, anchor) for text, anchor in zip(spelled, blocks.anchor) for w in windows(text, width)
+    ]
     assert [window for window, _ in placed] == [w for text in texts for w in windows(text, width)]
     assert len(set(placed)) == len(dict(placed))
 

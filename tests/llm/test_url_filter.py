@@ -58,6 +58,8 @@ def test_many_rules_with_colliding_prefixes_and_a_hot_host(spark, configure):
 def test_incomplete_rules_and_empty_tables(spark):
     rules = rule_table(spark, [(BLOCK, "A.com", None), (None, "b.com", "/"), (BLOCK, None, "/")])
     table = pages(spark, ["http://a.com", "http://b.com/"])
-    assert_rows(filter_urls(table, rules).select("rule", "verdict"), [("a.com", BLOCK), (None, ALLOW)])
+    assert_rows(
+        filter_urls(table, rules).select("rule", "verdict"), [("a.com", BLOCK), (None, ALLOW)]
+    )
     assert_rows(filter_urls(table, rule_table(spark, [])).select("verdict"), [(ALLOW,)] * 2)
     assert filter_urls(pages(spark, []), rules).isEmpty()
