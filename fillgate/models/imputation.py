@@ -47,8 +47,8 @@ def impute_gdp(countries: DataFrame) -> DataFrame:
 def impute_income_group(countries: DataFrame) -> DataFrame:
     """Predict the label whose mean log income is nearest; null without any training label.
 
-    A row's income is its GDP per capita. Where that is unknown, it is first estimated from the other
-    figures, as GDP is. A row just between two labels gets the richer one.
+    A row's income is its GDP per capita. Where that is unknown, it is first estimated from the
+    other figures, as GDP is. A row just between two labels gets the richer one.
     """
     is_known = F.col(GROUP).isNotNull()
     known_income = _log(F.try_divide("gdp", "population"))

@@ -100,7 +100,9 @@ class FeatureLog:
         """Count the rows after `last_seq`, making sure that all others are stored as they are."""
         is_old = F.col(ROW_SEQ) <= last_seq
         old_seq = F.when(is_old, F.col(ROW_SEQ))
-        new_rows, first, last = rows.agg(F.count_if(~is_old), F.min(old_seq), F.max(old_seq)).first()
+        new_rows, first, last = rows.agg(
+            F.count_if(~is_old), F.min(old_seq), F.max(old_seq)
+        ).first()
         if first is not None:
             stored = self._tails.read_log().where(F.col(ROW_SEQ).between(first, last))
             unseen = rows.where(is_old).join(stored, [ROW_SEQ, "digest"], "left_anti")

@@ -1,8 +1,8 @@
 """Running landed files through their job whole or not at all.
 
-A file with a malformed line, a word among its numbers or an absent column is refused, with a message
-that says where. Every other file gets its own CSV outputs, `<output>/file=<name>/`. Only the outputs
-that a run writes are replaced, so a refused or failing file keeps its last good ones.
+A file with a malformed line, a word among its numbers or an absent column is refused, with a
+message that says where. Every other file gets its own CSV outputs, `<output>/file=<name>/`. Only
+the outputs that a run writes are replaced, so a refused or failing file keeps its last good ones.
 """
 
 from __future__ import annotations
@@ -69,7 +69,9 @@ def take_in_price_files(lines: DataFrame, destination: str) -> DataFrame:
     def publish() -> None:
         headers = STOCK_HEADERS | SIX_FEATURES.headers
         fields = {name: headers.get(name, name) for name in (*BAR_KEY, *FEATURES)}
-        features = with_features(cleaned.select(FILE, LINE_SEQ, *BAR_KEY, "close"), LINE_SEQ, [FILE])
+        features = with_features(
+            cleaned.select(FILE, LINE_SEQ, *BAR_KEY, "close"), LINE_SEQ, [FILE]
+        )
         _write_passing(features, verdicts, fields, f"{destination}/features")
 
     write_cleaned = partial(write_files, cleaned, scan.headers, layout, f"{destination}/{CLEANED}")
@@ -77,7 +79,9 @@ def take_in_price_files(lines: DataFrame, destination: str) -> DataFrame:
     return _outcomes(findings, verdicts, destination)
 
 
-def take_in_country_files(lines: DataFrame, destination: str, policy: Policy = "repair") -> DataFrame:
+def take_in_country_files(
+    lines: DataFrame, destination: str, policy: Policy = "repair"
+) -> DataFrame:
     """Run the country job on each sound file, and return the outcomes as for price files."""
     findings, scan = _inspected(scan_lines(lines, COUNTRY_LAYOUT), MEASURES)
     cleaned = clean_country_files(scan, policy)
@@ -108,9 +112,12 @@ def _inspected(scan: Scan, required: Sequence[str]) -> tuple[DataFrame, Scan]:
         }
     )
     absent = F.array_join(F.array_except(F.lit(list(required)), "header"), ", ")
-    no_number = F.format_string("line %d has no number in %s", "bad_number_line", "bad_number_column")
+    malformed = F.format_string("line %d is malformed", "malformed_line")
+    no_number = F.format_string(
+        "line %d has no number in %s", "bad_number_line", "bad_number_column"
+    )
     fault = (
-        F.when(F.isnotnull("malformed_line"), F.format_string("line %d is malformed", "malformed_line"))
+        F.when(F.isnotnull("malformed_line"), malformed)
         .when(F.isnotnull("bad_number_line"), no_number)
         .when(absent != "", F.concat(F.lit("the header lacks "), absent))
     )
@@ -131,7 +138,9 @@ def _outcomes(findings: DataFrame, verdicts: DataFrame, destination: str) -> Dat
     report_lines = F.posexplode(F.split("report", "\n")).alias(LINE_SEQ, LINE_TEXT)
     land_files(verdicts.select(FILE, report_lines), f"{destination}/{REPORT}")
     stored = open_files(findings.sparkSession, f"{destination}/{CLEANED}").groupBy(FILE).count()
-    ran = verdicts.join(stored, FILE).select(FILE, "passed", (F.col("count") - 1).alias("cleaned_rows"))
+    ran = verdicts.join(stored, FILE).select(
+        FILE, "passed", (F.col("count") - 1).alias("cleaned_rows")
+    )
     status = F.when(F.col("passed"), "passed").when(~F.col("passed"), "failed").otherwise("refused")
     faults = "malformed_line", "bad_number_line", "bad_number_column"
     outcomes = findings.join(ran, FILE, "left").select(

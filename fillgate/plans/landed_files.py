@@ -197,7 +197,7 @@ def has_columns(fields: Sequence[str]) -> Column:
 
 
 def spread_other_values(rows: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """Spread the files' other cells over columns, so that fills reach them, and give the way back."""
+    """Spread the files' other cells over columns, for fills to reach; also give the way back."""
     width = rows.agg(F.max(F.size("other_names"))).first()[0] or 0
     spread = {f"other_{place}": F.get("other_values", place) for place in range(width)}
     gathered = F.slice(F.array(*spread).cast("array<string>"), 1, F.size("other_names"))

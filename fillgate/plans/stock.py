@@ -139,8 +139,8 @@ def stock_tables(
     """Compute the job's tables.
 
     The cleaned prices are validated, not the features, so the nulls at the start of each series
-    do not fail it. A pass means that keys are unique, so the merged table needs no join. Every table
-    lines up with the input row by row.
+    do not fail it. A pass means that keys are unique, so the merged table needs no join. Every
+    table lines up with the input row by row.
     """
     ranges = Segments.plan(require_columns(prices, [order, *BAR_KEY, *PRICES]), [], order)
     cleaned = materialized(forward_fill(prices, order, segments=ranges), CLEANED)

@@ -101,7 +101,9 @@ def feature_differences(
     )
     before, after = F.col("old_value"), F.col("new_value")
     margin = tolerance * F.greatest(F.abs(before), F.lit(1.0))
-    is_same = before.eqNullSafe(after) | is_true(is_finite(before) & (F.abs(after - before) <= margin))
+    is_same = before.eqNullSafe(after) | is_true(
+        is_finite(before) & (F.abs(after - before) <= margin)
+    )
     differing = figures.where((F.col("change_kind") != "changed") | ~is_same)
     return differing.select(*BAR_KEY, "feature_name", "change_kind", before, after)
 
@@ -125,7 +127,9 @@ def _numbered(events: DataFrame) -> DataFrame:
         F.greatest("happened_at", "loaded_at").alias("valid_from"),
     )
     counts = F.col("counts")
-    numbered = with_running(materialized(compared), segments, {"n": cumulative(counts.cast("long"))})
+    numbered = with_running(
+        materialized(compared), segments, {"n": cumulative(counts.cast("long"))}
+    )
     next_start = {"valid_to": latest(F.when(counts, F.col("valid_from")))}
     spans = with_running(
         materialized(numbered), segments, next_start, include_current=False, descending=True

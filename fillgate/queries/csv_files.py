@@ -85,7 +85,7 @@ def country_files_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all files and run each through its job, unless it is damaged; give each one's outcome."""
+    """Land all files and run each through its job, unless it is damaged; give the outcomes."""
 
     def take_in(table: str, job: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
         folder = scratch_folder(spark, "intake")

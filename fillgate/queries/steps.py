@@ -51,7 +51,6 @@ from fillgate.plans.stock import (
     PRICES,
     SERIES,
     SHORT,
-    SIX_FEATURES,
     STOCK_HEADERS,
     STOCK_RULES,
     WEEK,

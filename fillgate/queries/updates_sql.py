@@ -116,8 +116,8 @@ def _figures(bars: str) -> str:
 
 FEATURE_DIFFERENCES = f"""
 SELECT index_name, trade_date, feature_name,
-    CASE WHEN a.present IS NULL THEN 'added' WHEN b.present IS NULL THEN 'removed' ELSE 'changed' END
-        AS change_kind,
+    CASE WHEN a.present IS NULL THEN 'added' WHEN b.present IS NULL THEN 'removed'
+         ELSE 'changed' END AS change_kind,
     a.figure AS old_value, b.figure AS new_value
 FROM {_figures(_LAST_OFFICIAL)} a
 FULL JOIN {_figures(f"({CORRECTED_BARS})")} b USING (index_name, trade_date, feature_name)

@@ -88,7 +88,9 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
         if name in numbers
     )
     unfit = F.get("header", F.array_min(F.array(*unfit_places).cast("array<int>")))
-    reason = F.when(F.col("malformed"), "malformed").when(F.isnotnull("column_name"), "not_a_number")
+    reason = F.when(F.col("malformed"), "malformed").when(
+        F.isnotnull("column_name"), "not_a_number"
+    )
     parsed = materialized(
         data_lines(lines, located)
         .withColumns(cells)
@@ -101,7 +103,9 @@ def scan_lines(lines: DataFrame, layout: Layout) -> Scan:
     return Scan(
         headers=headers,
         accepted=parsed.where(is_accepted).select(FILE, LINE_SEQ, *cells),
-        rejected=parsed.where(~is_accepted).select(FILE, LINE_SEQ, LINE_TEXT, "reason", "column_name"),
+        rejected=parsed.where(~is_accepted).select(
+            FILE, LINE_SEQ, LINE_TEXT, "reason", "column_name"
+        ),
     )
 
 

@@ -72,7 +72,9 @@ def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. They are checked first, so a stray quote gathers nothing."""
     toggles = has_odd_quotes(F.col(TEXT)).cast("long")
     running = {"toggled": cumulative(toggles)}
-    counted = materialized(with_running(lines, Segments.plan(lines, [FILE], LINE), running), "lines")
+    counted = materialized(
+        with_running(lines, Segments.plan(lines, [FILE], LINE), running), "lines"
+    )
     ends_inside, starts_inside = F.col("toggled") % 2 == 1, (F.col("toggled") - toggles) % 2 == 1
     is_piece = starts_inside | ends_inside
     pieces = counted.where(is_piece).groupBy(FILE, F.shiftright(F.col("toggled") + 1, 1))

@@ -63,7 +63,8 @@ def read_csv(
     A column that `types` does not declare becomes the narrowest of bigint, double and string that
     holds all of its cells; dates stay text. A repeated name means its first column, and the later
     ones get the endings `.1`, `.2` and so on. `order` names an added first column that numbers the
-    rows from 1 in file order. Unless `consecutive`, it skips the other lines, which saves a shuffle.
+    rows from 1 in file order. Unless `consecutive`, it skips the other lines, which saves a
+    shuffle.
 
     `MalformedCsvError` names the first record with broken quoting or more fields than the header,
     the first file with another header, or the first cell that does not fit its declared type or
@@ -126,7 +127,7 @@ def read_back(
     rows = read_records(spark, path).where(~F.col(IS_HEADER)).select(LINE, record)
     if not order:
         return rows.select("record.*")
-    return with_row_number(rows, [], LINE, "number").select("record.*", F.col("number").alias(order))
+    return with_row_number(rows, [], LINE, LINE).select("record.*", F.col(LINE).alias(order))
 
 
 def _column_names(header: Sequence[str], preferred: Collection[str]) -> list[str]:

@@ -24,10 +24,10 @@ _STAGING, _REPLACED = "_staging", "_replaced"
 class OutputFolder:
     """One attempt of one run at a job's outputs, each of which is a subfolder.
 
-    An output is written under `_staging`, gets a marker that names the run and the attempt, and only
-    then takes the place of the earlier one, which is kept under `_replaced`. So a failed write never
-    harms what is published. Opening the folder again with the same `run_id` begins the next attempt,
-    which can see what is finished.
+    An output is written under `_staging`, gets a marker that names the run and the attempt, and
+    only then takes the place of the earlier one, which is kept under `_replaced`. So a failed write
+    never harms what is published. Opening the folder again with the same `run_id` begins the next
+    attempt, which can see what is finished.
     """
 
     def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:

@@ -97,7 +97,9 @@ class KeyedTable:
         snapshot = self._scan(StructType.fromJson(state.schema), bases)
         if not layers:
             return snapshot
-        schema = StructType.fromJson(state.schema).add("_deleted", "boolean").add("_change", "integer")
+        schema = StructType.fromJson(state.schema).add(
+            "_deleted", "boolean"
+        ).add("_change", "integer")
         changes = self._scan(schema, layers)
         untouched = equi_join(snapshot, changes, self.key, "left_anti", nulls_match=True)
         if any(len(state.pending[bucket]) > 1 for bucket in buckets):
@@ -135,7 +137,9 @@ class KeyedTable:
             return
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted_keys is not None:
-            changes.append(deleted_keys.select(*map(column, self.key), F.lit(True).alias("_deleted")))
+            changes.append(
+                deleted_keys.select(*map(column, self.key), F.lit(True).alias("_deleted"))
+            )
         stored = (column(f.name).cast(f.dataType) for f in StructType.fromJson(state.schema))
         layer = stack(changes).select(*stored, "_deleted", F.lit(state.number + 1).alias("_change"))
         for bucket in self._write(state, _CHANGES, layer, logged):
@@ -184,7 +188,9 @@ class KeyedTable:
             state.pending[bucket] = []
         self._mark(state, note)
 
-    def _write(self, state: _State, name: str, rows: DataFrame, logged: DataFrame | None) -> set[int]:
+    def _write(
+        self, state: _State, name: str, rows: DataFrame, logged: DataFrame | None
+    ) -> set[int]:
         """Write the files of the next change, and return the buckets that got rows."""
         state.number += 1
         bucketed = rows.withColumn(_BUCKET, self.bucket())
@@ -193,7 +199,9 @@ class KeyedTable:
         path = self._path(state.number, name)
         writes = [partial(bucketed.write.parquet, path, "overwrite", partitionBy=_BUCKET)]
         if logged is not None:
-            writes.append(partial(logged.write.parquet, self._path(state.number, _LOG), "overwrite"))
+            writes.append(
+                partial(logged.write.parquet, self._path(state.number, _LOG), "overwrite")
+            )
             state.logs.append(state.number)
             state.log_fields |= {each.name: each.jsonValue() for each in logged.schema}
         run_together(self._spark, writes)

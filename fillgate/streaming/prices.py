@@ -64,7 +64,8 @@ class ValidationStream(StreamJob):
     """Keeps each series' violations of the stock rules current, on raw bars in any order.
 
     Spark's state store has one entry per series and date. There is no watermark, because a repeat
-    counts however late it comes. The state keeps the number of shuffle partitions of its first start.
+    counts however late it comes. The state keeps the number of shuffle partitions of its first
+    start.
     """
 
     output_mode = "update"

@@ -25,7 +25,9 @@ class RegionTotalsStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
         super().__init__(spark, folder)
         self._filings = KeyedTable(spark, f"{folder}/filings", FILING_KEY, buckets=buckets)
-        self._partials = KeyedTable(spark, f"{folder}/partials", ["bucket", YEAR, REGION], buckets=1)
+        self._partials = KeyedTable(
+            spark, f"{folder}/partials", ["bucket", YEAR, REGION], buckets=1
+        )
         self._totals = KeyedTable(spark, f"{folder}/totals", [YEAR, REGION], buckets=1)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:

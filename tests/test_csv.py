@@ -222,6 +222,6 @@ def test_a_refused_or_failing_file_keeps_its_last_good_outputs(spark, tmp_path):
             ("c", "refused", *[None] * 4, "c: the header lacks Index Name, Date, Open, High, Low"),
         ],
     )
-    assert landed_text(tmp_path / "cleaned", "a") == cleaned != landed_text(tmp_path / "cleaned", "b")
-    assert landed_text(tmp_path / "features", "a") == features == landed_text(tmp_path / "features", "b")
+    assert [landed_text(tmp_path / "cleaned", name) == cleaned for name in "ab"] == [True, False]
+    assert [landed_text(tmp_path / "features", name) for name in "ab"] == [features, features]
     assert landed_text(tmp_path / "report", "b") == "Error: Missing values detected.\n"

@@ -168,10 +168,9 @@ def test_the_imputers_learn_a_hundred_labels_and_regions(spark):
 @pytest.mark.parametrize("training_days", [1, 49, 51])
 def test_the_forecast_is_fitted_however_few_days_it_has(spark, training_days):
     # A made-up series that swings by 40% until the start, and is still from then on.
-    history = 37 + training_days
     days = [
-        ("a", models.FORECAST_START + timedelta(n - history), 140.0 if n % 2 and n < history else 100.0)
-        for n in range(history + 40)
+        ("a", models.FORECAST_START + timedelta(n), 140.0 if n % 2 and n < 0 else 100.0)
+        for n in range(-37 - training_days, 40)
     ]
     closes = spark.createDataFrame(days, "index_name string, trade_day date, close double")
     last = forecast_volatility(closes, models.FORECAST_START).orderBy(F.desc("trade_day")).first()

@@ -16,7 +16,13 @@ from fillgate.streaming.prices import (
     ValidationStream,
 )
 from fillgate.streaming.regions import RegionTotalsStream
-from tests.comparing import assert_matches_sql, assert_rows, physical_plan, rows_of, unreadable_except
+from tests.comparing import (
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    rows_of,
+    unreadable_except,
+)
 
 
 def crash_then_resume(job, stream):
@@ -123,7 +129,8 @@ def test_two_bars_far_apart_touch_only_their_days(spark, small_dir, tmp_path):
 
 
 def test_validation_keeps_one_state_entry_per_key(spark, awkward_dir, tmp_path):
-    prices, job = load_table(spark, awkward_dir, "index_prices"), ValidationStream(spark, f"{tmp_path}/job")
+    prices = load_table(spark, awkward_dir, "index_prices")
+    job = ValidationStream(spark, f"{tmp_path}/job")
     prices.union(prices).write.parquet(f"{tmp_path}/inbox")
     query = job.start(spark.readStream.schema(prices.schema).parquet(f"{tmp_path}/inbox"))
     query.awaitTermination()

@@ -101,7 +101,9 @@ def assert_quarantined(quarantine, unkeyed_tables):
 
 
 def test_bars_and_corrections_without_a_key_are_quarantined(spark, awkward_dir, tmp_path):
-    tables = [load_table(spark, awkward_dir, name) for name in ("index_prices", "price_corrections")]
+    tables = [
+        load_table(spark, awkward_dir, name) for name in ("index_prices", "price_corrections")
+    ]
     bars = BarTable(spark, str(tmp_path))
     bars.load(tables[0])
     bars.correct(tables[1])
