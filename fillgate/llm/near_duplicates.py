@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -38,6 +39,9 @@ ship_with_tasks(__name__)
 # In sizing blocks, a set weighs this many shingles more than it has.
 SET_OVERHEAD = 512
 
+# One task receives about as many visitors as this many full blocks have residents.
+BLOCKS_PER_SHIFT = 4
+
 # These two decide only how much work the scouts save, never what is found.
 SCOUTS_PER_HOME = 16
 MIN_CONNECTED_HOME = 32
@@ -217,7 +221,10 @@ def _rehomed(homes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _stays(housed: DataFrame, travellers: DataFrame, members: DataFrame) -> DataFrame:
-    """The blocks in which each node is compared: its own, and those that it `visits`."""
+    """The blocks in which each node is compared: its own, and those that it `visits`.
+
+    A bucket's members live in buckets at least as full, so a very full one lists few homes.
+    """
     mixed = (
         members.join(housed, "node")
         .groupBy("bucket")
@@ -244,12 +251,22 @@ def _stays(housed: DataFrame, travellers: DataFrame, members: DataFrame) -> Data
 
 
 def _compared(stays: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The links found in all blocks. A block with many visitors receives them in several shifts."""
+    stays = materialized(stays, "stays")
+    per_shift = math.ceil(BLOCKS_PER_SHIFT * rule.block_shingles / SET_OVERHEAD)
+    busy = stays.groupBy("home", "block").agg(F.ceil(F.count("*") / per_shift).alias("shifts"))
+    shifts = F.coalesce("shifts", F.lit(1))
+    own_shift = F.array(F.pmod(F.xxhash64("node", "home", "block"), shifts))
+    attended = F.when(F.col("visits"), own_shift).otherwise(F.sequence(F.lit(0), shifts - 1))
+
     similarity = Fraction(rule.similarity).limit_denominator(10**6)
     link = partial(_link, radius=rule.index.radius, similarity=similarity)
     return (
-        stays.join(sets.hint("merge"), "node")
-        .repartition("home", "block")
-        .sortWithinPartitions("home", "block", "visits", "node")
+        attach(stays, busy.where("shifts > 1"), ["home", "block"])
+        .join(sets.hint("merge"), "node")
+        .withColumn("shift", F.explode(attended))
+        .repartition("home", "block", "shift")
+        .sortWithinPartitions("home", "block", "shift", "visits", "node")
         .mapInArrow(link, "left long, right long")
     )
 
@@ -281,13 +298,13 @@ def _link(
 ) -> Iterator[pa.RecordBatch]:
     """Load each block's residents, then let its visitors stream past."""
 
-    def arrivals() -> Iterator[tuple[tuple[int, int], bool, Sketch]]:
+    def arrivals() -> Iterator[tuple[list[int], bool, Sketch]]:
         for batch in slices(batches, "shingles"):
-            names = "home", "block", "visits", "node", "signature", "shingles"
+            names = "home", "block", "shift", "visits", "node", "signature", "shingles"
             columns = (numbers(batch, name).tolist() for name in names)
-            for home, block, visits, node, signature, shingles in zip(*columns):
+            for *place, visits, node, signature, shingles in zip(*columns):
                 arrays = np.frombuffer(signature, SYMBOL), np.frombuffer(shingles, np.uint64)
-                yield (home, block), visits, Sketch(node, *arrays)
+                yield place, visits, Sketch(node, *arrays)
 
     def links() -> Iterator[tuple[int, int]]:
         loaded, block = None, None

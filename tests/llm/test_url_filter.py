@@ -15,7 +15,7 @@ def pages(spark, urls):
 def test_hosts_paths_and_odd_urls(spark):
     long_host, long_path = "a." * 5000 + "org", "/b" * 50_000
     cases = [
-        ("HTTP://WWW.Example.ORG/es/a?x=/en/", "www.example.org", "/es/a", "example.org/es/", BLOCK),
+        ("HTTP://M.Example.ORG/es/a?x=/en/", "m.example.org", "/es/a", "example.org/es/", BLOCK),
         ("http://example.org/en/123#top", "example.org", "/en/123", "example.org/en/1", BLOCK),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", ALLOW),
         ("http://notexample.org/es/", "notexample.org", "/es/", "org/", ALLOW),
