@@ -13,7 +13,7 @@ from fillgate.functions.literals import pinned
 from fillgate.functions.windows import change, moving_mean, moving_std
 from fillgate.operators.columns import project, require_columns
 from fillgate.operators.fill import forward_fill
-from fillgate.operators.joins import Merge, merge_features
+from fillgate.operators.joins import Merge, merge_features, stack
 from fillgate.operators.ordered import in_order, with_lookback
 from fillgate.operators.quality import Suite, no_missing, non_negative, unique_key, validate
 from fillgate.operators.segments import Segments
