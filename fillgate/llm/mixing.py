@@ -4,13 +4,14 @@ Of all ways to repeat documents so that each source meets its target size, this
 closest in relative entropy to one copy of each. They have the form `exp(tilt * size)` up to the cap
 on copies, with one tilt per source: a shrinking source gives up its long documents first, and a
 growing one repeats them first. The tilts minimise the convex dual, by Newton steps whose gradient
-and Hessian are Spark aggregations. Rates are then rounded into whole copies.
+and Hessian are Spark aggregations. Rates are then rounded into whole copies. All that is known per
+source stays in tables, so there may be as many sources as a crawl has hosts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+import math
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pandas as pd
@@ -20,20 +21,18 @@ from pyspark.sql import functions as F
 
 from fillgate.llm.frames import Carried, named
 from fillgate.llm.words import word_count
-from fillgate.operators.joins import equi_join
+from fillgate.operators.joins import attach
+from fillgate.operators.ordered import with_row_number
 from fillgate.session import ship_with_tasks
-from fillgate.workspace import materialized
+from fillgate.workspace import checkpointed, materialized
 
 ship_with_tasks(__name__)
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
-
-# A mixture's few numbers per source are collected and broadcast; more sources are refused.
-MAX_SOURCES = 200_000
+# Either a weight for each source, or a step that adds `weight` to a table with a row per `source`.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
+# A source is solved once its expected size is within this share of its target.
 TOLERANCE = 1e-6
-MAX_NEWTON_STEPS = 200
 
 # Rounding sees a source as at most this many cells per power of two of document size.
 PRIORITIES = 4096
@@ -43,7 +42,13 @@ ROUNDINGS_TRIED = 64
 
 def cycling_weights(*cycle: float) -> Weights:
     """Deal weights to the sources in turn, in code point order with null last."""
-    return lambda sources: [cycle[number % len(cycle)] for number in range(len(sources))]
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        placed = sources.withColumn("turn", F.struct(F.isnull("source").alias("last"), "source"))
+        weight = F.lit(list(map(float, cycle)))[(F.col("turn") - 1) % len(cycle)]
+        return with_row_number(placed, [], "turn", "turn").withColumn("weight", weight).drop("turn")
+
+    return weigh
 
 
 def mix_sources(
@@ -77,19 +82,11 @@ def mix_sources(
     rows = rows.withColumn("draw", (chance + 0.5) / 2**32)
 
     sizes = materialized(rows.select("source", "size", "draw"), "sizes")
-    sources = _measure_sources(sizes)
-    names, totals = sources["source"].to_pylist(), sources["source_size"].to_pylist()
-    shares = weights(names) if callable(weights) else [weights.get(name, 0) for name in names]
-    limits = [max_copies * total for total in totals]
-    targets = np.array(capped_shares(Fraction(budget_share) * sum(totals), shares, limits))
-    tilts = _solve_dual(sizes, sources, targets, max_copies)
-    solution = {"source_size": sources["source_size"], "target": targets, "tilt": tilts}
-
-    def rated(df: DataFrame) -> DataFrame:
-        return _with_source_values(df, sources, solution).withColumn("rate", _rate(max_copies))
-
-    cutoffs = F.broadcast(_rounding_cutoffs(rated(sizes)))
-    rows = equi_join(rated(rows), cutoffs, ["source"], "left", nulls_match=True)
+    profile = materialized(sizes.groupBy("source", "size").count(), "size-profile")
+    sources = with_targets(_weighed_sources(profile, weights), budget_share, max_copies)
+    solution = _solve_dual(profile, sources, max_copies)
+    cutoffs = _rounding_cutoffs(_per_source(sizes, solution).withColumn("rate", _rate(max_copies)))
+    rows = _per_source(rows, _per_source(solution, cutoffs)).withColumn("rate", _rate(max_copies))
     rounds_up = (_fraction() > 0) & (_priority() < F.get("cutoffs", _size_class()))
     copies = F.floor("rate") + F.when(rounds_up, 1).otherwise(0)
     return table.restore(rows, {**named("size", "source_size", "target", "rate"), "copies": copies})
@@ -101,19 +98,28 @@ def repeat_copies(mixed: DataFrame, copies_col: str = "copies") -> DataFrame:
     return mixed.withColumn("copy", F.explode(numbers))
 
 
-def capped_shares(
-    budget: Fraction | int, weights: Sequence[float], limits: Sequence[int]
-) -> list[float]:
-    """Share a budget by weight; what would exceed a limit is shared among the others."""
-    if any(weight < 0 for weight in weights):
-        raise ValueError("Weights must not be negative.")
-    claims = {number: Fraction(weight) for number, weight in enumerate(weights) if weight > 0}
-    shares, open_weight = [0.0] * len(weights), sum(claims.values())
-    for number in sorted(claims, key=lambda number: limits[number] / claims[number]):
-        share = min(limits[number], budget * claims[number] / open_weight)
-        shares[number] = float(share)
-        budget, open_weight = budget - share, open_weight - claims[number]
-    return shares
+def with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
+    """Add each source's `target`, from its `weight` and `source_size`.
+
+    What would take a source beyond `max_copies` times its size is shared among the others.
+    """
+    weight, limit = F.col("weight"), max_copies * F.col("source_size")
+    per_weight, known_full = 0.0, None
+    while True:
+        is_full = weight * per_weight >= limit
+        lightest, full, total, spent, open_weight = sources.agg(
+            F.min(weight),
+            F.count_if(is_full),
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            _exact_sum(F.when(~is_full, weight)),
+        ).first()
+        if lightest and lightest < 0:
+            raise ValueError("Weights must not be negative.")
+        if full == known_full or not open_weight:
+            return sources.withColumn("target", F.least(weight * per_weight, limit))
+        per_weight = max(per_weight, (budget_share * total - spent) / open_weight)
+        known_full = full
 
 
 def _exact_sum(value: Column) -> Column:
@@ -121,22 +127,26 @@ def _exact_sum(value: Column) -> Column:
     return F.sum(value.cast("decimal(38,12)")).cast("double")
 
 
-def _measure_sources(sizes: DataFrame) -> pa.Table:
-    size = F.col("size")
-    sources = sizes.groupBy("source").agg(
-        F.sum(size).alias("source_size"),
-        _exact_sum(size.cast("double") * size).alias("squares"),
-        F.coalesce(F.min(F.nullifzero(size)), F.lit(1)).alias("least"),
-    )
-    collected = sources.limit(MAX_SOURCES + 1).toArrow()
-    if collected.num_rows > MAX_SOURCES:
-        raise ValueError(f"A mixture can have at most {MAX_SOURCES} sources; group them first.")
-    return collected.sort_by("source")
+def _per_source(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    return attach(rows, lookup, ["source"], nulls_match=True)
 
 
-def _with_source_values(df: DataFrame, sources: pa.Table, values: Mapping) -> DataFrame:
-    lookup = df.sparkSession.createDataFrame(pa.table({"source": sources["source"], **values}))
-    return equi_join(df, F.broadcast(lookup), ["source"], "left", nulls_match=True)
+def _weighed_sources(profile: DataFrame, weights: Weights) -> DataFrame:
+    size, words = F.col("size"), F.col("size") * F.col("count")
+    sources = checkpointed(
+        profile.groupBy("source").agg(
+            F.sum(words).alias("source_size"),
+            _exact_sum(words.cast("double") * size).alias("squares"),
+            F.coalesce(F.min(F.nullifzero(size)), F.lit(1)).alias("least"),
+        )
+    )
+    if callable(weights):
+        weighed = weights(sources)
+    else:
+        schema = pa.schema({"source": pa.string(), "weight": pa.float64()})
+        listed = pa.table([list(weights), list(weights.values())], schema=schema)
+        weighed = _per_source(sources, profile.sparkSession.createDataFrame(listed))
+    return checkpointed(weighed.fillna({"weight": 0.0}))
 
 
 def _rate(max_copies: int) -> Column:
@@ -144,44 +154,44 @@ def _rate(max_copies: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
 
 
-def _solve_dual(
-    sizes: DataFrame, sources: pa.Table, targets: np.ndarray, max_copies: int
-) -> np.ndarray:
-    """The tilt at which each source's expected size is its target.
+def _solve_dual(profile: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Give each source the `tilt` at which its expected size is its target.
 
     Sources do not overlap, so the Hessian is diagonal. The cap makes it jump, and a Newton step
-    that would leave the known bracket is replaced by bisection.
+    that would leave the bracket from `low` to `high` is replaced by bisection.
     """
-    totals, squares, least = (sources[n].to_numpy() for n in ("source_size", "squares", "least"))
-    high = np.log(max_copies + 1) / least
-    unsolved = (targets > 0) & (targets < max_copies * totals)
-    growth = np.log(np.divide(targets, totals, out=np.ones(len(totals)), where=unsolved))
-    low = np.minimum(growth, 0) / least
-    first_step = growth * totals / np.maximum(squares, 1)
-    tilts = np.select([unsolved, targets > 0], [first_step, high], -np.inf)
-
-    profile = materialized(sizes.groupBy("source", "size").count(), "size-profile")
-    rate = _rate(max_copies)
-    taken = rate * F.col("size") * F.col("count")
-    slope = F.when(rate < max_copies, taken * F.col("size")).otherwise(0.0)
-    for _ in range(MAX_NEWTON_STEPS):
-        trial = {"number": np.arange(len(tilts)), "tilt": tilts}
-        moments = (
-            _with_source_values(profile, sources, trial)
-            .groupBy("number")
-            .agg(_exact_sum(taken).alias("taken"), _exact_sum(slope).alias("slope"))
-            .toArrow()
-            .sort_by("number")
+    target, tilt, low, high = map(F.col, ("target", "tilt", "low", "high"))
+    growth = F.log(F.try_divide(target, "source_size"))
+    all_capped = math.log(max_copies + 1) / F.col("least")
+    first_step = (
+        F.when(target == 0, -math.inf)
+        .when(target == max_copies * F.col("source_size"), all_capped)
+        .otherwise(growth * F.try_divide("source_size", "squares"))
+    )
+    bracket = {"low": F.least(growth, F.lit(0.0)) / F.col("least"), "high": all_capped}
+    state = sources.withColumns({"tilt": first_step, **bracket})
+
+    words = _rate(max_copies) * F.col("size") * F.col("count")
+    slope = F.when(_rate(max_copies) < max_copies, words * F.col("size"))
+    taken = F.col("taken")
+    narrowed = {
+        "low": F.when(taken < target, tilt).otherwise(low),
+        "high": F.when(taken > target, tilt).otherwise(high),
+        "solved": F.abs(taken - target) <= TOLERANCE * F.greatest(target, F.lit(1.0)),
+    }
+    # The step is taken on the logarithm of the constraint, which is far closer to a straight line.
+    newton = tilt + F.log(F.try_divide(target, taken)) * F.try_divide(taken, "hessian")
+    step = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
+    while True:
+        state = checkpointed(
+            _per_source(profile, state)
+            .groupBy("source", "source_size", target, tilt, low, high)
+            .agg(_exact_sum(words).alias("taken"), _exact_sum(slope).alias("hessian"))
+            .withColumns(narrowed)
+            .withColumn("tilt", F.when(F.col("solved"), tilt).otherwise(step))
         )
-        gradient, hessian = moments["taken"].to_numpy() - targets, moments["slope"].to_numpy()
-        unsolved &= np.abs(gradient) > TOLERANCE * np.maximum(targets, 1)
-        if not unsolved.any():
-            return tilts
-        low, high = np.where(gradient < 0, tilts, low), np.where(gradient > 0, tilts, high)
-        newton = tilts - gradient / np.maximum(hessian, TOLERANCE)
-        stepped = np.where((low < newton) & (newton < high), newton, (low + high) / 2)
-        tilts = np.where(unsolved, stepped, tilts)
-    raise ArithmeticError(f"The mixture did not converge in {MAX_NEWTON_STEPS} steps.")
+        if state.where(~F.col("solved")).isEmpty():
+            return state
 
 
 def _fraction() -> Column:

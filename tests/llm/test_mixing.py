@@ -7,8 +7,7 @@ from collections import defaultdict
 import pytest
 from pytest import approx
 
-from fillgate.llm import mixing
-from fillgate.llm.mixing import capped_shares, cycling_weights, mix_sources, repeat_copies
+from fillgate.llm.mixing import cycling_weights, mix_sources, repeat_copies, with_targets
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import (
     assert_passed_through,
@@ -26,12 +25,16 @@ def by_source(rows):
     return groups
 
 
-def test_the_excess_of_a_capped_share_goes_to_the_others():
-    assert capped_shares(120, [1, 2, 3], [999, 999, 999]) == [20, 40, 60]
-    assert capped_shares(120, [1, 2, 3], [999, 50, 30]) == [40, 50, 30]
-    assert capped_shares(120, [0, 1, 1], [999, 0, 70]) == [0, 0, 70]
+def test_the_excess_of_a_capped_share_goes_to_the_others(spark):
+    def targets(weights, sizes):
+        sources = spark.createDataFrame(list(zip(weights, sizes)), ["weight", "source_size"])
+        return [row.target for row in with_targets(sources.coalesce(1), 1.0, 2).collect()]
+
+    assert targets([1, 2, 3], [40, 40, 40]) == [20, 40, 60]
+    assert targets([1, 2, 3], [80, 25, 15]) == [40, 50, 30]
+    assert targets([0, 1, 1], [85, 0, 35]) == [0, 0, 70]
     with pytest.raises(ValueError):
-        capped_shares(1, [-1], [1])
+        targets([-1], [1])
 
 
 def test_rates_are_tilted_and_copies_come_close_to_the_targets(spark):
@@ -79,7 +82,9 @@ def test_an_empty_table(spark):
     assert mix_sources(documents(spark, []), cycling_weights(1)).isEmpty()
 
 
-def test_too_many_sources_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 2)
-    with pytest.raises(ValueError, match="at most 2 sources"):
-        mix_sources(documents(spark, [(n, "w", str(n)) for n in range(3)]), cycling_weights(1))
+def test_many_sources_and_a_hot_one_need_no_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(n, "w w", f"{min(n // 4, 298):03d}") for n in range(1791)]
+    mixed = mix_sources(documents(spark, rows), cycling_weights(1, 2, 3))
+    taken = mixed.groupBy("source").sum("copies")
+    assert_rows(taken, [(f"{number:03d}", 3 * (number % 3 + 1)) for number in range(299)])
