@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from fillgate.operators.columns import require_columns
 from fillgate.operators.segments import Segments
 
-# Decisions about a document are keyed by its id and a hash of its text, so they find the right
-# row even where ids repeat or are null.
+# Decisions about a document are keyed by its integer id and a hash of its text, so they find the
+# right row even where ids repeat or are null.
 KEY = ["doc", "version"]
 LAST_ID = 2**63 - 1
 
-# The bitmap of `split_by_presence` has this many bits per key, and never more than 64 MB in all.
+# The bitmap of `split_by_presence` has this many bits per key, in a bounded number of 64-bit words.
 BITS_PER_KEY = 32
-MAX_BITMAP_WORDS = 1 << 23
+MAX_BITMAP_WORDS = 1 << 22
 
 
 class Carried:
@@ -31,6 +31,9 @@ class Carried:
     def __getitem__(self, name: str) -> Column:
         return F.col(self.alias(name))
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._names
+
     def alias(self, name: str) -> str:
         """What one of the caller's columns is called in `rows`."""
         return self._aliases[self._names.index(name)]

@@ -96,7 +96,8 @@ def pack_documents(
 
     A null or empty text is a document of `end_id` alone, and a null id stays null. Every row is a
     document, so repeated rows are packed as often as they occur, and dealt apart. Pieces of equal
-    length are placed by id and start. Other columns are ignored.
+    length are placed by id and start. Bytes that are not UTF-8 count as U+FFFD. Other columns are
+    ignored.
     """
     if window < 1 or pieces_per_group < 1:
         raise ValueError("window and pieces_per_group must be positive.")
@@ -104,7 +105,7 @@ def pack_documents(
     table = Carried(docs, id_col, text_col)
     texts = table.rows.select(
         table[id_col].cast("long").alias("doc_id"),
-        F.coalesce(table[text_col], F.lit("")).alias("text"),
+        F.coalesce(F.make_valid_utf8(table[text_col]), F.lit("")).alias("text"),
     )
     # No token is shorter than a byte, so this bounds the pieces without tokenizing.
     most_pieces = texts.agg(F.sum(F.floor(F.octet_length("text") / window) + 1)).first()[0] or 1

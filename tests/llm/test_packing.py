@@ -89,5 +89,12 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
     assert (ids_in(padded.ids), padded.length) == ((a, a, 2, 7, 7, 7, 7, 7), 3)
 
 
+def test_broken_bytes_count_as_the_replacement_character(spark):
+    # Deliberately corrupted text, made up for the test.
+    docs = spark.sql("VALUES (1, string(X'61FF')), (2, 'a\ufffd') AS docs(doc_id, text)")
+    first, second = pack_documents(docs, tokenizer_file(VOCABULARY), end_id=2).collect()
+    assert first.ids == second.ids
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), tokenizer_file(VOCABULARY), end_id=2).isEmpty()
