@@ -3,7 +3,7 @@
 Each stage takes what the one before it kept. All but the last return the columns of `documents`,
 with `n_chars` brought up to date wherever a text was shortened. Nulls, empty and very long texts,
 ties and repeated rows get the results that the stage's operator states; an empty table stays empty,
-and further columns are left out, whatever their names.
+and further columns pass through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillgate.llm.frames import Carried
 from fillgate.llm.mixing import mix_sources, repeat_copies
 from fillgate.llm.near_duplicates import drop_near_duplicates
 from fillgate.llm.packing import pack_documents
@@ -22,31 +23,35 @@ from fillgate.llm.words import WORD
 from fillgate.sources.tables import load_table, store_table
 from fillgate.workspace import scratch_folder
 
-DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents."""
-    judged = apply_quality_rules(docs.select(DOCUMENT_COLUMNS))
-    return _as_documents(judged.where("kept"), shortened=F.col("n_removed_lines") > 0)
+    table = Carried(docs, "text", "source")
+    text, source = map(table.alias, ("text", "source"))
+    judged = apply_quality_rules(table.rows, text_col=text, host_col=source)
+    return _with_new_lengths(table, judged.where("kept"), F.col("n_removed_lines") > 0)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its five-word shingles."""
-    return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
+    return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut 50-word runs that a smaller id holds, and drop documents that this leaves no word of."""
-    cut = remove_repeated_passages(docs.select(DOCUMENT_COLUMNS))
+    table = Carried(docs, "doc_id", "text")
+    doc_id, text = map(table.alias, ("doc_id", "text"))
+    cut = remove_repeated_passages(table.rows, id_col=doc_id, text_col=text)
     shortened = F.col("n_removed") > 0
-    return _as_documents(cut.where(~shortened | F.col("text").rlike(WORD)), shortened)
+    return _with_new_lengths(table, cut.where(~shortened | F.col(text).rlike(WORD)), shortened)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document from none to three rows, so that the sources weigh 1, 2 and 3 in turn."""
-    mixed = mix_sources(docs.select(DOCUMENT_COLUMNS), SOURCE_WEIGHTS)
-    return repeat_copies(mixed).select(DOCUMENT_COLUMNS)
+    table = Carried(docs, "doc_id", "text", "source")
+    doc_id, text, source = map(table.alias, ("doc_id", "text", "source"))
+    mixed = mix_sources(table.rows, SOURCE_WEIGHTS, id_col=doc_id, text_col=text, source_col=source)
+    return table.restore(repeat_copies(mixed), {})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _as_documents(docs: DataFrame, shortened: Column) -> DataFrame:
-    n_chars = F.when(shortened, F.length("text")).otherwise(F.col("n_chars"))
-    return docs.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
+def _with_new_lengths(table: Carried, rows: DataFrame, shortened: Column) -> DataFrame:
+    if "n_chars" not in table:
+        return table.restore(rows, {})
+    n_chars = F.when(shortened, F.length(table["text"])).otherwise(table["n_chars"])
+    return table.restore(rows, {"n_chars": n_chars})

@@ -4,15 +4,25 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
+from corpus_pipeline import STAGES, run
 from fillgate.sources.tables import store_table
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpora import (
+    CLASHING,
+    assert_passed_through,
+    documents,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+    words,
+)
+
+RESULT_NAMES = "kept", "copies", "n_removed"
 
 
 def corpus(spark, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
     docs = docs.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
-    return with_clashing_columns(docs, "kept", "copies", "n_removed")
+    return with_clashing_columns(docs, *RESULT_NAMES)
 
 
 def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
@@ -28,10 +38,13 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
         (105, passage, "c"),
     ]
     docs, results = corpus(spark, rows), {}
+    columns = docs.dtypes
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, str(tmp_path)), str(tmp_path), name)
         results[name] = docs.collect()
-        assert name == "packing" or docs.columns == DOCUMENT_COLUMNS
+        if name != "packing":
+            assert docs.dtypes == columns
+            assert_passed_through(docs, results[name], [*CLASHING, *RESULT_NAMES])
 
     def texts(name):
         assert all(row.n_chars == len(row.text) for row in results[name])
