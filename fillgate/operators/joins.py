@@ -119,7 +119,8 @@ def _salted_join(
     """Spread each hot key's rows over all partitions, and repeat its lookup row in each."""
     is_hot = Segments.plan(rows, on, on[0]).is_hot()
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_hot, F.pmod(F.hash(*map(column, rows.columns)), salts)).otherwise(0)
+    hashable = (column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    own_salt = F.when(is_hot, F.pmod(F.hash(*hashable), salts)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return equi_join(
         rows.withColumn(_SALT, own_salt),

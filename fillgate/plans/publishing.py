@@ -103,8 +103,8 @@ def read_source(
     columns are never taken for numbers, and anything else in a `numeric` column is refused.
     """
     headers = headers or {}
-    first_file = min(scan_text(spark, source).inputFiles(), default=None)
-    if first_file and Files(spark).starts_with(first_file, PARQUET_MAGIC):
+    some_file = scan_text(spark, source).select("_metadata.file_path").first()
+    if some_file and Files(spark).starts_with(some_file.file_path, PARQUET_MAGIC):
         rows = spark.read.parquet(source)
     else:
         parsed = read_csv(

@@ -77,3 +77,9 @@ def test_column_names_must_be_spelled_exactly(spark):
     assert if_present(df, "GDP", lambda rows: rows.drop("area")).columns == ["GDP"]
     with pytest.raises(MissingColumnsError, match=r"\['gdp'\].*Available.*\['GDP', 'area'\]"):
         project(df, ["gdp", "area"])
+
+
+def test_rows_that_hold_maps_can_be_salted(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(100).selectExpr("id", "0 AS key", "map('a', id) AS tags")
+    assert attach(rows, spark.sql("SELECT 0 AS key"), ["key"], "inner").count() == 100
