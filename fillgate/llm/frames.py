@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgate.operators.columns import require_columns
-from fillgate.operators.segments import Segments
 
 # Decisions about a document are keyed by its integer id and a hash of its text, so they find the
 # right row even where ids repeat or are null.
 KEY = ["doc", "version"]
 LAST_ID = 2**63 - 1
 
+# A key is hot from about a quarter of a shuffle partition's rows, so there are four per partition
+# at most.
+SAMPLES_PER_PARTITION, HOT_SAMPLES = 32, 8
+
 # The bitmap of `split_by_presence` has this many bits per key, in a bounded number of 64-bit words.
 BITS_PER_KEY = 32
 MAX_BITMAP_WORDS = 1 << 22
@@ -77,8 +80,16 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 
 
 def with_shared_key(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
-    """The rows whose key occurs more than once. A hot key plainly does, and skips the shuffle."""
-    is_hot = Segments.plan(rows, [key], key, row_count).is_hot()
+    """The rows whose key occurs more than once.
+
+    A key that is frequent in a sample plainly does, so hot keys skip the shuffle that counts the
+    rest.
+    """
+    row_count = rows.count() if row_count is None else row_count
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.sample(min(SAMPLES_PER_PARTITION * partitions / max(row_count, 1), 1.0), seed=0)
+    frequent = sample.groupBy(key).count().where(F.col("count") >= HOT_SAMPLES)
+    is_hot = F.col(key).isin([row[key] for row in frequent.collect()])
     counted = rows.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
     return counted.where(F.col("_rows") > 1).drop("_rows").unionByName(rows.where(is_hot))
 
