@@ -30,12 +30,15 @@ from fillgate.llm.arrays import (
 from fillgate.llm.factoring import Reference, cut_blocks, spell
 from fillgate.llm.frames import KEY, Carried, let, split_by_presence, with_fields, with_shared_key
 from fillgate.llm.words import Words
-from fillgate.operators.joins import attach
+from fillgate.operators.joins import attach, stack
 from fillgate.session import ship_with_tasks
-from fillgate.workspace import materialized
+from fillgate.workspace import checkpointed, materialized
 
 ship_with_tasks(__name__)
 
+# An anchor with so few blocks is not worth splitting, however many partitions there are.
+UNCROWDED_BLOCKS = 64
+
 _SPANS = "array<struct<start: long, length: long>>"
 _BLOCK = ["anchor", "digest"]
 
@@ -52,8 +55,8 @@ def remove_repeated_passages(
 
     Runs are judged on the input. `duplicate_spans` lists the `start` and `length` in words of what
     was cut, and `n_removed` counts those words. A span takes the white space after it along; all
-    other spacing stays. An anchor with more than `blocks_per_anchor` different blocks is split into
-    single windows over many tasks, with the same result.
+    other spacing stays. An anchor with more than `blocks_per_anchor` different blocks, or more than
+    a shuffle partition's share, is split into single windows over many tasks, with the same result.
 
     Every row comes back. Null, empty and short texts stay as they are. Rows with equal ids,
     repeated rows among them, take nothing from each other, and a null id counts as the greatest.
@@ -109,44 +112,44 @@ def _shared_blocks(texts: DataFrame, width: int) -> DataFrame:
 
 def _long_factors(blocks: DataFrame, width: int, blocks_per_anchor: int) -> DataFrame:
     """The `start` and `length` of every document's long factors, which may overlap."""
-    reference = materialized(
-        blocks.groupBy(*_BLOCK, "words").agg(F.min("doc").alias("owner")), "reference"
-    )
-    crowded = materialized(
-        reference.groupBy("anchor").count().where(F.col("count") > blocks_per_anchor).drop("count"),
-        "crowded-anchors",
-    )
-    parsed = (
-        attach(reference, crowded, ["anchor"], "left_anti")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor", "owner", "digest")
-        .mapInArrow(
-            partial(_parse, width=width), "anchor long, digest long, start long, length long"
-        )
-    )
-    if not crowded.isEmpty():
-        parsed = parsed.unionByName(
-            _parse_windows(attach(reference, crowded, ["anchor"], "left_semi"), width)
-        )
-    parses = (
-        reference.drop("words")
-        .unionByName(parsed, allowMissingColumns=True)
-        .groupBy(*_BLOCK)
-        .agg(
-            F.min("owner").alias("owner"),
-            F.collect_list(F.when(F.col("length") > 0, F.struct("start", "length"))).alias("parse"),
-        )
-    )
+    owners = materialized(blocks.groupBy(*_BLOCK).agg(F.min("doc").alias("owner")), "owners")
+    contested = materialized(owners.groupBy("anchor").count().where("count > 1"), "contested")
+    # A block that is alone under its anchor has nothing to be parsed against.
+    rivals, _ = split_by_presence(blocks, contested, ["anchor"])
+    reference = rivals.groupBy(*_BLOCK, "words").agg(F.min("doc").alias("owner"))
+    total, most = contested.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    share = total // int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit = min(blocks_per_anchor, max(share, UNCROWDED_BLOCKS))
+    if most <= limit:
+        parsed = [_parse_blocks(reference, width)]
+    else:
+        crowded = checkpointed(contested.where(F.col("count") > limit).select("anchor"))
+        reference = materialized(reference, "reference")
+        parsed = [
+            _parse_blocks(attach(reference, crowded, ["anchor"], "left_anti"), width),
+            _parse_windows(attach(reference, crowded, ["anchor"], "left_semi"), width),
+        ]
+    factors = F.collect_list(F.when(F.col("length") > 0, F.struct("start", "length")))
+    parses = stack([owners, *parsed]).groupBy(*_BLOCK)
+    parses = materialized(parses.agg(F.min("owner").alias("owner"), factors.alias("parse")))
+
     # In any later document than its owner, a reference block is a single factor.
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("length")))
     parse = F.when(F.col("doc") > F.col("owner"), whole).otherwise(F.col("parse"))
     return (
-        attach(blocks.drop("words"), materialized(parses, "parses"), _BLOCK)
+        attach(blocks.drop("words"), parses, _BLOCK)
         .select(*KEY, "position", F.inline(parse))
         .select(*KEY, (F.col("position") + F.col("start")).alias("start"), "length")
     )
 
 
+def _parse_blocks(reference: DataFrame, width: int) -> DataFrame:
+    """Parse the blocks of each anchor against each other, in one task."""
+    by_anchor = reference.repartition("anchor").sortWithinPartitions("anchor", "owner", "digest")
+    schema = "anchor long, digest long, start long, length long"
+    return by_anchor.mapInArrow(partial(_parse, width=width), schema)
+
+
 def _parse_windows(reference: DataFrame, width: int) -> DataFrame:
     """Parse blocks one window at a time. A window is a factor if a lesser owner has its equal."""
     windows = let(
