@@ -40,7 +40,12 @@ def backward_fill(
 
 
 def fill_both_ways(
-    df: DataFrame, order: str, columns: Sequence[str] | None = None, by: Sequence[str] = ()
+    df: DataFrame,
+    order: str,
+    columns: Sequence[str] | None = None,
+    by: Sequence[str] = (),
+    *,
+    segments: Segments | None = None,
 ) -> DataFrame:
     """Fill forward, then backward. Only a column without any value keeps its gaps."""
     columns = _to_fill(df, order, columns, by)
@@ -54,7 +59,7 @@ def fill_both_ways(
             for name in columns
         )
     )
-    return fill_from(forward_fill(df, order, columns, by), first_values, by)
+    return fill_from(forward_fill(df, order, columns, by, segments=segments), first_values, by)
 
 
 def fill_from(df: DataFrame, defaults: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StructField
 from fillgate.functions.literals import constant, encoded
 from fillgate.functions.values import all_of, any_of, column
 from fillgate.operators.segments import Segments
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
 _SALT = "_salt"
 _WORD_BYTES = 8
@@ -98,7 +98,7 @@ def merge_features(base: DataFrame, others: Sequence[DataFrame], on: Sequence[st
         *(F.count(name).alias(name) for name in counters),
         *(F.first(column(name), ignorenulls=True).alias(name) for name in features),
     )
-    per_key = checkpointed(per_key.where(F.col(counters[0]) > 0))
+    per_key = materialized(per_key.where(F.col(counters[0]) > 0), "merged")
     repeats = any_of(F.col(name) > 1 for name in counters)
     copies = F.array_max(F.array(*counters)).alias("copies")
     return Merge(

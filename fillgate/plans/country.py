@@ -27,8 +27,10 @@ from fillgate.operators.columns import (
 )
 from fillgate.operators.fill import fill_both_ways, fill_from
 from fillgate.operators.joins import attach
+from fillgate.operators.ordered import in_order
 from fillgate.operators.quality import Suite, no_high_outliers, no_missing, non_negative, validate
 from fillgate.operators.quantiles import cap_from, quantile
+from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, read_source, run_job
 from fillgate.session import run_together
 from fillgate.sources.outputs import OutputFolder
@@ -56,10 +58,11 @@ PASS_LINE = "Validation passed. No errors found."
 
 
 class Repair(NamedTuple):
-    """The repaired rows, and each median that was used with the number of cells it filled."""
+    """The repaired rows, each median used with the cells it filled, and the cuts of the fill."""
 
     cleaned: DataFrame
     medians: DataFrame
+    segments: Segments
 
 
 def country_rules(policy: Policy, outlier_quantile: float = OUTLIER_QUANTILE) -> Suite:
@@ -106,12 +109,12 @@ def repair(
 
     Only GDP per capita is capped; GDP itself, and so the regional share, is not.
     """
-    require_columns(countries, [*MEASURES, order])
+    size = require_columns(countries, [*MEASURES, order]).count()
+    segments = Segments.plan(countries, by, order, size)
     hold = checkpointed if by else pinned
 
     def statistics() -> tuple[DataFrame, DataFrame, DataFrame]:
         measures = materialized(project(countries, [*by, *MEASURES]), "measures")
-        size = measures.count()
         medians = hold(quantile(measures, MEASURES, 0.5, by, row_count=size))
         ratios = with_ratios(fill_from(measures, medians, by))
         caps = hold(quantile(ratios, [PER_CAPITA], outlier_quantile, by, row_count=size))
@@ -119,13 +122,13 @@ def repair(
 
     def filled_from_neighbours() -> DataFrame:
         others = [name for name in countries.columns if name not in MEASURES]
-        return materialized(fill_both_ways(countries, order, others, by), "filled")
+        return materialized(fill_both_ways(countries, order, others, by, segments=segments))
 
     # The statistics read only the measures and the fill only changes the rest, so neither waits.
     steps = [statistics, filled_from_neighbours]
     (measures, medians, caps), filled = run_together(countries.sparkSession, steps)
     capped = cap_from(with_ratios(fill_from(filled, medians, by)), PER_CAPITA, caps, by)
-    return Repair(with_regional_share(capped, by), _medians_used(measures, medians, by))
+    return Repair(with_regional_share(capped, by), _medians_used(measures, medians, by), segments)
 
 
 def summary_metrics() -> dict[str, Column]:
@@ -154,13 +157,14 @@ def country_tables(
     suite = country_rules(policy, outlier_quantile)
     require_columns(countries, [*MEASURES, order])
     if policy == "strict":
-        cleaned, by_products = materialized(clean_strictly(countries), CLEANED), {}
+        cleaned = materialized(clean_strictly(countries), CLEANED)
+        ungated = {CLEANED: cleaned.orderBy(order).drop(order)}
     else:
-        cleaned, medians = repair(countries, order, outlier_quantile=outlier_quantile)
-        by_products = {"medians": medians}
+        cleaned, medians, ranges = repair(countries, order, outlier_quantile=outlier_quantile)
+        ungated = {CLEANED: in_order(cleaned, ranges).drop(order), "medians": medians}
     outcome = pinned(validate(cleaned, suite, metrics=summary_metrics()))
     return JobTables(
-        ungated={CLEANED: cleaned.orderBy(order).drop(order), **by_products},
+        ungated=ungated,
         final_name="summary",
         final=outcome.select(*SUMMARY_HEADERS),
         suite=suite,

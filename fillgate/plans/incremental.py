@@ -80,17 +80,14 @@ class FeatureLog:
                 return
             carry = single_row(prices.sparkSession, note["last_row"], rows.schema)
             cleaned = clean_prices(carry.unionByName(rows.where(is_new))).where(is_new)
+            tails = self._tails.read(self._tails.buckets_of(cleaned))
         else:
             cleaned = clean_prices(rows)
 
-        last_row = encoded(F.max_by(F.struct(*rows.columns), ROW_SEQ))
-        end = cleaned.agg(F.max(ROW_SEQ), last_row, F.collect_set(self._tails.bucket()))
-        last_seq, last_row, buckets = end.first()
-        if note:
-            tails = self._tails.read(buckets)
+        end = F.col(ROW_SEQ).alias("last_seq"), encoded(F.struct("*")).alias("last_row")
+        last = cleaned.orderBy(F.desc(ROW_SEQ)).select(*end).first()
         features, tails = extend_features(tails, cleaned)
-        note = {} if last_seq is None else {"last_seq": last_seq, "last_row": last_row}
-        self._tails.upsert(tails, logged=features, note=note)
+        self._tails.upsert(tails, logged=features, note=last.asDict() if last else {})
 
     def read(self) -> DataFrame:
         """All features so far, one row per row of the feed."""

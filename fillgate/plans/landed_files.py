@@ -154,7 +154,7 @@ def clean_country_files(scan: Scan, policy: Policy) -> CleanedFiles:
     if policy == "strict":
         return CleanedFiles(usable, materialized(clean_strictly(rows, [FILE]), CLEANED), None)
     spread, gather = spread_other_values(rows)
-    repaired, medians = repair(spread, LINE_SEQ, [FILE])
+    repaired, medians, _ = repair(spread, LINE_SEQ, [FILE])
     return CleanedFiles(usable, materialized(gather(repaired), CLEANED), medians)
 
 

@@ -108,7 +108,7 @@ def refresh_editions(revisions: DataFrame, destination: str) -> DataFrame:
     """
     spark = revisions.sparkSession
     editions = standing_filings(revisions).select(YEAR, F.col(COUNTRY).alias(ROW_SEQ), *FIGURES)
-    repaired, medians = repair(materialized(editions, "editions"), by=[YEAR])
+    repaired, medians, _ = repair(materialized(editions, "editions"), by=[YEAR])
     suite, medians = country_rules("repair"), checkpointed(medians)
     outcomes = validate(repaired, suite, [YEAR], metrics=summary_metrics())
     years = outcomes.select(YEAR, encoded(F.struct("*"))).orderBy(YEAR).take(MAX_EDITIONS + 1)

@@ -68,6 +68,7 @@ class KeyedTable:
         self._bucket_by = list(bucket_by or key)
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._new_buckets = buckets or max(partitions, MIN_BUCKETS)
+        self._newest = 0
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -169,8 +170,12 @@ class KeyedTable:
         return buckets
 
     def _state(self) -> _State:
-        for number in sorted(map(int, self._files.names(self.folder)), reverse=True):
+        """What the newest whole marker records. The folder is listed only if that may be news."""
+        is_known = self._newest and not self._files.exists(self._path(self._newest + 1, _MARKER))
+        numbers = [self._newest] if is_known else map(int, self._files.names(self.folder))
+        for number in sorted(numbers, reverse=True):
             if marker := self._files.read_marker(self._path(number, _MARKER)):
+                self._newest = number
                 return _State(**marker)
         return _State([None] * self._new_buckets, [[] for _ in range(self._new_buckets)])
 
@@ -210,6 +215,7 @@ class KeyedTable:
     def _mark(self, state: _State, note: Mapping | None) -> None:
         state.note = state.note if note is None else dict(note)
         self._files.write_marker(self._path(state.number, _MARKER), asdict(state))
+        self._newest = state.number
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*paths)

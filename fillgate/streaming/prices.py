@@ -72,7 +72,8 @@ class ValidationStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._report = KeyedTable(spark, f"{folder}/report", [SERIES])
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._report = KeyedTable(spark, f"{folder}/report", [SERIES], buckets=partitions)
 
     def settings(self) -> dict[str, str]:
         return LARGE_STATE_SETTINGS
