@@ -107,8 +107,10 @@ def _lines(text: Column) -> Column:
 
 def _line_hash(line: Column) -> Column:
     """A hash that ignores case, spacing and the values of numbers; null without a word."""
-    spaced = F.trim(F.regexp_replace(line, r"\s{2,}|[\x09-\x0D]", " "))
-    return F.when(line.rlike(WORD), F.xxhash64(F.lower(F.regexp_replace(spaced, "[0-9]+", "0"))))
+    needs_rewriting = line.contains("  ") | line.rlike(r"[\x09-\x0D0-9]")
+    rewritten = F.regexp_replace(F.regexp_replace(line, r"\s+", " "), "[0-9]+", "0")
+    plain = F.lower(F.trim(F.when(needs_rewriting, rewritten).otherwise(line)))
+    return F.when(line.rlike(WORD), F.xxhash64(plain))
 
 
 def _is_listed(value: Column, listed: Column) -> Column:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fillgate.llm.arrays import slices
-from fillgate.llm.words import Words, window_hashes
+from fillgate.llm.words import Words, window_hashes, words_of
 from tests.llm.corpora import words
 
 TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x0c\r\x00\x1c\u00a0é𝄞", max_size=40), min_size=1)
@@ -23,6 +23,14 @@ def test_words_are_found_and_equal_only_if_spelled_alike(texts):
     assert len(set(zip(spelled, hashes))) == len(set(spelled)) == len(set(hashes))
 
 
+def test_the_expressions_find_the_same_words(spark):
+    texts = [None, "", "  ", " a\tb\x0b\x0c\r\nc  d ", "a\x00b\x1cc\x85d\u00a0e\u2028f 𝄞"]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert [
+        found for (found,) in table.select(words_of(table.text)).collect()
+    ] == list(map(words, texts))
+
+
 def test_long_words_are_hashed_to_their_last_byte():
     stem = "abcdefgh" * 300
     variants = [stem, stem + "a", stem + "b", "ABCDEFGH" + stem, stem + "ABCDEFGH"]
