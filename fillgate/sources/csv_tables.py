@@ -35,6 +35,7 @@ from fillgate.sources.csv_records import (
     scan_text,
 )
 from fillgate.sources.file_order import number_in_file_order, with_split
+from fillgate.sources.files import Files
 
 _AS_WRITTEN = {
     "escape": '"',
@@ -102,13 +103,14 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str, order: str | None = None) -> StructType:
-    """Overwrite a folder of CSV files, each with a header, and return the schema written.
+    """Replace a folder of CSV files, each with a header, and return the schema written.
 
     Missing values become empty fields. With `order`, the files in name order hold the rows in
-    that order, and the column itself is left out.
+    that order, and the column itself is left out. A write that fails leaves the folder as it was.
     """
     rows = missing_as_null(df.orderBy(column(order)).drop(order) if order else df)
-    rows.write.mode("overwrite").options(**_AS_WRITTEN).csv(path, header=True)
+    with Files(df.sparkSession).replacing(path) as free_path:
+        rows.write.options(**_AS_WRITTEN).csv(free_path, header=True)
     return rows.schema
 
 

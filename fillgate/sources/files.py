@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import json
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Hidden folders beside a table, for its next version while that is written and for earlier ones.
+STAGING, REPLACED = "_staging", "_replaced"
+
 
 class Files:
     """The session's Hadoop file systems. For markers and reports, never for data."""
@@ -46,6 +52,22 @@ class Files:
         if self.exists(target) or not system.rename(location, self._path_class(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
+    def replace(self, source: str, target: str) -> None:
+        """Rename a file or folder. Whatever is at `target` is kept in `REPLACED` beside it."""
+        if self.exists(target):
+            self.move(target, self._free_path_beside(target, REPLACED))
+        self.move(source, target)
+
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[str]:
+        """Give a free path to write to, which becomes `path` only if the block ends normally."""
+        if not self.exists(path):
+            yield path
+            return
+        staged = self._free_path_beside(path, STAGING)
+        yield staged
+        self.replace(staged, path)
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         system, location = self._resolve(path)
@@ -86,6 +108,13 @@ class Files:
         """Record that a piece of work is complete."""
         self.write_text(path, json.dumps(content))
 
+    def _free_path_beside(self, path: str, hidden_folder: str) -> str:
+        system, location = self._resolve(path)
+        location = system.makeQualified(location)
+        folder = self._path_class(location.getParent(), hidden_folder).toString()
+        self.make_folder(folder)
+        return f"{folder}/{location.getName()}-{time.time_ns()}"
+
     def _resolve(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location

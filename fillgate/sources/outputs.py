@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -13,12 +12,11 @@ from pyspark.sql.types import StructType
 
 from fillgate.functions.values import column
 from fillgate.sources.csv_tables import read_back, write_csv
-from fillgate.sources.files import Files
+from fillgate.sources.files import STAGING, Files
 
 REPORT = "report"
 
 _REPORT_FILE, _MARKER = "validation.txt", "_FINISHED"
-_STAGING, _REPLACED = "_staging", "_replaced"
 
 
 class OutputFolder:
@@ -35,7 +33,7 @@ class OutputFolder:
         self.run_id = run_id or uuid.uuid4().hex
         self._files = Files(spark)
         # An attempt may have stopped between finishing an output and putting it in place.
-        for name in self._files.names(f"{folder}/{_STAGING}"):
+        for name in self._files.names(f"{folder}/{STAGING}"):
             if self._files.read_marker(f"{self.staging_path(name)}/{_MARKER}"):
                 self._put_in_place(name)
         self.attempt = max(self.finished().values(), default=0) + 1
@@ -46,7 +44,7 @@ class OutputFolder:
 
     def staging_path(self, name: str) -> str:
         """Where an output lies while it is being written."""
-        return f"{self.folder}/{_STAGING}/{name}"
+        return f"{self.folder}/{STAGING}/{name}"
 
     def stored(self) -> list[str]:
         """The outputs that are whole, whichever run wrote them."""
@@ -109,7 +107,4 @@ class OutputFolder:
         self._put_in_place(name)
 
     def _put_in_place(self, name: str) -> None:
-        if self._files.exists(self.path(name)):
-            self._files.make_folder(f"{self.folder}/{_REPLACED}")
-            self._files.move(self.path(name), f"{self.folder}/{_REPLACED}/{name}-{time.time_ns()}")
-        self._files.move(self.staging_path(name), self.path(name))
+        self._files.replace(self.staging_path(name), self.path(name))

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fillgate.session import run_together
+from fillgate.sources.files import Files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,14 +22,15 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def store_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Overwrite a table and return what is stored."""
+    """Replace a table once the new one is complete, and return what is stored."""
     path = table_path(folder, name)
-    df.write.mode("overwrite").parquet(path)
+    with Files(df.sparkSession).replacing(path) as free_path:
+        df.write.parquet(free_path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def store_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Overwrite several tables side by side and return what is stored."""
+    """Replace several tables side by side and return what is stored."""
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(store_table, df, folder, name) for name, df in tables.items()]
     return dict(zip(tables, run_together(spark, writes)))
