@@ -22,6 +22,10 @@ from fillgate.operators.segments import Segments
 START = None
 ESCAPE = "\\"
 
+# In sizing parts, a turn weighs this many bytes more than its role and text.
+TURN_OVERHEAD = 128
+PART_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Role:
@@ -84,6 +88,7 @@ def format_turns(
     turns: DataFrame,
     template: ChatTemplate = INSTRUCTION_TEMPLATE,
     *,
+    part_bytes: int = PART_BYTES,
     conversation_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -92,13 +97,16 @@ def format_turns(
     """Add each turn's `position`, whether it is `in_order` and `can_end`, and its `segments`.
 
     A segment is a piece of `text` with a `loss` flag. A conversation of any length is spread over
-    tasks, which hand the machine's state on.
+    tasks, which hand the machine's state on. Its turns fall into `part`s, numbered upwards from 0
+    but not always consecutively, that hold at most `part_bytes` besides their last turn.
 
     Every row is a turn, repeated rows too, and turns out of order are formatted all the same. Null
     turn numbers come last, and ties go by role and then by the MD5 digest of the text. A null role
     or text is empty. Rows without a conversation id form one conversation. Other columns pass
     through, unless a result has their name.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive.")
     table = Carried(turns, conversation_col, turn_col, role_col, text_col)
     role, text = (F.coalesce(table[name], F.lit("")) for name in (role_col, text_col))
     place = F.struct(
@@ -109,7 +117,11 @@ def format_turns(
     )
     rows = table.rows.withColumn("place", place)
     segments = Segments.plan(rows, [table.alias(conversation_col)], "place")
-    earlier = {"state": latest(role), "turns_before": cumulative(F.lit(1))}
+    earlier = {
+        "state": latest(role),
+        "turns_before": cumulative(F.lit(1)),
+        "bytes_before": cumulative(F.octet_length(role) + F.octet_length(text) + TURN_OVERHEAD),
+    }
     rows = with_running(rows, segments, earlier, include_current=False)
 
     transitions = [
@@ -120,28 +132,31 @@ def format_turns(
     rows = rows.withColumn("escaped", escape(text, template)).withColumns(
         {
             "position": F.coalesce("turns_before", F.lit(0)),
+            "part": F.floor(F.coalesce("bytes_before", F.lit(0)) / part_bytes),
             "in_order": any_of(transitions),
             "can_end": role.isin(*template.final_roles),
             "segments": _segments(role, F.col("escaped"), template),
         }
     )
-    return table.restore(rows, named("position", "in_order", "can_end", "segments"))
+    return table.restore(rows, named("position", "part", "in_order", "can_end", "segments"))
 
 
 def render_conversations(formatted: DataFrame, conversation_col: str = "conv_id") -> DataFrame:
-    """Join formatted turns into one training example per conversation, which must fit in a row.
+    """Join formatted turns into one row per `part`, which is all of an ordinary conversation.
 
-    It has the `text`, its `segments`, the position of the `first_fault` in the order of turns, null
-    if the conversation is `valid`, and whether it is also `finished`.
+    A row has the `text`, its `segments`, the position of the `first_fault` in the order of its
+    turns, null if they are `valid`, and whether they also leave the conversation `finished`. The
+    texts of a longer conversation's parts add up to the whole, which no task has to hold.
     """
     ordered = F.sort_array(F.collect_list(F.struct("position", "can_end", "segments")))
-    grouped = formatted.groupBy(column(conversation_col).alias("conversation")).agg(
+    grouped = formatted.groupBy(column(conversation_col).alias("conversation"), "part").agg(
         ordered.alias("turns"),
         F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
     )
     segments, valid = F.flatten("turns.segments"), F.col("first_fault").isNull()
     return grouped.select(
         F.col("conversation").alias(conversation_col),
+        "part",
         F.concat_ws("", segments["text"]).alias("text"),
         segments.alias("segments"),
         "first_fault",

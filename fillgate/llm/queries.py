@@ -78,19 +78,36 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
+    def digest(name: str) -> Column:
+        return F.sha2(F.concat_ws("", F.sort_array("parts")[name]), 256)
+
     read_back = F.struct(
         chat.parse_turns(F.col("text")).alias("turns"),
         chat.loss_text(F.col("segments")).alias("loss"),
     )
-    return with_fields(chat.render_conversations(chat.format_turns(turns)), read_back).select(
+    rendered = chat.render_conversations(chat.format_turns(turns, part_bytes=part_bytes))
+    spelling = F.concat_ws("", F.transform("turns", spelled)).alias("spelling")
+    conversations = (
+        with_fields(rendered, read_back)
+        .groupBy("conv_id")
+        .agg(
+            F.collect_list(F.struct("part", spelling, "loss")).alias("parts"),
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sum(F.length("loss")).alias("loss_chars"),
+            F.sum(F.length("text")).alias("formatted_chars"),
+            F.bool_and("valid").alias("valid"),
+            F.max_by("finished", "part").alias("finished"),
+        )
+    )
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", F.transform("turns", spelled)), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("text").cast("long").alias("formatted_chars"),
+        "n_turns",
+        digest("spelling").alias("turns_sha256"),
+        "loss_chars",
+        digest("loss").alias("loss_sha256"),
+        "formatted_chars",
         "valid",
-        "finished",
+        (F.col("valid") & F.col("finished")).alias("finished"),
     )
 
 

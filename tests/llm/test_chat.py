@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fillgate.llm.chat import (
     INSTRUCTION_TEMPLATE,
+    PART_BYTES,
+    TURN_OVERHEAD,
     ChatTemplate,
     Role,
     format_turns,
@@ -51,9 +53,27 @@ def test_the_order_of_turns_is_checked_however_long_a_conversation_is(spark):
     rendered = render_conversations(format_turns(turns(spark, reversed(rows))))
     expected = [(n, fault, fault is None, done) for n, (fault, done) in enumerate(cases.values())]
     assert_rows(rendered.select("conv_id", "first_fault", "valid", "finished"), expected)
+    in_parts = chat_digests(turns(spark, rows), part_bytes=1).select("conv_id", "valid", "finished")
+    assert_rows(in_parts, [(n, valid, done) for n, _, valid, done in expected])
 
 
-def test_hostile_texts_and_roles_read_back_exactly(spark):
+def test_a_long_conversation_is_rendered_in_bounded_parts_that_add_up(spark):
+    texts = [f"{at:04d}" * (2000 if at == 77 else at % 9) for at in range(600)]
+    rows = [(1, at, ROLES["ua"[at % 2]], text) for at, text in enumerate(texts)]
+    formatted = format_turns(turns(spark, [*rows, (2, 0, "user", "short")]), part_bytes=2000)
+    *parts, short = sorted(render_conversations(formatted).collect())
+
+    marked = "[INST]{}[/INST]", "<s>{}</s>"
+    whole = "".join(marked[at % 2].format(text) for at, text in enumerate(texts))
+    assert "".join(part.text for part in parts) == whole
+    for part in parts:
+        *earlier, _ = (segment.text for segment in part.segments[1::3])
+        assert part.valid and sum(len(text) + TURN_OVERHEAD for text in earlier) <= 2000
+    assert (short.part, short.text) == (0, "[INST]short[/INST]")
+
+
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 200])
+def test_hostile_texts_and_roles_read_back_exactly(spark, part_bytes):
     dice = random.Random(0)
     scraps = [*INSTRUCTION_TEMPLATE.markers, *"\\\\[<>]/\n$é𝄞", "INST]", "s>", "$1"]
 
@@ -74,7 +94,7 @@ def test_hostile_texts_and_roles_read_back_exactly(spark):
         spelled = "".join(f"{role}\n{text}\n" for role, text in chat)
         expected.append((number, len(chat), digest(spelled), len(loss), digest(loss)))
     rows = [(n, at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
-    digests = chat_digests(turns(spark, rows))
+    digests = chat_digests(turns(spark, rows), part_bytes)
     assert_rows(digests.select(digests.columns[:5]), expected)
     assert not any(node in physical_plan(digests) for node in ("Python", "Pandas", "Arrow"))
 
@@ -87,7 +107,7 @@ def test_nulls_ties_and_repeated_rows(spark):
         (None, 1, "user", "tied"),
         (None, 0, None, "nobody"),
     ]
-    formatted = format_turns(with_clashing_columns(turns(spark, rows), "state", "position"))
+    formatted = format_turns(with_clashing_columns(turns(spark, rows), "state", "position", "Part"))
     assert_passed_through(formatted, formatted.collect())
     rendered = render_conversations(formatted)
     (chat,) = rendered.withColumn("turns", parse_turns(F.col("text"))).collect()
