@@ -16,11 +16,11 @@ from fillgate.llm.mixing import mix_sources, repeat_copies
 from fillgate.llm.near_duplicates import drop_near_duplicates
 from fillgate.llm.packing import pack_documents
 from fillgate.llm.quality import apply_quality_rules
-from fillgate.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY, with_checksums
+from fillgate.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY, load_documents, with_checksums
 from fillgate.llm.substrings import remove_repeated_passages
 from fillgate.llm.tokens import tokenizer_file
 from fillgate.llm.words import WORD
-from fillgate.sources.tables import load_table, store_table
+from fillgate.sources.tables import store_table
 from fillgate.workspace import scratch_folder
 
 
@@ -71,7 +71,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` in `sf_dir` through all stages, storing each one's result as Parquet."""
     folder = scratch_folder(spark, "corpus")
-    docs = load_table(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store_table(stage(spark, docs, sf_dir), folder, name)
     return docs

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillgate.operators.columns import require_columns
+from fillgate.workspace import materialized
 
 # Decisions about a document are keyed by its integer id and a hash of its text, so they find the
 # right row even where ids repeat or are null.
@@ -22,6 +23,9 @@ SAMPLES_PER_PARTITION, HOT_SAMPLES = 32, 8
 BITS_PER_KEY = 32
 MAX_BITMAP_WORDS = 1 << 22
 
+# Rewriting a table pays once it lets this many times as many cores work on the texts.
+MIN_SPREAD_GAIN = 4
+
 
 class Carried:
     """A caller's table under positional column names, which no working column can clash with."""
@@ -79,6 +83,19 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(record)))
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A stored table's rows, in enough splits for costly work on them to use the cores.
+
+    Spark cannot split a Parquet row group. A table of few is rewritten as one file per core; one
+    that has enough, as any large table does, is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    splits = table.select(F.spark_partition_id()).distinct().count()
+    if 0 < splits * MIN_SPREAD_GAIN <= cores:
+        return materialized(table.repartition(cores), "spread")
+    return table
+
+
 def with_shared_key(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
     """The rows whose key occurs more than once.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.llm import chat
-from fillgate.llm.frames import let, with_fields
+from fillgate.llm.frames import let, spread, with_fields
 from fillgate.llm.mixing import cycling_weights, mix_sources
 from fillgate.llm.near_duplicates import Resemblance, near_duplicate_components
 from fillgate.llm.packing import pack_documents
@@ -37,16 +37,21 @@ URL_RULES = (
 )
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of `documents`, in enough splits to keep the cores busy."""
+    return spread(load_table(spark, data_dir, "documents"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` from each document when the sources weigh 1, 2 and 3 in turn."""
-    mixed = mix_sources(load_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    mixed = mix_sources(load_documents(spark, data_dir), SOURCE_WEIGHTS)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
-    documents = load_table(spark, data_dir, "documents")
+    documents = load_documents(spark, data_dir)
     pieces = pack_documents(documents, tokenizer_file(VOCABULARY), end_id=END_ID)
     return with_checksums(pieces).drop("ids")
 
@@ -68,12 +73,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where 80% of four-word shingles are shared."""
-    documents = load_table(spark, data_dir, "documents")
-    return near_duplicate_components(documents, Resemblance(shingle_words=4))
+    return near_duplicate_components(load_documents(spark, data_dir), Resemblance(shingle_words=4))
+
 
+def chat_digests(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
+    """Format conversations, then digest the turns and the loss text read back from the result.
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then digest the turns and the loss text read back from the result."""
+    Each part is rendered and read back on its own. SHA-256 digests cannot be merged, so the two
+    strings that a conversation's digests cover are then put together.
+    """
 
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -113,7 +121,7 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, the boilerplate removed from it, and its verdict."""
-    return apply_quality_rules(load_table(spark, data_dir, "documents")).select(
+    return apply_quality_rules(load_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -142,7 +150,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         count = F.size(words) + F.col("n_removed")
         return F.struct(count.alias("n_words"), digest.alias("kept_sha256"))
 
-    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = load_documents(spark, data_dir).select("doc_id", "text")
     cut = with_fields(remove_repeated_passages(documents), let(words_of(F.col("text")), summary))
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
 

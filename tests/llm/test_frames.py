@@ -1,12 +1,15 @@
 """The shared DataFrame steps."""
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from fillgate.llm import frames
-from fillgate.llm.frames import Carried, split_by_presence, with_shared_key
+from fillgate.llm.frames import Carried, split_by_presence, spread, with_shared_key
 from fillgate.operators.columns import MissingColumnsError
+from fillgate.sources.tables import store_table
 from tests.comparing import assert_rows, rows_of
+from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 
 def test_a_result_takes_the_place_of_its_namesake(spark):
@@ -18,6 +21,16 @@ def test_a_result_takes_the_place_of_its_namesake(spark):
         Carried(result, "text")
 
 
+def test_only_a_table_of_few_splits_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    rows = with_clashing_columns(documents(spark, odd_rows()))
+    narrow = store_table(rows.coalesce(1), str(tmp_path), "documents")
+    wide = spread(narrow)
+    assert len(wide.inputFiles()) == 4 and wide.dtypes == narrow.dtypes
+    assert_rows(wide, rows_of(narrow))
+    assert all(spread(table) is table for table in (spark.range(9, numPartitions=2), rows.limit(0)))
+
+
 def test_shared_keys_are_found_whether_hot_or_not(spark):
     keys = [7] * 400 + [1, 1, 2, 2, 2] + list(range(100, 700))
     rows = spark.createDataFrame(list(enumerate(keys)), "row long, key long")
