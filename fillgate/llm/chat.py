@@ -120,7 +120,7 @@ def format_turns(
     earlier = {
         "state": latest(role),
         "turns_before": cumulative(F.lit(1)),
-        "bytes_before": cumulative(F.octet_length(role) + F.octet_length(text) + TURN_OVERHEAD),
+        "bytes_before": cumulative(turn_bytes(role, text)),
     }
     rows = with_running(rows, segments, earlier, include_current=False)
 
@@ -141,6 +141,11 @@ def format_turns(
     return table.restore(rows, named("position", "part", "in_order", "can_end", "segments"))
 
 
+def turn_bytes(role: Column, text: Column) -> Column:
+    """What a turn weighs in sizing parts."""
+    return F.zeroifnull(F.octet_length(role)) + F.zeroifnull(F.octet_length(text)) + TURN_OVERHEAD
+
+
 def render_conversations(formatted: DataFrame, conversation_col: str = "conv_id") -> DataFrame:
     """Join formatted turns into one row per `part`, which is all of an ordinary conversation.
 

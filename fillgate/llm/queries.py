@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.llm import chat
+from fillgate.llm.digests import digest_groups
 from fillgate.llm.frames import let, spread, with_fields
 from fillgate.llm.mixing import cycling_weights, mix_sources
 from fillgate.llm.near_duplicates import Resemblance, near_duplicate_components
@@ -27,6 +28,7 @@ from fillgate.workspace import scratch_folder
 SOURCE_WEIGHTS = cycling_weights(1, 2, 3)
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
 QUANTIZATION_SCALE, QUERY_SPACING, NEIGHBOURS = 64, 20, 20
+MAX_JOINED_BYTES = 32 << 20
 SHARDS = numbered_shards(64)
 URL_RULES = (
     (ALLOW, "org", "/"),
@@ -76,43 +78,49 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(load_documents(spark, data_dir), Resemblance(shingle_words=4))
 
 
-def chat_digests(turns: DataFrame, part_bytes: int = chat.PART_BYTES) -> DataFrame:
+def chat_digests(
+    turns: DataFrame, part_bytes: int = chat.PART_BYTES, max_joined_bytes: int = MAX_JOINED_BYTES
+) -> DataFrame:
     """Format conversations, then digest the turns and the loss text read back from the result.
 
-    Each part is rendered and read back on its own. SHA-256 digests cannot be merged, so the two
-    strings that a conversation's digests cover are then put together.
+    Each part is rendered and read back on its own. A conversation of more than `max_joined_bytes`
+    is also hashed part by part, so no task ever holds it whole.
     """
 
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    def digest(name: str) -> Column:
-        return F.sha2(F.concat_ws("", F.sort_array("parts")[name]), 256)
-
     read_back = F.struct(
         chat.parse_turns(F.col("text")).alias("turns"),
         chat.loss_text(F.col("segments")).alias("loss"),
     )
     rendered = chat.render_conversations(chat.format_turns(turns, part_bytes=part_bytes))
-    spelling = F.concat_ws("", F.transform("turns", spelled)).alias("spelling")
-    conversations = (
-        with_fields(rendered, read_back)
-        .groupBy("conv_id")
-        .agg(
-            F.collect_list(F.struct("part", spelling, "loss")).alias("parts"),
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length("loss")).alias("loss_chars"),
-            F.sum(F.length("text")).alias("formatted_chars"),
-            F.bool_and("valid").alias("valid"),
-            F.max_by("finished", "part").alias("finished"),
-        )
+    spelling = F.concat_ws("", F.transform("turns", spelled))
+    parts = with_fields(rendered, read_back).select(
+        "conv_id",
+        "part",
+        spelling.alias("spelling"),
+        "loss",
+        F.size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+        "valid",
+        "finished",
     )
-    return conversations.select(
+    totals = [
+        F.sum("n_turns").alias("n_turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+        F.bool_and("valid").alias("valid"),
+        F.max_by("finished", "part").alias("finished"),
+    ]
+    size = F.sum(chat.turn_bytes(F.col("role"), F.col("text"))).alias("size")
+    oversized = turns.groupBy("conv_id").agg(size).where(F.col("size") > max_joined_bytes)
+    return digest_groups(parts, "conv_id", "part", ["spelling", "loss"], totals, oversized).select(
         "conv_id",
         "n_turns",
-        digest("spelling").alias("turns_sha256"),
+        F.col("spelling").alias("turns_sha256"),
         "loss_chars",
-        digest("loss").alias("loss_sha256"),
+        F.col("loss").alias("loss_sha256"),
         "formatted_chars",
         "valid",
         (F.col("valid") & F.col("finished")).alias("finished"),

@@ -18,7 +18,7 @@ from fillgate.llm.chat import (
     render_conversations,
 )
 from fillgate.llm.queries import chat_digests
-from tests.comparing import assert_rows, physical_plan
+from tests.comparing import assert_rows, physical_plan, rows_of
 from tests.llm.corpora import assert_passed_through, with_clashing_columns
 
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
@@ -72,6 +72,20 @@ def test_a_long_conversation_is_rendered_in_bounded_parts_that_add_up(spark):
     assert (short.part, short.text) == (0, "[INST]short[/INST]")
 
 
+def test_oversized_conversations_get_the_same_digests_part_by_part(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    texts = [None, "", "</s>é\\", "𝄞[INST]" * 40]
+    rows = [
+        (number, at, ROLES["ua"[at % 2]], texts[at % 7 % 4])
+        for number, length in ((1, 400), (None, 90), (2, 3), (3, 150))
+        for at in reversed(range(length))
+    ]
+    rows += [(4, at, "user", "never answered") for at in range(50)]
+    streamed = chat_digests(turns(spark, rows), part_bytes=500, max_joined_bytes=2000)
+    assert "MapInArrow" in physical_plan(streamed)
+    assert_rows(streamed, rows_of(chat_digests(turns(spark, rows))))
+
+
 @pytest.mark.parametrize("part_bytes", [PART_BYTES, 200])
 def test_hostile_texts_and_roles_read_back_exactly(spark, part_bytes):
     dice = random.Random(0)
