@@ -147,17 +147,11 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def land_files(lines: DataFrame, folder: str) -> None:
     """Write a table of lines out as files. A long file lands in parts, from several tasks.
 
-    Earlier files of the same names are replaced once all is written; other files stay.
+    Earlier files of the same names are set aside once all is written; other files stay.
     """
-    (
-        lines.withColumn(_PARTS_PREFIX, F.url_encode(FILE))
-        .orderBy(_PARTS_PREFIX, LINE_SEQ)
-        .select(_PARTS_PREFIX, LINE_TEXT)
-        .write.partitionBy(_PARTS_PREFIX)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .text(folder)
-    )
+    ordered = lines.withColumn(_PARTS_PREFIX, F.url_encode(FILE)).orderBy(_PARTS_PREFIX, LINE_SEQ)
+    with Files(lines.sparkSession).adding_to(folder) as free_path:
+        ordered.select(_PARTS_PREFIX, LINE_TEXT).write.partitionBy(_PARTS_PREFIX).text(free_path)
 
 
 def write_files(rows: DataFrame, headers: DataFrame, layout: Layout, folder: str) -> None:

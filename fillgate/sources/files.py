@@ -68,6 +68,24 @@ class Files:
         yield staged
         self.replace(staged, path)
 
+    @contextmanager
+    def adding_to(self, folder: str) -> Iterator[str]:
+        """Give a free path to write to, whose entries join `folder` if the block ends normally.
+
+        Earlier entries of the same names are kept in the folder's `REPLACED`; all others stay.
+        """
+        if not self.exists(folder):
+            yield folder
+            return
+        stamp = time.time_ns()
+        staged, replaced = f"{folder}/{STAGING}/{stamp}", f"{folder}/{REPLACED}/{stamp}"
+        yield staged
+        for name in self.names(staged):
+            if self.exists(f"{folder}/{name}"):
+                self.make_folder(replaced)
+                self.move(f"{folder}/{name}", f"{replaced}/{name}")
+            self.move(f"{staged}/{name}", f"{folder}/{name}")
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         system, location = self._resolve(path)

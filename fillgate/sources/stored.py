@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts without a reader ever seeing half of one.
 
 Every change goes to a new numbered folder, and counts only once its marker is written. A job that
-stops midway leaves the table as it was, and the next change overwrites what it left behind. A
+stops midway leaves the table as it was, and the next change passes over the folder that it left. A
 table has one writer at a time.
 """
 
@@ -98,10 +98,8 @@ class KeyedTable:
         snapshot = self._scan(StructType.fromJson(state.schema), bases)
         if not layers:
             return snapshot
-        schema = StructType.fromJson(state.schema).add(
-            "_deleted", "boolean"
-        ).add("_change", "integer")
-        changes = self._scan(schema, layers)
+        schema = StructType.fromJson(state.schema).add("_deleted", "boolean")
+        changes = self._scan(schema.add("_change", "integer"), layers)
         untouched = equi_join(snapshot, changes, self.key, "left_anti", nulls_match=True)
         if any(len(state.pending[bucket]) > 1 for bucket in buckets):
             changes = latest_per_key(changes, self.key, ["_change"])
@@ -171,7 +169,7 @@ class KeyedTable:
 
     def _state(self) -> _State:
         """What the newest whole marker records. The folder is listed only if that may be news."""
-        is_known = self._newest and not self._files.exists(self._path(self._newest + 1, _MARKER))
+        is_known = self._newest and not self._files.exists(self._change_folder(self._newest + 1))
         numbers = [self._newest] if is_known else map(int, self._files.names(self.folder))
         for number in sorted(numbers, reverse=True):
             if marker := self._files.read_marker(self._path(number, _MARKER)):
@@ -198,15 +196,15 @@ class KeyedTable:
     ) -> set[int]:
         """Write the files of the next change, and return the buckets that got rows."""
         state.number += 1
+        while self._files.exists(self._change_folder(state.number)):
+            state.number += 1
         bucketed = rows.withColumn(_BUCKET, self.bucket())
         if len(state.snapshots) > 1:
             bucketed = bucketed.hint("rebalance", _BUCKET)
         path = self._path(state.number, name)
-        writes = [partial(bucketed.write.parquet, path, "overwrite", partitionBy=_BUCKET)]
+        writes = [partial(bucketed.write.parquet, path, partitionBy=_BUCKET)]
         if logged is not None:
-            writes.append(
-                partial(logged.write.parquet, self._path(state.number, _LOG), "overwrite")
-            )
+            writes.append(partial(logged.write.parquet, self._path(state.number, _LOG)))
             state.logs.append(state.number)
             state.log_fields |= {each.name: each.jsonValue() for each in logged.schema}
         run_together(self._spark, writes)
@@ -220,6 +218,9 @@ class KeyedTable:
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*paths)
 
+    def _change_folder(self, number: int) -> str:
+        return f"{self.folder}/{number:08d}"
+
     def _path(self, number: int, name: str, bucket: int | None = None) -> str:
-        path = f"{self.folder}/{number:08d}/{name}"
+        path = f"{self._change_folder(number)}/{name}"
         return path if bucket is None else f"{path}/{_BUCKET}={bucket}"

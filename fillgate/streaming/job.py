@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fillgate.session import temporary_settings
+from fillgate.sources.files import Files
 
 
 class StreamJob(ABC):
@@ -58,8 +59,9 @@ class StreamJob(ABC):
         """The job's result as it is stored now."""
 
     def append_to(self, log: str, rows: DataFrame, batch_id: int) -> None:
-        """Append a batch's rows to a log. A batch that is replayed overwrites its own rows."""
-        rows.write.mode("overwrite").parquet(f"{self.folder}/{log}/batch_id={batch_id}")
+        """Append a batch's rows to a log. A batch that is replayed replaces its own rows."""
+        with Files(self.spark).replacing(f"{self.folder}/{log}/batch_id={batch_id}") as free_path:
+            rows.write.parquet(free_path)
 
     def read_log(self, log: str, schema: StructType | None = None) -> DataFrame:
         """All rows that have been appended to a log."""

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fillgate.sources.csv_lines import land_files, read_lines
 from fillgate.sources.csv_tables import read_back, write_csv
 from fillgate.sources.files import REPLACED, Files
+from fillgate.sources.stored import KeyedTable
 from fillgate.sources.tables import store_table
+from fillgate.streaming.file_gate import FileGateStream
 from tests.comparing import assert_rows
 
 
@@ -38,3 +41,46 @@ def test_whatever_a_replaced_folder_held_is_kept(spark, tmp_path):
         assert files.names(str(folder)) == ["notes.txt"]
     assert files.names(str(folder)) == ["part.csv"]
     assert [path.read_text() for path in tmp_path.glob(f"{REPLACED}/*/notes.txt")] == ["mine"]
+
+
+def test_a_file_that_lands_again_sets_the_earlier_one_aside(spark, tmp_path):
+    def lines(*rows):
+        return spark.createDataFrame(rows, "file_name string, line_seq long, line_text string")
+
+    def landed():
+        return read_lines(spark, str(tmp_path)).select("file_name", "line_text")
+
+    land_files(lines(("a: 5%", 1, "old"), ("b", 2, "stays")), str(tmp_path))
+    failing = F.raise_error("cut off").cast("string")
+    with pytest.raises(Exception, match="cut off"):
+        land_files(lines(("b", 1, "")).withColumn("line_text", failing), str(tmp_path))
+    assert_rows(landed(), [("a: 5%", "old"), ("b", "stays")])
+
+    land_files(lines(("a: 5%", 1, "new"), ("c", 2, "added")), str(tmp_path))
+    assert_rows(landed(), [("a: 5%", "new"), ("b", "stays"), ("c", "added")])
+    assert [path.read_text() for path in tmp_path.glob(f"{REPLACED}/*/*/part-*")] == ["old\n"]
+
+
+def test_a_replayed_batch_is_logged_once_and_its_first_attempt_kept(spark, tmp_path):
+    job = FileGateStream(spark, str(tmp_path))
+    for batch_id, first in ((0, 0), (1, 10), (1, 20)):
+        job.append_to("log", spark.range(first, first + 1), batch_id)
+    assert_rows(job.read_log("log"), [(0,), (20,)])
+    (earlier,) = (tmp_path / "log" / REPLACED).iterdir()
+    assert_rows(spark.read.parquet(str(earlier)), [(10,)])
+
+
+def test_an_unfinished_change_is_passed_over_by_writers_and_readers(spark, tmp_path):
+    def rows(value):
+        return spark.range(1).withColumn("value", F.lit(value))
+
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["id"]) for _ in range(2))
+    writer.replace(rows(1))
+    assert_rows(reader.read(), [(0, 1)])
+    # What a change that stopped midway left behind, made up for the test.
+    leftover = tmp_path / "00000002" / "changes.parquet" / "part-0"
+    Files(spark).write_text(str(leftover), "PAR1 cut off")
+    for value in (2, 3):
+        writer.upsert(rows(value))
+        assert_rows(reader.read(), [(0, value)])
+    assert leftover.read_text() == "PAR1 cut off"
