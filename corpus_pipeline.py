@@ -8,6 +8,10 @@ and further columns pass through unchanged, whatever their names.
 
 from __future__ import annotations
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +24,13 @@ from fillgate.llm.queries import END_ID, SOURCE_WEIGHTS, VOCABULARY, load_docume
 from fillgate.llm.substrings import remove_repeated_passages
 from fillgate.llm.tokens import tokenizer_file
 from fillgate.llm.words import WORD
-from fillgate.sources.tables import store_table
+from fillgate.session import build_session
+from fillgate.sources.files import Files
+from fillgate.sources.tables import load_table, store_table, table_path
 from fillgate.workspace import scratch_folder
 
+_MARKER = "_FINISHED"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate lines, and drop short, repetitive and depleted documents."""
@@ -70,15 +78,43 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the `documents` in `sf_dir` through all stages, storing each one's result as Parquet."""
-    folder = scratch_folder(spark, "corpus")
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str, run_id: str | None = None) -> DataFrame:
+    """Like `run`, with each stage's result kept in `folder` as `<stage>.parquet`.
+
+    After a crash, the same input and `run_id` go on from the first stage that was not finished.
+    """
+    files, this_run = Files(spark), {"input": sf_dir, "run_id": run_id or uuid.uuid4().hex}
     docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), folder, name)
+        marker = f"{table_path(folder, name)}/{_MARKER}"
+        if files.read_marker(marker) == this_run:
+            docs = load_table(spark, folder, name)
+        else:
+            docs = store_table(stage(spark, docs, sf_dir), folder, name)
+            files.write_marker(marker, this_run)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("destination", help="the folder for each stage's result")
+    parser.add_argument("--run-id", help="repeat it after a crash to keep the finished stages")
+    parser.add_argument("--master", help="by default the one given to spark-submit")
+    options = parser.parse_args(arguments)
+    run_into(build_session(options.master), options.tables, options.destination, options.run_id)
+
+
 def _with_new_lengths(table: Carried, rows: DataFrame, shortened: Column) -> DataFrame:
     if "n_chars" not in table:
         return table.restore(rows, {})
     n_chars = F.when(shortened, F.length(table["text"])).otherwise(table["n_chars"])
     return table.restore(rows, {"n_chars": n_chars})
+
+
+if __name__ == "__main__":
+    main()

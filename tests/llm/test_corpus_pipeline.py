@@ -2,9 +2,10 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_into
 from fillgate.sources.tables import store_table
 from tests.llm.corpora import (
     CLASHING,
@@ -76,3 +77,30 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
     store_table(corpus(spark, []), str(tmp_path), "documents")
     packed = run(spark, str(tmp_path))
     assert packed.isEmpty() and "sequence_id" in packed.columns
+
+
+def test_a_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started, broken = [], {"b"}
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            suffix = F.raise_error("power cut") if name in broken else F.lit(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, stage
+
+    def attempt(run_id):
+        started.clear()
+        text = run_into(spark, str(tmp_path), f"{tmp_path}/stages", run_id).first().text
+        return "".join(started), text
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [appending(name) for name in "abc"])
+    store_table(documents(spark, [(1, "-", None)]), str(tmp_path), "documents")
+    with pytest.raises(Exception, match="power cut"):
+        attempt("monday")
+    broken.clear()
+    assert attempt("monday") == ("bc", "-abc")
+    assert attempt("monday") == ("", "-abc")
+    store_table(documents(spark, [(1, "+", None)]), str(tmp_path), "documents")
+    assert attempt("tuesday") == ("abc", "+abc")
