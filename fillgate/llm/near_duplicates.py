@@ -30,7 +30,7 @@ from fillgate.llm.arrays import numbers, offsets_of, pack_bytes, slices
 from fillgate.llm.frames import KEY, Carried, original_id, split_by_presence, with_shared_key
 from fillgate.llm.minhash import SYMBOL, Block, HammingIndex, Sketch, shingle_sets, signatures
 from fillgate.operators.graphs import connected_components
-from fillgate.operators.joins import attach
+from fillgate.operators.joins import attach, latest_per_key
 from fillgate.session import ship_with_tasks
 from fillgate.workspace import materialized
 
@@ -101,7 +101,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the rows that `near_duplicate_components` keeps, with all their columns.
 
-    Of rows that are equal in both id and text, one stays.
+    Of rows that are equal in both id and text, the one whose other columns come last as JSON stays,
+    so a task that is run again keeps the same one.
     """
     table = Carried(docs, id_col, text_col)
     thinned = materialized(
@@ -112,7 +113,9 @@ def drop_near_duplicates(
         "duplicates",
     )
     suspect, clear = split_by_presence(table.keyed(id_col, text_col), thinned, KEY)
-    staying = suspect.dropDuplicates(KEY).join(thinned.where("goes"), KEY, "left_anti")
+    others = F.to_json(F.struct(*table.rows.drop(table.alias(text_col)).columns))
+    single = latest_per_key(suspect.withColumn("others", others), KEY, ["others"]).drop("others")
+    staying = single.join(thinned.where("goes"), KEY, "left_anti")
     return table.restore(clear.unionByName(staying), {})
 
 

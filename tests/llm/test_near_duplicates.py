@@ -115,3 +115,10 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_components(documents(spark, [])).isEmpty()
+
+
+def test_which_twin_stays_does_not_depend_on_the_order_of_rows(spark):
+    orders = ("a", "c", "b"), ("c", "b", "a"), ("b", "a", "c")
+    rows = [(n, prose(n, 30), source) for n, order in enumerate(orders) for source in order]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert_rows(kept.select("doc_id", "source"), [(0, "c"), (1, "c"), (2, "c")])
