@@ -1,7 +1,7 @@
-"""SHA-256 digests of texts that are stored in ordered parts.
+"""SHA-256 digests of texts that lie in ordered parts.
 
 Digests cannot be merged, so all parts of a text must pass one place in order. Spark's own function
-needs them joined into one string, which a text of any length does not allow.
+needs them joined into one string, which only a text of bounded length allows.
 """
 
 from __future__ import annotations
@@ -9,57 +9,50 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from hashlib import sha256
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillgate.operators.joins import attach, equi_join
 from fillgate.session import ship_with_tasks
-from fillgate.workspace import checkpointed, materialized
 
 ship_with_tasks(__name__)
 
 
-def digest_groups(
-    parts: DataFrame,
-    key: str,
-    order: str,
-    texts: Sequence[str],
-    totals: Sequence[Column],
-    oversized: DataFrame,
+def joined_digests(
+    parts: DataFrame, key: str, order: str, texts: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:
     """Give each `key` its aggregates `totals`, and in place of its `texts` their hex digests.
 
-    The parts of a key are joined by built-in functions, unless `oversized` lists it. They then
-    stream through the hash one by one, with the same result. Texts are not null, `order` is unique
-    within a key, and null is a key like any other.
+    This uses built-in functions only, and holds a key's texts whole. Texts are not null, `order` is
+    unique within a key, and null is a key like any other.
     """
+    ordered = F.sort_array(F.collect_list(F.struct(order, *texts)))
+    digests = (F.sha2(F.concat_ws("", ordered[name]), 256).alias(name) for name in texts)
+    return parts.groupBy(key).agg(*totals, *digests)
 
-    def joined(rows: DataFrame) -> DataFrame:
-        ordered = F.sort_array(F.collect_list(F.struct(order, *texts)))
-        digests = (F.sha2(F.concat_ws("", ordered[name]), 256).alias(name) for name in texts)
-        return rows.groupBy(key).agg(*totals, *digests)
 
-    def streamed(rows: DataFrame) -> DataFrame:
-        ordered = rows.repartition(key).sortWithinPartitions(key, order).select(key, *texts)
-        digests = ordered.mapInArrow(partial(_hash_runs, width=len(texts)), ordered.schema)
-        return equi_join(rows.groupBy(key).agg(*totals), digests, [key], nulls_match=True)
-
-    oversized = checkpointed(oversized.select(key))
-    if oversized.isEmpty():
-        return joined(parts)
-    select = partial(attach, materialized(parts, "parts"), oversized, [key], nulls_match=True)
-    return joined(select("left_anti")).unionByName(streamed(select("left_semi")))
-
-
-def _hash_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Reduce each run of rows with one key, in the first column, to the digests of the others."""
-    rows = (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows))
-    for key, run in groupby(rows, lambda row: row[0][0].as_py()):
-        hashes = [sha256() for _ in range(width)]
-        for row in run:
-            for state, (text,) in zip(hashes, row.columns[1:]):
-                state.update(text.as_buffer())
-        yield pa.record_batch([[key], *([state.hexdigest()] for state in hashes)], row.schema)
+def streamed_digests(
+    parts: DataFrame, key: str, order: str, texts: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
+    """The result of `joined_digests` for texts of any length, one batch of parts at a time."""
+    ordered = parts.repartition(key).sortWithinPartitions(key, order)
+    running = ordered.mapInArrow(partial(_running_digests, key=key, texts=texts), parts.schema)
+    return running.groupBy(key).agg(*totals, *(F.max_by(name, order).alias(name) for name in texts))
+
+
+def _running_digests(
+    batches: Iterable[pa.RecordBatch], key: str, texts: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Replace each part's texts by the digests of its key's texts up to and including it."""
+    current, states = None, {}
+    for batch in batches:
+        digests = {name: [] for name in texts}
+        for row, value in enumerate(batch[key].to_pylist()):
+            if not states or value != current:
+                current, states = value, {name: sha256() for name in texts}
+            for name, state in states.items():
+                state.update(batch[name][row].as_buffer())
+                digests[name].append(state.hexdigest())
+        columns = [digests.get(name, batch[name]) for name in batch.column_names]
+        yield pa.record_batch(columns, batch.schema)

@@ -6,11 +6,13 @@ counts and digests that are easy to store and compare between runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillgate.llm import chat
-from fillgate.llm.digests import digest_groups
+from fillgate.llm.digests import joined_digests, streamed_digests
 from fillgate.llm.frames import let, spread, with_fields
 from fillgate.llm.mixing import cycling_weights, mix_sources
 from fillgate.llm.near_duplicates import Resemblance, near_duplicate_components
@@ -22,8 +24,9 @@ from fillgate.llm.tokens import tokenizer_file
 from fillgate.llm.top_k import exact_top_k, quantize
 from fillgate.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from fillgate.llm.words import words_of
+from fillgate.operators.joins import attach
 from fillgate.sources.tables import load_table
-from fillgate.workspace import scratch_folder
+from fillgate.workspace import checkpointed, scratch_folder
 
 SOURCE_WEIGHTS = cycling_weights(1, 2, 3)
 VOCABULARY, END_ID = "word_bpe_49k.json", 2
@@ -86,45 +89,59 @@ def chat_digests(
     Each part is rendered and read back on its own. A conversation of more than `max_joined_bytes`
     is also hashed part by part, so no task ever holds it whole.
     """
+    totals = [
+        *(F.sum(name).alias(name) for name in ("n_turns", "loss_chars", "formatted_chars")),
+        F.bool_and("valid").alias("valid"),
+        F.max_by("finished", "part").alias("finished"),
+    ]
+
+    def digested(some: DataFrame, digests: Callable[..., DataFrame]) -> DataFrame:
+        parts = _read_back(some, part_bytes)
+        return digests(parts, "conv_id", "part", ["spelling", "loss"], totals).select(
+            "conv_id",
+            "n_turns",
+            F.col("spelling").alias("turns_sha256"),
+            "loss_chars",
+            F.col("loss").alias("loss_sha256"),
+            "formatted_chars",
+            "valid",
+            (F.col("valid") & F.col("finished")).alias("finished"),
+        )
+
+    size = F.sum(chat.turn_bytes(F.col("role"), F.col("text"))).alias("size")
+    sizes = turns.groupBy("conv_id").agg(size)
+    oversized = checkpointed(sizes.where(F.col("size") > max_joined_bytes))
+    if oversized.isEmpty():
+        return digested(turns, joined_digests)
+    ordinary, long = (
+        attach(turns, oversized, ["conv_id"], how, nulls_match=True)
+        for how in ("left_anti", "left_semi")
+    )
+    return digested(ordinary, joined_digests).unionByName(digested(long, streamed_digests))
+
+
+def _read_back(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each rendered part's turns as their `spelling`, its `loss` text, and its counts."""
 
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    read_back = F.struct(
+    parsed = F.struct(
         chat.parse_turns(F.col("text")).alias("turns"),
         chat.loss_text(F.col("segments")).alias("loss"),
     )
     rendered = chat.render_conversations(chat.format_turns(turns, part_bytes=part_bytes))
-    spelling = F.concat_ws("", F.transform("turns", spelled))
-    parts = with_fields(rendered, read_back).select(
+    return with_fields(rendered, parsed).select(
         "conv_id",
         "part",
-        spelling.alias("spelling"),
+        F.concat_ws("", F.transform("turns", spelled)).alias("spelling"),
         "loss",
         F.size("turns").alias("n_turns"),
+        F.length("loss").alias("loss_chars"),
         F.length("text").alias("formatted_chars"),
         "valid",
         "finished",
     )
-    totals = [
-        F.sum("n_turns").alias("n_turns"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        F.sum("formatted_chars").alias("formatted_chars"),
-        F.bool_and("valid").alias("valid"),
-        F.max_by("finished", "part").alias("finished"),
-    ]
-    size = F.sum(chat.turn_bytes(F.col("role"), F.col("text"))).alias("size")
-    oversized = turns.groupBy("conv_id").agg(size).where(F.col("size") > max_joined_bytes)
-    return digest_groups(parts, "conv_id", "part", ["spelling", "loss"], totals, oversized).select(
-        "conv_id",
-        "n_turns",
-        F.col("spelling").alias("turns_sha256"),
-        "loss_chars",
-        F.col("loss").alias("loss_sha256"),
-        "formatted_chars",
-        "valid",
-        (F.col("valid") & F.col("finished")).alias("finished"),
-    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
