@@ -119,7 +119,9 @@ class Segments:
                 f"get({group}, {SEGMENT}) = _group AND get({position}, {SEGMENT}) <= _position"
             )
             rows = rows.withColumn(SEGMENT, F.expr(f"({SEGMENT} << 1) | if({is_past_cut}, 1, 0)"))
-        return rows.drop(*helpers)
+        # To plan a join or filter, Spark writes a column's projections out as one expression, which
+        # would grow fourfold with each step. It does not look behind a generator.
+        return rows.drop(*helpers).withColumn(SEGMENT, F.explode(F.array(SEGMENT)))
 
     def distribute(self, labelled: DataFrame) -> DataFrame:
         """Prepare labelled rows for the window `within`.

@@ -23,7 +23,7 @@ from fillgate.operators.ordered import (
 )
 from fillgate.operators.rolling import pct_change, rolling_mean, rolling_std
 from fillgate.operators.segments import MAX_SEGMENTS, MIN_ROWS_SETTING, SEGMENT, Segments
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of
 
 SCHEMA = "seq long, key string, value double"
 
@@ -164,3 +164,11 @@ def test_the_number_of_cuts_is_bounded_and_the_search_counts_them(spark, configu
     cuts = [json.loads(cut)["position"] for cut in segments.cuts]
     labels = dict(rows_of(segments.label(df)))
     assert all(labels[cut] == n + 1 and labels.get(cut - 1, 0) == n for n, cut in enumerate(cuts))
+
+
+def test_a_condition_on_the_segment_does_not_multiply_the_search(spark):
+    df = spark.range(4_000).select(F.lit("hot").alias("key"), F.col("id").alias("seq"))
+    segments = Segments.plan(df, ["key"], "seq")
+    plan = physical_plan(segments.label(df).where(F.col(SEGMENT) == 3))
+    steps_after_the_first = len(segments.cuts).bit_length() - 1
+    assert plan.count("<<") == steps_after_the_first > 3

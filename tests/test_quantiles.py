@@ -49,6 +49,12 @@ def test_group_quantiles_equal_a_full_sort(spark, seed):
     assert_rows(quantile_summary(df, ["a", "b"], probabilities, ["key"]), expected)
 
 
+def test_quantiles_over_a_thousand_ranges_fit_in_memory(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "300")
+    monkeypatch.setattr("fillgate.operators.segments.ROWS_PER_PARTITION", 1)
+    assert_rows(quantile(spark.range(50_000), ["id"], 0.5), [(24_999.5,)])
+
+
 def test_probabilities_are_checked(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         quantile(numbers(spark, [1.0]), ["value"], 99)
