@@ -54,6 +54,11 @@ def highest(value: ColumnOrName) -> Running:
     return Running(column(value), fold=F.max, merge=F.greatest)
 
 
+def lowest(value: ColumnOrName) -> Running:
+    """The least value so far."""
+    return Running(column(value), fold=F.min, merge=F.least)
+
+
 def cumulative(value: ColumnOrName) -> Running:
     """The sum of the values so far."""
     return Running(column(value), fold=F.sum, merge=lambda a, b: F.coalesce(a + b, a, b))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from fillgate.functions.values import any_missing, any_negative
 from fillgate.operators.fill import forward_fill
 from fillgate.operators.joins import attach
+from fillgate.operators.ordered import lowest, with_running
 from fillgate.operators.quality import RowRule, Suite, no_missing, unique_key, validate
+from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import ROW_SEQ
 from fillgate.plans.stock import (
     BAR_KEY,
@@ -21,7 +23,7 @@ from fillgate.plans.stock import (
     with_features,
 )
 from fillgate.sources.tables import store_tables
-from fillgate.workspace import checkpointed
+from fillgate.workspace import checkpointed, materialized
 
 # The stock rules, with a row counted once however many of its prices are negative.
 ROW_COUNT_RULES = Suite(
@@ -39,20 +41,15 @@ def with_fault(cleaned: DataFrame) -> DataFrame:
     Of the otherwise sound rows with one key, the first stays and the rest are duplicates.
     """
     own_fault = F.when(any_missing(cleaned), "missing").when(any_negative(PRICES), "negative")
-    repeated_keys = (
-        cleaned.where(own_fault.isNull())
-        .groupBy(*BAR_KEY)
-        .agg(F.min(ROW_SEQ).alias("first_seq"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
+    first_sound = {"first_seq": lowest(F.when(own_fault.isNull(), F.col(ROW_SEQ)))}
+    rows = with_running(cleaned, Segments.plan(cleaned, BAR_KEY, ROW_SEQ), first_sound)
     reason = own_fault.when(F.col(ROW_SEQ) > F.col("first_seq"), "duplicate")
-    return attach(cleaned, repeated_keys, BAR_KEY).withColumn("reason", reason).drop("first_seq")
+    return rows.withColumn("reason", reason).drop("first_seq")
 
 
 def quarantine_rows(prices: DataFrame, destination: str) -> dict[str, DataFrame]:
     """Store the faulty rows as `quarantine`, and the `features` of the rest."""
-    labelled = with_fault(clean_prices(prices))
+    labelled = materialized(with_fault(clean_prices(prices)), "labelled")
     sound = labelled.where(F.col("reason").isNull()).drop("reason")
     verdict = validate(sound, STOCK_RULES).first()
     if not verdict.passed:
