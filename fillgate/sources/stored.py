@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fillgate.functions.values import all_present, column
+from fillgate.functions.values import all_present, column, is_true
 from fillgate.operators.joins import equi_join, latest_per_key, stack
 from fillgate.session import run_together
 from fillgate.sources.files import Files
@@ -90,11 +90,8 @@ class KeyedTable:
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some. Later changes do not affect the result."""
         state = self._state()
-        if state.schema is None:
-            raise FileNotFoundError(f"No table is stored in {self.folder}.")
         buckets = range(len(state.snapshots)) if buckets is None else buckets
-        bases = [self._path(n, _SNAPSHOT, b) for b in buckets if (n := state.snapshots[b])]
-        layers = [self._path(n, _CHANGES, b) for b in buckets for n in state.pending[b]]
+        bases, layers = self._bases_and_layers(state, buckets)
         snapshot = self._scan(StructType.fromJson(state.schema), bases)
         if not layers:
             return snapshot
@@ -105,6 +102,23 @@ class KeyedTable:
             changes = latest_per_key(changes, self.key, ["_change"])
         return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_deleted", "_change"))
 
+    def read_versions(self, buckets: Collection[int]) -> DataFrame:
+        """The current rows of some buckets, among replaced and deleted ones not yet folded away.
+
+        This is a plain scan, for readers that can tell a key's current row by its values.
+        """
+        state = self._state()
+        bases, layers = self._bases_and_layers(state, buckets)
+        return self._scan(StructType.fromJson(state.schema), [*bases, *layers])
+
+    def read_upserted(self, number: int) -> DataFrame:
+        """The rows that one upsert stored, which saves computing them a second time."""
+        schema = StructType.fromJson(self._state().schema)
+        names = list(schema.names)
+        paths = filter(self._files.exists, (self._path(number, n) for n in (_SNAPSHOT, _CHANGES)))
+        rows = self._scan(schema.add("_deleted", "boolean"), list(paths))
+        return rows.where(~is_true(F.col("_deleted"))).select(*map(column, names))
+
     def read_log(self) -> DataFrame:
         """All rows that have been logged; a column that some lacked is null there."""
         state = self._state()
@@ -128,12 +142,15 @@ class KeyedTable:
         *,
         logged: DataFrame | None = None,
         note: Mapping | None = None,
-    ) -> None:
-        """Insert or replace `rows` and remove `deleted_keys`. A key may occur once in all."""
+    ) -> int:
+        """Insert or replace `rows` and remove `deleted_keys`. A key may occur once in all.
+
+        Returns the number of the change, for `read_upserted`.
+        """
         state = self._state()
         if state.schema is None:
             self.replace(rows, logged=logged, note=note)
-            return
+            return self._newest
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if deleted_keys is not None:
             changes.append(
@@ -144,10 +161,12 @@ class KeyedTable:
         for bucket in self._write(state, _CHANGES, layer, logged):
             state.pending[bucket].append(state.number)
         self._mark(state, note)
+        number = state.number
 
         due = [b for b, layers in enumerate(state.pending) if len(layers) >= self._max_pending]
         if due:
             self._commit_snapshot(state, self.read(due), due, None, None)
+        return number
 
     def upsert_newer(
         self, rows: DataFrame, precedence: Sequence[str], *, logged: DataFrame | None = None
@@ -177,6 +196,15 @@ class KeyedTable:
                 return _State(**marker)
         return _State([None] * self._new_buckets, [[] for _ in range(self._new_buckets)])
 
+    def _bases_and_layers(
+        self, state: _State, buckets: Collection[int]
+    ) -> tuple[list[str], list[str]]:
+        """The paths of these buckets' snapshots, and those of their later upserts."""
+        if state.schema is None:
+            raise FileNotFoundError(f"No table is stored in {self.folder}.")
+        bases = [self._path(n, _SNAPSHOT, b) for b in buckets if (n := state.snapshots[b])]
+        return bases, [self._path(n, _CHANGES, b) for b in buckets for n in state.pending[b]]
+
     def _commit_snapshot(
         self,
         state: _State,
@@ -202,7 +230,7 @@ class KeyedTable:
         if len(state.snapshots) > 1:
             bucketed = bucketed.hint("rebalance", _BUCKET)
         path = self._path(state.number, name)
-        writes = [partial(bucketed.write.parquet, path, partitionBy=_BUCKET)]
+        writes = [partial(bucketed.write.parquet, path, partitionBy=_BUCKET, compression="zstd")]
         if logged is not None:
             writes.append(partial(logged.write.parquet, self._path(state.number, _LOG)))
             state.logs.append(state.number)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fillgate.analytics.markets import DAY
 from fillgate.functions.dates import calendar_day
 from fillgate.functions.values import all_of, all_present, any_of, is_finite
-from fillgate.operators.joins import attach, equi_join, stack
+from fillgate.operators.joins import attach, equi_join, latest_per_key, stack
 from fillgate.operators.quality import RowRule
 from fillgate.plans.corrections import BarTable, without_key
 from fillgate.plans.incremental import FeatureLog
@@ -121,7 +121,7 @@ class DailyBarStream(StreamJob):
 
     A restated bar can lower a day's high or volume, so the days that a batch touches are rolled up
     again from their stored bars. Both tables are bucketed by day, and only those days' buckets
-    are read.
+    are read. The newest bars of those days are chosen once, and serve both tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
@@ -136,13 +136,28 @@ class DailyBarStream(StreamJob):
         return bars.where(all_present([SERIES, DAY]) & is_priced)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self._bars.read(self._bars.upsert_newer(batch, [ROW_SEQ]))
-        touched = batch.select(SERIES, DAY).distinct()
-        self._days.upsert(roll_up(attach(stored, touched, [SERIES, DAY], "left_semi")))
+        versions = [batch.withColumn("is_stored", F.lit(False))]
+        if self._bars.exists():
+            versions.append(self._stored_on_days_of(batch).withColumn("is_stored", F.lit(True)))
+        newest = latest_per_key(stack(versions), BAR_KEY, [ROW_SEQ, "is_stored"])
+        change = self._bars.upsert(newest.drop("is_stored"))
+        self._days.upsert(roll_up(self._bars.read_upserted(change)))
 
     def read(self) -> DataFrame:
         return self._days.read()
 
+    def _stored_on_days_of(self, batch: DataFrame) -> DataFrame:
+        """Every stored version of the bars that share a series and day with one of the batch.
+
+        They are found by hash, which is far less to shuffle. A collision only adds another whole
+        day, which rolls up to what it was.
+        """
+        day_hash = F.xxhash64(SERIES, DAY).alias("day_hash")
+        stored = self._bars.read_versions(self._bars.buckets_of(batch)).select("*", day_hash)
+        revisited = batch.select(day_hash).distinct()
+        revisited = revisited.join(stored.select("day_hash").distinct(), "day_hash")
+        return attach(stored, revisited, ["day_hash"], "left_semi").drop("day_hash")
+
 
 def roll_up(bars: DataFrame) -> DataFrame:
     """One bar per series and day, from bars that are unique by series and date."""

@@ -128,6 +128,27 @@ def test_two_bars_far_apart_touch_only_their_days(spark, small_dir, tmp_path):
     assert_matches_sql(job.read(), updates_sql.DAILY_BARS, small_dir)
 
 
+def test_a_batch_of_bars_does_not_merge_the_stored_history(spark, tmp_path, monkeypatch):
+    def bars(*rows):
+        df = spark.createDataFrame(rows, "row_seq long, trade_date string, price double")
+        prices = dict.fromkeys(["open", "high", "low", "close"], F.col("price"))
+        return df.withColumns({"index_name": F.lit("A"), "volume": F.lit(1), **prices})
+
+    batches = [
+        bars((1, "2024-01-02 09", 5.0), (2, "2024-01-02 10", 9.0), (3, "2024-01-03", 1.0)),
+        bars((6, "2024-01-02 10", 6.0)),
+        bars((4, "2024-01-02 10", 99.0), (5, "2024-01-02 11", 4.0)),
+        bars((7, "no date", 1.0)),
+    ]
+    job = DailyBarStream(spark, str(tmp_path))
+    with monkeypatch.context() as patched:
+        patched.delattr(KeyedTable, "read")
+        for batch_id, batch in enumerate(batches):
+            job.handle(job.prepare(batch), batch_id)
+    days = job.read().drop("index_name", "trade_day")
+    assert_rows(days, [(5.0, 6.0, 4.0, 4.0, 3, 3), (1.0, 1.0, 1.0, 1.0, 1, 1)])
+
+
 def test_validation_keeps_one_state_entry_per_key(spark, awkward_dir, tmp_path):
     prices = load_table(spark, awkward_dir, "index_prices")
     job = ValidationStream(spark, f"{tmp_path}/job")
