@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from pyspark.sql.types import NumericType
 
 from fillgate.functions.values import ColumnOrName, column
 from fillgate.functions.windows import so_far
-from fillgate.operators.joins import equi_join
+from fillgate.operators.joins import equi_join, stack
 from fillgate.operators.segments import SEGMENT, Segments, ordered_window
+from fillgate.workspace import read_materialized
+
+MAX_SCANS = 256
 
 _OVERLAP = "_overlap"
 
@@ -120,6 +124,19 @@ def in_order(df: DataFrame, segments: Segments) -> DataFrame:
     return dealt.sortWithinPartitions(column(segments.order)).drop(SEGMENT)
 
 
+def stored_in_order(stored: DataFrame, segments: Segments) -> DataFrame:
+    """`in_order` for a table that was in that order when it was `materialized`.
+
+    One scan would take the files by size. A scan per file keeps their order without a shuffle, but
+    adds to the plan, so a table of very many files is sorted again.
+    """
+    files = sorted(stored.inputFiles())
+    if not 0 < len(files) <= MAX_SCANS:
+        return in_order(stored, segments)
+    spark, schema = stored.sparkSession, stored.schema
+    return stack(read_materialized(spark, unquote(file), schema) for file in files)
+
+
 def last_rows(df: DataFrame, by: Sequence[str], order: str, count: int) -> DataFrame:
     """Each group's last `count` rows. Spark applies the limit before the shuffle as well."""
     from_end = F.row_number().over(ordered_window(by, order, descending=True))

@@ -14,7 +14,7 @@ from fillgate.functions.windows import change, moving_mean, moving_std
 from fillgate.operators.columns import project, require_columns
 from fillgate.operators.fill import forward_fill
 from fillgate.operators.joins import Merge, merge_features, stack
-from fillgate.operators.ordered import in_order, with_lookback
+from fillgate.operators.ordered import in_order, stored_in_order, with_lookback
 from fillgate.operators.quality import Suite, no_missing, non_negative, unique_key, validate
 from fillgate.operators.segments import Segments
 from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, JobTables, read_source, run_job
@@ -153,8 +153,9 @@ def stock_tables(
 
     steps = [ordered_features, lambda: pinned(validate(cleaned, STOCK_RULES))]
     features, verdict = run_together(prices.sparkSession, steps)
+    cleaned_rows = stored_in_order(cleaned, ranges).drop(order)
     return JobTables(
-        ungated={CLEANED: in_order(cleaned, ranges).drop(order), **feature_set.split(features)},
+        ungated={CLEANED: cleaned_rows, **feature_set.split(features)},
         final_name="features",
         final=features,
         suite=STOCK_RULES,

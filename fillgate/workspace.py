@@ -10,6 +10,7 @@ import uuid
 import weakref
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,11 +46,17 @@ def materialized(df: DataFrame, label: str = "table") -> DataFrame:
     folder = scratch_folder(spark, label)
     positional = df.toDF(*(f"c{number}" for number in range(len(df.columns))))
     positional.write.parquet(folder, compression="zstd")
-    table = spark.read.schema(positional.schema).parquet(folder).toDF(*df.columns)
+    table = read_materialized(spark, folder, df.schema)
     _checkpoints.add(table)
     return table
 
 
+def read_materialized(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the folder of a materialized table, or one of its files."""
+    fields = [StructField(f"c{n}", f.dataType, metadata=f.metadata) for n, f in enumerate(schema)]
+    return spark.read.schema(StructType(fields)).parquet(path).toDF(*schema.names)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute `df` into the shared folder and cut its lineage, unless it came from here."""
     if df not in _checkpoints:

@@ -3,13 +3,14 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from fillgate.analytics.markets import daily_closes, most_volatile
 from fillgate.operators.fill import forward_fill
 from fillgate.operators.quality import validate
 from fillgate.operators.quantiles import median
 from fillgate.plans.country import country_rules
-from fillgate.plans.stock import with_features
+from fillgate.plans.stock import PRICES, stock_tables, with_features
 from fillgate.sources.tables import load_table
 from fillgate.workspace import scratch_folder, shared_folder
 from tests.comparing import physical_plan
@@ -37,6 +38,20 @@ def test_a_whole_table_fill_is_spread_over_segments(prices):
     assert not any(node in plan for node in UNSCALABLE)
 
 
+@pytest.mark.parametrize(("max_scans", "shuffles"), [(256, 0), (1, 1)])
+def test_cleaned_prices_keep_the_order_of_the_fill(
+    spark, configure, monkeypatch, max_scans, shuffles
+):
+    monkeypatch.setattr("fillgate.operators.ordered.MAX_SCANS", max_scans, raising=False)
+    configure("parquet.block.size", "1024")
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    keys = {"row_seq": F.col("id") * 7919 % 5_000, "index_name": F.lit("A")}
+    rows = spark.range(5_000).withColumns(keys | dict.fromkeys(PRICES, F.lit(1.0)))
+    cleaned = stock_tables(rows.withColumn("trade_date", F.col("row_seq"))).ungated["cleaned"]
+    assert physical_plan(cleaned).count("Exchange") == shuffles
+    assert [row.trade_date for row in cleaned.collect()] == list(range(5_000))
+
+
 def test_exact_quantiles_read_only_their_column_and_gather_no_group(prices):
     plan = physical_plan(median(prices, ["close"]))
     assert plan.count("ReadSchema") == plan.count("ReadSchema: struct<close:double>") == 2
