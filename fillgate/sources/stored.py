@@ -228,7 +228,7 @@ class KeyedTable:
             state.number += 1
         bucketed = rows.withColumn(_BUCKET, self.bucket())
         if len(state.snapshots) > 1:
-            bucketed = bucketed.hint("rebalance", _BUCKET)
+            bucketed = _gather_buckets(bucketed)
         path = self._path(state.number, name)
         writes = [partial(bucketed.write.parquet, path, partitionBy=_BUCKET, compression="zstd")]
         if logged is not None:
@@ -252,3 +252,14 @@ class KeyedTable:
     def _path(self, number: int, name: str, bucket: int | None = None) -> str:
         path = f"{self._change_folder(number)}/{name}"
         return path if bucket is None else f"{path}/{_BUCKET}={bucket}"
+
+
+def _gather_buckets(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, or every task would write a file to every bucket.
+
+    Rebalancing also splits large buckets, but Spark ignores it without adaptive execution, which
+    is off in the batches of a stream with state.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", _BUCKET)
+    return rows.repartition(_BUCKET)

@@ -158,3 +158,13 @@ def test_validation_keeps_one_state_entry_per_key(spark, awkward_dir, tmp_path):
     (state,) = query.recentProgress[0].stateOperators
     assert state.numRowsUpdated == prices.select("index_name", "trade_date").distinct().count()
     assert "partial_min" in physical_plan(job.prepare(prices))
+
+
+def test_the_validation_report_gets_one_file_per_bucket_and_batch(spark, tmp_path):
+    keys = {"index_name": (F.col("id") % 200).cast("string"), "trade_date": F.lit("d1")}
+    prices = dict.fromkeys(["open", "high", "low", "close"], F.lit(1.0))
+    rows = spark.range(400).withColumns(keys | prices)
+    job = stream_in_halves(ValidationStream(spark, f"{tmp_path}/job"), rows, f"{tmp_path}/inbox")
+    folders = [path.parent for path in (tmp_path / "job" / "report").rglob("part-*")]
+    assert len(folders) == len(set(folders)) > 8
+    assert_rows(job.read().groupBy("row_count", "duplicate_rows").count(), [(2, 1, 200)])
