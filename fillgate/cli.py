@@ -16,6 +16,7 @@ from fillgate.plans.publishing import JobRun
 from fillgate.plans.stock import LONG, SHORT, FeatureSet, run_stock_job
 from fillgate.session import build_session
 from fillgate.sources.csv_lines import read_lines
+from fillgate.sources.csv_tables import COMPRESSIONS
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -36,7 +37,12 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stock(spark: SparkSession, options: argparse.Namespace) -> None:
     feature_set = FeatureSet(windows=tuple(options.windows))
     run = run_stock_job(
-        spark, options.input, options.output, feature_set=feature_set, **_recovery(options)
+        spark,
+        options.input,
+        options.output,
+        feature_set=feature_set,
+        compression=options.compression,
+        **_recovery(options),
     )
     _print_runs({"stock": run})
 
@@ -112,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     stock.add_argument(
         "--windows", type=int, nargs="+", default=[SHORT, LONG], help="rolling windows, in rows"
     )
+    stock.add_argument(
+        "--compression", choices=COMPRESSIONS, default="none", help="of the published CSV files"
+    )
     country.add_argument(
         "--outlier-quantile",
         type=float,

@@ -161,5 +161,5 @@ def run_job(
         if retries < 1 or isinstance(failure, AnalysisException):
             raise
         log.warning("Attempt %d at %s failed: %s", outputs.attempt, outputs.folder, failure)
-    next_attempt = OutputFolder(outputs.spark, outputs.folder, outputs.run_id)
+    next_attempt = OutputFolder(outputs.spark, outputs.folder, outputs.run_id, outputs.compression)
     return run_job(build, next_attempt, retries=retries - 1, concurrent=concurrent)

@@ -171,6 +171,7 @@ def run_stock_job(
     *,
     feature_set: FeatureSet = SIX_FEATURES,
     headers: Mapping[str, str] = STOCK_HEADERS,
+    compression: str = "none",
     run_id: str | None = None,
     retries: int = 1,
 ) -> JobRun:
@@ -178,14 +179,14 @@ def run_stock_job(
 
     `headers` says what the files call each column. Give a stopped run's `run_id` again to keep
     the outputs that it finished. A damaged CSV file or an absent column raises an error before
-    anything is written.
+    anything is written. With `compression` "gzip" the tables are published as `.csv.gz` files.
     """
 
     def build() -> JobTables:
         prices = read_source(spark, source, headers, text=BAR_KEY, numeric=PRICES)
         return stock_tables(prices, ROW_SEQ, feature_set, headers)
 
-    return run_job(build, OutputFolder(spark, destination, run_id), retries=retries)
+    return run_job(build, OutputFolder(spark, destination, run_id, compression), retries=retries)
 
 
 def read_published_features(outputs: OutputFolder) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fillgate.operators.fill import forward_fill
 from fillgate.operators.joins import stack
 from fillgate.plans.daily import run_daily_jobs, written_reports
-from fillgate.plans.publishing import CLEANED, ROW_SEQ, run_job
+from fillgate.plans.publishing import CLEANED, ROW_SEQ, JobRun, run_job
 from fillgate.plans.stock import (
     BAR_KEY,
     FEATURES,
@@ -27,17 +27,20 @@ from fillgate.sources.outputs import OutputFolder
 from fillgate.sources.tables import load_table, store_table, table_path
 from fillgate.workspace import scratch_folder
 
+# Up to six tables repeat every row's series and date, which dwarfs the input unless compressed.
+COMPRESSION = "gzip"
+
 
 def stock_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stock job on the official prices; the published features, or no rows if it fails."""
     source = table_path(data_dir, "official_prices")
-    return run_stock_job(spark, source, scratch_folder(spark, "stock")).final_table()
+    return _run(spark, source, scratch_folder(spark, "stock")).final_table()
 
 
 def stock_etl_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stock job on the raw feed, which usually fails, and give each rule's result."""
     source = table_path(data_dir, "index_prices")
-    return run_stock_job(spark, source, scratch_folder(spark, "stock")).rule_results().drop("rule")
+    return _run(spark, source, scratch_folder(spark, "stock")).rule_results().drop("rule")
 
 
 def stock_etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def stock_etl_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "stock")
 
     def inventory_after(run_no: int, table: str) -> DataFrame:
-        run = run_stock_job(spark, table_path(data_dir, table), folder)
+        run = _run(spark, table_path(data_dir, table), folder)
         return run.inventory().select(F.lit(run_no).alias("run_no"), "*")
 
     days = ("official_prices", "official_prices", "index_prices")
@@ -125,6 +128,10 @@ def stock_gate_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.drop("report").withColumnRenamed("passed", "published")
 
 
+def _run(spark: SparkSession, source: str, destination: str) -> JobRun:
+    return run_stock_job(spark, source, destination, compression=COMPRESSION)
+
+
 def _feed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     closes = load_table(spark, data_dir, "index_prices").select(ROW_SEQ, *BAR_KEY, "close")
     return with_features(clean_prices(closes))

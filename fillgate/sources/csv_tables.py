@@ -37,6 +37,10 @@ from fillgate.sources.csv_records import (
 from fillgate.sources.file_order import number_in_file_order, with_split
 from fillgate.sources.files import Files
 
+COMPRESSIONS = ("none", "gzip")
+
+# On columns of digits, this is both quicker and smaller than gzip's defaults.
+_GZIP_TUNING = {"zlib.compress.level": "FOUR", "zlib.compress.strategy": "FILTERED"}
 _AS_WRITTEN = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -102,15 +106,19 @@ def read_csv(
     return with_row_number(rows, [], order, order) if consecutive else rows
 
 
-def write_csv(df: DataFrame, path: str, order: str | None = None) -> StructType:
+def write_csv(
+    df: DataFrame, path: str, order: str | None = None, *, compression: str = "none"
+) -> StructType:
     """Replace a folder of CSV files, each with a header, and return the schema written.
 
     Missing values become empty fields. With `order`, the files in name order hold the rows in
     that order, and the column itself is left out. A write that fails leaves the folder as it was.
+    With `compression` "gzip" the same text goes into `.csv.gz` files.
     """
     rows = missing_as_null(df.orderBy(column(order)).drop(order) if order else df)
     with Files(df.sparkSession).replacing(path) as free_path:
-        rows.write.options(**_AS_WRITTEN).csv(free_path, header=True)
+        writer = rows.write.options(**_AS_WRITTEN, **_GZIP_TUNING)
+        writer.csv(free_path, header=True, compression=compression)
     return rows.schema
 
 

@@ -26,10 +26,14 @@ class OutputFolder:
     only then takes the place of the earlier one, which is kept under `_replaced`. So a failed write
     never harms what is published. Opening the folder again with the same `run_id` begins the next
     attempt, which can see what is finished.
+
+    Tables are written with the given `compression`, and are read whichever one they have.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, run_id: str | None = None) -> None:
-        self.spark, self.folder = spark, folder
+    def __init__(
+        self, spark: SparkSession, folder: str, run_id: str | None = None, compression: str = "none"
+    ) -> None:
+        self.spark, self.folder, self.compression = spark, folder, compression
         self.run_id = run_id or uuid.uuid4().hex
         self._files = Files(spark)
         # An attempt may have stopped between finishing an output and putting it in place.
@@ -57,7 +61,8 @@ class OutputFolder:
 
     def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
         """Replace a table. `headers` gives the names under which columns are published."""
-        schema = write_csv(rows.withColumnsRenamed(dict(headers)), self.staging_path(name))
+        renamed = rows.withColumnsRenamed(dict(headers))
+        schema = write_csv(renamed, self.staging_path(name), compression=self.compression)
         self._finish(name, schema=schema.jsonValue(), columns=rows.columns)
 
     def read_table(self, name: str, order: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ from fillgate.plans.stock import (
     stock_tables,
 )
 from fillgate.plans.triage import gate_by_series
+from fillgate.queries import stock as stock_queries
 from fillgate.sources.csv_records import MalformedCsvError
 from fillgate.sources.outputs import OutputFolder
 from fillgate.sources.tables import load_table
@@ -59,6 +60,13 @@ def stored_csv(folder):
     return parts[0][0], [row for part in parts for row in part[1:]]
 
 
+def unpacked_csv(folder):
+    """A gzipped table's header and rows, read without Spark."""
+    texts = [gzip.decompress(p.read_bytes()).decode() for p in sorted(folder.glob("*.csv.gz"))]
+    parts = [list(csv.reader(text.splitlines())) for text in texts]
+    return parts[0][0], [row for part in parts for row in part[1:]]
+
+
 def report_in(folder):
     return (folder / "report" / "validation.txt").read_text()
 
@@ -122,6 +130,34 @@ def test_a_failing_run_replaces_all_but_the_last_good_features(spark, source, ou
     ]
 
 
+def test_a_compressed_run_replaces_plain_tables_with_the_same_text(spark, source, out):
+    prices, names = source(GOOD_PRICES), ("cleaned", *FeatureSet().tables, "features")
+    main(["stock", prices, str(out)])
+    plain = [stored_csv(out / name) for name in names]
+    main(["stock", prices, str(out), "--compression", "gzip"])
+    assert [unpacked_csv(out / name) for name in names] == plain
+    assert not list(out.glob("*/*.csv"))
+    assert OutputFolder(spark, str(out)).read_table("features").count() == len(CLOSES)
+
+
+def test_a_retry_keeps_the_compression(spark, source, out):
+    faults = [OSError("storage fault")]
+
+    def build():
+        if faults:
+            raise faults.pop()
+        return stock_tables(read_source(spark, source(GOOD_PRICES), STOCK_HEADERS))
+
+    run_job(build, OutputFolder(spark, str(out), compression="gzip"))
+    assert len(unpacked_csv(out / "features")[1]) == len(CLOSES)
+
+
+def test_a_refresh_stores_only_compressed_tables(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr(stock_queries, "scratch_folder", lambda spark, label: str(out))
+    stock_queries.stock_etl_refresh(spark, awkward_dir)
+    assert {path.suffix for path in out.rglob("part-*")} == {".gz"}
+
+
 def test_unchanging_closes_have_a_volatility_of_exactly_zero(spark, source):
     text = PRICE_HEADER + "".join(f"A,{n},1,1,1,0.1\n" for n in range(1, 33))
     features = stock_tables(read_source(spark, source(text), STOCK_HEADERS)).final.collect()
