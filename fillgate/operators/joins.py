@@ -16,7 +16,10 @@ from fillgate.functions.values import all_of, any_of, column
 from fillgate.operators.segments import Segments
 from fillgate.workspace import checkpointed, materialized
 
-_SALT = "_salt"
+# Neighbouring rows are often alike, so they compress far better if they are shuffled together.
+BLOCK_ROWS = 4096
+
+_SALT, _PARTITION = "_salt", "_partition"
 _WORD_BYTES = 8
 
 
@@ -74,6 +77,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def side_by_side(tables: Sequence[DataFrame], row_number: str) -> DataFrame:
+    """Inner-join tables on a column that numbers their rows, dealing them out in blocks."""
+    partitions = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.floor(column(row_number) / BLOCK_ROWS), partitions).cast("int")
+    labelled = (table.withColumn(_PARTITION, partition) for table in tables)
+    dealt = (table.repartitionById(partitions, _PARTITION) for table in labelled)
+    return reduce(lambda a, b: a.join(b, [row_number, _PARTITION]), dealt).drop(_PARTITION)
+
+
 class Merge(NamedTuple):
     """The merged rows, and the keys left out with their greatest number of `copies`."""
 

@@ -96,11 +96,13 @@ def read_source(
     *,
     text: Sequence[str] = (),
     numeric: Sequence[str] = (),
+    parse_once: bool = True,
 ) -> DataFrame:
     """Read a job's input: Parquet with its own `row_seq`, or else CSV, whatever its name.
 
     Columns that go by their published names in `headers` are given their own. In CSV, the `text`
     columns are never taken for numbers, and anything else in a `numeric` column is refused.
+    `parse_once` stores the parsed CSV, which a job that soon stores the rows itself can do without.
     """
     headers = headers or {}
     some_file = scan_text(spark, source).select("_metadata.file_path").first()
@@ -114,8 +116,9 @@ def read_source(
             consecutive=False,
             types=dict.fromkeys([*text, *(headers.get(name, name) for name in text)], "string"),
             numeric=[headers.get(name, name) for name in numeric],
+            snapshot=False,
         )
-        rows = materialized(parsed, "input")
+        rows = materialized(parsed, "input") if parse_once else parsed
     names = {header: name for name, header in headers.items()}
     return rows.toDF(*(names.get(header, header) for header in rows.columns))
 

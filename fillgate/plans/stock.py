@@ -13,7 +13,7 @@ from fillgate.functions.literals import pinned
 from fillgate.functions.windows import change, moving_mean, moving_std
 from fillgate.operators.columns import project, require_columns
 from fillgate.operators.fill import forward_fill
-from fillgate.operators.joins import Merge, merge_features, stack
+from fillgate.operators.joins import Merge, merge_features, side_by_side, stack
 from fillgate.operators.ordered import in_order, stored_in_order, with_lookback
 from fillgate.operators.quality import Suite, no_missing, non_negative, unique_key, validate
 from fillgate.operators.segments import Segments
@@ -183,7 +183,7 @@ def run_stock_job(
     """
 
     def build() -> JobTables:
-        prices = read_source(spark, source, headers, text=BAR_KEY, numeric=PRICES)
+        prices = read_source(spark, source, headers, text=BAR_KEY, numeric=PRICES, parse_once=False)
         return stock_tables(prices, ROW_SEQ, feature_set, headers)
 
     return run_job(build, OutputFolder(spark, destination, run_id, compression), retries=retries)
@@ -200,10 +200,8 @@ def read_published_features(outputs: OutputFolder) -> DataFrame:
 def read_separate_features(outputs: OutputFolder) -> DataFrame:
     """The four separate feature tables side by side, matched by `row_no`, as keys may repeat."""
     reads = [partial(outputs.read_table, name, "row_no") for name in SIX_FEATURES.tables]
-    merged, *others = run_together(outputs.spark, reads)
-    for table in others:
-        merged = merged.join(table.drop(*BAR_KEY), "row_no")
-    return merged
+    first, *others = run_together(outputs.spark, reads)
+    return side_by_side([first, *(table.drop(*BAR_KEY) for table in others)], "row_no")
 
 
 def merge_stored_features(features: DataFrame, folder: str) -> Merge:

@@ -42,13 +42,14 @@ def has_quoted_breaks(lines: DataFrame) -> bool:
     return not lines.where(has_odd_quotes(F.col(TEXT))).isEmpty()
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, *, snapshot: bool = True) -> DataFrame:
     """Each record's `FILE`, `TEXT` and first `LINE`, counted over all files in name order.
 
-    The first record of a file that is not blank `IS_HEADER`.
+    The first record of a file that is not blank `IS_HEADER`. Without a `snapshot`, the files must
+    not change while the result is in use.
     """
     scan = with_split(scan_text(spark, path)).withColumn(FILE, F.col("_metadata.file_path"))
-    lines = number_in_file_order(scan, LINE)
+    lines = number_in_file_order(scan, LINE, snapshot=snapshot)
     records = _join_quoted_breaks(lines) if has_quoted_breaks(lines) else lines
     records = records.withColumn(TEXT, without_cr(F.col(TEXT)))
     headers = records.where(~is_blank(F.col(TEXT))).groupBy(FILE).agg(F.min(LINE).alias("header"))

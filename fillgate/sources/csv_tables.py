@@ -62,6 +62,7 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     numeric: Collection[str] = (),
     missing_tokens: Sequence[str] = MISSING_TOKENS,
+    snapshot: bool = True,
 ) -> DataFrame:
     """Read CSV with a header, turning the missing tokens into nulls. Blank lines are skipped.
 
@@ -69,13 +70,13 @@ def read_csv(
     holds all of its cells; dates stay text. A repeated name means its first column, and the later
     ones get the endings `.1`, `.2` and so on. `order` names an added first column that numbers the
     rows from 1 in file order. Unless `consecutive`, it skips the other lines, which saves a
-    shuffle.
+    shuffle. A caller that stores the result itself can do without a `snapshot` of the lines.
 
     `MalformedCsvError` names the first record with broken quoting or more fields than the header,
     the first file with another header, or the first cell that does not fit its declared type or
     is not a number in a `numeric` column.
     """
-    records = read_records(spark, path)
+    records = read_records(spark, path, snapshot=snapshot)
     parsed = records.where(~is_blank(F.col(TEXT))).withColumn("fields", split_fields(F.col(TEXT)))
     header = parsed.where(IS_HEADER).agg(F.min_by("fields", LINE)).first()[0] or []
     declared = dict(types or {})
@@ -131,7 +132,7 @@ def read_back(
     """
     if not has_quoted_breaks(scan_text(spark, path)):
         rows = spark.read.options(**_AS_READ_BACK).csv(path, schema, header=True)
-        return number_in_file_order(with_split(rows), order) if order else rows
+        return number_in_file_order(with_split(rows), order, snapshot=False) if order else rows
 
     record = F.from_csv(TEXT, schema.toNullable().toDDL(), _AS_READ_BACK).alias("record")
     rows = read_records(spark, path).where(~F.col(IS_HEADER)).select(LINE, record)

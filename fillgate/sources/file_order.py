@@ -16,20 +16,41 @@ from fillgate.workspace import checkpointed, materialized
 
 _SPLIT = "_split"
 
+# A split with more rows than this many cores' shares would hold up every later pass.
+MAX_SHARES_PER_SPLIT = 2
+
 
 def with_split(scan: DataFrame) -> DataFrame:
     """Note on each row of a file scan, batch or streaming, which split it came from."""
     return scan.withColumn(_SPLIT, F.struct("_metadata.file_path", "_metadata.file_block_start"))
 
 
-def number_in_file_order(rows: DataFrame, out: str) -> DataFrame:
-    """Number the rows of `with_split` from 1, by file path and then by place in the file."""
+def number_in_file_order(rows: DataFrame, out: str, *, snapshot: bool = True) -> DataFrame:
+    """Number the rows of `with_split` from 1, by file path and then by place in the file.
+
+    A `snapshot` is a stored copy. Without one, the files must not change while the result is in
+    use, and are copied only if they split too unevenly, as one large gzip file does.
+    """
+    rows = rows.withColumn("_read_id", F.monotonically_increasing_id())
     # Splits depend on the executors at hand, so they are fixed before being read twice.
-    rows = materialized(rows.withColumn("_read_id", F.monotonically_increasing_id()), "scan")
+    rows = materialized(rows, "scan") if snapshot else _with_fixed_splits(rows)
     splits = checkpointed(
         rows.groupBy(_SPLIT).agg(F.count("*").alias("size"), F.max("_read_id").alias("last_id"))
     )
+    if not snapshot and _is_uneven(splits):
+        rows = materialized(rows, "scan")
     ends = with_running(splits, Segments.plan(splits, [], _SPLIT), {"end": cumulative("size")})
     shifts = ends.select(_SPLIT, (F.col("end") - F.col("last_id")).alias("_shift"))
     numbered = attach(rows, shifts, [_SPLIT]).withColumn(out, F.col("_read_id") + F.col("_shift"))
     return numbered.drop(_SPLIT, "_read_id", "_shift")
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same rows from the scan's RDD, whose partitions are chosen once. They stay in the JVM."""
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
+
+
+def _is_uneven(splits: DataFrame) -> bool:
+    share = F.sum("size") / splits.sparkSession.sparkContext.defaultParallelism
+    return bool(splits.agg(F.max("size") > MAX_SHARES_PER_SPLIT * share).first()[0])

@@ -96,6 +96,17 @@ def test_file_order_survives_splits_and_several_files(spark, configure, tmp_path
     assert_rows(read_csv(spark, str(tmp_path), order="no"), [(n, n) for n in range(1, 1000)])
 
 
+def test_rows_keep_their_numbers_without_a_copy_when_splits_change(spark, configure, tmp_path):
+    path, parts = str(tmp_path / "out"), spark.sparkContext.defaultParallelism * 2
+    schema = write_csv(spark.range(1, 2_001, 1, parts), path)
+    numbered = read_back(spark, path, schema, "no")
+    assert not any(file.endswith(".parquet") for file in numbered.inputFiles())
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    configure("spark.sql.files.openCostInBytes", "1")
+    assert_rows(numbered, [(n, n) for n in range(1, 2_001)])
+    assert_rows(numbered.where("id = 1234"), [(1234, 1234)])
+
+
 def test_written_files_are_plain_ordered_csv(spark, configure, tmp_path):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     notes = NOTES * 5

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillgate.operators.columns import MissingColumnsError, group_share, if_present, project
-from fillgate.operators.joins import attach, latest_per_key, merge_features
+from fillgate.operators.joins import attach, latest_per_key, merge_features, side_by_side
 from tests.comparing import assert_rows, physical_plan
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -83,3 +83,13 @@ def test_rows_that_hold_maps_can_be_salted(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(100).selectExpr("id", "0 AS key", "map('a', id) AS tags")
     assert attach(rows, spark.sql("SELECT 0 AS key"), ["key"], "inner").count() == 100
+
+
+def test_tables_are_put_side_by_side_in_blocks_with_one_shuffle_each(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(10_000)
+    tables = [rows.withColumn(f"times_{n}", F.col("id") * n) for n in (2, 3, 4)]
+    joined = side_by_side(tables, "id")
+    assert physical_plan(joined).count("Exchange") == len(tables)
+    expected = [(n, 2 * n, 3 * n, 4 * n, n // 4096) for n in range(10_000)]
+    assert_rows(joined.withColumn("task", F.spark_partition_id()), expected)
