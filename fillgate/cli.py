@@ -31,18 +31,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     names = options.job or list(DAILY_JOBS)
-    _print_runs(run_daily_jobs(spark, options.input, options.output, names, **_recovery(options)))
+    _print_runs(run_daily_jobs(spark, options.input, options.output, names, **_publishing(options)))
 
 
 def _stock(spark: SparkSession, options: argparse.Namespace) -> None:
     feature_set = FeatureSet(windows=tuple(options.windows))
     run = run_stock_job(
-        spark,
-        options.input,
-        options.output,
-        feature_set=feature_set,
-        compression=options.compression,
-        **_recovery(options),
+        spark, options.input, options.output, feature_set=feature_set, **_publishing(options)
     )
     _print_runs({"stock": run})
 
@@ -54,7 +49,7 @@ def _country(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         policy=options.policy,
         outlier_quantile=options.outlier_quantile,
-        **_recovery(options),
+        **_publishing(options),
     )
     _print_runs({"country": run})
 
@@ -80,8 +75,8 @@ def _print_outcomes(outcomes: DataFrame) -> None:
     outcomes.select("refusal").dropna().show(truncate=False)
 
 
-def _recovery(options: argparse.Namespace) -> dict:
-    return {"run_id": options.run_id, "retries": options.retries}
+def _publishing(options: argparse.Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("compression", "run_id", "retries")}
 
 
 def _print_runs(runs: Mapping[str, JobRun]) -> None:
@@ -118,9 +113,6 @@ def _parser() -> argparse.ArgumentParser:
     stock.add_argument(
         "--windows", type=int, nargs="+", default=[SHORT, LONG], help="rolling windows, in rows"
     )
-    stock.add_argument(
-        "--compression", choices=COMPRESSIONS, default="none", help="of the published CSV files"
-    )
     country.add_argument(
         "--outlier-quantile",
         type=float,
@@ -136,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
             help="refuse a file with a broken line whole, instead of setting the line aside",
         )
     for each in (daily, stock, country):
+        each.add_argument(
+            "--compression", choices=COMPRESSIONS, default="none", help="of the published CSV files"
+        )
         each.add_argument("--run-id", help="names the run; give it again to resume after a crash")
         each.add_argument("--retries", type=int, default=1, help="further attempts after a failure")
     return parser

@@ -180,19 +180,21 @@ def run_country_job(
     *,
     policy: Policy,
     outlier_quantile: float = OUTLIER_QUANTILE,
+    compression: str = "none",
     run_id: str | None = None,
     retries: int = 1,
 ) -> JobRun:
     """Run the job from a CSV or Parquet `source` into the folder `destination`.
 
-    A damaged CSV file or an absent column raises an error before anything is written.
+    A damaged CSV file or an absent column raises an error before anything is written. With
+    `compression` "gzip" the tables are published as `.csv.gz` files.
     """
 
     def build() -> JobTables:
         countries = read_source(spark, source, numeric=MEASURES)
         return country_tables(countries, policy, ROW_SEQ, outlier_quantile)
 
-    return run_job(build, OutputFolder(spark, destination, run_id), retries=retries)
+    return run_job(build, OutputFolder(spark, destination, run_id, compression), retries=retries)
 
 
 def _medians_used(countries: DataFrame, medians: DataFrame, by: Sequence[str]) -> DataFrame:

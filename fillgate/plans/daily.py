@@ -39,6 +39,7 @@ def run_daily_jobs(
     destination: str,
     names: Sequence[str] = tuple(DAILY_JOBS),
     *,
+    compression: str = "none",
     run_id: str | None = None,
     retries: int = 1,
 ) -> dict[str, JobRun]:
@@ -46,11 +47,12 @@ def run_daily_jobs(
 
     Neither a failed validation nor an error in one job stops the others.
     """
+    options = {"compression": compression, "run_id": run_id, "retries": retries}
 
     def run(name: str) -> JobRun:
         job = DAILY_JOBS[name]
         source = table_path(data_dir, job.table)
-        return job.run(spark, source, f"{destination}/{name}", run_id=run_id, retries=retries)
+        return job.run(spark, source, f"{destination}/{name}", **options)
 
     names = list(dict.fromkeys(names))
     return dict(zip(names, run_together(spark, [partial(run, name) for name in names])))

@@ -79,7 +79,8 @@ def stock_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all daily jobs, as the command line does, and give the lines of their report files."""
-    return written_reports(run_daily_jobs(spark, data_dir, scratch_folder(spark, "daily")))
+    folder = scratch_folder(spark, "daily")
+    return written_reports(run_daily_jobs(spark, data_dir, folder, compression=COMPRESSION))
 
 
 def stock_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

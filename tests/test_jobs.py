@@ -318,6 +318,14 @@ def test_the_command_line_runs_the_chosen_daily_jobs(spark, small_dir, out, caps
     assert sorted(path.name for path in out.iterdir()) == ["country_etl_strict", "stock_etl"]
 
 
+def test_all_daily_jobs_store_compressed_tables(spark, awkward_dir, out, monkeypatch):
+    monkeypatch.setattr(stock_queries, "scratch_folder", lambda spark, label: str(out))
+    stock_queries.daily_run_reports(spark, awkward_dir)
+    suffixes = [{path.suffix for path in job.rglob("part-*")} for job in out.iterdir()]
+    assert suffixes == [{".gz"}] * 4
+    assert all(report_in(job) for job in out.iterdir())
+
+
 def test_the_command_line_takes_a_quantile(spark, source, out):
     main(["country", source(COUNTRIES), str(out), "--outlier-quantile", "0.5"])
     assert [float(row[4]) for row in stored_csv(out / "cleaned")[1]] == [10, 10, 10, 8.75, 10]
