@@ -35,6 +35,9 @@ MAX_SEGMENTS = 65_536
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 100_000
 
+# A task holds its segment in memory, so beyond this size there are more segments, not larger ones.
+MAX_SEGMENT_ROWS = 1_000_000
+
 # Segments of groups are hashed to partitions, and several to each evens out the collisions.
 HASHED_SEGMENTS_PER_PARTITION = 4
 
@@ -167,7 +170,8 @@ def _group_hash(by: Sequence[str]) -> Column:
 def _segment_rows(spark: SparkSession, row_count: int, per_partition: int) -> int:
     worthwhile = max(spark.sparkContext.defaultParallelism, row_count // ROWS_PER_PARTITION)
     partitions = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    segment_count = min(max(partitions, MIN_PARTITIONS) * per_partition, MAX_SEGMENTS)
+    needed = math.ceil(row_count / MAX_SEGMENT_ROWS)
+    segment_count = min(max(max(partitions, MIN_PARTITIONS) * per_partition, needed), MAX_SEGMENTS)
     least = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     return max(least, math.ceil(row_count / segment_count))
 

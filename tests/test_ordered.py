@@ -3,6 +3,7 @@
 import json
 import random
 import statistics
+from itertools import pairwise
 from math import inf, isfinite, nan
 
 import pytest
@@ -166,6 +167,12 @@ def test_the_number_of_cuts_is_bounded_and_the_search_counts_them(spark, configu
     assert all(labels[cut] == n + 1 and labels.get(cut - 1, 0) == n for n, cut in enumerate(cuts))
 
 
+def test_a_larger_table_gets_more_segments_rather_than_larger_ones(spark):
+    size = 48_000_000
+    cuts = [json.loads(cut)["position"] for cut in Segments.plan(spark.range(size), [], "id").cuts]
+    assert max(end - start for start, end in pairwise([0, *cuts, size])) < 2_000_000
+
+
 def test_a_condition_on_the_segment_does_not_multiply_the_search(spark):
     df = spark.range(4_000).select(F.lit("hot").alias("key"), F.col("id").alias("seq"))
     segments = Segments.plan(df, ["key"], "seq")
