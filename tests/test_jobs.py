@@ -152,9 +152,13 @@ def test_a_retry_keeps_the_compression(spark, source, out):
     assert len(unpacked_csv(out / "features")[1]) == len(CLOSES)
 
 
-def test_a_refresh_stores_only_compressed_tables(spark, awkward_dir, out, monkeypatch):
+def test_a_refresh_stores_only_compressed_tables(spark, source, tmp_path, out, monkeypatch):
     monkeypatch.setattr(stock_queries, "scratch_folder", lambda spark, label: str(out))
-    stock_queries.stock_etl_refresh(spark, awkward_dir)
+    prices = read_source(spark, source(GOOD_PRICES), STOCK_HEADERS)
+    for name in ("official_prices", "index_prices"):
+        prices.write.parquet(f"{tmp_path}/{name}.parquet")
+    tables = stock_queries.stock_etl_refresh(spark, str(tmp_path)).where("output_name != 'report'")
+    assert_rows(tables.select("written", "row_count"), [(True, len(CLOSES))] * 18)
     assert {path.suffix for path in out.rglob("part-*")} == {".gz"}
 
 
