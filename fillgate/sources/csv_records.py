@@ -6,6 +6,7 @@ is odd, so a running count over the numbered lines finds the records that hold l
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,7 +17,7 @@ from fillgate.operators.joins import attach
 from fillgate.operators.ordered import cumulative, with_running
 from fillgate.operators.segments import Segments
 from fillgate.sources.file_order import number_in_file_order, with_split
-from fillgate.workspace import materialized
+from fillgate.workspace import checkpointed, materialized
 
 FILE, LINE, TEXT, IS_HEADER = "file", "line", "value", "is_header"
 
@@ -32,6 +33,13 @@ class MalformedCsvError(ValueError):
         return f"{self.file}, line {self.line}: {self.problem}."
 
 
+class Records(NamedTuple):
+    """The records of all files, and the `LINE` and `TEXT` of each file's header."""
+
+    rows: DataFrame
+    headers: DataFrame
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or folder. Only a line feed ends one, so that no character is lost."""
     return spark.read.text(path, lineSep="\n")
@@ -42,7 +50,7 @@ def has_quoted_breaks(lines: DataFrame) -> bool:
     return not lines.where(has_odd_quotes(F.col(TEXT))).isEmpty()
 
 
-def read_records(spark: SparkSession, path: str, *, snapshot: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, *, snapshot: bool = True) -> Records:
     """Each record's `FILE`, `TEXT` and first `LINE`, counted over all files in name order.
 
     The first record of a file that is not blank `IS_HEADER`. Without a `snapshot`, the files must
@@ -50,11 +58,16 @@ def read_records(spark: SparkSession, path: str, *, snapshot: bool = True) -> Da
     """
     scan = with_split(scan_text(spark, path)).withColumn(FILE, F.col("_metadata.file_path"))
     lines = number_in_file_order(scan, LINE, snapshot=snapshot)
-    records = _join_quoted_breaks(lines) if has_quoted_breaks(lines) else lines
-    records = records.withColumn(TEXT, without_cr(F.col(TEXT)))
-    headers = records.where(~is_blank(F.col(TEXT))).groupBy(FILE).agg(F.min(LINE).alias("header"))
-    is_header = F.col(LINE).eqNullSafe(F.col("header")).alias(IS_HEADER)
-    return attach(records, headers, [FILE]).select(FILE, LINE, TEXT, is_header)
+    records, landmarks = lines, _landmarks(lines)
+    if has_quoted_breaks(landmarks.select(F.col("unpaired").alias(TEXT))):
+        records = _join_quoted_breaks(lines)
+        landmarks = _landmarks(records)
+    rows = attach(records, landmarks.select(FILE, "header_line"), [FILE])
+    is_header = F.col(LINE).eqNullSafe(F.col("header_line")).alias(IS_HEADER)
+    return Records(
+        rows=rows.select(FILE, LINE, without_cr(F.col(TEXT)).alias(TEXT), is_header),
+        headers=landmarks.select(F.col("header_line").alias(LINE), F.col("header").alias(TEXT)),
+    )
 
 
 def first_fault(problem: Column) -> Column:
@@ -69,6 +82,23 @@ def refuse(fault: Row | None, records: DataFrame) -> None:
         raise MalformedCsvError(unquote(fault[FILE]), fault[LINE] - start + 1, fault.problem)
 
 
+def _landmarks(records: DataFrame) -> DataFrame:
+    """Each file's `header`, its `header_line`, and a line with an `unpaired` quote, if it has any.
+
+    One pass finds all three.
+    """
+    text = without_cr(F.col(TEXT))
+    line_if_filled = F.when(~is_blank(text), F.col(LINE))
+    per_file = records.groupBy(FILE).agg(
+        F.min_by(text, line_if_filled).alias("header"),
+        F.min(line_if_filled).alias("header_line"),
+        F.min(F.when(has_odd_quotes(F.col(TEXT)), F.col(TEXT))).alias("unpaired"),
+        # To aggregate text, Spark sorts all rows first, unless it also has a collection to gather.
+        F.collect_set(F.lit(True)).alias("_gathered"),
+    )
+    return checkpointed(per_file).drop("_gathered")
+
+
 def _join_quoted_breaks(lines: DataFrame) -> DataFrame:
     """Join the lines of each record. They are checked first, so a stray quote gathers nothing."""
     toggles = has_odd_quotes(F.col(TEXT)).cast("long")

@@ -76,9 +76,9 @@ def read_csv(
     the first file with another header, or the first cell that does not fit its declared type or
     is not a number in a `numeric` column.
     """
-    records = read_records(spark, path, snapshot=snapshot)
+    records, headers = read_records(spark, path, snapshot=snapshot)
     parsed = records.where(~is_blank(F.col(TEXT))).withColumn("fields", split_fields(F.col(TEXT)))
-    header = parsed.where(IS_HEADER).agg(F.min_by("fields", LINE)).first()[0] or []
+    header = headers.agg(F.min_by(split_fields(F.col(TEXT)), LINE)).first()[0] or []
     declared = dict(types or {})
     required = dict.fromkeys(numeric, "double") | declared
     names = _column_names(header, required)
@@ -135,7 +135,7 @@ def read_back(
         return number_in_file_order(with_split(rows), order, snapshot=False) if order else rows
 
     record = F.from_csv(TEXT, schema.toNullable().toDDL(), _AS_READ_BACK).alias("record")
-    rows = read_records(spark, path).where(~F.col(IS_HEADER)).select(LINE, record)
+    rows = read_records(spark, path).rows.where(~F.col(IS_HEADER)).select(LINE, record)
     if not order:
         return rows.select("record.*")
     return with_row_number(rows, [], LINE, LINE).select("record.*", F.col(LINE).alias(order))
