stock_etl_refresh: note line breaks while a table is published

Symptom: Counting or reading a published CSV table read all of its files twice.
Evidence: Each read first searched the whole table for quoted line breaks: 18 extra scans in three runs. On 79,703 and 241,278 bars the query read 8,492,048 rows in 144 stages, 72 of which scan files.
Fix: The write observes whether a cell or header holds a line break and notes it in the table's marker. Rows are still counted from the stored files, and a table without the note is searched as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2469 -> 2327 s, shuffle 6.14 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 13.86 -> 8.13 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 11145 -> 10194 s, shuffle 36.71 -> 36.71 GB, spill 0.05 -> 0.04 GB, read 81.50 -> 47.40 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 906 -> 842 MB; with hot keys, at 1 GB of input CPU 2164 -> 2153 s, shuffle 6.04 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 11.61 -> 7.06 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 638 -> 302 MB.

@@ -45,8 +45,13 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n")
 
 
-def has_quoted_breaks(lines: DataFrame) -> bool:
-    """Whether any record is longer than one of these lines."""
+def has_quoted_breaks(lines: DataFrame, noted: bool | None = None) -> bool:
+    """Whether any record is longer than one of these lines.
+
+    The lines are only read if their writer has not `noted` the answer.
+    """
+    if noted is not None:
+        return noted
     return not lines.where(has_odd_quotes(F.col(TEXT))).isEmpty()
 
 

@@ -124,13 +124,19 @@ def write_csv(
 
 
 def read_back(
-    spark: SparkSession, path: str, schema: StructType, order: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    order: str | None = None,
+    *,
+    line_breaks: bool | None = None,
 ) -> DataFrame:
     """Read what `write_csv` wrote, exactly: text such as '' or 'NA' stays text.
 
-    `order` names an added last column that numbers the rows from 1 in file order.
+    `order` names an added last column that numbers the rows from 1 in file order. Saying whether
+    any cell or header holds `line_breaks` saves a pass over the files.
     """
-    if not has_quoted_breaks(scan_text(spark, path)):
+    if not has_quoted_breaks(scan_text(spark, path), line_breaks):
         rows = spark.read.options(**_AS_READ_BACK).csv(path, schema, header=True)
         return number_in_file_order(with_split(rows), order, snapshot=False) if order else rows
 

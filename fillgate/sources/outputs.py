@@ -6,17 +6,19 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-from fillgate.functions.values import column
+from fillgate.functions.aggregates import any_match
+from fillgate.functions.values import any_of, column
 from fillgate.sources.csv_tables import read_back, write_csv
 from fillgate.sources.files import STAGING, Files
 
 REPORT = "report"
 
 _REPORT_FILE, _MARKER = "validation.txt", "_FINISHED"
+_LINE_BREAKS = "line_breaks"
 
 
 class OutputFolder:
@@ -60,10 +62,14 @@ class OutputFolder:
         return {name: each["attempt"] for name, each in markers if each["run_id"] == self.run_id}
 
     def write_table(self, name: str, rows: DataFrame, headers: Mapping[str, str]) -> None:
-        """Replace a table. `headers` gives the names under which columns are published."""
-        renamed = rows.withColumnsRenamed(dict(headers))
-        schema = write_csv(renamed, self.staging_path(name), compression=self.compression)
-        self._finish(name, schema=schema.jsonValue(), columns=rows.columns)
+        """Replace a table. `headers` gives the names under which columns are published.
+
+        The marker notes whether the text holds line breaks, so that no read has to search for them.
+        """
+        renamed, seen = rows.withColumnsRenamed(dict(headers)), Observation()
+        observed = renamed.observe(seen, _any_line_break(renamed.schema).alias(_LINE_BREAKS))
+        schema = write_csv(observed, self.staging_path(name), compression=self.compression)
+        self._finish(name, schema=schema.jsonValue(), columns=rows.columns, **seen.get)
 
     def read_table(self, name: str, order: str | None = None) -> DataFrame:
         """A stored table, with the column names and types that it was written from.
@@ -73,8 +79,8 @@ class OutputFolder:
         marker = self._files.read_marker(self._marker_path(name))
         if marker is None:
             raise FileNotFoundError(f"{self.path(name)} is absent or unfinished.")
-        schema = StructType.fromJson(marker["schema"])
-        rows = read_back(self.spark, self.path(name), schema, order)
+        schema, line_breaks = StructType.fromJson(marker["schema"]), marker.get(_LINE_BREAKS)
+        rows = read_back(self.spark, self.path(name), schema, order, line_breaks=line_breaks)
         own = [column(header).alias(own) for header, own in zip(schema.names, marker["columns"])]
         return rows.select(column(order), *own) if order else rows.select(*own)
 
@@ -113,3 +119,10 @@ class OutputFolder:
 
     def _put_in_place(self, name: str) -> None:
         self._files.replace(self.staging_path(name), self.path(name))
+
+
+def _any_line_break(schema: StructType) -> Column:
+    """Aggregate a table to whether a line feed is in any of its cells or column names."""
+    texts = [field.name for field in schema if isinstance(field.dataType, StringType | BinaryType)]
+    in_cells = any_match(any_of(column(name).cast("string").contains("\n") for name in texts))
+    return in_cells | F.lit(any("\n" in name for name in schema.names))

@@ -5,8 +5,12 @@ import uuid
 from math import inf
 
 import pytest
+from pyspark.sql import functions as F
 
+from fillgate.sources.csv_records import has_quoted_breaks, scan_text
 from fillgate.sources.csv_tables import read_csv
+from fillgate.sources.files import Files
+from fillgate.sources.outputs import OutputFolder
 from tests.comparing import assert_rows
 
 ROWS = 2_000
@@ -49,3 +53,31 @@ def test_files_without_a_header_give_no_columns(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n  \n")
     table = read_csv(spark, str(tmp_path))
     assert table.columns == [] and table.isEmpty()
+
+
+def test_a_published_table_is_counted_in_one_pass(spark, tmp_path):
+    outputs = OutputFolder(spark, str(tmp_path), compression="gzip")
+    outputs.write_table("notes", spark.range(ROWS).withColumn("note", F.lit('5" disk')), {})
+    assert passes(spark, lambda: outputs.read("notes").count()) == 1
+
+
+@pytest.mark.parametrize(
+    ("header", "notes"),
+    [
+        ("Note", [None, "", '"', "a\rb", "twice", "twice"]),
+        ("Note", [None, "one", "two\nlines"]),
+        ("No\nte", ["one"]),
+        ("Note", []),
+    ],
+)
+def test_odd_text_reads_back_whether_or_not_its_breaks_are_noted(spark, tmp_path, header, notes):
+    outputs, rows = OutputFolder(spark, str(tmp_path)), [(note, None) for note in notes]
+    table = spark.createDataFrame(rows, "note string, price double").repartition("note")
+    outputs.write_table("notes", table, {"note": header})
+    assert_rows(outputs.read("notes"), rows)
+
+    path = str(tmp_path / "notes" / "_FINISHED")
+    marker = Files(spark).read_marker(path)
+    assert marker.pop("line_breaks") == has_quoted_breaks(scan_text(spark, outputs.path("notes")))
+    Files(spark).write_marker(path, marker)
+    assert_rows(outputs.read("notes"), rows)
