@@ -84,10 +84,15 @@ def with_running(
     local = {name: each.fold(each.value).over(frame) for name, each in aggregates.items()}
     rows = segments.distribute(segments.label(df)).withColumns(local)
     if segments.cuts and aggregates:
+        hot = segments.label_hot(df)
+        filled = [name for name, each in aggregates.items() if each.positional]
+        if set(df.columns) == {segments.order, *filled}:
+            # The carry needs the very rows that the window shuffles, so both share one scan.
+            hot = segments.distribute(hot)
         # The carried values are joined on after the window, so they are not shuffled with it.
         carry = {name: f"_carry_{number}" for number, name in enumerate(aggregates)}
         carried = _carried_into_segments(
-            df, segments, {carry[name]: each for name, each in aggregates.items()}, descending
+            hot, segments, {carry[name]: each for name, each in aggregates.items()}, descending
         )
         merged = {name: aggregates[name].merge(F.col(carry[name]), column(name)) for name in carry}
         rows = join_per_segment(rows, carried, segments).withColumns(merged).drop(*carry.values())
@@ -149,9 +154,9 @@ def join_per_segment(rows: DataFrame, per_segment: DataFrame, segments: Segments
 
 
 def _carried_into_segments(
-    df: DataFrame, segments: Segments, aggregates: Mapping[str, Running], descending: bool
+    hot: DataFrame, segments: Segments, aggregates: Mapping[str, Running], descending: bool
 ) -> DataFrame:
-    """One row per hot segment, aggregating all earlier segments of its group."""
+    """One row per segment of the labelled `hot` rows, aggregating all earlier ones of its group."""
     position, pick_last = column(segments.order), F.min_by if descending else F.max_by
 
     def whole_segment(each: Running) -> Column:
@@ -161,10 +166,8 @@ def _carried_into_segments(
 
     # To aggregate text, Spark sorts all rows first, unless it also has a collection to gather.
     gathered = F.collect_set(SEGMENT).alias("_gathered")
-    summaries = (
-        segments.label_hot(df)
-        .groupBy(*map(column, segments.keys))
-        .agg(gathered, *(whole_segment(each).alias(name) for name, each in aggregates.items()))
+    summaries = hot.groupBy(*map(column, segments.keys)).agg(
+        gathered, *(whole_segment(each).alias(name) for name, each in aggregates.items())
     )
     if not all(isinstance(summaries.schema[name].dataType, NumericType) for name in aggregates):
         summaries = summaries.where(F.size("_gathered") > 0)

@@ -124,9 +124,13 @@ def with_features(
     order: str = ROW_SEQ,
     by: Sequence[str] = (),
     feature_set: FeatureSet = SIX_FEATURES,
+    row_count: int | None = None,
 ) -> DataFrame:
-    """Add the features per series with one shuffle and one sort, splitting long series."""
-    segments = Segments.plan(prices, [*by, SERIES], order)
+    """Add the features per series with one shuffle and one sort, splitting long series.
+
+    A known `row_count` saves counting the table.
+    """
+    segments = Segments.plan(prices, [*by, SERIES], order, row_count)
     return with_lookback(prices, segments, feature_set.lookback, feature_set.derive)
 
 
@@ -142,11 +146,12 @@ def stock_tables(
     do not fail it. A pass means that keys are unique, so the merged table needs no join. Every
     table lines up with the input row by row.
     """
-    ranges = Segments.plan(require_columns(prices, [order, *BAR_KEY, *PRICES]), [], order)
+    size = require_columns(prices, [order, *BAR_KEY, *PRICES]).count()
+    ranges = Segments.plan(prices, [], order, size)
     cleaned = materialized(forward_fill(prices, order, segments=ranges), CLEANED)
 
     def ordered_features() -> DataFrame:
-        derived = with_features(cleaned, order, feature_set=feature_set)
+        derived = with_features(cleaned, order, feature_set=feature_set, row_count=size)
         ordered = in_order(project(derived, [order, *BAR_KEY, *feature_set.names]), ranges)
         # A checkpoint keeps its partitions in order, so this one sort serves five tables.
         return checkpointed(ordered.drop(order))

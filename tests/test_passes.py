@@ -2,11 +2,14 @@
 
 import gzip
 import uuid
-from math import inf
+from math import inf, nan
 
 import pytest
 from pyspark.sql import functions as F
 
+from fillgate.operators.fill import backward_fill, forward_fill
+from fillgate.operators.segments import Segments
+from fillgate.plans.stock import PRICES, stock_tables
 from fillgate.sources.csv_records import has_quoted_breaks, scan_text
 from fillgate.sources.csv_tables import read_csv
 from fillgate.sources.files import Files
@@ -81,3 +84,31 @@ def test_odd_text_reads_back_whether_or_not_its_breaks_are_noted(spark, tmp_path
     assert marker.pop("line_breaks") == has_quoted_breaks(scan_text(spark, outputs.path("notes")))
     Files(spark).write_marker(path, marker)
     assert_rows(outputs.read("notes"), rows)
+
+
+@pytest.mark.parametrize("kind", ["parquet", "csv"])
+def test_the_stock_job_counts_and_fills_its_prices_in_one_pass_each(
+    spark, tmp_path, monkeypatch, kind
+):
+    monkeypatch.setattr("fillgate.sources.file_order.MAX_SHARES_PER_SPLIT", inf)
+    path, seq = str(tmp_path / "prices"), F.col("row_seq")
+    keys = {"index_name": F.concat(F.lit("S"), seq % 100), "trade_date": seq}
+    bars = spark.range(ROWS).toDF("row_seq").withColumns(keys | dict.fromkeys(PRICES, F.lit(1.0)))
+    bars.write.save(path, kind, header=True)
+    prices = read_csv(spark, path, snapshot=False) if kind == "csv" else spark.read.parquet(path)
+    # Three passes count, sample and fill the input. Four of the result sample it, check its rows,
+    # check its keys and derive the features.
+    assert passes(spark, lambda: stock_tables(prices)) == 7
+
+
+def test_whole_tables_are_filled_across_empty_and_repeated_rows(spark):
+    values = [(None, nan)] * 9 + [("a", 1.0)] * 2 + [(None, None)] * 20 + [("", nan)] * 9
+    rows = [(n, *cells, None) for n, cells in enumerate(values)]
+    table = spark.createDataFrame(rows * 2, "seq long, name string, price double, unused string")
+    assert Segments.plan(table, [], "seq").cuts
+
+    forward = [(None, None)] * 9 + [("a", 1.0)] * 22 + [("", 1.0)] * 9
+    backward = [("a", 1.0)] * 11 + [("", None)] * 29
+    for fill, filled in ((forward_fill, forward), (backward_fill, backward)):
+        assert_rows(fill(table, "seq"), [(n, *cells, None) for n, cells in enumerate(filled)] * 2)
+        assert fill(table.limit(0), "seq").isEmpty()
